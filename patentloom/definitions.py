@@ -5,6 +5,7 @@ Spark jobs to them. A ``-- needs:`` line lists the other definitions that a stat
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from patentloom.errors import UnknownQueryError
 
@@ -12,11 +13,19 @@ _PACKAGES = ("sources", "warehouse", "plans", "streaming")
 _NEEDS = "-- needs:"
 
 
+def _file(name: str) -> Traversable | None:
+    candidates = (files("patentloom") / package / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((path for path in candidates if path.is_file()), None)
+
+
+def has_definition(name: str) -> bool:
+    """Whether there is a SQL definition of this name."""
+    return _file(name) is not None
+
+
 def _statement(name: str) -> str:
-    for package in _PACKAGES:
-        path = files("patentloom") / package / "sql" / f"{name}.sql"
-        if path.is_file():
-            return path.read_text(encoding="utf-8")
+    if path := _file(name):
+        return path.read_text(encoding="utf-8")
     raise UnknownQueryError(f"There is no SQL definition named {name!r}.")
 
 

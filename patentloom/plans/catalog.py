@@ -156,3 +156,8 @@ def owner_trend(spark: SparkSession, location: str, years: tuple[int, int] = DEF
     It is written in SQL on the registered views with bound parameters, as an analyst's own queries are.
     """
     return open_warehouse(spark, location).sql(_OWNER_TREND, {"first": years[0], "last": years[1], "no_id": UNKNOWN_ID})
+
+
+def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
+    """Any Spark SQL over the warehouse's tables and the view ``patent_relationships``."""
+    return open_warehouse(spark, location).sql(statement)

@@ -146,7 +146,7 @@ def company_id_families(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     groups = ties.dropna().select(F.concat_ws(":", "kind", "value").alias("tie"), "company_id").distinct()
     families = materialize(connected_components(groups, "tie", "company_id").toDF("company_id", "family_id", "family_size"))
-    links = skew_join(identified(warehouse.company_links, "company_id"), families, "company_id")
+    links = skew_join(warehouse.company_links, families, "company_id")
     patents = counts.patents_per(links, "family_id").withColumnRenamed("patent_count", "family_patents")
     return skew_join(families, patents, "family_id", "left").select(*families.columns, "family_patents").fillna(0)
 

@@ -72,17 +72,16 @@ def report_join_sample(spark: SparkSession, location: str, limit: int = catalog.
     """
     warehouse = open_warehouse(spark, location)
 
-    def first_rows(rows: DataFrame) -> DataFrame:
-        return rows.orderBy("patent_id", *(name for name in rows.columns if name != "patent_id")).limit(limit)
-
-    def names_of(patents: DataFrame, links: DataFrame, names: DataFrame, id_column: str, alias: str) -> DataFrame:
-        linked = first_rows(patents.join(matching_few(links, patents, "patent_id", limit), "patent_id", "left"))
-        named = linked.join(matching_few(names, linked, id_column, limit), id_column, "left")
-        return first_rows(named.drop(id_column).withColumnRenamed("name", alias))
-
-    patents = first_rows(warehouse.patent_headers.select("patent_id", "title"))
-    inventors = names_of(patents, warehouse.inventor_mentions, warehouse.inventor_names, "inventor_id", "inventor_name")
-    preview = names_of(materialize(inventors), warehouse.company_mentions, warehouse.companies, "company_id", "company_name")
+    def extend(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+        columns = [*rows.columns, *table.drop(on).columns]
+        joined = rows.join(matching_few(table, rows, on, limit), on, "left")
+        return joined.select(*columns).orderBy(*columns).limit(limit)
+
+    preview = warehouse.patent_headers.select("patent_id", "title").orderBy("patent_id").limit(limit)
+    preview = extend(preview, warehouse.inventor_mentions, "patent_id")
+    preview = extend(preview, warehouse.inventor_names.withColumnRenamed("name", "inventor_name"), "inventor_id")
+    preview = extend(materialize(preview), warehouse.company_mentions, "patent_id")
+    preview = extend(preview, warehouse.companies.withColumnRenamed("name", "company_name"), "company_id")
     return preview.select("patent_id", "title", "inventor_name", "company_name")
 
 

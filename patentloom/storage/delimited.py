@@ -23,6 +23,8 @@ def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> None:
     rows.write.options(**_DIALECT, sep=separator, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
-def read_delimited(spark: SparkSession, folder: str, schema: StructType | str, separator: str = ",") -> DataFrame:
-    """Read back what :func:`write_delimited` wrote."""
-    return spark.read.schema(schema).options(**_DIALECT, sep=separator, multiLine=True, mode="FAILFAST").csv(folder)
+def read_delimited(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """Read back a comma-separated export."""
+    # Unless told otherwise, the parser takes a NUL character inside quotes for an escape and drops it.
+    reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(folder, multiLine=True, mode="FAILFAST")
