@@ -59,6 +59,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, action="store_true")
     elif get_origin(kind) is tuple:
         parser.add_argument(option, type=int, nargs=2, metavar=("FIRST", "LAST"), default=parameter.default)
+    elif parameter.name.endswith("_dir"):
+        parser.add_argument(option, metavar="FOLDER", help="where to keep what the job writes")
     else:
         parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 

@@ -14,7 +14,11 @@ class RepeatedKeyError(PatentloomError):
 
 
 class StorageError(PatentloomError):
-    """A storage location is unset, lacks a table or was changed by another writer."""
+    """A storage location is unset, cannot be written or lacks what it should hold."""
+
+
+class ConflictError(StorageError):
+    """Another job changed an output folder while this one was writing to it."""
 
 
 class UnknownQueryError(PatentloomError):

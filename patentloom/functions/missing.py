@@ -1,5 +1,7 @@
 """The ways in which the dumps write "no value"."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,20 +11,23 @@ MISSING_MARKS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_MARKS_SQL = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
-
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for names with dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def _is_one_of(name: str, values: Iterable[str]) -> str:
+    """The test as SQL text, which reaches the JVM in one call instead of one per value."""
+    literals = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return f"{quoted(name)} IN ({', '.join(literals)})"
+
+
 def is_mark(name: str) -> Column:
     """Whether the named column holds a missing mark, compared exactly and untrimmed."""
-    return F.expr(f"{quoted(name)} IN ({_MARKS_SQL})")
+    return F.expr(_is_one_of(name, MISSING_MARKS))
 
 
-def null_if_missing(name: str) -> Column:
+def null_if_missing(name: str, marks: Iterable[str] = MISSING_MARKS) -> Column:
     """The named text column with empty strings and missing marks turned into null."""
-    column = quoted(name)
-    return F.expr(f"IF({column} IN ('', {_MARKS_SQL}), NULL, {column}) AS {column}")
+    return F.expr(f"IF({_is_one_of(name, ['', *marks])}, NULL, {quoted(name)}) AS {quoted(name)}")

@@ -8,14 +8,14 @@ backslashes are data. Every repetition below is possessive, so matching takes li
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BARE = r"(?:[^\t\r\n]++|\r(?!\n))*+"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_BARE}'
-_RECORD = rf"{_FIELD}(?:\t{_FIELD})*+"
+# A quote within a field is data; any other opens a quoted value.
+_QUOTE = rf'(?<=[^\t\n])"|"{_INSIDE_QUOTES}"'
+_FIELD = rf'(?:[^"\t]++|{_QUOTE})*+'
+_RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{_QUOTE})*+'
 _RECORD_END = r"(?:\r?\n|\z)"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_RECORD}){_RECORD_END}"
-_REST_OF_RECORD = rf'{_INSIDE_QUOTES}"{_BARE}(?:\t{_FIELD})*+{_RECORD_END}'
-_WHOLE_RECORDS = rf"(?:{_RECORD}\r?\n)*+{_RECORD}\z"
+_ALL_CLOSED = rf'(?:[^"]++|{_QUOTE})*+\z'
 
 
 def records(text: Column) -> Column:
@@ -44,10 +44,10 @@ def header(text: Column) -> Column:
 def ends_in_quotes(text: Column, starts_in_quotes: bool = False) -> Column:
     """Whether a quoted field is still open at the end of the text."""
     if starts_in_quotes:
-        return ~text.rlike(rf"\A{_REST_OF_RECORD}{_WHOLE_RECORDS}")
-    return text.contains('"') & ~text.rlike(rf"\A{_WHOLE_RECORDS}")
+        return ~text.contains('"') | ~text.rlike(rf'\A{_INSIDE_QUOTES}"{_ALL_CLOSED}')
+    return text.contains('"') & ~text.rlike(rf"\A{_ALL_CLOSED}")
 
 
 def rest_of_record(text: Column) -> Column:
     """For a text that starts inside a quoted field: its beginning up to that record's end, or '' if there is none."""
-    return F.regexp_extract(text, rf"\A{_REST_OF_RECORD}", 0)
+    return F.regexp_extract(text, rf'\A{_INSIDE_QUOTES}"{_RECORD}{_RECORD_END}', 0)

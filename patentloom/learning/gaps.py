@@ -17,7 +17,7 @@ from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.scratch import materialize
 from patentloom.warehouse.cleaning import MENTION_KEY, identified
-from patentloom.warehouse.model import open_warehouse
+from patentloom.warehouse.model import Location, open_warehouse
 
 _HELD_OUT_PATENT_ENDINGS = "05"
 _HELD_OUT_INVENTOR_ENDINGS = "012"
@@ -83,9 +83,8 @@ def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame
     """The likely known inventor behind each mention without an id, judged by name, place and co-inventors."""
     key = ["patent_id", "inventor_sequence"]
     raw = SourceFolder(spark, source_dir).read(layouts.INVENTORS.with_fields(layouts.Field("inventor_sequence")))
-    named = raw.select(
-        *key, "location_id", reduced_name(F.col("name_first")).alias("first"), reduced_name(F.col("name_last")).alias("last")
-    )
+    first, last = reduced_name(F.col("name_first")), reduced_name(F.col("name_last"))
+    named = raw.select(*key, "location_id", first.alias("first"), last.alias("last"))
     # The alphabetically outermost names stand for a team of any size, and tend to recur with it.
     teams = named.groupBy("patent_id").agg(F.min("last").alias("team_from"), F.max("last").alias("team_to"))
     rows = skew_join(skew_join(named, _labelled_mentions(raw, key, "inventor_id"), key), teams, "patent_id")
@@ -102,14 +101,15 @@ def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame
     return _resolve(rows, key, clues)
 
 
-def impute_inventor_country(spark: SparkSession, location: str) -> DataFrame:
+def impute_inventor_country(spark: SparkSession, location: Location) -> DataFrame:
     """The likely country of each inventor who has none, judged by co-inventors, companies and name.
 
     An inventor without any known clue gets the commonest country, with confidence 0.
     """
     warehouse = open_warehouse(spark, location)
     key = ["inventor_id"]
-    known = warehouse.inventors.dropna(subset=key).select(*key, "name", F.nullif("country", F.lit(UNKNOWN)).alias("label"))
+    label = F.nullif("country", F.lit(UNKNOWN)).alias("label")
+    known = warehouse.inventors.dropna(subset=key).select(*key, "name", label)
     inventors = materialize(_hold_out(known, "inventor_id", _HELD_OUT_INVENTOR_ENDINGS))
 
     # A patent as a clue lets its labelled inventors vote for the others, without pairing them up.
@@ -117,7 +117,8 @@ def impute_inventor_country(spark: SparkSession, location: str) -> DataFrame:
     owners = identified(warehouse.company_mentions, "company_id").distinct()
     employers = skew_join(patents, owners, "patent_id").select(*key, "label", "company_id").distinct()
     first, last = (reduced_name(F.substring_index("name", " ", side)) for side in (1, -1))
-    name_clues = F.array(clue("first name", 1, first), clue("last name", 2, last), clue("ending", 4, F.substring(last, -3, 3)))
+    ending = F.substring(last, -3, 3)
+    name_clues = F.array(clue("first name", 1, first), clue("last name", 2, last), clue("ending", 4, ending))
     shown = union_all(
         [
             list_clues(patents, key, F.array(clue("patent", 6, "patent_id"))),

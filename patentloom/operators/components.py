@@ -38,8 +38,8 @@ def _local_roots(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         return
     ends = pa.chunked_array([batch[side] for side in ("node", "neighbour") for batch in edges])
     coded = ends.combine_chunks().dictionary_encode()
-    lots = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), hash_key=f"{seed:016d}", categorize=False)
-    order = np.argsort(lots)
+    texts = coded.dictionary.to_numpy(zero_copy_only=False)
+    order = np.argsort(pd.util.hash_array(texts, hash_key=f"{seed:016d}", categorize=False))
     names = coded.dictionary.take(order)
     nodes, neighbours = np.split(np.argsort(order)[coded.indices.to_numpy()], 2)
     roots = _lowest_connected(nodes, neighbours, len(names))
@@ -74,7 +74,8 @@ def representatives(edges: DataFrame) -> DataFrame:
 def name_by_smallest(labelled: DataFrame, member: str, label: str) -> DataFrame:
     """``member, component, size``: each label replaced by the smallest member that bears it, and their number."""
     summary = labelled.groupBy(label).agg(F.min(member).alias("component"), F.count("*").alias("size"))
-    return skew_join(labelled, summary, label).select(member, "component", "size")
+    # One label may hold nearly all members. With its size known, a small summary spares them the shuffle altogether.
+    return skew_join(labelled, materialize(summary), label).select(member, "component", "size")
 
 
 def connected_components(memberships: DataFrame, group: str, member: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
 _KEY_HASH = "_key_hash"
 
 
@@ -25,18 +26,34 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return joined.select(*rows.columns) if how in ("left_semi", "left_anti") else joined.drop(_KEY_HASH)
 
 
+def scan_join(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """:func:`skew_join` for two sides that have not been shuffled by the key before.
+
+    In a session that splits skewed joins even at the price of a further shuffle, as the recommended settings do, a
+    plain join is just as safe for them, and lets a following step on the same key go without a shuffle.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin").lower() == "true":
+        return rows.join(other, on, how)
+    return skew_join(rows, other, on, how)
+
+
 def pad(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """``rows`` plus the rows of ``wanted`` whose key they lack, with nulls for the columns that those don't have.
+    """``rows`` plus one for each of the distinct ``wanted`` keys that they lack, with nulls in the other columns.
 
     An inner join with a padded side equals an outer join, and can be split where the optional side is the hot one.
     """
-    lacking = skew_join(wanted, rows.select(on).distinct(), on, "left_anti")
+    lacking = wanted.join(rows.select(on).distinct(), on, "left_anti")
     return rows.unionByName(lacking, allowMissingColumns=True)
 
 
+def broadcast_if_few(rows: DataFrame, at_most: float) -> DataFrame:
+    """Mark narrow rows for broadcast if ``at_most``, a known bound on their number, is small enough."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
 def matching_few(table: DataFrame, few: DataFrame, on: str, at_most: int) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``few``, which has ``at_most`` rows. The table is not shuffled."""
-    return table.join(F.broadcast(few.select(on).limit(at_most)), on, "left_semi")
+    return table.join(broadcast_if_few(few.select(on), at_most), on, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

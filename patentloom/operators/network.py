@@ -1,31 +1,36 @@
-"""The network in which two members are tied once for every group that they share: PageRank and distances."""
-
-from itertools import count
+"""The network in which two members are tied once for every group that they share."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import skew_join, union_all
+from patentloom.operators.joins import broadcast_if_few, skew_join, union_all
 from patentloom.operators.sets import union_sizes
 from patentloom.storage.scratch import Snapshot, materialize
 
-LARGEST_SMALL_GROUP = 128
+LARGEST_TEAM = 128
 
 
 class Network:
-    """A network prepared for many passes, with its members numbered so that those shuffle integers.
+    """A network prepared for many passes, with its members numbered so that those passes shuffle integers.
+
+    A small group, a *team*, is stored as weighted edges. A larger one, a *crowd*, stays a list of its members and acts
+    through its total, which gives the same results at a cost that is linear in its size.
 
-    Small groups are stored as weighted edges. A larger group, a *crowd*, stays a list of its members and acts through
-    its total, which gives the same results at a cost that is linear in its size.
+    ``nodes`` has each ``member`` with its ``node`` number and its numbers of ``groups`` and ``ties``. ``totals`` has
+    the numbers of ``members``, of those that are ``tied``, of all ``ties`` and of the ``most_ties`` of any member.
     """
 
-    def __init__(self, memberships: DataFrame, group: str, member: str, largest_small_group: int = LARGEST_SMALL_GROUP):
+    def __init__(self, memberships: DataFrame, group: str, member: str, largest_team: int = LARGEST_TEAM):
         """``memberships`` holds distinct pairs of ``group`` and ``member``."""
         pairs = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
-        self._sized = materialize(skew_join(pairs, pairs.groupBy("group").agg(F.count("*").alias("size")), "group"))
-        is_crowd = F.col("size") > largest_small_group
-        members = self._sized.groupBy("member").agg(
-            F.count("*").alias("groups"), F.sum(F.col("size") - 1).alias("ties"), F.bool_or(is_crowd).alias("in_crowd")
+        sizes = pairs.groupBy("group").agg(F.count("*").alias("size"))
+        self._memberships = materialize(skew_join(pairs, sizes, "group"))
+
+        is_crowd = F.col("size") > largest_team
+        members = self._memberships.groupBy("member").agg(
+            F.count("*").alias("groups"),
+            F.sum(F.col("size") - 1).alias("ties"),
+            F.bool_or(is_crowd).alias("in_crowd"),
         )
         nodes = Snapshot(
             members.withColumn("node", F.monotonically_increasing_id()),
@@ -35,91 +40,45 @@ class Network:
             most_ties=F.max("ties"),
             in_crowds=F.count_if("in_crowd"),
         )
-        self._nodes, self._totals = nodes.rows, nodes.figures
+        self.nodes, self.totals = nodes.rows, nodes.figures
 
-        numbered = skew_join(self._sized, self._nodes.select("member", "node"), "member")
-        teams = numbered.where(~is_crowd & (F.col("size") > 1)).groupBy("group").agg(F.collect_list("node").alias("team"))
-        ties = teams.select("team", F.explode("team").alias("node")).select("node", F.explode("team").alias("neighbour"))
-        self._edges = materialize(ties.where("node != neighbour").groupBy("node", "neighbour").agg(F.count("*").alias("weight")))
-        self._crowds = materialize(numbered.where(is_crowd).select("group", "node")) if self._totals["in_crowds"] else None
+        numbered = skew_join(self._memberships, self.nodes.select("member", "node"), "member")
+        self._edges = materialize(_edges(numbered.where(~is_crowd & (F.col("size") > 1))))
+        self._crowds = None
+        if self.totals["in_crowds"]:
+            self._crowds = Snapshot(numbered.where(is_crowd), crowds=F.round(F.sum(1 / F.col("size"))))
 
-    def _send(self, amounts: DataFrame) -> DataFrame:
-        """Send each ``node``'s ``amount`` along every one of its ties. Returns rows that add up to what nodes receive."""
+    def send(self, amounts: DataFrame) -> DataFrame:
+        """Send each ``node``'s ``amount`` along all its ties. The rows returned add up to what each node receives."""
         received = skew_join(self._edges, amounts, "node").selectExpr("neighbour AS node", "amount * weight AS amount")
         if self._crowds is None:
             return received
-        sent = skew_join(self._crowds, amounts, "node")
-        from_all = skew_join(self._crowds, sent.groupBy("group").agg(F.sum("amount").alias("amount")), "group")
+        crowds = self._crowds.rows.select("group", "node")
+        sent = skew_join(crowds, amounts, "node")
+        totals = sent.groupBy("group").agg(F.sum("amount").alias("amount"))
+        from_all = skew_join(crowds, broadcast_if_few(totals, self._crowds.figures["crowds"]), "group")
         return union_all([received, from_all.select("node", "amount"), sent.selectExpr("node", "-amount AS amount")])
 
     def neighbour_counts(self) -> DataFrame:
         """``member, neighbours``: with how many others each member shares a group."""
-        counted = self._nodes.join(self._edges.groupBy("node").agg(F.count("*").alias("neighbours")), "node", "left")
+        counted = self.nodes.join(self._edges.groupBy("node").agg(F.count("*").alias("neighbours")), "node", "left")
         if self._crowds is not None:
-            crowded = skew_join(self._sized, self._nodes.where("in_crowd"), "member", "left_semi")
+            crowded = skew_join(self._memberships, self.nodes.where("in_crowd"), "member", "left_semi")
             circles = union_sizes(
-                crowded.selectExpr("member AS key", "group AS set"), self._sized.selectExpr("group AS set", "member")
+                crowded.selectExpr("member AS key", "group AS set"),
+                self._memberships.selectExpr("group AS set", "member"),
             )
             counted = counted.join(circles.toDF("member", "circle"), "member", "left")
             counted = counted.withColumn("neighbours", F.coalesce(F.col("circle") - 1, "neighbours"))
         return counted.select("member", "neighbours").fillna(0)
 
-    def page_rank(self, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
-        """``member, score``: weighted PageRank, each score within the relative ``tolerance`` of the fixed point.
-
-        Members without ties pass their score on evenly, like the teleport, so they only rescale the solution of
-        mass = 1 + damping * (what the neighbours send). Ties are symmetric, so that system has real eigenvalues and
-        Chebyshev extrapolation applies, which takes less than half the passes of plain iteration.
-        """
-        totals = self._totals
-        if not totals["tied"]:
-            return self._nodes.select("member", F.lit(1 / max(totals["members"], 1)).alias("score"))
-        ties, mass, before, plain = map(F.col, ("ties", "mass", "before", "plain"))
-        passed_on = totals["tied"] * damping / (1 - damping)
-        per_tie = passed_on / totals["ties"]
-        state = self._nodes.select("node", ties, (1 + per_tie * ties).alias("mass"), F.lit(0.0).alias("before"))
-        least_per_tie = per_tie + 1 / totals["most_ties"]
-
-        boost, earlier = 1.0, None
-        for step in count():
-            amounts = state.where(ties > 0).select("node", (mass / ties).alias("amount"))
-            gathered = (
-                state.unionByName(self._send(amounts), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*(F.max(name).alias(name) for name in ("ties", "mass", "before")), F.sum("amount").alias("amount"))
-                .withColumn("plain", 1 + damping * F.coalesce("amount", F.lit(0.0)))
-            )
-            # A residual of e * (1 + (1 - damping) * c * ties) leaves an error of at most e * (true mass + c * ties),
-            # and c * ties <= mass if c is the least mass per tie. So twice this figure bounds the relative error.
-            residual = F.abs(plain - mass) / (1 + (1 - damping) * least_per_tie * ties)
-            extrapolated = (before + boost * (plain - before)).alias("mass")
-            advanced = gathered.select("node", ties, extrapolated, mass.alias("before"), plain, residual.alias("residual"))
-            current = Snapshot(advanced, residual=F.max("residual"), least_per_tie=F.min(F.try_divide(mass, ties)))
-            if earlier:
-                earlier.release()
-            if 2 * current.figures["residual"] <= tolerance / (1 + tolerance):
-                break
-            state, earlier = current.rows.drop("plain", "residual"), current
-            least_per_tie = max(current.figures["least_per_tie"], 0.0)
-            boost = 1 / (1 - damping**2 * (boost if step else 2) / 4)
-
-        score = (plain / (totals["members"] + passed_on)).alias("score")
-        return current.rows.select("node", score).join(self._nodes, "node").select("member", "score")
-
-    def distances(self, source: str | None = None) -> DataFrame:
-        """``member, distance``: the fewest steps from ``source``, or from the member with most groups; null if none lead there.
 
-        A step from one level can only reach the level before, the same or the next, so each pass needs two levels.
-        """
-        if source is None:
-            start = self._nodes.orderBy(F.desc("groups"), "member").limit(1)
-        else:
-            start = self._nodes.where(F.col("member") == source)
-        levels = [Snapshot(start.select("node", F.lit(0).alias("distance")), size=F.count("*"))]
-        while levels[-1].figures["size"]:
-            reached = self._send(levels[-1].rows.select("node", F.lit(1).alias("amount")))
-            candidates = [reached.select("node", F.lit(len(levels)).alias("distance")), *(level.rows for level in levels[-2:])]
-            nearest = union_all(candidates).groupBy("node").agg(F.min("distance").alias("distance"))
-            levels.append(Snapshot(nearest.where(F.col("distance") == len(levels)), size=F.count("*")))
-        found = start.sparkSession.read.schema(levels[0].rows.schema).parquet(*(level.path for level in levels))
-        return self._nodes.join(found, "node", "left").select("member", "distance")
+def _edges(team_members: DataFrame) -> DataFrame:
+    teams = team_members.groupBy("group").agg(F.collect_list("node").alias("team"))
+    return (
+        teams.withColumn("node", F.explode("team"))
+        .withColumn("neighbour", F.explode("team"))
+        .where("node != neighbour")
+        .groupBy("node", "neighbour")
+        .agg(F.count("*").alias("weight"))
+    )

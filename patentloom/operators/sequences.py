@@ -23,9 +23,10 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], values: Seque
     inside = Window.partitionBy(key, "stretch").orderBy(*order)
     across = Window.partitionBy(key, "_inner_stretch").orderBy(*order)
     current = F.struct(*values)
+    has_next = F.lead("stretch").over(inside).isNotNull()
     is_inner = F.col("previous").isNotNull() & F.col("_has_next")
     return (
-        rows.withColumns({"previous": F.lag(current).over(inside), "_has_next": F.lead("stretch").over(inside).isNotNull()})
+        rows.withColumns({"previous": F.lag(current).over(inside), "_has_next": has_next})
         .withColumn("_inner_stretch", F.when(is_inner, F.col("stretch")))
         .withColumn("previous", F.coalesce("previous", F.lag(current).over(across)))
         .drop("_has_next", "_inner_stretch")

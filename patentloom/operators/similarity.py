@@ -45,8 +45,10 @@ def near_texts(texts: DataFrame, longest_short: int = LONGEST_SHORT_TEXT) -> Dat
     uncut = spread.select("id", F.explode(widths).alias("width"), F.lit(0).alias("start"), F.col("text").alias("rest"))
     keys = _cut(_cut(uncut)).select(F.xxhash64("width", "rest").alias("key"), "id")
 
+    # Spark takes the keys to be as few as the texts, and without the hint might broadcast them.
     meetings = keys.toDF("key", "id_a").join(keys.toDF("key", "id_b").hint("merge"), "key").where("id_a < id_b")
     pairs = meetings.select("id_a", "id_b").distinct()
-    pairs = skew_join(skew_join(pairs, numbered.toDF("text_a", "id_a"), "id_a"), numbered.toDF("text_b", "id_b"), "id_b")
+    pairs = skew_join(pairs, numbered.toDF("text_a", "id_a"), "id_a")
+    pairs = skew_join(pairs, numbered.toDF("text_b", "id_b"), "id_b")
     measured = pairs.select("text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
     return measured.where(F.col("distance") > 0)

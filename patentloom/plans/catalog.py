@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from patentloom.errors import UnknownQueryError
 from patentloom.functions.dates import DEFAULT_YEARS
 from patentloom.functions.shares import percent
-from patentloom.operators.joins import matching_few, skew_join, union_all
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.ranking import rank_by_count, top
 from patentloom.placeholders import UNKNOWN_ID
 from patentloom.plans import counts
 from patentloom.plans.counts import TOP
+from patentloom.plans.previews import SAMPLE_SIZE, inner_preview
 from patentloom.session import run_together
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
 from patentloom.warehouse.cleaning import identified
-from patentloom.warehouse.model import open_warehouse
+from patentloom.warehouse.model import Location, open_warehouse
 
-SAMPLE_SIZE = 100
 PROLIFIC_ABOVE = 100
 
 _OWNER_TREND = """
@@ -32,22 +32,22 @@ _OWNER_TREND = """
 """
 
 
-def top_inventors_by_name(spark: SparkSession, location: str, limit: int = TOP) -> DataFrame:
+def top_inventors_by_name(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
     """The inventor names with most patents."""
     warehouse = open_warehouse(spark, location)
     by_name = counts.patents_per_inventor_name(identified(warehouse.inventor_links, "inventor_id"), warehouse)
     return top(by_name, limit, "patent_count", "inventor_name")
 
 
-def top_companies_by_name(spark: SparkSession, location: str, limit: int = TOP) -> DataFrame:
+def top_companies_by_name(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
     """The company spellings with most patents. As in the relationships view, patents without inventors are out."""
     warehouse = open_warehouse(spark, location)
-    with_inventors = warehouse.inventor_links.select("patent_id").distinct()
+    with_inventors = warehouse.known(warehouse.inventor_mentions.select("patent_id").distinct())
     links = skew_join(warehouse.company_mentions, with_inventors, "patent_id", "left_semi")
     return top(counts.patents_per_company_name(links, warehouse), limit, "patent_count", "company_name")
 
 
-def country_share(spark: SparkSession, location: str, limit: int = TOP) -> DataFrame:
+def country_share(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
     """The countries with most patents and their share of all patents. Joint patents make the shares exceed 100."""
     warehouse = open_warehouse(spark, location)
     by_country = counts.patents_per_country(identified(warehouse.inventor_links, "inventor_id"), warehouse)
@@ -56,30 +56,18 @@ def country_share(spark: SparkSession, location: str, limit: int = TOP) -> DataF
     return top(by_country, limit, "patent_count", "country").withColumn("share_percent", share)
 
 
-def yearly_trend(spark: SparkSession, location: str) -> DataFrame:
+def yearly_trend(spark: SparkSession, location: Location) -> DataFrame:
     """The number of patents in each year that has any."""
     dated = open_warehouse(spark, location).dated_patents("year")
     return dated.groupBy("year").agg(F.count("*").alias("patent_count")).orderBy("year")
 
 
-def join_sample(spark: SparkSession, location: str, limit: int = SAMPLE_SIZE) -> DataFrame:
+def join_sample(spark: SparkSession, location: Location, limit: int = SAMPLE_SIZE) -> DataFrame:
     """A preview of patents joined with their inventors and companies: the first rows by patent id."""
-    warehouse = open_warehouse(spark, location)
-    inventors = warehouse.inventor_names.withColumnRenamed("name", "inventor_name")
-    companies = warehouse.companies.withColumnRenamed("name", "company_name")
-    named = skew_join(warehouse.relationships, inventors, "inventor_id")
-    matched = skew_join(named, companies.select("company_id").distinct(), "company_id", "left_semi")
-
-    # Every matched row has a title and at least one spelling, so those are looked up for the chosen rows only.
-    order = ["patent_id", "inventor_name", "company_id"]
-    chosen = matched.select(*order).orderBy(*order).limit(limit)
-    titled = chosen.join(matching_few(warehouse.patent_headers, chosen, "patent_id", limit), "patent_id")
-    spelled = titled.join(matching_few(companies, chosen, "company_id", limit), "company_id")
-    preview = spelled.orderBy(*order, "company_name").limit(limit)
-    return preview.select("patent_id", "title", "inventor_name", "company_name")
+    return inner_preview(open_warehouse(spark, location), limit)
 
 
-def prolific_by_country(spark: SparkSession, location: str, threshold: int = PROLIFIC_ABOVE) -> DataFrame:
+def prolific_by_country(spark: SparkSession, location: Location, threshold: int = PROLIFIC_ABOVE) -> DataFrame:
     """Per country, 'Unknown' included: the inventors with more than ``threshold`` patents and their summed counts."""
     warehouse = open_warehouse(spark, location)
     by_inventor = counts.patents_per(identified(warehouse.inventor_links, "inventor_id"), "inventor_id")
@@ -95,7 +83,7 @@ def prolific_by_country(spark: SparkSession, location: str, threshold: int = PRO
     )
 
 
-def inventor_ranking(spark: SparkSession, location: str) -> DataFrame:
+def inventor_ranking(spark: SparkSession, location: Location) -> DataFrame:
     """Every inventor name with its rank by patents; ties share a rank and leave a gap."""
     warehouse = open_warehouse(spark, location)
     by_name = counts.patents_per_inventor_name(identified(warehouse.inventor_links, "inventor_id"), warehouse)
@@ -103,7 +91,7 @@ def inventor_ranking(spark: SparkSession, location: str) -> DataFrame:
 
 
 # Each query with the column that holds its patent counts, if it has one.
-CATALOG: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]] = {
+CATALOG: dict[str, tuple[Callable[[SparkSession, Location], DataFrame], str | None]] = {
     "top_inventors_by_name": (top_inventors_by_name, "patent_count"),
     "top_companies_by_name": (top_companies_by_name, "patent_count"),
     "country_share": (country_share, "patent_count"),
@@ -115,7 +103,11 @@ CATALOG: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]]
 
 
 def query_catalog_run(
-    spark: SparkSession, location: str, output_dir: str | None = None, only: str | None = None, legacy: bool = False
+    spark: SparkSession,
+    location: Location,
+    output_dir: str | None = None,
+    only: str | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """Run all catalog queries, or ``only`` one, over the stored warehouse and keep each result under its name.
 
@@ -124,13 +116,13 @@ def query_catalog_run(
     if only is not None and only not in CATALOG:
         raise UnknownQueryError(f"The catalog has no query named {only!r}; choose from {', '.join(CATALOG)}.")
     chosen = {name: entry for name, entry in CATALOG.items() if only in (None, name)}
-    warehouse_dir = stored_warehouse(spark, location, legacy).store.root
+    warehouse = stored_warehouse(spark, location, legacy)
     results = Store(spark, output_dir)
     with results.revise() as revision:
 
         def keep(name: str) -> None:
             query, _ = chosen[name]
-            revision.replace(name, query(spark, warehouse_dir))
+            revision.replace(name, query(spark, warehouse))
 
         run_together(spark, *(partial(keep, name) for name in chosen))
     return union_all(
@@ -144,13 +136,13 @@ def query_catalog_run(
 
 
 def legacy_query_catalog_run(
-    spark: SparkSession, location: str, output_dir: str | None = None, only: str | None = None
+    spark: SparkSession, location: Location, output_dir: str | None = None, only: str | None = None
 ) -> DataFrame:
     """Run the catalog over the warehouse of the older layout."""
     return query_catalog_run(spark, location, output_dir, only, legacy=True)
 
 
-def owner_trend(spark: SparkSession, location: str, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+def owner_trend(spark: SparkSession, location: Location, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     """Per year of a range: the patents that name inventors, and how many of them have an identified owner.
 
     It is written in SQL on the registered views with bound parameters, as an analyst's own queries are.
@@ -158,6 +150,6 @@ def owner_trend(spark: SparkSession, location: str, years: tuple[int, int] = DEF
     return open_warehouse(spark, location).sql(_OWNER_TREND, {"first": years[0], "last": years[1], "no_id": UNKNOWN_ID})
 
 
-def run_sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
+def run_sql(spark: SparkSession, location: Location, statement: str) -> DataFrame:
     """Any Spark SQL over the warehouse's tables and the view ``patent_relationships``."""
     return open_warehouse(spark, location).sql(statement)

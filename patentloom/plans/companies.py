@@ -14,7 +14,7 @@ from patentloom.plans.counts import TOP
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.scratch import materialize
 from patentloom.warehouse.cleaning import identified
-from patentloom.warehouse.model import DerivedWarehouse, open_warehouse
+from patentloom.warehouse.model import DerivedWarehouse, Location, open_warehouse
 
 # Shorter names are too often alike by chance.
 _SHORTEST_COMPARED_NAME = 6
@@ -22,7 +22,7 @@ _SHORTEST_COMPARED_NAME = 6
 
 def _with_canonical_names(rows: DataFrame, warehouse: DerivedWarehouse) -> DataFrame:
     """Add each company's most used spelling as ``company_name``, and its ``spelling_count``."""
-    uses = warehouse.printed_names.groupBy("company_id", "name").count()
+    uses = warehouse.printed_names.distinct().groupBy("company_id", "name").count()
     canonical = uses.groupBy("company_id").agg(
         F.min(F.struct(-F.col("count"), "name"))["name"].alias("company_name"), F.count("*").alias("spelling_count")
     )
@@ -46,7 +46,7 @@ def top_companies_per_year(spark: SparkSession, source_dir: str, limit: int = TO
     return leaders.select("year", "position", "company_id", "company_name", "patent_count")
 
 
-def company_portfolios(spark: SparkSession, location: str) -> DataFrame:
+def company_portfolios(spark: SparkSession, location: Location) -> DataFrame:
     """Every company's patents, joint patents, inventors, their countries and its first and last year."""
     warehouse = open_warehouse(spark, location)
     holdings = warehouse.holdings(warehouse.patent_headers.select("patent_id", F.col("year").cast("int")))
@@ -82,7 +82,7 @@ def company_portfolios(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def company_concentration(spark: SparkSession, location: str) -> DataFrame:
+def company_concentration(spark: SparkSession, location: Location) -> DataFrame:
     """Per year, the share of the ten largest holders and the Herfindahl-Hirschman index of all shares."""
     warehouse = open_warehouse(spark, location)
     holdings = warehouse.holdings(warehouse.dated_patents("year"))
@@ -105,7 +105,7 @@ def company_concentration(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def company_trend_forecast(spark: SparkSession, location: str) -> DataFrame:
+def company_trend_forecast(spark: SparkSession, location: Location) -> DataFrame:
     """The least-squares line through each company's yearly counts, and its value in the year after the data ends.
 
     Years without patents add nothing to the sums, so the line follows from three aggregates per company.
@@ -145,13 +145,13 @@ def company_id_families(spark: SparkSession, source_dir: str) -> DataFrame:
         ]
     )
     groups = ties.dropna().select(F.concat_ws(":", "kind", "value").alias("tie"), "company_id").distinct()
-    families = materialize(connected_components(groups, "tie", "company_id").toDF("company_id", "family_id", "family_size"))
+    families = connected_components(groups, "tie", "company_id").toDF("company_id", "family_id", "family_size")
     links = skew_join(warehouse.company_links, families, "company_id")
     patents = counts.patents_per(links, "family_id").withColumnRenamed("patent_count", "family_patents")
     return skew_join(families, patents, "family_id", "left").select(*families.columns, "family_patents").fillna(0)
 
 
-def similar_company_names(spark: SparkSession, location: str) -> DataFrame:
+def similar_company_names(spark: SparkSession, location: Location) -> DataFrame:
     """Every two company ids with spellings at most two edits apart, case, spacing and punctuation aside."""
     companies = open_warehouse(spark, location).companies.dropna().where(F.col("name") != UNKNOWN_ASSIGNEE)
     reduced = companies.select("company_id", reduced_name(F.col("name")).alias("text"))
@@ -160,8 +160,9 @@ def similar_company_names(spark: SparkSession, location: str) -> DataFrame:
     texts = bearers.groupBy("text").count()
     shared = texts.where(F.col("count") > 1).selectExpr("text AS text_a", "text AS text_b", "0 AS distance")
     close = near_texts(texts.select("text")).unionByName(shared)
+    pairs = skew_join(close, bearers.toDF("one", "text_a"), "text_a")
+    pairs = skew_join(pairs, bearers.toDF("other", "text_b"), "text_b")
     one, other = F.col("one"), F.col("other")
-    pairs = skew_join(skew_join(close, bearers.toDF("one", "text_a"), "text_a"), bearers.toDF("other", "text_b"), "text_b")
     return (
         pairs.where(one != other)
         .groupBy(F.least(one, other).alias("company_a"), F.greatest(one, other).alias("company_b"))

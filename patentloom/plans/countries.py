@@ -10,10 +10,10 @@ from patentloom.placeholders import UNKNOWN
 from patentloom.plans import counts
 from patentloom.plans.counts import TOP
 from patentloom.warehouse.cleaning import identified
-from patentloom.warehouse.model import open_warehouse
+from patentloom.warehouse.model import Location, open_warehouse
 
 
-def country_year_trend(spark: SparkSession, location: str) -> DataFrame:
+def country_year_trend(spark: SparkSession, location: Location) -> DataFrame:
     """Patents per country and year, with the share and rank in that year and the change from the year before."""
     warehouse = open_warehouse(spark, location)
     dated = warehouse.dated_patents("year")
@@ -35,7 +35,7 @@ def country_year_trend(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def top_inventors_per_country(spark: SparkSession, location: str, limit: int = TOP) -> DataFrame:
+def top_inventors_per_country(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
     """The inventors with most patents in each known country."""
     warehouse = open_warehouse(spark, location)
     by_inventor = counts.patents_per(identified(warehouse.inventor_links, "inventor_id"), "inventor_id")
@@ -45,7 +45,7 @@ def top_inventors_per_country(spark: SparkSession, location: str, limit: int = T
     )
 
 
-def fractional_country_counts(spark: SparkSession, location: str) -> DataFrame:
+def fractional_country_counts(spark: SparkSession, location: Location) -> DataFrame:
     """Country shares that add up to 100: each patent is split evenly among its inventors, or goes to 'Unknown'."""
     warehouse = open_warehouse(spark, location)
     members = identified(warehouse.inventor_mentions, "inventor_id").distinct()
@@ -61,7 +61,7 @@ def fractional_country_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def country_collaboration(spark: SparkSession, location: str) -> DataFrame:
+def country_collaboration(spark: SparkSession, location: Location) -> DataFrame:
     """The patents invented jointly by each two countries, also as a fraction of the patents that have either."""
     warehouse = open_warehouse(spark, location)
     links = skew_join(identified(warehouse.inventor_links, "inventor_id"), warehouse.inventor_countries, "inventor_id")

@@ -5,11 +5,13 @@ of its companies. That product is far larger than the tables, so the panels are
 links separately, and only a caller who asks for the frame pays for it.
 """
 
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patentloom.errors import ConflictError
 from patentloom.functions.dates import DEFAULT_YEARS, year_between
 from patentloom.functions.shares import percent_label
 from patentloom.operators import ranges
@@ -22,7 +24,7 @@ from patentloom.storage import files
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
 from patentloom.warehouse.cleaning import of_known_patents
-from patentloom.warehouse.model import Warehouse, open_warehouse
+from patentloom.warehouse.model import Location, Warehouse, open_warehouse
 
 Years = tuple[int, int]
 
@@ -159,7 +161,8 @@ class LegacyDashboard(Dashboard):
         named = skew_join(skew_join(warehouse.relationships, inventors, "inventor_id"), companies, "company_id")
         # Abstracts are by far the widest column, so they come last and are shuffled once.
         patents = warehouse.patents.where(self.in_range)
-        return skew_join(named, patents, "patent_id").select(*patents.columns, "inventor_name", "company_name", "country")
+        columns = [*patents.columns, "inventor_name", "company_name", "country"]
+        return skew_join(named, patents, "patent_id").select(*columns)
 
     def _linked_ids(self, id_column: str, *columns: str) -> DataFrame:
         return self._links.select(id_column, *columns).distinct()
@@ -185,42 +188,42 @@ def _dashboard(warehouse: Warehouse, years: Years | None) -> Dashboard:
     return (LegacyDashboard if warehouse.is_legacy else Dashboard)(warehouse, years)
 
 
-def dashboard_year_bounds(spark: SparkSession, location: str) -> DataFrame:
+def dashboard_year_bounds(spark: SparkSession, location: Location) -> DataFrame:
     """The first and last patent year, which bound the choice of years."""
     return year_bounds(open_warehouse(spark, location).patent_headers)
 
 
-def dashboard_frame(spark: SparkSession, location: str, years: Years | None = None) -> DataFrame:
+def dashboard_frame(spark: SparkSession, location: Location, years: Years | None = None) -> DataFrame:
     """Every patent of the range with each inventor and each company spelling."""
     return _dashboard(open_warehouse(spark, location), years).frame()
 
 
-def legacy_dashboard_frame(spark: SparkSession, location: str, years: Years = DEFAULT_YEARS) -> DataFrame:
+def legacy_dashboard_frame(spark: SparkSession, location: Location, years: Years = DEFAULT_YEARS) -> DataFrame:
     """The older flat table: the patents of the range that have both a listed inventor and a listed company."""
     return LegacyDashboard(open_warehouse(spark, location, legacy=True), years).frame()
 
 
-def dashboard_metrics(spark: SparkSession, location: str, years: Years | None = None) -> DataFrame:
+def dashboard_metrics(spark: SparkSession, location: Location, years: Years | None = None) -> DataFrame:
     """The headline figures: distinct patents, inventor names and company names in the range."""
     return _dashboard(open_warehouse(spark, location), years).metrics()
 
 
-def dashboard_top_inventors(spark: SparkSession, location: str, years: Years | None = None) -> DataFrame:
+def dashboard_top_inventors(spark: SparkSession, location: Location, years: Years | None = None) -> DataFrame:
     """Bar chart data: the inventor names with most patents in the range."""
     return _dashboard(open_warehouse(spark, location), years).top_inventors()
 
 
-def dashboard_country_share(spark: SparkSession, location: str, years: Years | None = None) -> DataFrame:
+def dashboard_country_share(spark: SparkSession, location: Location, years: Years | None = None) -> DataFrame:
     """The countries with most patents in the range, with their share among those shown."""
     return _dashboard(open_warehouse(spark, location), years).country_share()
 
 
-def dashboard_yearly_trend(spark: SparkSession, location: str, years: Years | None = None) -> DataFrame:
+def dashboard_yearly_trend(spark: SparkSession, location: Location, years: Years | None = None) -> DataFrame:
     """Line chart data: the distinct patents of each year in the range."""
     return _dashboard(open_warehouse(spark, location), years).yearly_trend().orderBy("year")
 
 
-def dashboard_all_ranges(spark: SparkSession, location: str) -> DataFrame:
+def dashboard_all_ranges(spark: SparkSession, location: Location) -> DataFrame:
     """The exact headline figures for every range that a user can choose, from one pass over the links."""
     dashboard = Dashboard(open_warehouse(spark, location))
     patents = dashboard.yearly_trend()
@@ -233,7 +236,11 @@ def dashboard_all_ranges(spark: SparkSession, location: str) -> DataFrame:
 
 
 def dashboard_refresh(
-    spark: SparkSession, location: str, years: Years | None = None, cache_dir: str | None = None, legacy: bool = False
+    spark: SparkSession,
+    location: Location,
+    years: Years | None = None,
+    cache_dir: str | None = None,
+    legacy: bool = False,
 ) -> DataFrame:
     """All four panels of the stored warehouse for a range, by default from its first year to its last.
 
@@ -241,17 +248,19 @@ def dashboard_refresh(
     until the warehouse changes.
     """
     warehouse = stored_warehouse(spark, location, legacy)
-    first, last = years or (DEFAULT_YEARS if warehouse.is_legacy else year_bounds(warehouse.patent_headers).first())
     cache_dir = cache_dir or files.join(warehouse.store.root, "dashboard")
-    cache = Store(spark, files.join(cache_dir, warehouse.store.identity, f"{first}-{last}"))
-    if "panels" not in cache:
-        with cache.revise() as revision:
-            revision.replace("panels", _dashboard(warehouse, (first, last)).panels())
-    return cache.read("panels")
+    answer_dir = files.join(cache_dir, warehouse.store.identity, f"{years[0]}-{years[1]}" if years else "default")
+    if "panels" not in (cache := Store(spark, answer_dir)):
+        if not years and not warehouse.is_legacy:
+            years = tuple(year_bounds(warehouse.patent_headers).first())
+        # If another session has answered the same request meanwhile, its answer serves just as well.
+        with suppress(ConflictError), cache.revise() as revision:
+            revision.replace("panels", _dashboard(warehouse, years).panels())
+    return Store(spark, answer_dir).read("panels")
 
 
 def legacy_dashboard_refresh(
-    spark: SparkSession, location: str, years: Years | None = None, cache_dir: str | None = None
+    spark: SparkSession, location: Location, years: Years | None = None, cache_dir: str | None = None
 ) -> DataFrame:
     """All four panels of the older warehouse."""
     return dashboard_refresh(spark, location, years, cache_dir, legacy=True)

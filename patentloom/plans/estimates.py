@@ -9,7 +9,7 @@ from patentloom.plans import counts
 from patentloom.plans.dashboard import Dashboard, year_bounds
 from patentloom.storage.store import Store
 from patentloom.warehouse.cleaning import identified
-from patentloom.warehouse.model import Warehouse, open_warehouse
+from patentloom.warehouse.model import Location, Warehouse, open_warehouse
 
 # A HyperLogLog sketch with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -47,7 +47,7 @@ def estimate_ranges(summaries: DataFrame) -> DataFrame:
     )
 
 
-def approx_range_metrics(spark: SparkSession, location: str, output_dir: str | None = None) -> DataFrame:
+def approx_range_metrics(spark: SparkSession, location: Location, output_dir: str | None = None) -> DataFrame:
     """Store a small summary per year in ``output_dir``, and estimate every range's figures from what was stored."""
     output = Store(spark, output_dir)
     with output.revise() as revision:
@@ -55,17 +55,18 @@ def approx_range_metrics(spark: SparkSession, location: str, output_dir: str | N
     return estimate_ranges(output.read("year_summaries"))
 
 
-def approx_company_counts(spark: SparkSession, location: str) -> DataFrame:
+def approx_company_counts(spark: SparkSession, location: Location) -> DataFrame:
     """Every company's estimated patents and inventors. Sketches are shuffled instead of company-inventor pairs."""
     warehouse = open_warehouse(spark, location)
     holdings = warehouse.holdings()
     staff = skew_join(identified(warehouse.inventor_mentions, "inventor_id"), holdings, "patent_id")
-    inventors = staff.groupBy("company_id").agg(F.hll_sketch_estimate(_sketch("inventor_id")).alias("inventor_estimate"))
+    estimate = F.hll_sketch_estimate(_sketch("inventor_id"))
+    inventors = staff.groupBy("company_id").agg(estimate.alias("inventor_estimate"))
     patents = holdings.groupBy("company_id").agg(F.count("*").alias("patent_estimate"))
     return patents.join(inventors, "company_id", "left").fillna(0)
 
 
-def approx_productivity_quantiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_productivity_quantiles(spark: SparkSession, location: Location) -> DataFrame:
     """Per country, the median, 90th and 99th percentile and maximum of patents per inventor."""
     warehouse = open_warehouse(spark, location)
     by_inventor = counts.patents_per(identified(warehouse.inventor_links, "inventor_id"), "inventor_id")

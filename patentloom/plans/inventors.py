@@ -7,7 +7,7 @@ from patentloom.functions.dates import longest_run
 from patentloom.operators.joins import skew_join
 from patentloom.operators.sequences import with_previous, with_stretch
 from patentloom.warehouse.cleaning import identified
-from patentloom.warehouse.model import open_warehouse
+from patentloom.warehouse.model import Location, open_warehouse
 
 
 def _sole_ids(links: DataFrame, id_column: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _sole_ids(links: DataFrame, id_column: str) -> DataFrame:
     return extremes.where(F.col(id_column) == F.col("greatest")).drop("greatest")
 
 
-def inventor_careers(spark: SparkSession, location: str) -> DataFrame:
+def inventor_careers(spark: SparkSession, location: Location) -> DataFrame:
     """Every inventor's patents, solo patents, first and last date, active years and longest unbroken run of years."""
     warehouse = open_warehouse(spark, location)
     days = warehouse.patent_headers.select("patent_id", F.col("filing_date").cast("date").alias("day"))
@@ -36,7 +36,7 @@ def inventor_careers(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def inventor_moves(spark: SparkSession, location: str) -> DataFrame:
+def inventor_moves(spark: SparkSession, location: Location) -> DataFrame:
     """Each change of company between an inventor's successive patents, judged by dated patents with one owner."""
     warehouse = open_warehouse(spark, location)
     order = ["filing_date", "patent_id"]
@@ -53,7 +53,7 @@ def inventor_moves(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def team_size_by_year(spark: SparkSession, location: str) -> DataFrame:
+def team_size_by_year(spark: SparkSession, location: Location) -> DataFrame:
     """Per year, how large inventor teams are and how many span several countries."""
     warehouse = open_warehouse(spark, location)
     members = identified(warehouse.inventor_mentions, "inventor_id").distinct()

@@ -14,7 +14,7 @@ from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.store import Store
 from patentloom.warehouse.cleaning import both_sides, identified, of_known_patents
-from patentloom.warehouse.model import DerivedLegacyWarehouse, DerivedWarehouse, open_warehouse
+from patentloom.warehouse.model import DerivedLegacyWarehouse, DerivedWarehouse, Location, open_warehouse
 
 
 def missing_values(table_name: str, rows: DataFrame) -> DataFrame:
@@ -46,13 +46,10 @@ def repeated_keys(table_name: str, rows: DataFrame, key: str) -> DataFrame:
 
 def dangling_ids(table_name: str, links: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """The values of link columns that their targets, each a single column of ids, lack. The links are read once."""
-    values = links.unpivot([], list(targets), "column_name", "missing_id")
-    used = values.groupBy("column_name", "missing_id").agg(F.count("*").alias("link_rows"))
-    known = union_all(
-        ids.toDF("missing_id").withColumn("column_name", F.lit(column)) for column, ids in targets.items()
-    )
-    dangling = used.join(known.select("column_name", "missing_id").distinct(), ["column_name", "missing_id"], "left_anti")
-    return dangling.select(F.lit(table_name).alias("link_table"), "*")
+    key = ["column_name", "missing_id"]
+    used = links.unpivot([], list(targets), *key).groupBy(*key).agg(F.count("*").alias("link_rows"))
+    known = union_all(ids.select(F.lit(column), "*").toDF(*key) for column, ids in targets.items())
+    return used.join(known.distinct(), key, "left_anti").select(F.lit(table_name).alias("link_table"), "*")
 
 
 def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,9 +105,10 @@ def link_load_audit(spark: SparkSession, source_dir: str, output_dir: str | None
     offered = both_sides(warehouse.inventor_mentions, warehouse.company_mentions)
     patent_ids = warehouse.patent_headers.select("patent_id")
     reason = F.when(F.isnull("patent_id"), "no_patent_id").otherwise("unknown_patent")
+    rejected = skew_join(offered, patent_ids, "patent_id", "left_anti").withColumn("reason", reason)
     output = Store(spark, output_dir)
     with output.revise() as revision:
-        revision.replace("quarantine", skew_join(offered, patent_ids, "patent_id", "left_anti").withColumn("reason", reason))
+        revision.replace("quarantine", rejected)
 
     raw = union_all(
         rows.agg(F.lit(side).alias("side"), F.count("*").alias("raw_rows"))
@@ -131,7 +129,7 @@ def link_load_audit(spark: SparkSession, source_dir: str, output_dir: str | None
     return raw.join(dropped, "side", "left").join(kept, "side", "left").fillna(0)
 
 
-def coverage_by_year(spark: SparkSession, location: str) -> DataFrame:
+def coverage_by_year(spark: SparkSession, location: Location) -> DataFrame:
     """Per year, how many patents have a title, an abstract, an inventor, a country and a company."""
     warehouse = open_warehouse(spark, location)
     inventors = identified(warehouse.inventor_mentions, "inventor_id")
@@ -141,9 +139,8 @@ def coverage_by_year(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.bool_or(F.col("country").isNotNull()).alias("located"))
     )
     owned = identified(warehouse.company_mentions, "company_id").select("patent_id").distinct()
-    texts = warehouse.patents.select(
-        "patent_id", "year", F.col("title").isNotNull().alias("titled"), (F.col("abstract") != NO_ABSTRACT).alias("summed_up")
-    )
+    has_title, has_abstract = F.col("title").isNotNull(), F.col("abstract") != NO_ABSTRACT
+    texts = warehouse.patents.select("patent_id", "year", has_title.alias("titled"), has_abstract.alias("summed_up"))
     return (
         texts.join(staffed, "patent_id", "left")
         .join(owned.withColumn("owned", F.lit(True)), "patent_id", "left")
@@ -181,7 +178,7 @@ def inventor_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def inventor_homonyms(spark: SparkSession, location: str) -> DataFrame:
+def inventor_homonyms(spark: SparkSession, location: Location) -> DataFrame:
     """The names that several inventor ids share, and how far ranking by name inflates their counts."""
     warehouse = open_warehouse(spark, location)
     links = warehouse.inventorships()
@@ -199,12 +196,10 @@ def inventor_homonyms(spark: SparkSession, location: str) -> DataFrame:
 def assignee_id_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the company ids of each release map to those of the next: same, renamed, merged, split or mixed."""
     assignees, releases = SourceFolder(spark, source_dir).read_releases()
-    steps = [
-        F.struct(*(F.lit(name.removeprefix(layouts.RELEASE_PREFIX)) for name in step), *map(quoted, step))
-        for step in pairwise(releases)
-    ]
-    step_type = "array<struct<old_release:string,new_release:string,old_id:string,new_id:string>>"
-    moves = assignees.select(F.inline(F.array(*(step.cast(step_type[6:-1]) for step in steps)).cast(step_type)))
+    moves = spark.sql("SELECT '' AS old_release, '' AS new_release, '' AS old_id, '' AS new_id LIMIT 0")
+    for old, new in pairwise(releases):
+        labels = (F.lit(name.removeprefix(layouts.RELEASE_PREFIX)) for name in (old, new))
+        moves = moves.union(assignees.select(*labels, quoted(old), quoted(new)))
     pairs = moves.dropna().groupBy(*moves.columns).agg(F.count("*").alias("row_count"))
 
     def flag_shared(rows: DataFrame, id_column: str, flag: str) -> DataFrame:
@@ -228,10 +223,9 @@ def legacy_migration_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """The patents whose owners differ between the older and the current layout, to review before switching over."""
     sources = SourceFolder(spark, source_dir)
     warehouse = DerivedWarehouse(sources)
-    tagged = union_all(
-        identified(links, "company_id").withColumn("is_current", F.lit(is_current))
-        for links, is_current in ((warehouse.company_mentions, True), (sources.read(layouts.LEGACY_ASSIGNEE_LINKS), False))
-    )
+    current = warehouse.company_mentions.withColumn("is_current", F.lit(True))
+    legacy = sources.read(layouts.LEGACY_ASSIGNEE_LINKS).withColumn("is_current", F.lit(False))
+    tagged = identified(current.unionByName(legacy), "company_id")
     owners = tagged.groupBy("patent_id", "company_id").agg(
         F.bool_or("is_current").alias("in_current"), F.bool_or(~F.col("is_current")).alias("in_legacy")
     )

@@ -11,43 +11,56 @@ from patentloom.operators.joins import matching_few
 from patentloom.operators.ranking import number_rows, numbered_top, top
 from patentloom.plans import catalog, counts
 from patentloom.plans.counts import TOP
+from patentloom.plans.previews import SAMPLE_SIZE, outer_preview
 from patentloom.session import run_together
 from patentloom.storage import files
 from patentloom.storage.delimited import write_delimited
 from patentloom.storage.scratch import materialize
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
-from patentloom.warehouse.model import Warehouse, open_warehouse
+from patentloom.warehouse.cleaning import identified
+from patentloom.warehouse.model import Location, Warehouse, open_warehouse
 
 DOCUMENT = "report.json"
 _SUMMARY_ENTRIES = 5
 
 
-def _named_leaders(links: DataFrame, names: DataFrame, id_column: str, limit: int) -> DataFrame:
-    """The ids with most patents, 'UNKNOWN' included, with ``position`` and each ``name`` they have, or null."""
-    leaders = numbered_top(counts.patents_per(links, id_column), limit, "patent_count", id_column)
+def _named_leaders(links: DataFrame, names: DataFrame, id_column: str, limit: int, exclude_unknown: bool) -> DataFrame:
+    """The ids with most patents, with their ``position`` and each ``name`` that they have, or null."""
+    by_id = counts.patents_per(identified(links, id_column) if exclude_unknown else links, id_column)
+    leaders = numbered_top(by_id, limit, "patent_count", id_column)
     return leaders.join(matching_few(names, leaders, id_column, limit), id_column, "left")
 
 
-def _company_spellings(warehouse: Warehouse, limit: int) -> DataFrame:
-    leaders = _named_leaders(warehouse.company_links, warehouse.companies, "company_id", limit)
+def _company_spellings(warehouse: Warehouse, limit: int = TOP, exclude_unknown: bool = False) -> DataFrame:
+    leaders = _named_leaders(warehouse.company_links, warehouse.companies, "company_id", limit, exclude_unknown)
     return leaders.select(F.col("name").alias("company_name"), "patent_count", F.col("position").alias("id_position"))
 
 
-def report_top_inventors(spark: SparkSession, location: str, limit: int = TOP) -> DataFrame:
-    """The inventor ids with most patents, named and numbered. Namesakes stay apart."""
+def report_top_inventors(
+    spark: SparkSession, location: Location, limit: int = TOP, exclude_unknown: bool = False
+) -> DataFrame:
+    """The inventor ids with most patents, named and numbered. Namesakes stay apart.
+
+    All mentions without an id compete as one nameless inventor, unless ``exclude_unknown`` is set.
+    """
     warehouse = open_warehouse(spark, location)
-    leaders = _named_leaders(warehouse.inventor_links, warehouse.inventor_names, "inventor_id", limit)
+    leaders = _named_leaders(warehouse.inventor_links, warehouse.inventor_names, "inventor_id", limit, exclude_unknown)
     return leaders.selectExpr("name AS inventor_name", "patent_count", "CAST(position AS BIGINT) AS rank")
 
 
-def report_top_companies(spark: SparkSession, location: str, limit: int = TOP) -> DataFrame:
-    """The company ids with most patents, each under all its spellings, however many those are."""
-    spellings = _company_spellings(open_warehouse(spark, location), limit)
+def report_top_companies(
+    spark: SparkSession, location: Location, limit: int = TOP, exclude_unknown: bool = False
+) -> DataFrame:
+    """The company ids with most patents, each under all its spellings, however many those are.
+
+    All mentions without an id compete as one nameless company, unless ``exclude_unknown`` is set.
+    """
+    spellings = _company_spellings(open_warehouse(spark, location), limit, exclude_unknown)
     return number_rows(spellings, "id_position", "company_name").drop("id_position")
 
 
-def report_country_share(spark: SparkSession, location: str, limit: int = TOP) -> DataFrame:
+def report_country_share(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
     """The countries with most patents, with their share of all patents and, as a pie label, of those shown."""
     warehouse = open_warehouse(spark, location)
     count = F.col("patent_count")
@@ -60,29 +73,16 @@ def report_country_share(spark: SparkSession, location: str, limit: int = TOP) -
     )
 
 
-def report_prolific_by_country(spark: SparkSession, location: str, threshold: int = catalog.PROLIFIC_ABOVE) -> DataFrame:
+def report_prolific_by_country(
+    spark: SparkSession, location: Location, threshold: int = catalog.PROLIFIC_ABOVE
+) -> DataFrame:
     """The prolific inventors by country, under the report's column names."""
     return catalog.prolific_by_country(spark, location, threshold).toDF("country", "num_prolific", "total_patents")
 
 
-def report_join_sample(spark: SparkSession, location: str, limit: int = catalog.SAMPLE_SIZE) -> DataFrame:
-    """A preview of patents with their inventors and companies that keeps patents lacking either.
-
-    An outer join never loses a row, so the preview is cut to size after every step and no table is shuffled for it.
-    """
-    warehouse = open_warehouse(spark, location)
-
-    def extend(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        columns = [*rows.columns, *table.drop(on).columns]
-        joined = rows.join(matching_few(table, rows, on, limit), on, "left")
-        return joined.select(*columns).orderBy(*columns).limit(limit)
-
-    preview = warehouse.patent_headers.select("patent_id", "title").orderBy("patent_id").limit(limit)
-    preview = extend(preview, warehouse.inventor_mentions, "patent_id")
-    preview = extend(preview, warehouse.inventor_names.withColumnRenamed("name", "inventor_name"), "inventor_id")
-    preview = extend(materialize(preview), warehouse.company_mentions, "patent_id")
-    preview = extend(preview, warehouse.companies.withColumnRenamed("name", "company_name"), "company_id")
-    return preview.select("patent_id", "title", "inventor_name", "company_name")
+def report_join_sample(spark: SparkSession, location: Location, limit: int = SAMPLE_SIZE) -> DataFrame:
+    """A preview of patents with their inventors and companies that keeps patents lacking either."""
+    return outer_preview(open_warehouse(spark, location), limit)
 
 
 @dataclass(frozen=True)
@@ -96,19 +96,19 @@ class Report:
     trend: DataFrame
 
     @classmethod
-    def over(cls, spark: SparkSession, location: str) -> "Report":
+    def over(cls, warehouse: Warehouse) -> "Report":
         """The report on a warehouse. The current layout ranks ids; the older one ranks names, as the catalog does."""
-        warehouse = open_warehouse(spark, location)
+        spark = warehouse.spark
         if warehouse.is_legacy:
-            inventors = catalog.top_inventors_by_name(spark, location).withColumn("tie", F.col("inventor_name"))
-            companies = catalog.top_companies_by_name(spark, location).withColumn("tie", F.col("company_name"))
-            countries = catalog.country_share(spark, location)
+            inventors = catalog.top_inventors_by_name(spark, warehouse).withColumn("tie", F.col("inventor_name"))
+            companies = catalog.top_companies_by_name(spark, warehouse).withColumn("tie", F.col("company_name"))
+            countries = catalog.country_share(spark, warehouse)
         else:
-            inventors = report_top_inventors(spark, location).withColumnRenamed("rank", "tie")
-            companies = _company_spellings(warehouse, TOP).withColumn("tie", F.struct("id_position", "company_name"))
-            countries = report_country_share(spark, location)
+            inventors = report_top_inventors(spark, warehouse).withColumnRenamed("rank", "tie")
+            companies = _company_spellings(warehouse).withColumn("tie", F.struct("id_position", "company_name"))
+            countries = report_country_share(spark, warehouse)
         total = warehouse.patent_headers.agg(F.count("*").alias("total_patents"))
-        trend = catalog.yearly_trend(spark, location)
+        trend = catalog.yearly_trend(spark, warehouse)
         return cls(total, inventors, companies, countries.withColumn("tie", F.col("country")), trend)
 
     def document(self) -> DataFrame:
@@ -124,8 +124,9 @@ class Report:
     def deliver(self, output: Store) -> DataFrame:
         """Write the JSON document and the three CSV reports as one version of ``output``; return the document."""
         spark = output.spark
-        inventors, companies = run_together(spark, *(partial(materialize, rows) for rows in (self.inventors, self.companies)))
-        document = replace(self, inventors=inventors, companies=companies).document()
+        lists = (self.inventors, self.companies, self.countries)
+        inventors, companies, countries = run_together(spark, *(partial(materialize, rows) for rows in lists))
+        document = replace(self, inventors=inventors, companies=companies, countries=countries).document()
         as_text = document.select(F.to_json(F.struct("*"), {"pretty": "true", "ignoreNullFields": "false"}))
         sheets = {
             "top_inventors": _in_order(inventors).select("inventor_name", "patent_count"),
@@ -170,19 +171,20 @@ def summary_lines(document: DataFrame) -> DataFrame:
     return document.select(F.posexplode(lines)).select((F.col("pos") + 1).alias("line_no"), F.col("col").alias("line"))
 
 
-def report_console_summary(spark: SparkSession, location: str) -> DataFrame:
+def report_console_summary(spark: SparkSession, location: Location) -> DataFrame:
     """The text summary of a report: the total and the first five inventors, companies and countries."""
-    return summary_lines(Report.over(spark, location).document())
+    return summary_lines(Report.over(open_warehouse(spark, location)).document())
 
 
-def report_bundle(spark: SparkSession, location: str, output_dir: str | None = None, legacy: bool = False) -> DataFrame:
+def report_bundle(
+    spark: SparkSession, location: Location, output_dir: str | None = None, legacy: bool = False
+) -> DataFrame:
     """Deliver the report on the stored warehouse as JSON and CSV, print its summary and return the document."""
-    warehouse_dir = stored_warehouse(spark, location, legacy).store.root
-    document = Report.over(spark, warehouse_dir).deliver(Store(spark, output_dir))
+    document = Report.over(stored_warehouse(spark, location, legacy)).deliver(Store(spark, output_dir))
     print("\n".join(row["line"] for row in summary_lines(document).collect()))
     return document
 
 
-def legacy_report_bundle(spark: SparkSession, location: str, output_dir: str | None = None) -> DataFrame:
+def legacy_report_bundle(spark: SparkSession, location: Location, output_dir: str | None = None) -> DataFrame:
     """Deliver the report on the warehouse of the older layout."""
     return report_bundle(spark, location, output_dir, legacy=True)

@@ -8,6 +8,7 @@ WITH series AS (
     GROUP BY ALL
 )
 SELECT company_id, count(*)::INT AS years, CASE WHEN count(*) > 1 THEN regr_slope(patents, year) ELSE 0 END AS slope,
-       (max(year) + 1)::INT AS forecast_year, greatest(avg(patents) + slope * (forecast_year - avg(year)), 0) AS forecast
+       (max(year) + 1)::INT AS forecast_year,
+       greatest(avg(patents) + slope * (forecast_year - avg(year)), 0) AS forecast
 FROM counted
 GROUP BY company_id

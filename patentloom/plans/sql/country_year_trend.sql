@@ -1,8 +1,10 @@
 -- needs: inventorships, yearly_trend
 WITH counted AS (
-    SELECT country, year, count(DISTINCT patent_id) AS patents FROM inventorships WHERE country != 'Unknown' GROUP BY ALL
+    SELECT country, year, count(DISTINCT patent_id) AS patents
+    FROM inventorships WHERE country != 'Unknown' GROUP BY ALL
 )
-SELECT this.country, this.year, this.patents AS patent_count, 100 * this.patents / everywhere.patent_count AS share_percent,
+SELECT this.country, this.year, this.patents AS patent_count,
+       100 * this.patents / everywhere.patent_count AS share_percent,
        this.patents - coalesce(earlier.patents, 0) AS yearly_change,
        rank() OVER (PARTITION BY this.year ORDER BY this.patents DESC) AS year_rank
 FROM counted AS this

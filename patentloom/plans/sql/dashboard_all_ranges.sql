@@ -1,5 +1,6 @@
 -- needs: dashboard_frame, dashboard_year_bounds
-WITH starts AS (SELECT unnest(generate_series(min_year, max_year))::INT AS year_from, max_year FROM dashboard_year_bounds),
+WITH
+starts AS (SELECT unnest(generate_series(min_year, max_year))::INT AS year_from, max_year FROM dashboard_year_bounds),
 spans AS (SELECT year_from, unnest(generate_series(year_from, max_year))::INT AS year_to FROM starts),
 seen AS (
     SELECT DISTINCT year::INT AS year, kind, value

@@ -8,7 +8,8 @@ runs AS (
     )
     GROUP BY ALL
 )
-SELECT inventor_id, count(*) AS patent_count, count(*) FILTER (patent_id IN (SELECT patent_id FROM solo)) AS solo_patents,
+SELECT inventor_id, count(*) AS patent_count,
+       count(*) FILTER (patent_id IN (SELECT patent_id FROM solo)) AS solo_patents,
        min(filing_date) AS first_date, max(filing_date) AS last_date, count(DISTINCT year)::INT AS active_years,
        coalesce(max(longest), 0)::INT AS longest_run
 FROM inventorships LEFT JOIN (SELECT inventor_id, max(years) AS longest FROM runs GROUP BY ALL) USING (inventor_id)

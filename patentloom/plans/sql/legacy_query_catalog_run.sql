@@ -5,7 +5,8 @@ prolific AS (
     FROM legacy_links_from_files WHERE inventor_id != 'UNKNOWN' GROUP BY ALL HAVING patents > 100
 )
 SELECT 'join_sample' AS query_name, least(count(*), 100) AS row_count, NULL::BIGINT AS count_sum
-FROM legacy_links_from_files JOIN legacy_clean_inventors USING (inventor_id) JOIN legacy_clean_companies USING (company_id)
+FROM legacy_links_from_files
+JOIN legacy_clean_inventors USING (inventor_id) JOIN legacy_clean_companies USING (company_id)
 UNION ALL SELECT 'top_inventors_by_name', count(*), sum(patents)::BIGINT FROM shown WHERE kind = 'inventor'
 UNION ALL SELECT 'top_companies_by_name', count(*), sum(patents)::BIGINT FROM shown WHERE kind = 'company'
 UNION ALL SELECT 'country_share', count(*), sum(patents)::BIGINT FROM shown WHERE kind = 'country'

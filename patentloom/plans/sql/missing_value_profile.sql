@@ -16,7 +16,8 @@ WITH cells AS (
     FROM (FROM (SELECT 'raw_assignees' AS table_name) LEFT JOIN (SELECT true AS present, * FROM raw_assignees) ON true)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (table_name, present))))
     UNION ALL
-    FROM (FROM (SELECT 'raw_assignee_names' AS table_name) LEFT JOIN (SELECT true AS present, * FROM raw_assignee_names) ON true)
+    FROM (FROM (SELECT 'raw_assignee_names' AS table_name)
+          LEFT JOIN (SELECT true AS present, * FROM raw_assignee_names) ON true)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (table_name, present))))
 )
 SELECT table_name, column_name, count(present) AS row_count, count(present) FILTER (value IS NULL) AS null_count,

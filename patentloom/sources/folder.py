@@ -3,12 +3,12 @@
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.errors import SourceError
-from patentloom.functions.missing import null_if_missing, quoted
+from patentloom.functions.missing import MISSING_MARKS, null_if_missing, quoted
 from patentloom.session import run_together
 from patentloom.sources import tsv
 from patentloom.sources.dumps import dump_columns, dump_texts
@@ -28,14 +28,22 @@ _BYTES_PER_BATCH = 256 << 30
 class SourceFolder:
     """Reads each source from its Parquet table, its TSV dump or the dump's ZIP archive, whichever comes first.
 
-    Sources listed in ``without`` count as absent.
+    Sources listed in ``without`` count as absent. Pass other ``missing_marks`` to keep, say, Namibia's code 'NA'.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, without: Iterable[Source] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        without: Iterable[Source] = (),
+        missing_marks: Iterable[str] = MISSING_MARKS,
+    ):
         self.spark = spark
         self.folder = str(folder)
         self._without = frozenset(without)
-        self._tables: dict[str, DataFrame] = {}
+        self._missing_marks = tuple(missing_marks)
+        self._holds = cache(lambda name: files.exists(spark, files.join(folder, name)))
+        self._table = cache(lambda path: spark.read.parquet(path))
         self._unpacked: dict[str, str] = {}
         self._selected: dict[Source, DataFrame] = {}
         self._releases: list[Callable[[], None]] = []
@@ -46,7 +54,7 @@ class SourceFolder:
 
     def read(self, source: Source) -> DataFrame:
         """The source's fields, with missing marks as null."""
-        return _without_marks(self.read_verbatim(source), source)
+        return self._without_marks(self.read_verbatim(source), source)
 
     def read_optional(self, source: Source) -> DataFrame | None:
         """Like :meth:`read`, but an absent source gives a warning and None."""
@@ -84,7 +92,7 @@ class SourceFolder:
         # As a pattern, the name matches a single file as well as a folder of files.
         pattern = files.join(self.folder, "{" + source.table + _PARQUET_SUFFIX + "}")
         rows = self.spark.readStream.schema(schema).options(**limit).parquet(pattern)
-        return _without_marks(_select(rows, columns), source)
+        return self._without_marks(_select(rows, columns), source)
 
     def columns(self, source: Source) -> list[str]:
         """The column names that the source was delivered with."""
@@ -107,7 +115,7 @@ class SourceFolder:
 
     def _find(self, source: Source) -> str | None:
         names = () if source in self._without else _candidates(source)
-        return next((name for name in names if files.exists(self.spark, files.join(self.folder, name))), None)
+        return next((name for name in names if self._holds(name)), None)
 
     def _require(self, source: Source) -> str:
         if name := self._find(source):
@@ -123,11 +131,6 @@ class SourceFolder:
             self._unpacked[path] = unpack_archive(self.spark, path, name.removesuffix(ARCHIVE_SUFFIX), target.path)
         return self._unpacked.get(path, path)
 
-    def _table(self, path: str) -> DataFrame:
-        if path not in self._tables:
-            self._tables[path] = self.spark.read.parquet(path)
-        return self._tables[path]
-
     def _resolve(self, source: Source) -> dict[Field, str | None]:
         delivered = self.columns(source)
         columns = {field: field.pick(delivered) for field in source.fields}
@@ -138,6 +141,10 @@ class SourceFolder:
             log.warning("%s; going on with defaults.", complaint)
         return columns
 
+    def _without_marks(self, rows: DataFrame, source: Source) -> DataFrame:
+        texts = [field.name for field in source.fields if field.type == "string"]
+        return rows.withColumns({name: null_if_missing(name, self._missing_marks) for name in texts})
+
     def _load_dump(self, path: str, source: Source) -> DataFrame:
         loaded = tsv.load(dump_texts(self.spark, path), source.fields, source.strictness)
         self._releases.append(loaded.release)
@@ -157,9 +164,3 @@ def _select(rows: DataFrame, columns: dict[Field, str | None]) -> DataFrame:
             for field, name in columns.items()
         )
     )
-
-
-def _without_marks(rows: DataFrame, source: Source) -> DataFrame:
-    return rows.select(
-        *(null_if_missing(field.name) if field.type == "string" else field.name for field in source.fields)
-    )

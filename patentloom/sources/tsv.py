@@ -25,7 +25,10 @@ log = logging.getLogger(__name__)
 
 
 def whole_files(files: DataFrame) -> DataFrame:
-    """Texts for a table of ``file_name`` and ``content``, one whole file per row."""
+    """Texts for a table of ``file_name`` and ``content``, one whole file per row.
+
+    A cell is one text. Files too large for that are read from disk, by :mod:`patentloom.sources.dumps`.
+    """
     content = F.col("content")
     return files.where(content.isNotNull()).select(
         "file_name",

@@ -29,12 +29,10 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is absent."""
-    system, located = _locate(spark, folder)
-    if not system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
+    system, located = _locate(spark, join(folder, pattern))
+    return sorted(status.getPath().getName() for status in system.globStatus(located) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

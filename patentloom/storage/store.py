@@ -6,7 +6,6 @@ see, a rerun doubles nothing, and replacing a table never destroys the files tha
 """
 
 import json
-import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -15,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patentloom.errors import StorageError
+from patentloom.errors import ConflictError, StorageError
 from patentloom.storage import files
 from patentloom.storage.scratch import scratch_folder
 
 _MANIFEST = "_manifest.json"
-_VERSION_FOLDER = re.compile(r"v\d{8}-\w+")
+_VERSION_FOLDERS = "v" + "[0-9]" * 8 + "-*"
 _VERSION = "_version"
 
 # A table with this many sets of changes is rewritten in one piece, which keeps reading it cheap.
@@ -137,7 +136,7 @@ class Store(_Contents):
         self._manifest = self._newest_manifest()
 
     def _version_folders(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self.root) if _VERSION_FOLDER.fullmatch(name)]
+        return files.list_names(self.spark, self.root, _VERSION_FOLDERS)
 
     def _newest_manifest(self) -> dict:
         for folder in reversed(self._version_folders()):
@@ -157,7 +156,7 @@ class Store(_Contents):
         try:
             yield revision
             if self._newest_manifest()["version"] != self.version:
-                raise StorageError(f"Another job changed {self.root} meanwhile; run this one again.")
+                raise ConflictError(f"Another job changed {self.root} meanwhile; run this one again.")
         except BaseException:
             revision.folder.remove()
             raise

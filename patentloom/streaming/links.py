@@ -7,7 +7,7 @@ from patentloom.plans.catalog import PROLIFIC_ABOVE
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.store import Revision, Store
-from patentloom.streaming.runner import add_counts, drain
+from patentloom.streaming.runner import add_counts, drain, first_sightings
 from patentloom.warehouse.cleaning import MENTION_KEY, both_sides, of_known_patents, offered_links
 from patentloom.warehouse.merges import append_links
 from patentloom.warehouse.model import StoredWarehouse
@@ -16,9 +16,13 @@ from patentloom.warehouse.model import StoredWarehouse
 def stream_link_load(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append newly arrived mentions of known patents to the two link tables, and return both tables."""
+    """Append newly arrived mentions of known patents to the two link tables, and return both tables.
+
+    ``output_dir`` may be a built warehouse, if ``source_dir`` holds only mentions that came after the build. Its
+    patents are then the known ones.
+    """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
-    patents = sources.read(layouts.PATENTS)
+    patents = store.read("patents") if "patents" in store else sources.read(layouts.PATENTS)
     mentions = both_sides(
         offered_links(sources.stream(layouts.INVENTORS, files_per_batch), "inventor_id"),
         offered_links(sources.stream(layouts.ASSIGNEES, files_per_batch), "company_id"),
@@ -48,7 +52,7 @@ def stream_inventor_counts(
         increments = of_known_patents(new_pairs, patents).groupBy(*key).agg(F.count("*").alias("patent_count"))
         revision.upsert(table, add_counts(revision, table, increments, key), key)
 
-    drain(pairs.dropDuplicates(), store, table, count_new_pairs)
+    drain(first_sightings(pairs), store, table, count_new_pairs)
     return store.read(table).withColumn("prolific", F.col("patent_count") > threshold)
 
 
@@ -60,8 +64,8 @@ def stream_company_names(
     A row waits in the join's state for its partner, however much later that comes.
     """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
-    ids = sources.stream(layouts.ASSIGNEES, files_per_batch).dropna().dropDuplicates()
-    names = sources.stream(layouts.ASSIGNEE_NAMES, files_per_batch).dropna().dropDuplicates()
+    ids = first_sightings(sources.stream(layouts.ASSIGNEES, files_per_batch).dropna())
+    names = first_sightings(sources.stream(layouts.ASSIGNEE_NAMES, files_per_batch).dropna())
     table, key = "company_spellings", ["company_id", "name"]
 
     def count_new_matches(revision: Revision, matches: DataFrame) -> None:

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.errors import StorageError
 from patentloom.storage import files
 from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Revision, Store
@@ -16,6 +18,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,7 +45,9 @@ def drain(
     the store's folder, so the two cannot be mixed up with those of another run.
     """
     spark = store.spark
-    note = f"last batch of {name}"
+    note, checkpoint = f"last batch of {name}", files.join(store.root, "checkpoints", name)
+    if note in store.notes and not files.exists(spark, checkpoint):
+        raise StorageError(f"The checkpoint {checkpoint} is gone; start this stream afresh in a new output folder.")
 
     def commit(batch: DataFrame, number: int) -> None:
         # Read back in the caller's session, the batch is evaluated once, has a known size and is planned adaptively.
@@ -56,13 +62,26 @@ def drain(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(availableNow=True)
     with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=files.join(store.root, "checkpoints", name))
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    Spark's streaming deduplication sends all copies of a row to one task, so they are thinned out before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+
+
 def add_counts(revision: Revision, table: str, increments: DataFrame, key: Sequence[str]) -> DataFrame:
     """The new totals of the keys in ``increments``: its other columns plus those of the stored table."""
     if table not in revision:

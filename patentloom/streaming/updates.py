@@ -7,7 +7,7 @@ from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Revision, Store
-from patentloom.streaming.runner import drain
+from patentloom.streaming.runner import drain, first_sightings
 from patentloom.warehouse.merges import REVISION_COLUMNS, newer_revisions
 from patentloom.warehouse.model import DerivedWarehouse
 
@@ -57,7 +57,7 @@ def stream_update_activity(
         F.expr(f"stack(2, update_id, {is_late}, NULL, NULL, NULL, patent_id) AS (update_id, is_late, patent_id)"),
     )
     days = (
-        facts.dropDuplicates()
+        first_sightings(facts)
         .groupBy("revision_day")
         .agg(
             F.count("update_id").alias("updates"),

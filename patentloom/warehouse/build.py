@@ -16,7 +16,16 @@ from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.delimited import write_delimited
 from patentloom.storage.store import Revision, Store
-from patentloom.warehouse.model import RELATIONSHIPS, DerivedLegacyWarehouse, DerivedWarehouse, StoredWarehouse
+from patentloom.warehouse.cleaning import INVENTOR_PARTS
+from patentloom.warehouse.model import (
+    RELATIONSHIPS,
+    DerivedLegacyWarehouse,
+    DerivedWarehouse,
+    Location,
+    StoredWarehouse,
+    Warehouse,
+    open_warehouse,
+)
 
 EXPORTS = {"patents": "clean_patents", "inventors": "clean_inventors", "companies": "clean_companies"}
 
@@ -34,7 +43,7 @@ class Table:
         """Replace the stored table and, if asked, its CSV export, which is made from what was just stored."""
         revision.replace(self.name, self.rows, self.key, self.partition_by)
         if export and self.name in EXPORTS:
-            stored = revision.read(self.name).drop("name_first", "name_last", "stated_country")
+            stored = revision.read(self.name).drop(*INVENTOR_PARTS)
             write_delimited(stored, revision.new_path(EXPORTS[self.name]))
 
 
@@ -53,10 +62,10 @@ def link_tables(derived: DerivedWarehouse) -> list[Table]:
     return [Table("patent_inventor", derived.patent_inventor), Table("patent_assignee", derived.company_links)]
 
 
-def write_tables(store: Store, tables: Sequence[Table], from_scratch: bool = False, export: bool = False) -> None:
-    """Replace tables side by side, as one new version of the store."""
-    with store.revise(from_scratch) as revision:
-        run_together(store.spark, *(partial(table.write, revision, export) for table in tables))
+def write_tables(store: Store, tables: Sequence[Table]) -> None:
+    """Replace some tables side by side, as one new version of the store."""
+    with store.revise() as revision:
+        run_together(store.spark, *(partial(table.write, revision) for table in tables))
 
 
 def require_unique_patents(patents: DataFrame) -> None:
@@ -66,32 +75,32 @@ def require_unique_patents(patents: DataFrame) -> None:
         raise RepeatedKeyError(f"The patent id {repeated['patent_id']!r} occurs {repeated['count']} times.")
 
 
-def _store(store: Store, patents: DataFrame, dimensions: list[Table], links: list[Table], export: bool) -> None:
-    """Write a whole warehouse as one version. The links wait until the stored patents have proved unique."""
+def _store(store: Store, derived: Warehouse, dimensions: list[Table], links: list[Table], slim: bool) -> None:
+    """Write a whole warehouse as one version. The links wait until the patent ids have proved unique."""
+    patents = Table("patents", derived.patent_headers) if slim else patents_table(derived.patents)
     with store.revise(from_scratch=True) as revision:
 
-        def write_all(tables: list[Table]) -> list[partial]:
-            return [partial(table.write, revision, export) for table in tables]
+        def writes(tables: list[Table]) -> list[partial]:
+            return [partial(table.write, revision, export=not slim) for table in tables]
 
         def write_checked_links() -> None:
-            require_unique_patents(patents)
-            run_together(store.spark, *write_all(links))
+            require_unique_patents(derived.patent_headers)
+            run_together(store.spark, *writes(links))
 
-        run_together(store.spark, write_checked_links, *write_all([patents_table(patents), *dimensions]))
+        run_together(store.spark, write_checked_links, *writes([patents, *dimensions]))
 
 
 def build_warehouse(sources: SourceFolder, store: Store, slim: bool = False) -> StoredWarehouse:
     """Clean the sources and make the result the store's whole content.
 
-    A ``slim`` warehouse serves reports and dashboards only: it has no abstracts and no CSV exports.
+    A ``slim`` warehouse serves a single report or dashboard run: it has no abstracts, year folders or CSV exports.
     """
     derived = DerivedWarehouse(sources)
     with closing(sources):
         required = [layouts.PATENTS, layouts.INVENTORS, layouts.ASSIGNEES, *([] if slim else [layouts.ABSTRACTS])]
         sources.preload(required, optional=[layouts.LOCATIONS, layouts.ASSIGNEE_NAMES])
-        patents = derived.patent_headers if slim else derived.patents
         dimensions = [inventors_table(derived.inventors_with_parts), Table("companies", derived.companies)]
-        _store(store, patents, dimensions, link_tables(derived), export=not slim)
+        _store(store, derived, dimensions, link_tables(derived), slim)
     return StoredWarehouse(store)
 
 
@@ -101,19 +110,18 @@ def build_legacy_warehouse(sources: SourceFolder, store: Store, slim: bool = Fal
     with closing(sources):
         required = [layouts.LEGACY_PATENTS, layouts.LEGACY_INVENTORS, layouts.LEGACY_ASSIGNEES, *derived.link_sources]
         sources.preload(required if slim else [*required, layouts.LEGACY_ABSTRACTS])
-        patents = derived.patent_headers if slim else derived.patents
         dimensions = [Table("inventors", derived.inventors), Table("companies", derived.companies)]
-        _store(store, patents, dimensions, [Table(RELATIONSHIPS, derived.relationships)], export=not slim)
+        _store(store, derived, dimensions, [Table(RELATIONSHIPS, derived.relationships)], slim)
     return StoredWarehouse(store)
 
 
-def stored_warehouse(spark: SparkSession, location: str, legacy: bool = False) -> StoredWarehouse:
+def stored_warehouse(spark: SparkSession, location: Location, legacy: bool = False) -> StoredWarehouse:
     """The warehouse stored at ``location``. For a source folder, a slim one is first built in scratch space."""
-    store = Store(spark, location)
-    if "patents" in store:
-        return StoredWarehouse(store)
-    build = build_legacy_warehouse if legacy else build_warehouse
-    return build(SourceFolder(spark, location), Store(spark), slim=True)
+    warehouse = open_warehouse(spark, location, legacy)
+    if isinstance(warehouse, StoredWarehouse):
+        return warehouse
+    build = build_legacy_warehouse if warehouse.is_legacy else build_warehouse
+    return build(warehouse.sources, Store(spark), slim=True)
 
 
 def _measure(name: str, rows: DataFrame, id_column: str, is_default: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.dates import parse_day
 from patentloom.functions.names import full_name
-from patentloom.operators.joins import pad, skew_join
+from patentloom.operators.joins import pad, scan_join, skew_join
 from patentloom.placeholders import NO_ABSTRACT, UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_ID
 
 MENTION_KEY = ["patent_id", "assignee_sequence"]
@@ -47,11 +47,11 @@ def collapse_inventors(located: DataFrame) -> DataFrame:
 
 
 def printed_names(assignees: DataFrame, names: DataFrame | None) -> DataFrame:
-    """The distinct matches of a ``company_id`` and a printed ``name``, with the mention through which they meet.
+    """Each assignee row that has a ``company_id``, with each distinct ``name`` printed for its mention.
 
-    Both sides lose their repeated rows first, since copies on both sides of a join multiply.
+    The names lose their repeated rows first, since copies on both sides of a join would multiply.
     """
-    mentions = assignees.select(*MENTION_KEY, "company_id").dropna().distinct()
+    mentions = assignees.select(*MENTION_KEY, "company_id").dropna()
     if names is None:
         return mentions.withColumn("name", F.lit(None).cast("string")).limit(0)
     return skew_join(mentions, names.dropna().distinct(), MENTION_KEY)
@@ -80,5 +80,5 @@ def both_sides(inventor_links: DataFrame, company_links: DataFrame) -> DataFrame
 
 
 def of_known_patents(rows: DataFrame, patents: DataFrame) -> DataFrame:
-    """The rows whose ``patent_id`` occurs in ``patents``."""
-    return skew_join(rows, patents.select("patent_id"), "patent_id", "left_semi")
+    """The rows whose ``patent_id`` occurs in ``patents``, which is a table as read from its files."""
+    return scan_join(rows, patents.select("patent_id"), "patent_id", "left_semi")

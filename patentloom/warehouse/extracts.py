@@ -11,7 +11,7 @@ from patentloom.session import run_together
 from patentloom.storage.delimited import read_delimited, write_delimited
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import patents_table, write_tables
-from patentloom.warehouse.model import StoredWarehouse, open_warehouse
+from patentloom.warehouse.model import Location, StoredWarehouse, open_warehouse
 
 
 def _measure_columns(export_name: str, rows: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def _measure_columns(export_name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_csv_export(spark: SparkSession, location: str, output_dir: str | None = None) -> DataFrame:
+def clean_csv_export(spark: SparkSession, location: Location, output_dir: str | None = None) -> DataFrame:
     """Export patents, inventors and companies as CSV, and measure every column as it reads back from the files."""
     warehouse = open_warehouse(spark, location)
     exports = {
@@ -47,7 +47,7 @@ def clean_csv_export(spark: SparkSession, location: str, output_dir: str | None
 
 
 def year_range_extract(
-    spark: SparkSession, location: str, years: tuple[int, int] = DEFAULT_YEARS, warehouse_dir: str | None = None
+    spark: SparkSession, location: Location, years: tuple[int, int] = DEFAULT_YEARS, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The stored patents of an inclusive year range; the files of other years are not opened.
 

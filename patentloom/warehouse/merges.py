@@ -16,6 +16,7 @@ from patentloom.warehouse.build import inventors_table, link_tables, patents_tab
 from patentloom.warehouse.model import DerivedWarehouse, StoredWarehouse
 
 _PATENT_COLUMNS = ["patent_id", "title", "filing_date", "year", "abstract"]
+_LINK_TABLES = {"inventor": ("patent_inventor", "rel_id"), "assignee": ("patent_assignee", "company_id")}
 REVISION_COLUMNS = {"revised_at": "timestamp_ntz", "update_id": "bigint"}
 
 
@@ -87,8 +88,9 @@ def merge_inventors(store: Store, mentions: DataFrame, locations: DataFrame | No
 
 def append_links(revision: Revision, links: DataFrame) -> None:
     """Append rows of ``side, patent_id, linked_id`` to the link table of their side."""
-    for side, table, id_column in (("inventor", "patent_inventor", "rel_id"), ("assignee", "patent_assignee", "company_id")):
-        revision.append(table, links.where(F.col("side") == side).select("patent_id", F.col("linked_id").alias(id_column)))
+    for side, (table, id_column) in _LINK_TABLES.items():
+        rows = links.where(F.col("side") == side).select("patent_id", F.col("linked_id").alias(id_column))
+        revision.append(table, rows)
 
 
 def backfill_links(store: Store, offered: DataFrame, arrived: DataFrame) -> DataFrame:

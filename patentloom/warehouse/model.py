@@ -50,7 +50,8 @@ class Warehouse(ABC):
     def company_mentions(self) -> DataFrame:
         """``patent_id, company_id``: the company links, and possibly more that name unknown patents."""
 
-    def _known(self, mentions: DataFrame) -> DataFrame:
+    def known(self, mentions: DataFrame) -> DataFrame:
+        """Of rows that stem from the mentions, those that name a patent of the warehouse."""
         return mentions
 
     @property
@@ -79,12 +80,12 @@ class Warehouse(ABC):
     @cached_property
     def inventor_links(self) -> DataFrame:
         """``patent_id, inventor_id``, with repeats and with 'UNKNOWN' for a missing id."""
-        return self._known(self.inventor_mentions)
+        return self.known(self.inventor_mentions)
 
     @cached_property
     def company_links(self) -> DataFrame:
         """``patent_id, company_id``, with repeats and with 'UNKNOWN' for a missing id."""
-        return self._known(self.company_mentions)
+        return self.known(self.company_mentions)
 
     @property
     def patent_inventor(self) -> DataFrame:
@@ -94,8 +95,8 @@ class Warehouse(ABC):
     @property
     def relationships(self) -> DataFrame:
         """``patent_id, inventor_id, company_id``: every inventor link with each company link of its patent, if any."""
-        owners = pad(self.company_links, self.patent_headers.select("patent_id"), "patent_id")
-        return skew_join(self.inventor_mentions, owners, "patent_id")
+        owners = pad(self.company_mentions, self.patent_headers.select("patent_id"), "patent_id")
+        return skew_join(self.inventor_mentions, self.known(owners), "patent_id")
 
     def dated_patents(self, *columns: str) -> DataFrame:
         """``patent_id`` and the given columns of the patents that have a date."""
@@ -111,7 +112,7 @@ class Warehouse(ABC):
 
     def _distinct_links(self, mentions: DataFrame, id_column: str, patents: DataFrame | None) -> DataFrame:
         links = cleaning.identified(mentions, id_column)
-        return (self._known(links) if patents is None else skew_join(links, patents, "patent_id")).distinct()
+        return (self.known(links) if patents is None else skew_join(links, patents, "patent_id")).distinct()
 
     def register_views(self) -> None:
         """Make the tables and ``patent_relationships`` available to ``spark.sql`` in this session."""
@@ -139,7 +140,7 @@ class DerivedWarehouse(Warehouse):
         self.spark = sources.spark
         self.sources = sources
 
-    def _known(self, mentions: DataFrame) -> DataFrame:
+    def known(self, mentions: DataFrame) -> DataFrame:
         return cleaning.of_known_patents(mentions, self.sources.read(layouts.PATENTS))
 
     @cached_property
@@ -172,7 +173,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def printed_names(self) -> DataFrame:
-        """Each distinct use of a spelling for a company id, with the mention that uses it."""
+        """Each use of a spelling for a company id, with the mention that uses it."""
         names = self.sources.read_optional(layouts.ASSIGNEE_NAMES)
         return cleaning.printed_names(self.sources.read(layouts.ASSIGNEES), names)
 
@@ -285,11 +286,18 @@ class StoredWarehouse(Warehouse):
         return self.store.read("patent_assignee")
 
 
-def open_warehouse(spark: SparkSession, location: str, legacy: bool = False) -> Warehouse:
+# A stored warehouse's folder, a source folder, or a warehouse that is open already. A job that runs several queries
+# passes the last kind, so that all of them see the same version of the tables.
+Location = str | Warehouse
+
+
+def open_warehouse(spark: SparkSession, location: Location, legacy: bool = False) -> Warehouse:
     """The warehouse stored at ``location`` or, if that is a source folder, the one that its sources would give.
 
     ``legacy`` says which layout to expect in a source folder; a stored warehouse knows its own.
     """
+    if isinstance(location, Warehouse):
+        return location
     store = Store(spark, location)
     if "patents" in store:
         return StoredWarehouse(store)

@@ -7,35 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
-from patentloom.warehouse.model import RELATIONSHIPS, DerivedLegacyWarehouse, DerivedWarehouse, open_warehouse
+from patentloom.warehouse.model import RELATIONSHIPS, DerivedLegacyWarehouse, DerivedWarehouse, Location, open_warehouse
 
 
-def clean_patents(spark: SparkSession, location: str) -> DataFrame:
+def clean_patents(spark: SparkSession, location: Location) -> DataFrame:
     """Every patent with a normalised date, its year and its abstract."""
     return open_warehouse(spark, location).patents
 
 
-def clean_inventors(spark: SparkSession, location: str) -> DataFrame:
+def clean_inventors(spark: SparkSession, location: Location) -> DataFrame:
     """One row per inventor id, with one name and one country."""
     return open_warehouse(spark, location).inventors
 
 
-def clean_companies(spark: SparkSession, location: str) -> DataFrame:
+def clean_companies(spark: SparkSession, location: Location) -> DataFrame:
     """Each company id of the latest release with every spelling of its name."""
     return open_warehouse(spark, location).companies
 
 
-def inventor_links(spark: SparkSession, location: str) -> DataFrame:
+def inventor_links(spark: SparkSession, location: Location) -> DataFrame:
     """The links from known patents to their inventors, repeats included."""
     return open_warehouse(spark, location).patent_inventor
 
 
-def assignee_links(spark: SparkSession, location: str) -> DataFrame:
+def assignee_links(spark: SparkSession, location: Location) -> DataFrame:
     """The links from known patents to their owners, repeats included."""
     return open_warehouse(spark, location).company_links
 
 
-def relationships_view(spark: SparkSession, location: str) -> DataFrame:
+def relationships_view(spark: SparkSession, location: Location) -> DataFrame:
     """Register and return ``patent_relationships``: each inventor link with each company link of its patent."""
     relationships = open_warehouse(spark, location).relationships
     relationships.createOrReplaceTempView(RELATIONSHIPS)
@@ -52,17 +52,17 @@ def companies_without_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return DerivedWarehouse(SourceFolder(spark, source_dir, without=[layouts.ASSIGNEE_NAMES])).companies
 
 
-def legacy_clean_patents(spark: SparkSession, location: str) -> DataFrame:
+def legacy_clean_patents(spark: SparkSession, location: Location) -> DataFrame:
     """Every patent in the older schema: a real date, an integer year and a default title."""
     return open_warehouse(spark, location, legacy=True).patents
 
 
-def legacy_clean_inventors(spark: SparkSession, location: str) -> DataFrame:
+def legacy_clean_inventors(spark: SparkSession, location: Location) -> DataFrame:
     """The older inventor file cleaned row by row, with the country that the file itself gives."""
     return open_warehouse(spark, location, legacy=True).inventors
 
 
-def legacy_clean_companies(spark: SparkSession, location: str) -> DataFrame:
+def legacy_clean_companies(spark: SparkSession, location: Location) -> DataFrame:
     """The older company file cleaned row by row, without the rows that have no id."""
     return open_warehouse(spark, location, legacy=True).companies
 

@@ -6,6 +6,7 @@ import pytest
 from patentloom.errors import RepeatedKeyError, SourceError
 from patentloom.plans import quality
 from patentloom.sources import layouts
+from patentloom.sources.folder import SourceFolder
 from patentloom.storage.delimited import read_delimited
 from patentloom.storage.scratch import shared_root
 from patentloom.storage.store import Store
@@ -13,7 +14,9 @@ from patentloom.warehouse import build, extracts, tables
 from tests.checks import assert_as_defined, bag, defined, final_plan
 from tests.inputs import SCHEMAS, awkward_tables, tsv_text, write_tables, zipped
 
-CURRENT = [layouts.PATENTS, layouts.ABSTRACTS, layouts.INVENTORS, layouts.LOCATIONS, layouts.ASSIGNEES, layouts.ASSIGNEE_NAMES]
+CURRENT = [
+    layouts.PATENTS, layouts.ABSTRACTS, layouts.INVENTORS, layouts.LOCATIONS, layouts.ASSIGNEES, layouts.ASSIGNEE_NAMES
+]
 RESPELLED = {
     "patent_title": "TITLE",
     "patent_date": "Filing_Date",
@@ -50,7 +53,9 @@ def test_a_rebuild_replaces_tables_views_and_exports(spark, data_root, awkward_d
     for name in build.EXPORTS.values():
         stored = getattr(tables, name)(spark, str(tmp_path))
         assert_as_defined(stored, awkward_dir, name)
-        assert_as_defined(read_delimited(spark, Store(spark, str(tmp_path)).path(name), stored.schema), awkward_dir, name)
+        assert_as_defined(
+            read_delimited(spark, Store(spark, str(tmp_path)).path(name), stored.schema), awkward_dir, name
+        )
 
 
 def test_a_repeated_patent_id_stops_the_build_and_leaves_nothing(spark, tmp_path):
@@ -67,8 +72,12 @@ def test_a_missing_required_source_is_named(spark, tmp_path):
 
 def test_a_missing_required_column_is_named(spark, tmp_path):
     source_dir = write_tables(tmp_path, raw_assignees=None, legacy_applications=None)
-    spark.createDataFrame([], "patent_id string, assignee_sequence string").write.parquet(f"{source_dir}/raw_assignees.parquet")
-    spark.createDataFrame([], "patent_id string, inventor_id string").write.parquet(f"{source_dir}/legacy_applications.parquet")
+    spark.createDataFrame([], "patent_id string, assignee_sequence string").write.parquet(
+        f"{source_dir}/raw_assignees.parquet"
+    )
+    spark.createDataFrame([], "patent_id string, inventor_id string").write.parquet(
+        f"{source_dir}/legacy_applications.parquet"
+    )
     with pytest.raises(SourceError, match="disamb_assignee_id_<release>"):
         tables.clean_companies(spark, source_dir)
     with pytest.raises(SourceError, match=r"\(assignee_id\)"):
@@ -76,15 +85,26 @@ def test_a_missing_required_column_is_named(spark, tmp_path):
 
 
 def test_optional_sources_may_be_absent(spark, awkward_dir, tmp_path, caplog):
-    source_dir = write_tables(tmp_path / "source", **awkward_tables() | {"raw_locations": None, "raw_assignee_names": None})
+    source_dir = write_tables(
+        tmp_path / "source", **awkward_tables() | {"raw_locations": None, "raw_assignee_names": None}
+    )
     build.warehouse_build(spark, source_dir)
     assert_as_defined(spark.table("inventors"), awkward_dir, "inventors_without_locations")
     assert_as_defined(spark.table("companies"), awkward_dir, "companies_without_names")
     assert "raw_locations is absent" in caplog.text and "raw_assignee_names is absent" in caplog.text
 
 
+def test_other_missing_marks_can_keep_a_country_code(spark, tmp_path):
+    source_dir = write_tables(tmp_path, raw_locations=[("l1", "NA"), ("l2", "don't \\know"), ("l3", "")])
+    locations = SourceFolder(spark, source_dir, missing_marks=["don't \\know"]).read(layouts.LOCATIONS)
+    assert bag(locations) == bag([("l1", "NA"), ("l2", None), ("l3", None)])
+
+
 def test_optional_columns_of_dumps_may_be_absent(spark, awkward_dir, tmp_path, caplog):
-    lacking = {layouts.LOCATIONS.dumps[0]: "location_id\nl1\n", layouts.ASSIGNEE_NAMES.dumps[0]: "patent_id\tassignee_sequence\n"}
+    lacking = {
+        layouts.LOCATIONS.dumps[0]: "location_id\nl1\n",
+        layouts.ASSIGNEE_NAMES.dumps[0]: "patent_id\tassignee_sequence\n",
+    }
     dump_dir = write_dumps(tmp_path, current_dumps() | lacking)
     assert_as_defined(tables.clean_inventors(spark, dump_dir), awkward_dir, "inventors_without_locations")
     assert_as_defined(tables.clean_companies(spark, dump_dir), awkward_dir, "companies_without_names")
@@ -109,7 +129,9 @@ def test_dumps_may_be_split_respelled_reordered_and_zipped(spark, awkward_dir, t
 
 
 def test_checks_of_raw_columns_work_on_dumps(spark, awkward_dir, tmp_path):
-    assert_as_defined(quality.assignee_id_drift(spark, write_dumps(tmp_path, current_dumps())), awkward_dir, "assignee_id_drift")
+    assert_as_defined(
+        quality.assignee_id_drift(spark, write_dumps(tmp_path, current_dumps())), awkward_dir, "assignee_id_drift"
+    )
 
 
 def test_an_open_quote_ends_the_patent_dump_but_fails_the_inventor_dump(spark, awkward_dir, tmp_path):

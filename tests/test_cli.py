@@ -17,7 +17,9 @@ def test_build_then_query_with_options(spark, awkward_dir, tmp_path, capsys):
     assert "patent_relationships" in capsys.readouterr().out
 
     assert main(["dashboard_yearly_trend", warehouse_dir, "--years", "2019", "2020", "--parquet", result_dir]) == 0
-    assert bag(spark.read.parquet(result_dir)) == bag(row for row in defined(awkward_dir, "yearly_trend") if row[0] in ("2019", "2020"))
+    assert bag(spark.read.parquet(result_dir)) == bag(
+        row for row in defined(awkward_dir, "yearly_trend") if row[0] in ("2019", "2020")
+    )
 
     assert main(["run_sql", warehouse_dir, "SELECT 'rows: ' || count(*) FROM patents"]) == 0
     assert "rows: 70" in capsys.readouterr().out

@@ -19,10 +19,14 @@ FIELDS = [Field(name) for name in HEADER]
 
 def random_file(dice: random.Random) -> str:
     def value() -> str:
-        return "".join(dice.choices(["x", "é", "𝛌", '"', '"', "\t", "\n", "\n", "\r\n", "\\", " "], k=dice.randint(0, 9)))
+        return "".join(
+            dice.choices(["x", "é", "𝛌", '"', '"', "\t", "\n", "\n", "\r\n", "\\", " "], k=dice.randint(0, 9))
+        )
 
     rows = [tuple(value() for _ in range(dice.choice([1, 3, 3, 3, 4]))) for _ in range(dice.randint(0, 25))]
-    text = tsv_text(dice.sample(HEADER, 3), rows, dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+    text = tsv_text(
+        dice.sample(HEADER, 3), rows, dice.choice(["\n", "\r\n"]), dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+    )
     ending = dice.choice(["", 'bare " quote\tno line end', '1\t"never closed\n' + "2\t3\n" * dice.randint(0, 9)])
     return dice.choice(["", "\n" * 7]) + text + ending
 

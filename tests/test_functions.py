@@ -32,7 +32,9 @@ def test_dates_are_accepted_up_to_the_edges_of_the_span(apply):
 
 
 def test_other_dates_become_null_without_an_error(apply):
-    rejected = ["1677-09-21", "2262-04-12", "0000-00-00", "2021-02-29", "2020-01", "2020-01-05T", "2020-01-05\n", "+2020-1-5"]
+    rejected = [
+        "1677-09-21", "2262-04-12", "0000-00-00", "2021-02-29", "2020-01", "2020-01-05T", "2020-01-05\n", "+2020-1-5"
+    ]
     assert apply(parse_day, rejected) == [None] * len(rejected)
 
 
@@ -64,6 +66,8 @@ def test_reduced_names_and_words_keep_letters_of_any_script(apply):
 
 
 def test_exact_halves_survive_until_they_are_rounded(apply):
-    assert apply(lambda part: percent_label(part, F.lit(2000)), [1, 3, 140, 2000], "long") == ["0.0%", "0.2%", "7.0%", "100.0%"]
+    assert apply(lambda part: percent_label(part, F.lit(2000)), [1, 3, 140, 2000], "long") == [
+        "0.0%", "0.2%", "7.0%", "100.0%"
+    ]
     assert apply(lambda part: F.round(percent(part, F.lit(20000)), 2), [201, 535], "long") == [1.01, 2.68]
     assert apply(lambda part: F.bround(percent(part, F.lit(20000)), 2), [201, 535], "long") == [1.0, 2.68]

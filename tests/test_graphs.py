@@ -6,7 +6,9 @@ import pytest
 from patentloom.definitions import standalone
 from patentloom.operators.communities import find_communities
 from patentloom.operators.components import connected_components
+from patentloom.operators.distances import distances
 from patentloom.operators.network import Network
+from patentloom.operators.pagerank import page_rank
 from patentloom.plans import collaboration, companies
 from tests import brute_force
 from tests.checks import bag, defined, sql_rows
@@ -45,7 +47,8 @@ def test_company_families(spark, any_dir):
         any_dir,
         standalone(
             """-- needs: clean_companies, source_assignees
-            SELECT 'name ' || name, company_id FROM clean_companies WHERE trim(name, ' ') != '' AND name != 'Unknown Assignee'
+            SELECT 'name ' || name, company_id FROM clean_companies
+            WHERE trim(name, ' ') != '' AND name != 'Unknown Assignee'
             UNION SELECT 'self ' || company_id, company_id FROM clean_companies
             UNION SELECT '2023 ' || disamb_assignee_id_20230630, disamb_assignee_id_20251231 FROM source_assignees
             UNION SELECT '2024 ' || disamb_assignee_id_20240930, disamb_assignee_id_20251231 FROM source_assignees"""
@@ -59,7 +62,8 @@ def test_company_families(spark, any_dir):
 
 
 def test_a_long_chain_and_a_giant_group_spread_over_many_partitions(spark, settings):
-    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     memberships = [(f"link{number}", f"m{number + step:05d}") for number in range(3000) for step in (0, 1)]
     memberships += [("giant", f"n{number:05d}") for number in range(3000)] + [("alone", "z")]
     found = connected_components(spark.createDataFrame(memberships, MEMBERSHIPS), "group", "member")
@@ -70,15 +74,17 @@ def test_a_long_chain_and_a_giant_group_spread_over_many_partitions(spark, setti
 def test_crowds_give_the_same_results_as_their_pairs(spark):
     dice = random.Random(6)
     sizes = [30, 25, 9, *dice.choices([1, 2, 2, 3], k=45)]
-    memberships = [(f"g{group}", f"m{member}") for group, size in enumerate(sizes) for member in dice.sample(range(110), size)]
+    memberships = [
+        (f"g{group}", f"m{member}") for group, size in enumerate(sizes) for member in dice.sample(range(110), size)
+    ]
     weights, source = brute_force.tie_weights(memberships), memberships[0][1]
 
-    network = Network(spark.createDataFrame(memberships, MEMBERSHIPS), "group", "member", largest_small_group=4)
+    network = Network(spark.createDataFrame(memberships, MEMBERSHIPS), "group", "member", largest_team=4)
 
     assert dict(network.neighbour_counts().collect()) == {member: len(ties) for member, ties in weights.items()}
-    assert_page_rank(dict(network.page_rank().collect()), weights)
-    assert dict(network.distances(source).collect()) == dict.fromkeys(weights) | brute_force.distances(weights, source)
-    assert dict(network.distances("nobody").collect()) == dict.fromkeys(weights)
+    assert_page_rank(dict(page_rank(network).collect()), weights)
+    assert dict(distances(network, source).collect()) == dict.fromkeys(weights) | brute_force.distances(weights, source)
+    assert dict(distances(network, "nobody").collect()) == dict.fromkeys(weights)
 
 
 def test_planted_teams_are_found_in_spite_of_a_member_who_is_everywhere(spark):

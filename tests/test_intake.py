@@ -14,7 +14,9 @@ from tests.brute_force import read_tsv
 from tests.checks import bag, sql_rows
 from tests.inputs import write_tables, zipped
 
-SPELLINGS = {"patent_id": ["patent_id"], "title": ["patent_title", "title"], "filing_date": ["patent_date", "filing_date"]}
+SPELLINGS = {
+    "patent_id": ["patent_id"], "title": ["patent_title", "title"], "filing_date": ["patent_date", "filing_date"]
+}
 
 
 class PlainFile:
@@ -33,12 +35,17 @@ class PlainFile:
     def rows(self) -> list[tuple]:
         if self.missing:
             return []
-        values = [[dict(enumerate(record)).get(self.header.index(name)) for name in self.chosen] for record in self.records]
+        values = [
+            [dict(enumerate(record)).get(self.header.index(name)) for name in self.chosen] for record in self.records
+        ]
         return [(self.name, *(None if value in ("", *MISSING_MARKS) else value for value in row)) for row in values]
 
 
 def plain_files(folder: str) -> list[PlainFile]:
-    return [PlainFile(*row) for row in sql_rows(folder, "SELECT file_name, content FROM patent_files WHERE content NOT NULL")]
+    return [
+        PlainFile(*row)
+        for row in sql_rows(folder, "SELECT file_name, content FROM patent_files WHERE content NOT NULL")
+    ]
 
 
 def landed_bytes(folder: str) -> dict[str, tuple[str, bytes | None]]:
@@ -70,15 +77,21 @@ def test_strict_check(spark, any_dir):
 
 def test_lenient_load_reports_the_files_it_refuses(spark, any_dir, tmp_path):
     files = plain_files(any_dir)
-    assert bag(intake.tsv_lenient_load(spark, any_dir, str(tmp_path))) == bag(row for file in files for row in file.rows())
+    assert bag(intake.tsv_lenient_load(spark, any_dir, str(tmp_path))) == bag(
+        row for file in files for row in file.rows()
+    )
     refused = Store(spark, str(tmp_path)).read("refused_files")
     assert bag(refused) == bag((file.name, file.missing) for file in files if file.missing)
 
 
 def test_strict_loads_take_sound_files_whole(spark, any_dir):
     files = plain_files(any_dir)
-    assert bag(intake.tsv_strict_load(spark, any_dir)) == bag(row for file in files if file.strict_ok for row in file.rows())
-    assert bag(intake.legacy_tsv_load(spark, any_dir)) == bag(row for file in files if file.legacy_ok for row in file.rows())
+    assert bag(intake.tsv_strict_load(spark, any_dir)) == bag(
+        row for file in files if file.strict_ok for row in file.rows()
+    )
+    assert bag(intake.legacy_tsv_load(spark, any_dir)) == bag(
+        row for file in files if file.legacy_ok for row in file.rows()
+    )
 
 
 # The damaged files below are made up for the test.
@@ -137,6 +150,10 @@ def test_an_archive_that_fails_its_checksum_lands_nothing(spark, tmp_path):
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as opened:
         opened.writestr("a.tsv", "x" * 3_000_000 + "end")
-    source_dir = write_tables(tmp_path / "source", patent_files=[("a.tsv.zip", None, archive.getvalue().replace(b"end", b"END"))])
-    assert bag(intake.land_raw_files(spark, source_dir, str(tmp_path / "raw"))) == bag([("a.tsv", "broken", None, None)])
+    source_dir = write_tables(
+        tmp_path / "source", patent_files=[("a.tsv.zip", None, archive.getvalue().replace(b"end", b"END"))]
+    )
+    assert bag(intake.land_raw_files(spark, source_dir, str(tmp_path / "raw"))) == bag(
+        [("a.tsv", "broken", None, None)]
+    )
     assert not list((tmp_path / "raw").iterdir())

@@ -26,7 +26,9 @@ def held_out_answers(result, folder: str, items: str, endings: str) -> tuple[lis
     held_out = {key for key, label in labels.items() if label and key[0][-1] in endings}
     training = Counter(label for key, label in labels.items() if label and key not in held_out)
     rows = result.collect()
-    assert bag(row[:-2] for row in rows) == bag((*key, key in held_out) for key in labels if key in held_out or not labels[key])
+    assert bag(row[:-2] for row in rows) == bag(
+        (*key, key in held_out) for key in labels if key in held_out or not labels[key]
+    )
     assert all((row[-2] is None or row[-2] in training) and 0 <= row["confidence"] <= 1 for row in rows)
     return [(row[-2], labels[row[:-3]]) for row in rows if row["held_out"]], training
 
@@ -37,7 +39,10 @@ def accuracy(answers: list[tuple]) -> float:
 
 @pytest.mark.parametrize(
     "job, items, goal",
-    [(gaps.resolve_unknown_assignees, ASSIGNEE_MENTIONS, 0.9), (gaps.resolve_unknown_inventors, INVENTOR_MENTIONS, 0.85)],
+    [
+        (gaps.resolve_unknown_assignees, ASSIGNEE_MENTIONS, 0.9),
+        (gaps.resolve_unknown_inventors, INVENTOR_MENTIONS, 0.85),
+    ],
     ids=["assignees", "inventors"],
 )
 def test_held_out_mentions_are_resolved(spark, any_dir, sample_dir, job, items, goal):
@@ -47,7 +52,9 @@ def test_held_out_mentions_are_resolved(spark, any_dir, sample_dir, job, items,
 
 
 def test_held_out_countries_beat_the_commonest_guess(spark, any_dir, sample_dir):
-    answers, training = held_out_answers(gaps.impute_inventor_country(spark, any_dir), any_dir, INVENTOR_COUNTRIES, "012")
+    answers, training = held_out_answers(
+        gaps.impute_inventor_country(spark, any_dir), any_dir, INVENTOR_COUNTRIES, "012"
+    )
     assert all(predicted for predicted, _ in answers)
     if any_dir == sample_dir:
         commonest = training.most_common(1)[0][0]
@@ -60,10 +67,14 @@ def test_held_out_answers_and_row_order_influence_no_prediction(spark, awkward_d
 
     tables = awkward_tables()
     tables["raw_inventors"] = [
-        (patent, "leak" if is_held_out(patent, label) else label, *rest) for patent, label, *rest in reversed(tables["raw_inventors"])
+        (
+            patent, "leak" if is_held_out(patent, label) else label, *rest
+        ) for patent, label, *rest in reversed(tables["raw_inventors"])
     ]
     tables["raw_assignees"] = [
-        (patent, sequence, "leak" if is_held_out(patent, label) else label) for patent, sequence, label, *_ in reversed(tables["raw_assignees"])
+        (
+            patent, sequence, "leak" if is_held_out(patent, label) else label
+        ) for patent, sequence, label, *_ in reversed(tables["raw_assignees"])
     ]
     changed_dir = write_tables(tmp_path, **tables)
     for job in (gaps.resolve_unknown_assignees, gaps.resolve_unknown_inventors):
@@ -71,23 +82,34 @@ def test_held_out_answers_and_row_order_influence_no_prediction(spark, awkward_d
 
 
 def test_held_out_locations_influence_no_prediction(spark, awkward_dir, tmp_path):
-    held_out = {row[0] for row in sql_rows(awkward_dir, standalone(INVENTOR_COUNTRIES)) if row[1] and row[0][-1] in "012"}
+    held_out = {
+        row[0] for row in sql_rows(awkward_dir, standalone(INVENTOR_COUNTRIES)) if row[1] and row[0][-1] in "012"
+    }
     tables = awkward_tables()
     tables["raw_locations"].append(("moved", "XX"))
-    tables["raw_inventors"] = [(*row[:4], "moved", row[5]) if row[1] in held_out else row for row in tables["raw_inventors"]]
+    tables["raw_inventors"] = [
+        (*row[:4], "moved", row[5]) if row[1] in held_out else row for row in tables["raw_inventors"]
+    ]
     assert held_out
-    assert bag(gaps.impute_inventor_country(spark, write_tables(tmp_path, **tables))) == bag(gaps.impute_inventor_country(spark, awkward_dir))
+    assert bag(gaps.impute_inventor_country(spark, write_tables(tmp_path, **tables))) == bag(
+        gaps.impute_inventor_country(spark, awkward_dir)
+    )
 
 
 def unit_vectors(folder: str) -> dict[str, dict[str, float]]:
     texts = {
-        patent: Counter(re.findall(r"[^\W\d_]+", f"{title or ''} {abstract * (abstract != 'No abstract available')}".lower()))
+        patent: Counter(
+            re.findall(r"[^\W\d_]+", f"{title or ''} {abstract * (abstract != 'No abstract available')}".lower())
+        )
         for patent, title, _, _, abstract in defined(folder, "clean_patents")
     }
     spread = Counter(word for counts in texts.values() for word in counts)
     vectors = {}
     for patent, counts in texts.items():
-        weights = {word: n * math.log(len(texts) / spread[word]) for word, n in counts.items() if spread[word] * 20 <= len(texts)}
+        weights = {
+            word: n * math.log(len(texts) / spread[word])
+            for word, n in counts.items() if spread[word] * 20 <= len(texts)
+        }
         vectors[patent] = {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
     return vectors
 
@@ -101,7 +123,9 @@ def length_of_sum(vectors) -> float:
 
 def test_technology_clusters_are_much_tighter_than_the_whole(spark, any_dir, sample_dir):
     vectors, rows = unit_vectors(any_dir), fields.technology_clusters(spark, any_dir).collect()
-    assert bag((patent, cluster is None) for patent, cluster in rows) == bag((patent, not vector) for patent, vector in vectors.items())
+    assert bag((patent, cluster is None) for patent, cluster in rows) == bag(
+        (patent, not vector) for patent, vector in vectors.items()
+    )
     clusters, cluster_of_vector = defaultdict(list), {}
     for patent, cluster in rows:
         clusters[cluster].append(vectors[patent])

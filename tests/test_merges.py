@@ -18,7 +18,9 @@ def test_the_feed_can_be_merged_in_pieces_in_any_order_and_twice(spark, awkward_
     build.write_tables(store, [build.patents_table(DerivedWarehouse(sources).patents)])
     updates = sources.read(layouts.PATENT_UPDATES)
     for first, last in [(40, 59), (0, 19), (20, 39), (0, 19)]:
-        merges.merge_patents(store, updates.where(F.col("update_id").between(first, last)), sources.read(layouts.ABSTRACTS))
+        merges.merge_patents(
+            store, updates.where(F.col("update_id").between(first, last)), sources.read(layouts.ABSTRACTS)
+        )
     assert_as_defined(store.read("patents").drop("revised_at"), awkward_dir, "patent_upsert")
 
 
@@ -51,7 +53,13 @@ def test_inventor_deliveries_merge_part_by_part(spark):
     store = Store(spark)
     locations = spark.createDataFrame([("l1", "DE")], "location_id string, country string")
     first = [("a", "Zed", "Abel", None), ("b", None, None, None), ("c", "Cy", "Ng", "l1"), (None, "Al", None, None)]
-    second = [("a", "Ann", "Young", None), ("b", "Bo", None, "l1"), ("c", "Cy", "Ng ", None), ("d", None, None, None), (None, "Bo", None, None)]
+    second = [
+        ("a", "Ann", "Young", None),
+        ("b", "Bo", None, "l1"),
+        ("c", "Cy", "Ng ", None),
+        ("d", None, None, None),
+        (None, "Bo", None, None),
+    ]
     merges.merge_inventors(store, spark.createDataFrame(first, MENTION), locations)
 
     merged = merges.merge_inventors(store, spark.createDataFrame(second, MENTION), locations)

@@ -63,7 +63,9 @@ def test_padding_adds_one_row_per_absent_key(spark):
 
 def test_ranks_from_the_histogram_equal_window_ranks(lopsided):
     counts = lopsided.groupBy(F.col("value") % 500).count()
-    assert bag(rank_by_count(counts, "count")) == bag(counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("count")))))
+    assert bag(rank_by_count(counts, "count")) == bag(
+        counts.withColumn("rank", F.rank().over(Window.orderBy(F.desc("count"))))
+    )
 
 
 def test_groups_are_cut_to_their_leaders_before_the_shuffle(lopsided):
@@ -78,21 +80,27 @@ def test_rows_are_numbered_across_partitions(as_on_a_cluster, lopsided):
 
 def test_previous_rows_are_found_across_stretches(as_on_a_cluster, lopsided):
     stepped = with_previous(with_stretch(lopsided, ["value"]), "key", ["value"], ["value"]).collect()
-    expected = lopsided.withColumn("previous", F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("value")))
+    expected = lopsided.withColumn(
+        "previous", F.lag(F.struct("value")).over(Window.partitionBy("key").orderBy("value"))
+    )
     assert len({row["stretch"] for row in stepped if row["key"] == 0}) > 8
     assert bag((row["key"], row["value"], row["previous"]) for row in stepped) == bag(expected)
 
 
 def test_tiles_give_every_pair_exactly_once(spark):
     groups = {group: [f"m{number}" for number in range(size)] for group, size in enumerate([1, 2, 4, 5, 40])}
-    members = spark.createDataFrame([(group, one) for group, all_ in groups.items() for one in all_], "group int, member string")
+    members = spark.createDataFrame(
+        [(group, one) for group, all_ in groups.items() for one in all_], "group int, member string"
+    )
     expected = [(group, *pair) for group, all_ in groups.items() for pair in combinations(sorted(all_), 2)]
     assert bag(pairs_within(members, "group", "member", tile_size=4)) == bag(expected)
 
 
 def test_long_lists_are_combined_whole(spark):
     lists = [(list(range(left)), list(range(right))) for left, right in [(1, 1), (3, 3), (10, 7), (1, 20)]]
-    combined = combine_lists(spark.createDataFrame(lists, "left array<int>, right array<int>"), "left", "right", tile_size=3)
+    combined = combine_lists(
+        spark.createDataFrame(lists, "left array<int>, right array<int>"), "left", "right", tile_size=3
+    )
     assert bag(combined) == bag(pair for left, right in lists for pair in product(left, right))
 
 
@@ -104,7 +112,9 @@ def test_union_sizes_equal_listed_unions(spark):
     for key, chosen in choices:
         unions[key] |= sets[chosen]
     members = [(number, member) for number, held in sets.items() for member in held]
-    sizes = union_sizes(spark.createDataFrame(list(choices), "key int, set int"), spark.createDataFrame(members, "set int, member int"))
+    sizes = union_sizes(
+        spark.createDataFrame(list(choices), "key int, set int"), spark.createDataFrame(members, "set int, member int")
+    )
     assert bag(sizes) == bag((key, len(union)) for key, union in unions.items() if union)
 
 
