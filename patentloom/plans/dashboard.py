@@ -21,6 +21,7 @@ from patentloom.placeholders import UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_INVENTOR
 from patentloom.plans import counts
 from patentloom.plans.counts import TOP
 from patentloom.storage import files
+from patentloom.storage.scratch import materialize
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
 from patentloom.warehouse.cleaning import of_known_patents
@@ -144,11 +145,12 @@ class LegacyDashboard(Dashboard):
 
     @cached_property
     def _links(self) -> DataFrame:
+        """The links behind the frame, computed once for all panels."""
         warehouse = self.warehouse
         dated = warehouse.patent_headers.where(self.in_range).select("patent_id", "year")
         links = skew_join(warehouse.relationships, dated, "patent_id")
         links = skew_join(links, warehouse.inventors.select("inventor_id").distinct(), "inventor_id", "left_semi")
-        return skew_join(links, warehouse.companies.select("company_id").distinct(), "company_id", "left_semi")
+        return materialize(skew_join(links, warehouse.company_ids, "company_id", "left_semi"))
 
     @cached_property
     def patents(self) -> DataFrame:

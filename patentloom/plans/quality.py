@@ -9,7 +9,6 @@ from patentloom.functions.missing import is_mark, quoted
 from patentloom.functions.names import full_name
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.placeholders import NO_ABSTRACT, UNKNOWN, UNKNOWN_ID
-from patentloom.plans import counts
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.store import Store
@@ -181,16 +180,23 @@ def inventor_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def inventor_homonyms(spark: SparkSession, location: Location) -> DataFrame:
     """The names that several inventor ids share, and how far ranking by name inflates their counts."""
     warehouse = open_warehouse(spark, location)
-    links = warehouse.inventorships()
-    by_id = links.groupBy("inventor_id").count().join(warehouse.inventor_names, "inventor_id")
-    shared = (
-        by_id.groupBy(F.col("name").alias("inventor_name"))
-        .agg(F.count("*").alias("id_count"), F.max("count").alias("largest_single"))
+    names = warehouse.inventor_names.withColumnRenamed("name", "inventor_name")
+    shared = names.groupBy("inventor_name").count().where(F.col("count") > 1)
+    namesakes = skew_join(names, shared, "inventor_name", "left_semi")
+    # Few ids have a namesake, so most links go no further than this join.
+    links = warehouse.known(skew_join(identified(warehouse.inventor_mentions, "inventor_id"), namesakes, "inventor_id"))
+    levels = links.groupingSets([["inventor_name", "inventor_id"], ["inventor_name"]], "inventor_name", "inventor_id")
+    patents = F.col("patents")
+    return (
+        levels.agg(F.count_distinct("patent_id").alias("patents"))
+        .groupBy("inventor_name")
+        .agg(
+            F.count("inventor_id").alias("id_count"),
+            F.max(patents).alias("merged_patents"),
+            F.max(F.when(F.col("inventor_id").isNotNull(), patents)).alias("largest_single"),
+        )
         .where(F.col("id_count") > 1)
     )
-    return shared.join(counts.patents_per_inventor_name(links, warehouse), "inventor_name").select(
-        "inventor_name", "id_count", F.col("patent_count").alias("merged_patents"), "largest_single"
-    )
 
 
 def assignee_id_drift(spark: SparkSession, source_dir: str) -> DataFrame:

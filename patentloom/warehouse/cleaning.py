@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.dates import parse_day
 from patentloom.functions.names import full_name
-from patentloom.operators.joins import pad, scan_join, skew_join
+from patentloom.operators.joins import scan_join, skew_join
 from patentloom.placeholders import NO_ABSTRACT, UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_ID
 
 MENTION_KEY = ["patent_id", "assignee_sequence"]
@@ -57,10 +57,15 @@ def printed_names(assignees: DataFrame, names: DataFrame | None) -> DataFrame:
     return skew_join(mentions, names.dropna().distinct(), MENTION_KEY)
 
 
-def list_companies(company_ids: DataFrame, printed: DataFrame) -> DataFrame:
-    """One row per company id and spelling; an id without any, and the null id, get a placeholder name."""
-    spellings = printed.select("company_id", "name").distinct()
-    return pad(spellings, company_ids, "company_id").fillna(UNKNOWN_ASSIGNEE, "name")
+def list_companies(assignees: DataFrame, printed: DataFrame) -> DataFrame:
+    """One row per company id and spelling; an id without any, and the null id, get a placeholder name.
+
+    One aggregation yields both the spellings and, per id, whether there are any.
+    """
+    rows = printed.select("company_id", "name").unionByName(assignees.select("company_id"), allowMissingColumns=True)
+    grouped = rows.groupingSets([["company_id", "name"], ["company_id"]], "company_id", "name")
+    flagged = grouped.agg(((F.grouping("name") == 1) & (F.count("name") == 0)).alias("nameless"))
+    return flagged.where("name IS NOT NULL OR nameless").drop("nameless").fillna(UNKNOWN_ASSIGNEE, "name")
 
 
 def offered_links(mentions: DataFrame, id_column: str) -> DataFrame:

@@ -183,7 +183,7 @@ class DerivedWarehouse(Warehouse):
 
     @cached_property
     def companies(self) -> DataFrame:
-        return cleaning.list_companies(self.company_ids, self.printed_names)
+        return cleaning.list_companies(self.sources.read(layouts.ASSIGNEES), self.printed_names)
 
     @cached_property
     def inventor_mentions(self) -> DataFrame:

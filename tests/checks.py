@@ -48,7 +48,7 @@ def assert_equals_sql(result: DataFrame, folder: str, statement: str) -> None:
     expected = _database(str(folder)).sql(statement)
     assert result.columns == expected.columns
     actual, wanted = bag(result), bag(expected.fetchall())
-    assert actual == wanted, f"unexpected: {list(actual - wanted)[:3]}, missing: {list(wanted - actual)[:3]}"
+    assert actual == wanted, f"{folder}: surplus {list(actual - wanted)[:3]}, missing {list(wanted - actual)[:3]}"
 
 
 def assert_as_defined(result: DataFrame, folder: str, name: str) -> None:
