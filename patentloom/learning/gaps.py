@@ -1,10 +1,11 @@
 """Predicting the ids and countries that the dumps leave out.
 
 Each job also hides some known answers from itself, chosen by the last character of an id, and predicts those too.
-The rows marked ``held_out`` therefore show on every run how far the other predictions can be trusted.
+Those rows are marked ``held_out``, and :func:`prediction_accuracy` tells from them how far the others can be trusted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from patentloom.functions.names import reduced_name
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.voting import clue, list_clues, predict, train
 from patentloom.placeholders import UNKNOWN
+from patentloom.session import run_together
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.scratch import materialize
 from patentloom.warehouse.cleaning import MENTION_KEY, identified
-from patentloom.warehouse.model import Location, open_warehouse
+from patentloom.warehouse.model import Location, Warehouse, open_warehouse
 
+_INVENTOR_MENTION_KEY = ["patent_id", "inventor_sequence"]
+_SEQUENCED_INVENTORS = layouts.INVENTORS.with_fields(layouts.Field("inventor_sequence"))
 _HELD_OUT_PATENT_ENDINGS = "05"
 _HELD_OUT_INVENTOR_ENDINGS = "012"
 
@@ -30,8 +34,20 @@ def _hold_out(items: DataFrame, id_column: str, endings: str) -> DataFrame:
 
 
 def _labelled_mentions(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    mentions = rows.dropna(subset=key).groupBy(*key).agg(F.min(id_column).alias("label"))
-    return _hold_out(mentions, "patent_id", _HELD_OUT_PATENT_ENDINGS)
+    return rows.dropna(subset=key).groupBy(*key).agg(F.min(id_column).alias("label"))
+
+
+def _assignee_ids(sources: SourceFolder) -> DataFrame:
+    return _labelled_mentions(sources.read(layouts.ASSIGNEES), MENTION_KEY, "company_id")
+
+
+def _inventor_ids(sources: SourceFolder) -> DataFrame:
+    return _labelled_mentions(sources.read(_SEQUENCED_INVENTORS), _INVENTOR_MENTION_KEY, "inventor_id")
+
+
+def _countries(warehouse: Warehouse) -> DataFrame:
+    label = F.nullif("country", F.lit(UNKNOWN)).alias("label")
+    return warehouse.inventors.dropna(subset="inventor_id").select("inventor_id", "name", label)
 
 
 def _resolve(rows: DataFrame, key: Sequence[str], clues: Sequence[Column]) -> DataFrame:
@@ -56,7 +72,7 @@ def _halves(text: str) -> tuple[Column, Column]:
 def resolve_unknown_assignees(spark: SparkSession, source_dir: str) -> DataFrame:
     """The likely company of each assignee mention without an id, judged by its printed name."""
     sources = SourceFolder(spark, source_dir)
-    mentions = _labelled_mentions(sources.read(layouts.ASSIGNEES), MENTION_KEY, "company_id")
+    mentions = _hold_out(_assignee_ids(sources), "patent_id", _HELD_OUT_PATENT_ENDINGS)
     name = F.trim("name")
     first_word = F.substring_index(name, " ", 1)
     rows = skew_join(sources.read(layouts.ASSIGNEE_NAMES).dropna(), mentions, MENTION_KEY).withColumns(
@@ -81,13 +97,13 @@ def resolve_unknown_assignees(spark: SparkSession, source_dir: str) -> DataFrame
 
 def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The likely known inventor behind each mention without an id, judged by name, place and co-inventors."""
-    key = ["patent_id", "inventor_sequence"]
-    raw = SourceFolder(spark, source_dir).read(layouts.INVENTORS.with_fields(layouts.Field("inventor_sequence")))
+    sources, key = SourceFolder(spark, source_dir), _INVENTOR_MENTION_KEY
+    mentions = _hold_out(_inventor_ids(sources), "patent_id", _HELD_OUT_PATENT_ENDINGS)
     first, last = reduced_name(F.col("name_first")), reduced_name(F.col("name_last"))
-    named = raw.select(*key, "location_id", first.alias("first"), last.alias("last"))
+    named = sources.read(_SEQUENCED_INVENTORS).select(*key, "location_id", first.alias("first"), last.alias("last"))
     # The alphabetically outermost names stand for a team of any size, and tend to recur with it.
     teams = named.groupBy("patent_id").agg(F.min("last").alias("team_from"), F.max("last").alias("team_to"))
-    rows = skew_join(skew_join(named, _labelled_mentions(raw, key, "inventor_id"), key), teams, "patent_id")
+    rows = skew_join(skew_join(named, mentions, key), teams, "patent_id")
     initial = F.substring("first", 1, 1)
     clues = [
         clue("name and place", 16, "first", "last", "location_id"),
@@ -108,9 +124,7 @@ def impute_inventor_country(spark: SparkSession, location: Location) -> DataFram
     """
     warehouse = open_warehouse(spark, location)
     key = ["inventor_id"]
-    label = F.nullif("country", F.lit(UNKNOWN)).alias("label")
-    known = warehouse.inventors.dropna(subset=key).select(*key, "name", label)
-    inventors = materialize(_hold_out(known, "inventor_id", _HELD_OUT_INVENTOR_ENDINGS))
+    inventors = materialize(_hold_out(_countries(warehouse), "inventor_id", _HELD_OUT_INVENTOR_ENDINGS))
 
     # A patent as a clue lets its labelled inventors vote for the others, without pairing them up.
     patents = materialize(skew_join(warehouse.inventorships(), inventors.select(*key, "label"), "inventor_id"))
@@ -134,3 +148,30 @@ def impute_inventor_country(spark: SparkSession, location: Location) -> DataFram
         .select(*key, "held_out", F.coalesce("predicted", commonest).alias("predicted_country"), "confidence")
         .fillna(0.0, "confidence")
     )
+
+
+def prediction_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each of the three jobs is right on its held-out rows, by tenths of confidence.
+
+    Use it to choose the confidence from which predictions are accepted. Rows without a prediction do not count.
+    """
+    sources = SourceFolder(spark, source_dir)
+    answers = {
+        resolve_unknown_assignees: _assignee_ids(sources),
+        resolve_unknown_inventors: _inventor_ids(sources),
+        impute_inventor_country: _countries(open_warehouse(spark, source_dir)).drop("name"),
+    }
+
+    def score(job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        key = answers[job].drop("label").columns
+        predictions = job(spark, source_dir).toDF(*key, "held_out", "predicted", "confidence")
+        band = (F.floor(F.col("confidence") * 10) / 10).alias("confidence_from")
+        return (
+            predictions.where("held_out AND predicted IS NOT NULL")
+            .join(answers[job], key)
+            .groupBy(F.lit(job.__name__).alias("job"), band)
+            .agg(F.count("*").alias("predictions"), F.count_if(F.col("predicted") == F.col("label")).alias("correct"))
+        )
+
+    scores = union_all(run_together(spark, *(partial(score, job) for job in answers)))
+    return scores.withColumn("accuracy", F.col("correct") / F.col("predictions"))

@@ -54,7 +54,7 @@ def representatives(edges: DataFrame) -> DataFrame:
     for seed in count():
         both_ways = edges.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
         # The rebalance bounds the size of every partition, by splitting the edges of a hub if it must.
-        partitioned = both_ways.where("node != neighbour").distinct().hint("rebalance", "node")
+        partitioned = both_ways.distinct().hint("rebalance", "node")
         local = partitioned.mapInArrow(partial(_local_roots, seed), "node string, root string, at_home boolean")
         # A node has at most one root per partition.
         roots = local.groupBy("node").agg(F.max_by("root", "at_home").alias("root"), F.collect_set("root").alias("all"))
@@ -62,7 +62,7 @@ def representatives(edges: DataFrame) -> DataFrame:
         levels.append(level.rows.select("node", "root"))
         if not level.figures["unsettled"]:
             break
-        edges = level.rows.select("root", F.explode("all")).toDF("one", "other")
+        edges = level.rows.select("root", F.explode("all")).toDF("one", "other").where("one != other")
 
     final = levels.pop()
     for level in reversed(levels):
@@ -84,9 +84,8 @@ def connected_components(memberships: DataFrame, group: str, member: str) -> Dat
     A group of n members becomes a star of n edges, never its n squared pairs.
     """
     centres = memberships.groupBy(group).agg(F.min(member).alias("centre"))
-    stars = materialize(skew_join(memberships, centres, group).select(member, "centre").distinct())
-    rooted = stars.select(member).distinct().join(representatives(stars).toDF(member, "root"), member, "left")
-    return name_by_smallest(materialize(rooted.withColumn("root", F.coalesce("root", member))), member, "root")
+    stars = skew_join(memberships, centres, group).select(member, "centre")
+    return name_by_smallest(materialize(representatives(stars).toDF(member, "root")), member, "root")
 
 
 # The task functions travel with the job, so the executors need not have this package installed.

@@ -1,4 +1,4 @@
-"""Joins that stay spread over the cluster when one key holds a large part of the rows."""
+"""Joins and unions that stay spread over the cluster when one key holds a large part of the rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -56,6 +56,11 @@ def matching_few(table: DataFrame, few: DataFrame, on: str, at_most: int) -> Dat
     return table.join(broadcast_if_few(few.select(on), at_most), on, "left_semi")
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """The rows over all shuffle partitions, for work that costs far more than their size in bytes suggests."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unique_key)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same column names."""
     return reduce(DataFrame.unionByName, parts)

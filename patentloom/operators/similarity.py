@@ -8,7 +8,7 @@ which keeps frequent endings such as a legal form from bringing unrelated texts
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import skew_join, spread
 from patentloom.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -40,12 +40,10 @@ def near_texts(texts: DataFrame, longest_short: int = LONGEST_SHORT_TEXT) -> Dat
     length = F.length("text")
     # Partners must cut alike, and a partner may be just short enough for the next narrower window.
     widths = F.array_distinct(F.array(*(_window_width(length - gap, longest_short) for gap in (0, MAX_EDITS))))
-    # Keys outnumber texts some hundred times, so the texts are spread over all cores however few bytes they take.
-    spread = numbered.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-    uncut = spread.select("id", F.explode(widths).alias("width"), F.lit(0).alias("start"), F.col("text").alias("rest"))
+    uncut = spread(numbered, "id").withColumns({"width": F.explode(widths), "start": F.lit(0), "rest": F.col("text")})
     keys = _cut(_cut(uncut)).select(F.xxhash64("width", "rest").alias("key"), "id")
 
-    # Spark takes the keys to be as few as the texts, and without the hint might broadcast them.
+    # Keys outnumber texts some hundred times. Spark does not know that, and without the hint might broadcast them.
     meetings = keys.toDF("key", "id_a").join(keys.toDF("key", "id_b").hint("merge"), "key").where("id_a < id_b")
     pairs = meetings.select("id_a", "id_b").distinct()
     pairs = skew_join(pairs, numbered.toDF("text_a", "id_a"), "id_a")

@@ -96,6 +96,21 @@ def test_held_out_locations_influence_no_prediction(spark, awkward_dir, tmp_path
     )
 
 
+def test_accuracy_is_counted_on_the_held_out_predictions(spark, awkward_dir):
+    outcomes = defaultdict(list)
+    for job, items in [
+        (gaps.resolve_unknown_assignees, ASSIGNEE_MENTIONS),
+        (gaps.resolve_unknown_inventors, INVENTOR_MENTIONS),
+        (gaps.impute_inventor_country, INVENTOR_COUNTRIES),
+    ]:
+        labels = {row[:-1]: row[-1] for row in sql_rows(awkward_dir, standalone(items))}
+        for *key, held_out, predicted, confidence in job(spark, awkward_dir).collect():
+            if held_out and predicted:
+                outcomes[job.__name__, int(confidence * 10) / 10].append(predicted == labels[tuple(key)])
+    expected = [(*band, len(hits), sum(hits), sum(hits) / len(hits)) for band, hits in outcomes.items()]
+    assert expected and bag(gaps.prediction_accuracy(spark, awkward_dir)) == bag(expected)
+
+
 def unit_vectors(folder: str) -> dict[str, dict[str, float]]:
     texts = {
         patent: Counter(
@@ -133,3 +148,15 @@ def test_technology_clusters_are_much_tighter_than_the_whole(spark, any_dir, sam
     assert clusters.keys() <= {None, *range(20)}
     if any_dir == sample_dir:
         assert sum(map(length_of_sum, clusters.values())) >= 2 * length_of_sum(vectors.values())
+
+
+def test_technology_trend_counts_and_describes_the_clusters(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    vectors, years = unit_vectors(folder), {row[0]: row[3] for row in defined(folder, "clean_patents")}
+    terms, patents = defaultdict(Counter), Counter()
+    for patent, cluster in fields.technology_clusters(spark, folder, clusters=4).dropna().collect():
+        terms[cluster].update(vectors[patent].keys())
+        patents[cluster, years[patent]] += 1
+    leading = {cluster: sorted(sorted(uses), key=uses.get, reverse=True)[:3] for cluster, uses in terms.items()}
+    expected = [(cluster, leading[cluster], year, count) for (cluster, year), count in patents.items() if year]
+    assert bag(fields.technology_trend(spark, folder, clusters=4, terms=3)) == bag(expected)
