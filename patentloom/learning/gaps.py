@@ -70,7 +70,7 @@ def _halves(text: str) -> tuple[Column, Column]:
 
 
 def resolve_unknown_assignees(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The likely company of each assignee mention without an id, judged by its printed name."""
+    """The likely company of each assignee mention without an id, going by its printed name."""
     sources = SourceFolder(spark, source_dir)
     mentions = _hold_out(_assignee_ids(sources), "patent_id", _HELD_OUT_PATENT_ENDINGS)
     name = F.trim("name")
@@ -96,7 +96,7 @@ def resolve_unknown_assignees(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The likely known inventor behind each mention without an id, judged by name, place and co-inventors."""
+    """The likely known inventor behind each mention without an id, going by name, place and co-inventors."""
     sources, key = SourceFolder(spark, source_dir), _INVENTOR_MENTION_KEY
     mentions = _hold_out(_inventor_ids(sources), "patent_id", _HELD_OUT_PATENT_ENDINGS)
     first, last = reduced_name(F.col("name_first")), reduced_name(F.col("name_last"))
@@ -118,7 +118,7 @@ def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def impute_inventor_country(spark: SparkSession, location: Location) -> DataFrame:
-    """The likely country of each inventor who has none, judged by co-inventors, companies and name.
+    """The likely country of each inventor who has none, going by co-inventors, companies and name.
 
     An inventor without any known clue gets the commonest country, with confidence 0.
     """

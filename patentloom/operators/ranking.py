@@ -7,6 +7,7 @@ from patentloom.storage.scratch import materialize
 
 # monotonically_increasing_id() holds the partition number above this many bits, and the row's index below.
 _ROW_INDEX_BITS = 33
+_SALTS = 256
 
 
 def top(rows: DataFrame, limit: int, by: str, ties: str) -> DataFrame:
@@ -22,11 +23,17 @@ def numbered_top(rows: DataFrame, limit: int, by: str, ties: str) -> DataFrame:
 def top_per_group(rows: DataFrame, group: str, limit: int, by: str, ties: str) -> DataFrame:
     """The first ``limit`` rows of each group, ordered as in :func:`top`, with a ``position`` from 1.
 
-    Spark applies a filter on the row number before the shuffle too, so each task sends on at most ``limit`` rows
-    per group, however large the group is.
+    Each task sends on at most ``limit`` rows per group, however large the group is. Spark does that by itself up to
+    a configured limit; above it, the groups are first cut down in salted parts.
     """
-    position = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(by), ties))
-    return rows.withColumn("position", position).where(F.col("position") <= limit)
+
+    def first_rows(candidates: DataFrame, *keys: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(by), ties))
+        return candidates.withColumn("position", position).where(F.col("position") <= limit)
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows, group, F.pmod(F.hash(ties), _SALTS))
+    return first_rows(rows, group)
 
 
 def rank_by_count(rows: DataFrame, count: str) -> DataFrame:

@@ -48,7 +48,7 @@ def top_companies_by_name(spark: SparkSession, location: Location, limit: int =
 
 
 def country_share(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
-    """The countries with most patents and their share of all patents. Joint patents make the shares exceed 100."""
+    """The countries with most patents and their share of all patents. A joint patent counts for each country."""
     warehouse = open_warehouse(spark, location)
     by_country = counts.patents_per_country(identified(warehouse.inventor_links, "inventor_id"), warehouse)
     patent_ids = warehouse.patent_headers.agg(F.count("patent_id")).scalar()

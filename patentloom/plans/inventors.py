@@ -37,7 +37,7 @@ def inventor_careers(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def inventor_moves(spark: SparkSession, location: Location) -> DataFrame:
-    """Each change of company between an inventor's successive patents, judged by dated patents with one owner."""
+    """Each change of company between an inventor's successive patents, going by dated patents with one owner."""
     warehouse = open_warehouse(spark, location)
     order = ["filing_date", "patent_id"]
     owners = _sole_ids(identified(warehouse.company_mentions, "company_id"), "company_id")

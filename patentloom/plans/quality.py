@@ -226,7 +226,7 @@ def assignee_id_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def legacy_migration_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The patents whose owners differ between the older and the current layout, to review before switching over."""
+    """The patents whose owners differ between the older and the current layout, to settle before switching over."""
     sources = SourceFolder(spark, source_dir)
     warehouse = DerivedWarehouse(sources)
     current = warehouse.company_mentions.withColumn("is_current", F.lit(True))

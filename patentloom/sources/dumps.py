@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions import tsv
 
-LINES_PER_CHUNK = 4096
+LINES_PER_CHUNK = 1024
 _CHUNK_KEY = ["file_name", "chunk"]
 
 
@@ -28,51 +28,57 @@ def _chunks(spark: SparkSession, path: str, lines_per_chunk: int) -> DataFrame:
     return lines.groupBy("file_name", chunk).agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
 
 
-def _borders(chunks: DataFrame) -> DataFrame:
-    """Per chunk, without its text: how it begins and ends, and the header of its file.
-
-    ``spill`` is the number of leading characters that finish an earlier record, or null if that record runs through
-    the whole chunk. ``closes_in`` is the later chunk that finishes a record left open at the end.
-    """
+def _outlines(chunks: DataFrame) -> DataFrame:
+    """What can be told about each chunk on its own, in a few bytes. Only a file's first split can hold its header."""
     text = F.col("text")
-    described = chunks.select(
+    is_blank = text.rlike(r"\A(?:\r?\n)*+\z")
+    return chunks.select(
         *_CHUNK_KEY,
-        tsv.ends_in_quotes(text).alias("from_outside"),
-        tsv.ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
+        is_blank.alias("is_blank"),
+        tsv.ends_in_quotes(text).alias("open_from_outside"),
+        tsv.ends_in_quotes(text, starts_in_quotes=True).alias("open_from_inside"),
         F.length(tsv.rest_of_record(text)).alias("rest"),
-        F.when(text.rlike(r"[^\r\n]|\r(?!\n)"), tsv.header(text)).alias("first_record"),
+        F.when((F.col("chunk.offset") == 0) & ~is_blank, tsv.header(text)).alias("first_record"),
     )
+
+
+def _borders(outlines: DataFrame) -> DataFrame:
+    """Per chunk: how it begins and ends, and the header of its file.
+
+    ``spill`` is the number of leading characters that finish an earlier record, or null if that record runs through
+    the whole chunk. ``closes_in`` is the later chunk that finishes a record left open at the end.
+    """
     in_order = Window.partitionBy("file_name").orderBy("chunk")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     later = Window.partitionBy("file_name").orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, -1)
 
     # A chunk either fixes the state whatever came before, keeps it, or flips it. So the state after a chunk is the
     # last fixed one, flipped once for every flipping chunk since.
-    outside, inside = F.col("from_outside"), F.col("from_inside")
+    outside, inside = F.col("open_from_outside"), F.col("open_from_inside")
     odd_flips = F.count_if(outside & ~inside).over(so_far) % 2 == 1
     last_fixed = F.last(F.when(outside == inside, outside != F.col("odd_flips")), ignorenulls=True).over(so_far)
     ends_open = F.coalesce(last_fixed, F.lit(False)) != F.col("odd_flips")
     spill = F.when(F.lag("ends_open", 1, False).over(in_order), F.nullif("rest", F.lit(0))).otherwise(0)
     next_closing = F.last(F.when(F.col("spill").isNotNull(), F.col("chunk")), ignorenulls=True).over(later)
     return (
-        described.withColumn("odd_flips", odd_flips)
+        outlines.withColumns({"odd_flips": odd_flips, "filled": F.count_if(~F.col("is_blank")).over(so_far)})
+        .where(F.col("filled") > 0)
         .withColumn("ends_open", ends_open)
         .select(
             *_CHUNK_KEY,
             "ends_open",
             spill.alias("spill"),
-            F.first("first_record", ignorenulls=True).over(so_far).alias("header"),
-            (F.col("first_record").isNotNull() & (F.count("first_record").over(so_far) == 1)).alias("has_header"),
+            F.coalesce(F.first("first_record").over(so_far), F.array()).alias("header"),
+            (F.row_number().over(in_order) == 1).alias("has_header"),
         )
         .withColumn("closes_in", F.when(F.col("ends_open"), next_closing))
-        .where(F.col("header").isNotNull())
     )
 
 
 def dump_texts(spark: SparkSession, path: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """The texts (see :mod:`patentloom.sources.tsv`) of a dump, which is one file or a folder of files."""
     chunks = _chunks(spark, path, lines_per_chunk)
-    placed = chunks.join(_borders(chunks), _CHUNK_KEY)
+    placed = chunks.join(_borders(_outlines(chunks)), _CHUNK_KEY)
 
     spill, closes_in = F.col("spill"), F.col("closes_in")
     own_text = F.substr(F.col("text"), F.coalesce(spill, F.lit(0)) + 1).alias("text")

@@ -46,7 +46,7 @@ class SourceFolder:
         self._table = cache(lambda path: spark.read.parquet(path))
         self._unpacked: dict[str, str] = {}
         self._selected: dict[Source, DataFrame] = {}
-        self._releases: list[Callable[[], None]] = []
+        self._cleanups: list[Callable[[], None]] = []
 
     def has(self, source: Source) -> bool:
         """Whether the folder holds the source in any form."""
@@ -83,16 +83,24 @@ class SourceFolder:
         return self.read(ASSIGNEES.with_fields(*map(Field, releases))), releases
 
     def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
-        """Like :meth:`read`, as a stream of the Parquet files that lie in the source's folder or arrive there."""
-        if not self._path(source).endswith(_PARQUET_SUFFIX):
-            raise SourceError(f"Only Parquet can be streamed, and {self.folder} has no {source.table}.parquet.")
-        columns = self._resolve(source)
-        schema = ", ".join(f"{quoted(name)} {field.type}" for field, name in columns.items() if name)
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        """Like :meth:`read`, as a stream of the files that lie in the source's folder or arrive there.
+
+        Each arriving TSV file is read whole, so those should be of moderate size.
+        """
+        folder, name = self._path(source).rsplit("/", 1)
         # As a pattern, the name matches a single file as well as a folder of files.
-        pattern = files.join(self.folder, "{" + source.table + _PARQUET_SUFFIX + "}")
-        rows = self.spark.readStream.schema(schema).options(**limit).parquet(pattern)
-        return self._without_marks(_select(rows, columns), source)
+        pattern = files.join(folder, "{" + name + "}")
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+        reader = self.spark.readStream.options(**limit)
+        if name.endswith(_PARQUET_SUFFIX):
+            columns = self._resolve(source)
+            schema = ", ".join(f"{quoted(column)} {field.type}" for field, column in columns.items() if column)
+            rows = _select(reader.schema(schema).parquet(pattern), columns)
+        else:
+            arrived = reader.text(pattern, wholetext=True).select("_metadata.file_path", "value")
+            texts = tsv.whole_files(arrived.toDF("file_name", "content"))
+            rows = tsv.read_fields(tsv.failing_on_refusal(texts, source.fields, source.strictness), source.fields)
+        return self._without_marks(rows.drop("file_name"), source)
 
     def columns(self, source: Source) -> list[str]:
         """The column names that the source was delivered with."""
@@ -108,8 +116,8 @@ class SourceFolder:
 
     def close(self) -> None:
         """Remove the unpacked and parsed copies of dumps. DataFrames read from them are unusable afterwards."""
-        while self._releases:
-            self._releases.pop()()
+        while self._cleanups:
+            self._cleanups.pop()()
         self._selected.clear()
         self._unpacked.clear()
 
@@ -127,7 +135,7 @@ class SourceFolder:
         path = files.join(self.folder, name)
         if name.endswith(ARCHIVE_SUFFIX) and path not in self._unpacked:
             target = scratch_folder(self.spark, "unpacked")
-            self._releases.append(target.remove)
+            self._cleanups.append(target.remove)
             self._unpacked[path] = unpack_archive(self.spark, path, name.removesuffix(ARCHIVE_SUFFIX), target.path)
         return self._unpacked.get(path, path)
 
@@ -147,7 +155,7 @@ class SourceFolder:
 
     def _load_dump(self, path: str, source: Source) -> DataFrame:
         loaded = tsv.load(dump_texts(self.spark, path), source.fields, source.strictness)
-        self._releases.append(loaded.release)
+        self._cleanups.append(loaded.release)
         if not loaded.figures["lines"] and any(field.required for field in source.fields):
             raise SourceError(f"{path} is refused: it has no header.")
         return loaded.rows.drop("file_name")

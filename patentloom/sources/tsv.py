@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from patentloom.errors import SourceError
 from patentloom.functions import tsv
-from patentloom.functions.missing import quoted
 from patentloom.sources.layouts import Field, Strictness
 from patentloom.storage.scratch import Snapshot
 
@@ -82,30 +81,47 @@ def read_fields(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return records.where("is_data").select("file_name", *_values(fields))
 
 
+def _file_problem(fields: Sequence[Field], strictness: Strictness) -> Column:
+    """Why a text's file is refused, as far as that shows without looking at each record; else null."""
+    header = F.col("header")
+    lacking = F.array_join(unresolved([field for field in fields if field.required], header), ", ")
+    return (
+        F.when(F.size(header) == 0, "it has no header")
+        .when(lacking != "", F.concat(F.lit("it has no column for "), lacking))
+        .when(F.col("open_quote") & F.lit(strictness >= Strictness.STRICT), "a quote is never closed")
+    )
+
+
+def _refusal(problem: Column) -> Column:
+    return F.concat("file_name", F.lit(" is refused: "), problem)
+
+
+def failing_on_refusal(texts: DataFrame, fields: Sequence[Field], strictness: Strictness) -> DataFrame:
+    """The same texts, but reading one of a refused file fails the query. For streams, which cannot look first."""
+    refusal = _refusal(_file_problem(fields, strictness))
+    return texts.where(F.assert_true(refusal.isNull(), refusal).isNull())
+
+
 def load(texts: DataFrame, fields: Sequence[Field], strictness: Strictness) -> Snapshot:
     """Read ``file_name`` and the fields of every record into scratch space, checking the files in the same pass.
 
     Raises :class:`SourceError`, naming a file and the reason, if any file is refused. Optional fields that a file
     lacks are null and cause a warning.
     """
-    header = F.col("header")
-    lacking = F.array_join(unresolved([field for field in fields if field.required], header), ", ")
-    absent = F.array_join(unresolved([field for field in fields if not field.required], header), ", ")
-    file_problem = F.when(F.size(header) == 0, "it has no header").when(
-        lacking != "", F.concat(F.lit("it has no column for "), lacking)
+    absent = F.array_join(unresolved([field for field in fields if not field.required], F.col("header")), ", ")
+    records = split_records(
+        texts,
+        positions=_positions(fields),
+        problem=_file_problem(fields, strictness),
+        absent=F.when(absent != "", absent),
     )
-    if strictness >= Strictness.STRICT:
-        file_problem = file_problem.when(F.col("open_quote"), "a quote is never closed")
-    records = split_records(texts, positions=_positions(fields), problem=file_problem, absent=absent)
-
-    problem = F.col("problem")
-    if strictness >= Strictness.EXACT:
-        problem = F.coalesce(problem, F.when(F.col("extra_fields") > 0, "a record has more fields than the header"))
+    has_surplus = (F.col("extra_fields") > 0) & F.lit(strictness >= Strictness.EXACT)
+    problem = F.coalesce("problem", F.when(has_surplus, "a record has more fields than the header"))
     remarks = F.struct(problem.alias("problem"), "absent", "is_data").alias("_remarks")
     loaded = Snapshot(
         records.select("file_name", *_values(fields), remarks),
-        refusal=F.min(F.concat("file_name", F.lit(" is refused: "), "_remarks.problem")),
-        absence=F.min(F.expr("IF(_remarks.absent = '', NULL, file_name || ' has no column for ' || _remarks.absent)")),
+        refusal=F.min(_refusal(F.col("_remarks.problem"))),
+        absence=F.min(F.concat("file_name", F.lit(" has no column for "), "_remarks.absent")),
         lines=F.count("*"),
     )
     if refusal := loaded.figures["refusal"]:
@@ -113,5 +129,5 @@ def load(texts: DataFrame, fields: Sequence[Field], strictness: Strictness) -> S
         raise SourceError(f"{refusal}.")
     if absence := loaded.figures["absence"]:
         log.warning("%s; going on with defaults.", absence)
-    loaded.rows = loaded.rows.where("_remarks.is_data").select("file_name", *(quoted(field.name) for field in fields))
+    loaded.rows = loaded.rows.where("_remarks.is_data").drop("_remarks")
     return loaded

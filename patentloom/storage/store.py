@@ -164,13 +164,13 @@ class Store(_Contents):
         self._manifest = manifest
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier runs that the current version does not use, for a retention policy to expire."""
-        used = list(self._manifest["files"].values())
+        """The folders of earlier and killed runs that are out of use, for a retention policy to expire."""
+        used = [self.identity, *self._manifest["files"].values()]
         for table in self._manifest["tables"].values():
             used += [table["base"], *table["changes"]]
         needed = {path.split("/")[0] for path in used}
-        earlier = [name for name in self._version_folders() if name < f"v{self.version:08d}"]
-        return [files.join(self.root, name) for name in earlier if name not in needed]
+        ended = [name for name in self._version_folders() if name < f"v{self.version + 1:08d}"]
+        return [files.join(self.root, name) for name in ended if name not in needed]
 
 
 def _empty_manifest() -> dict:

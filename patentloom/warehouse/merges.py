@@ -121,6 +121,13 @@ def patent_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
     return store.read("patents").select(*_PATENT_COLUMNS, "update_id")
 
 
+def inventor_delivery_merge(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Fold the inventor mentions of a new delivery into the stored inventors, and return them with their status."""
+    sources = SourceFolder(spark, source_dir)
+    mentions, locations = sources.read(layouts.INVENTORS), sources.read_optional(layouts.LOCATIONS)
+    return merge_inventors(Store(spark, warehouse_dir), mentions, locations)
+
+
 def late_link_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recover and return the links that were dropped for a patent which has since come in the update feed.
 

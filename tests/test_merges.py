@@ -76,8 +76,13 @@ def test_inventor_deliveries_merge_part_by_part(spark):
     assert bag(again) == bag((*row[:3], "unchanged") for row in expected)
 
 
-def test_any_split_into_deliveries_gives_the_clean_inventors(spark, awkward_dir):
-    sources, store = SourceFolder(spark, awkward_dir), Store(spark)
-    for delivery in sources.read(layouts.INVENTORS).randomSplit([1.0, 1.0, 1.0], seed=5):
-        merged = merges.merge_inventors(store, delivery, sources.read(layouts.LOCATIONS))
-    assert_as_defined(merged.drop("status"), awkward_dir, "clean_inventors")
+def test_any_split_into_deliveries_gives_the_clean_inventors(spark, awkward_dir, tmp_path):
+    sources, warehouse_dir = awkward_tables(), str(tmp_path / "warehouse")
+    first, *later = (
+        write_tables(tmp_path / str(part), **sources | {"raw_inventors": sources["raw_inventors"][part::3]})
+        for part in range(3)
+    )
+    build.warehouse_build(spark, first, warehouse_dir)
+    for delivery in later:
+        merges.inventor_delivery_merge(spark, delivery, warehouse_dir)
+    assert_as_defined(tables.clean_inventors(spark, warehouse_dir), awkward_dir, "clean_inventors")

@@ -73,6 +73,13 @@ def test_groups_are_cut_to_their_leaders_before_the_shuffle(lopsided):
     assert plan.index("Exchange hashpartitioning") < plan.index("3, Partial")
 
 
+def test_long_top_lists_are_found_in_salted_parts(lopsided):
+    position = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    leaders = top_per_group(lopsided, "key", 1500, "value", "value")
+    assert "pmod(hash(value" in final_plan(leaders)
+    assert bag(leaders) == bag(lopsided.withColumn("position", position).where("position <= 1500"))
+
+
 def test_rows_are_numbered_across_partitions(as_on_a_cluster, lopsided):
     numbered = number_rows(lopsided, "key", "value").collect()
     assert [row["position"] for row in sorted(numbered)] == list(range(1, 90_001))

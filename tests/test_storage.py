@@ -63,6 +63,16 @@ def test_readers_ignore_an_unfinished_run_and_a_second_writer_is_refused(spark,
     assert bag(Store(spark, str(tmp_path)).read("t")) == bag([("a", 2)])
 
 
+def test_the_files_of_a_killed_run_are_ignored_and_listed_as_superseded(spark, table, tmp_path):
+    killed = tmp_path / "v00000001-killed"
+    table(("a", 1)).write.parquet(str(killed / "t"))
+    store = Store(spark, str(tmp_path))
+    with store.revise() as revision:
+        revision.append("t", table(("a", 1)))
+    assert bag(store.read("t")) == bag([("a", 1)])
+    assert store.superseded_folders() == [str(killed)]
+
+
 def test_replacing_leaves_other_files_and_open_readers_alone(spark, table, tmp_path):
     (tmp_path / "t").write_text("someone else's")
     store = Store(spark, str(tmp_path))
