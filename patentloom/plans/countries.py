@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.shares import percent
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import scan_join, skew_join
 from patentloom.operators.ranking import top_per_group
 from patentloom.placeholders import UNKNOWN
 from patentloom.plans import counts
@@ -17,12 +17,13 @@ def country_year_trend(spark: SparkSession, location: Location) -> DataFrame:
     """Patents per country and year, with the share and rank in that year and the change from the year before."""
     warehouse = open_warehouse(spark, location)
     dated = warehouse.dated_patents("year")
-    links = skew_join(identified(warehouse.inventor_mentions, "inventor_id"), dated, "patent_id")
+    mentions = identified(warehouse.inventor_mentions, "inventor_id")
+    links = scan_join(skew_join(mentions, warehouse.inventor_countries, "inventor_id"), dated, "patent_id")
     year_totals = dated.groupBy("year").agg(F.count("*").alias("year_total"))
     count = F.col("patent_count")
     year_before = Window.partitionBy("country").orderBy(F.col("year").cast("int")).rangeBetween(-1, -1)
     return (
-        counts.patents_per_country(links, warehouse, "year")
+        counts.patents_per(links, "country", "year")
         .join(year_totals, "year")
         .select(
             "country",

@@ -30,9 +30,9 @@ def patents_per_inventor_name(links: DataFrame, warehouse: Warehouse) -> DataFra
     return patents_per(skew_join(links, names, "inventor_id"), "inventor_name")
 
 
-def patents_per_country(links: DataFrame, warehouse: Warehouse, *keys: str) -> DataFrame:
+def patents_per_country(links: DataFrame, warehouse: Warehouse) -> DataFrame:
     """``country, patent_count`` over inventor links. A patent counts once for each of its known countries."""
-    return patents_per(skew_join(links, warehouse.inventor_countries, "inventor_id"), "country", *keys)
+    return patents_per(skew_join(links, warehouse.inventor_countries, "inventor_id"), "country")
 
 
 def patents_per_company_name(links: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -15,16 +15,14 @@ from patentloom.errors import ConflictError
 from patentloom.functions.dates import DEFAULT_YEARS, year_between
 from patentloom.functions.shares import percent_label
 from patentloom.operators import ranges
-from patentloom.operators.joins import pad, skew_join, union_all
+from patentloom.operators.joins import pad, scan_join, skew_join, union_all
 from patentloom.operators.ranking import top
 from patentloom.placeholders import UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_INVENTOR
-from patentloom.plans import counts
-from patentloom.plans.counts import TOP
+from patentloom.plans.counts import TOP, patents_per
 from patentloom.storage import files
 from patentloom.storage.scratch import materialize
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
-from patentloom.warehouse.cleaning import of_known_patents
 from patentloom.warehouse.model import Location, Warehouse, open_warehouse
 
 Years = tuple[int, int]
@@ -46,6 +44,9 @@ def year_bounds(rows: DataFrame) -> DataFrame:
 class Dashboard:
     """The panels for an inclusive range of years; for all dated patents if none is given."""
 
+    # The placeholders that the two league tables leave out.
+    _hidden = {"inventor_name": UNKNOWN_INVENTOR, "country": UNKNOWN}
+
     def __init__(self, warehouse: Warehouse, years: Years | None = None):
         self.warehouse = warehouse
         self.in_range = year_between(F.col("year"), *years) if years else F.col("year").isNotNull()
@@ -55,97 +56,113 @@ class Dashboard:
         """The patents of the frame."""
         return self.warehouse.patent_headers.where(self.in_range)
 
-    def _entries(self, mentions: DataFrame, *columns: str) -> DataFrame:
-        """The links of the frame's patents, and one with a null id for each patent that has none."""
-        padded = pad(mentions, self.patents.select("patent_id"), "patent_id")
-        return skew_join(padded, self.patents.select("patent_id", *columns), "patent_id")
+    def _padded(self, mentions: DataFrame) -> DataFrame:
+        """The mentions, and one with a null id for each of the frame's patents that has none."""
+        return pad(mentions, self.patents.select("patent_id"), "patent_id")
+
+    def _of_frame(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows of the frame's patents, with the given columns of those."""
+        return scan_join(rows, self.patents.select("patent_id", *columns), "patent_id")
+
+    def _links(self, mentions: DataFrame, *columns: str) -> DataFrame:
+        return self._of_frame(self._padded(mentions), *columns)
+
+    def _with_inventors(self, links: DataFrame) -> DataFrame:
+        inventors = self.warehouse.distinct_inventors.withColumnRenamed("name", "inventor_name")
+        named = skew_join(links, inventors, "inventor_id", "left")
+        return named.fillna({"inventor_name": UNKNOWN_INVENTOR, "country": UNKNOWN})
 
     def frame(self) -> DataFrame:
         """The flat table itself, with placeholders for what a patent lacks."""
         warehouse = self.warehouse
-        inventors = warehouse.inventors.withColumnRenamed("name", "inventor_name")
-        companies = warehouse.companies.withColumnRenamed("name", "company_name")
-        staffed = pad(warehouse.inventor_mentions, self.patents.select("patent_id"), "patent_id")
-        owned = self._entries(warehouse.company_mentions, "title", "year")
-        paired = skew_join(skew_join(staffed, inventors, "inventor_id", "left"), owned, "patent_id")
+        staffed = self._with_inventors(self._padded(warehouse.inventor_mentions))
+        paired = skew_join(staffed, self._links(warehouse.company_mentions, "title", "year"), "patent_id")
         # Spellings multiply the rows most, so they come after the last shuffle.
         return (
-            skew_join(paired, companies, "company_id", "left")
+            skew_join(paired, warehouse.companies.withColumnRenamed("name", "company_name"), "company_id", "left")
             .select("patent_id", "title", "year", "inventor_name", "company_name", "country")
-            .fillna({"inventor_name": UNKNOWN_INVENTOR, "company_name": UNKNOWN_ASSIGNEE, "country": UNKNOWN})
+            .fillna(UNKNOWN_ASSIGNEE, "company_name")
         )
 
-    def _linked_ids(self, id_column: str, *columns: str) -> DataFrame:
-        warehouse = self.warehouse
-        mentions = warehouse.inventor_mentions if id_column == "inventor_id" else warehouse.company_mentions
-        return self._entries(mentions, *columns).select(id_column, *columns).distinct()
-
     def inventor_names(self, *columns: str) -> DataFrame:
         """Each inventor ``name`` of the frame at least once, with the given patent columns."""
-        ids = self._linked_ids("inventor_id", *columns)
+        ids = self._links(self.warehouse.inventor_mentions, *columns).drop("patent_id").distinct()
         return ids.join(self.warehouse.inventor_names, "inventor_id", "left").fillna(UNKNOWN_INVENTOR, "name")
 
     def company_names(self, *columns: str) -> DataFrame:
         """Each company ``name`` of the frame at least once, with the given patent columns."""
-        ids = self._linked_ids("company_id", *columns)
+        ids = self._links(self.warehouse.company_mentions, *columns).drop("patent_id").distinct()
         return ids.join(self.warehouse.companies, "company_id", "left").fillna(UNKNOWN_ASSIGNEE, "name")
 
-    def metrics(self) -> DataFrame:
-        """One row with the numbers of distinct patents, inventor names and company names."""
+    def _metrics(self, unique_inventors: DataFrame) -> DataFrame:
         return self.patents.agg(F.count("patent_id").alias("total_patents")).withColumns(
             {
-                "unique_inventors": self.inventor_names().agg(F.count_distinct("name")).scalar(),
+                "unique_inventors": unique_inventors.scalar(),
                 "unique_companies": self.company_names().agg(F.count_distinct("name")).scalar(),
             }
         )
 
-    def _patents_per_inventor(self) -> DataFrame:
-        links = of_known_patents(self.warehouse.inventor_mentions, self.patents)
-        return counts.patents_per_inventor_name(links, self.warehouse).where(F.col("inventor_name") != UNKNOWN_INVENTOR)
+    def metrics(self) -> DataFrame:
+        """One row with the numbers of distinct patents, inventor names and company names."""
+        return self._metrics(self.inventor_names().agg(F.count_distinct("name")))
 
-    def _patents_per_country(self) -> DataFrame:
-        links = of_known_patents(self.warehouse.inventor_mentions, self.patents)
-        return counts.patents_per_country(links, self.warehouse)
+    def _inventor_entries(self) -> DataFrame:
+        # With the patents joined last, the rows can stay where they are for counting distinct patents.
+        return self._of_frame(self._with_inventors(self._padded(self.warehouse.inventor_mentions)))
+
+    def _leaders(self, counted: DataFrame, label: str, limit: int = TOP) -> DataFrame:
+        shown = counted.where(F.col(label) != self._hidden[label]) if label in self._hidden else counted
+        return top(shown, limit, "patent_count", label)
 
     def top_inventors(self, limit: int = TOP) -> DataFrame:
         """The names with most patents. ``chart_order`` puts the leader last, which is on top in a bar chart."""
-        leaders = top(self._patents_per_inventor(), limit, "patent_count", "inventor_name")
+        leaders = self._leaders(patents_per(self._inventor_entries(), "inventor_name"), "inventor_name", limit)
         ascending = Window.orderBy("patent_count", F.desc("inventor_name"))
         return leaders.withColumn("chart_order", F.row_number().over(ascending))
 
     def country_share(self, limit: int = TOP) -> DataFrame:
         """The countries with most patents, each with its share among those shown."""
-        count = F.col("patent_count")
-        share = percent_label(count, F.sum(count).over(Window.partitionBy()))
-        leaders = top(self._patents_per_country(), limit, "patent_count", "country")
-        return leaders.select("country", count.alias("patents"), share.alias("share"))
+        return _with_shares(self._leaders(patents_per(self._inventor_entries(), "country"), "country", limit))
 
     def yearly_trend(self) -> DataFrame:
         """The number of the frame's patents in each year."""
         return self.patents.groupBy("year").agg(F.count("patent_id").alias("patent_count"))
 
     def panels(self) -> DataFrame:
-        """All four panels as rows of ``panel, label, amount, share``."""
-        metrics = self.metrics().withColumnsRenamed(_METRIC_LABELS).unpivot([], None, "label", "amount")
+        """All four panels as rows of ``panel, label, amount, share``.
+
+        Three of them count over the inventor links, the largest table, and share a single pass over it.
+        """
+        both_labels = "stack(2, 'inventor_name', inventor_name, 'country', country) AS (kind, label)"
+        labels = self._inventor_entries().selectExpr("patent_id", both_labels)
+        counted = materialize(patents_per(labels, "kind", "label"))
+        by_name, by_country = (
+            counted.where(F.col("kind") == kind).withColumnRenamed("label", kind)
+            for kind in ("inventor_name", "country")
+        )
+        metrics = self._metrics(by_name.agg(F.count("*"))).withColumnsRenamed(_METRIC_LABELS)
+        countries = _with_shares(self._leaders(by_country, "country"))
         return union_all(
             [
-                _panel("metric", metrics, "label", "amount"),
-                _panel("inventor", self.top_inventors(), "inventor_name", "patent_count"),
-                _panel("country", self.country_share(), "country", "patents", F.col("share")),
+                _panel("metric", metrics.unpivot([], None, "label", "amount"), "label", "amount"),
+                _panel("inventor", self._leaders(by_name, "inventor_name"), "inventor_name", "patent_count"),
+                _panel("country", countries, "country", "patents", F.col("share")),
                 _panel("year", self.yearly_trend(), "year", "patent_count"),
             ]
         )
 
 
 class LegacyDashboard(Dashboard):
-    """The older dashboard. Its frame keeps only links with a listed inventor and company, and hides no label."""
+    """The older dashboard. Its frame keeps only links with a listed inventor and company, and it hides no label."""
+
+    _hidden = {}
 
     def __init__(self, warehouse: Warehouse, years: Years | None = None):
         super().__init__(warehouse, years or DEFAULT_YEARS)
 
     @cached_property
-    def _links(self) -> DataFrame:
-        """The links behind the frame, computed once for all panels."""
+    def _complete_links(self) -> DataFrame:
+        """The relationships behind the frame, computed once for all panels."""
         warehouse = self.warehouse
         dated = warehouse.patent_headers.where(self.in_range).select("patent_id", "year")
         links = skew_join(warehouse.relationships, dated, "patent_id")
@@ -154,27 +171,29 @@ class LegacyDashboard(Dashboard):
 
     @cached_property
     def patents(self) -> DataFrame:
-        return self._links.select("patent_id", "year").distinct()
+        return self._complete_links.select("patent_id", "year").distinct()
+
+    def _links(self, mentions: DataFrame, *columns: str) -> DataFrame:
+        return self._complete_links.select(*mentions.columns, *columns)
+
+    def _inventor_entries(self) -> DataFrame:
+        return self._with_inventors(self._complete_links)
 
     def frame(self) -> DataFrame:
         warehouse = self.warehouse
         inventors = warehouse.inventors.withColumnRenamed("name", "inventor_name")
         companies = warehouse.companies.withColumnRenamed("name", "company_name")
         named = skew_join(skew_join(warehouse.relationships, inventors, "inventor_id"), companies, "company_id")
-        # Abstracts are by far the widest column, so they come last and are shuffled once.
+        # Abstracts are by far the widest column, so they come last and are never shuffled once per link.
         patents = warehouse.patents.where(self.in_range)
         columns = [*patents.columns, "inventor_name", "company_name", "country"]
         return skew_join(named, patents, "patent_id").select(*columns)
 
-    def _linked_ids(self, id_column: str, *columns: str) -> DataFrame:
-        return self._links.select(id_column, *columns).distinct()
-
-    def _patents_per_inventor(self) -> DataFrame:
-        return counts.patents_per_inventor_name(self._links, self.warehouse)
 
-    def _patents_per_country(self) -> DataFrame:
-        countries = self.warehouse.inventors.select("inventor_id", "country").distinct()
-        return counts.patents_per(skew_join(self._links, countries, "inventor_id"), "country")
+def _with_shares(countries: DataFrame) -> DataFrame:
+    count = F.col("patent_count")
+    share = percent_label(count, F.sum(count).over(Window.partitionBy()))
+    return countries.select("country", count.alias("patents"), share.alias("share"))
 
 
 def _panel(name: str, rows: DataFrame, label: str, amount: str, share: Column | None = None) -> DataFrame:

@@ -59,24 +59,26 @@ class Warehouse(ABC):
         """The patents without their abstracts, which are then not read."""
         return self.patents.drop("abstract")
 
+    @property
+    def distinct_inventors(self) -> DataFrame:
+        """The inventors without the repeated rows that the older layout may hold, which would multiply in joins."""
+        return self.inventors.distinct() if self.is_legacy else self.inventors
+
     @property
     def inventor_names(self) -> DataFrame:
         """``inventor_id, name``, without the work of finding countries."""
-        return self._without_repeats(self.inventors.select("inventor_id", "name"))
+        return self.distinct_inventors.select("inventor_id", "name")
 
     @property
     def inventor_countries(self) -> DataFrame:
         """``inventor_id, country`` of the inventors whose country is known."""
-        return self._without_repeats(self.inventors.where(F.col("country") != UNKNOWN).select("inventor_id", "country"))
+        return self.distinct_inventors.where(F.col("country") != UNKNOWN).select("inventor_id", "country")
 
     @property
     def company_ids(self) -> DataFrame:
         """The distinct ``company_id`` values, without the work of finding spellings."""
         return self.companies.select("company_id").distinct()
 
-    def _without_repeats(self, inventors: DataFrame) -> DataFrame:
-        return inventors.distinct() if self.is_legacy else inventors
-
     @cached_property
     def inventor_links(self) -> DataFrame:
         """``patent_id, inventor_id``, with repeats and with 'UNKNOWN' for a missing id."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import pad, skew_join
+from patentloom.operators.joins import pad, scan_join, skew_join
 from patentloom.operators.pairs import combine_lists, pairs_within
 from patentloom.operators.ranking import number_rows, rank_by_count, top_per_group
 from patentloom.operators.sequences import with_previous, with_stretch
@@ -48,6 +48,13 @@ def test_a_hot_key_is_split_even_between_two_groupings(as_on_a_cluster, lopsided
     assert "skew=true" in final_plan(splittable)
 
 
+@pytest.mark.parametrize("forced", ["true", "false"])
+def test_a_join_of_scans_splits_a_hot_key_in_any_session(as_on_a_cluster, settings, spark, lopsided, forced):
+    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": forced})
+    joined = scan_join(lopsided, spark.range(1000).toDF("key"), "key")
+    assert "skew=true" in final_plan(joined.distinct())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_returns_what_a_plain_join_does(spark, how):
     left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, one int")

@@ -37,7 +37,13 @@ def test_queries_read_only_the_columns_they_need(spark, sample_dir):
     assert columns_read(catalog.country_share(spark, sample_dir)) == {
         "patent_id", "inventor_id", "location_id", "disambig_country"
     }
-    assert not any("assignee" in name for name in columns_read(dashboard.dashboard_top_inventors(spark, sample_dir)))
+
+
+@pytest.mark.parametrize(
+    "panel, scans", [(dashboard.dashboard_top_inventors, 3), (dashboard.dashboard_country_share, 4)]
+)
+def test_a_single_panel_does_only_its_own_work(spark, sample_dir, panel, scans):
+    assert planned(panel(spark, sample_dir)).count("FileScan") == scans
 
 
 def test_top_lists_need_no_full_sort(spark, sample_dir):
