@@ -72,10 +72,10 @@ def representatives(edges: DataFrame) -> DataFrame:
 
 
 def name_by_smallest(labelled: DataFrame, member: str, label: str) -> DataFrame:
-    """``member, component, size``: each label replaced by the smallest member that bears it, and their number."""
+    """Replace each label by ``component``, the smallest member that bears it, and ``size``, their number."""
     summary = labelled.groupBy(label).agg(F.min(member).alias("component"), F.count("*").alias("size"))
     # One label may hold nearly all members. With its size known, a small summary spares them the shuffle altogether.
-    return skew_join(labelled, materialize(summary), label).select(member, "component", "size")
+    return skew_join(labelled, materialize(summary), label).drop(label)
 
 
 def connected_components(memberships: DataFrame, group: str, member: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
 _KEY_HASH = "_key_hash"
+_ROWS_PER_SALT = 100_000
+_MAX_SALTS = 4096
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,6 +39,29 @@ def scan_join(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") ->
     return skew_join(rows, other, on, how)
 
 
+def fanout_join(rows: DataFrame, other: DataFrame, on: str, how: str, like: DataFrame) -> DataFrame:
+    """An inner or left join that multiplies rows, with the keys that yield the most rows salted.
+
+    Adaptive execution sees only what goes into a join, and misses a key whose rows are few on each side and very many
+    as a product. ``like`` is a table that is cheap to count and holds the keys about as often as ``rows`` does.
+    """
+    widths = other.groupBy(on).agg(F.count("*").alias("_width")).where(F.col("_width") > 1)
+    wanted = F.ceil(F.col("count") / _ROWS_PER_SALT * F.col("_width"))
+    salts = F.broadcast(
+        like.groupBy(on)
+        .count()
+        .join(widths, on)
+        .select(on, F.least(wanted, "count", F.lit(_MAX_SALTS)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), on)
+        .limit(MAX_BROADCAST_ROWS)
+    )
+    count = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(salts, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count))
+    copied = other.join(salts, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return skew_join(salted.drop("_salts"), copied.drop("_salts"), [on, "_salt"], how).drop("_salt")
+
+
 def pad(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     """``rows`` plus one for each of the distinct ``wanted`` keys that they lack, with nulls in the other columns.
 

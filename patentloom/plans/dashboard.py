@@ -15,7 +15,7 @@ from patentloom.errors import ConflictError
 from patentloom.functions.dates import DEFAULT_YEARS, year_between
 from patentloom.functions.shares import percent_label
 from patentloom.operators import ranges
-from patentloom.operators.joins import pad, scan_join, skew_join, union_all
+from patentloom.operators.joins import fanout_join, pad, scan_join, skew_join, union_all
 from patentloom.operators.ranking import top
 from patentloom.placeholders import UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_INVENTOR
 from patentloom.plans.counts import TOP, patents_per
@@ -77,9 +77,10 @@ class Dashboard:
         warehouse = self.warehouse
         staffed = self._with_inventors(self._padded(warehouse.inventor_mentions))
         paired = skew_join(staffed, self._links(warehouse.company_mentions, "title", "year"), "patent_id")
+        companies = warehouse.companies.withColumnRenamed("name", "company_name")
         # Spellings multiply the rows most, so they come after the last shuffle.
         return (
-            skew_join(paired, warehouse.companies.withColumnRenamed("name", "company_name"), "company_id", "left")
+            fanout_join(paired, companies, "company_id", "left", like=warehouse.company_mentions)
             .select("patent_id", "title", "year", "inventor_name", "company_name", "country")
             .fillna(UNKNOWN_ASSIGNEE, "company_name")
         )
@@ -183,7 +184,9 @@ class LegacyDashboard(Dashboard):
         warehouse = self.warehouse
         inventors = warehouse.inventors.withColumnRenamed("name", "inventor_name")
         companies = warehouse.companies.withColumnRenamed("name", "company_name")
-        named = skew_join(skew_join(warehouse.relationships, inventors, "inventor_id"), companies, "company_id")
+        links = warehouse.relationships
+        named = fanout_join(links, inventors, "inventor_id", "inner", like=links)
+        named = fanout_join(named, companies, "company_id", "inner", like=links)
         # Abstracts are by far the widest column, so they come last and are never shuffled once per link.
         patents = warehouse.patents.where(self.in_range)
         columns = [*patents.columns, "inventor_name", "company_name", "country"]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import pad, scan_join, skew_join
+from patentloom.operators.joins import fanout_join, pad, scan_join, skew_join
 from patentloom.operators.pairs import combine_lists, pairs_within
 from patentloom.operators.ranking import number_rows, rank_by_count, top_per_group
 from patentloom.operators.sequences import with_previous, with_stretch
@@ -62,6 +62,19 @@ def test_skew_join_returns_what_a_plain_join_does(spark, how):
     assert bag(skew_join(left, right, "key", how)) == bag(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_only_as_a_product_is_spread(as_on_a_cluster, spark, how):
+    rows = spark.range(40_000).select(F.nullif(F.col("id") % 20, F.lit(19)).alias("key"), F.xxhash64("id").alias("a"))
+    other = spark.range(1500).select(F.when(F.col("id") < 10, F.col("id")).otherwise(0).alias("key"), "id")
+    figures = (F.count("*").alias("count"), F.sum(F.hash("key", "a", "id")).alias("checksum"))
+
+    tasks = fanout_join(rows, other, "key", how, like=rows).groupBy(F.spark_partition_id()).agg(*figures).collect()
+
+    total = rows.join(other, "key", how).agg(*figures).first()
+    assert (sum(task["count"] for task in tasks), sum(task["checksum"] for task in tasks)) == total
+    assert max(task["count"] for task in tasks) < 0.2 * total["count"]
+
+
 def test_padding_adds_one_row_per_absent_key(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("z", 3)], "key string, value int")
     wanted = spark.createDataFrame([("a",), ("b",)], "key string")

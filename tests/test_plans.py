@@ -25,8 +25,10 @@ def nothing_is_small(settings):
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_cross_join_forced_broadcast_or_python_step(spark, sample_dir, name):
-    assert not re.search("Cartesian|Broadcast|Python|Arrow", planned(jobs()[name](spark, sample_dir)))
+def test_no_cross_join_python_step_or_unbounded_broadcast(spark, sample_dir, name):
+    plan = planned(jobs()[name](spark, sample_dir))
+    assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
+    assert all("TakeOrdered" in child for child in re.findall(r"BroadcastExchange.*\n(.*)", plan))
 
 
 def test_queries_read_only_the_columns_they_need(spark, sample_dir):
