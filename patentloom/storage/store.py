@@ -120,6 +120,9 @@ class Revision(_Contents):
         table = self._manifest["tables"][name]
         if table["key"] != key:
             raise StorageError(f"The table {name!r} has the key {table['key']}, not {key}.")
+        stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(table["schema"])}
+        if lacking := stored - set(rows.dtypes):
+            raise StorageError(f"New rows for the table {name!r} lack its columns {sorted(lacking)}.")
         folder = files.join(self.folder.name, f"{name}.changes")
         rows.withColumn(_VERSION, F.lit(self.version).cast("long")).write.parquet(files.join(self.root, folder))
         table["schema"] = rows.schema.jsonValue()

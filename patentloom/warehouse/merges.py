@@ -131,11 +131,14 @@ def inventor_delivery_merge(spark: SparkSession, source_dir: str, warehouse_dir:
 def late_link_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recover and return the links that were dropped for a patent which has since come in the update feed.
 
-    If ``warehouse_dir`` holds no link tables yet, those of ``source_dir`` are stored first.
+    If ``warehouse_dir`` holds no link tables yet, those of ``source_dir`` are stored first. If it holds patents, a
+    late patent's links wait until :func:`patent_upsert` has stored it.
     """
     derived, store = DerivedWarehouse(SourceFolder(spark, source_dir)), Store(spark, warehouse_dir)
     if "patent_inventor" not in store:
         write_tables(store, link_tables(derived))
     updated = derived.sources.read(layouts.PATENT_UPDATES).select("patent_id").distinct()
     late = updated.join(derived.patent_headers, "patent_id", "left_anti")
+    if "patents" in store:
+        late = late.join(store.read("patents"), "patent_id", "left_semi")
     return backfill_links(store, cleaning.both_sides(derived.inventor_mentions, derived.company_mentions), late)

@@ -81,7 +81,7 @@ TEXTS = [
     "Folding ladder", ' "Twin" valve ', "tab\there", "two\nlines", "crlf\r\ninside", "back\\slash\\", 'a 3" bore',
     "comma, here", "#hash", "𝛌-型 lens", " None", "Unknown", "No abstract available", '"', "ends\n", None, "", "N/A",
 ]
-FIRST_NAMES = ["Ann", "Ann", "Bob", "bob", " Cy", "Émile", "Zoe\t", " Di", " ", "Unknown", "𝒜", "ｚ", None, "None"]
+FIRST_NAMES = ["Ann", "Ann", "Bob", "bob", " Cy", "Émile", "Zoe\t", "\u00a0Di", " ", "Unknown", "𝒜", "ｚ", None, "None"]
 LAST_NAMES = ["Lee", "Lee", "Ng ", "O'Hara", "Inventor", " ", None, "", "nan"]
 COUNTRIES = ["US", "US", "DE", "JP", "us", "US ", "NA", None, "Unknown", "ZA", "AT", "BE", "CA", "CH", "CN", "DK", "ES"]
 ORGANIZATIONS = [

@@ -52,11 +52,11 @@ def test_longest_run_of_years(apply):
 
 
 def test_full_names_differ_in_what_they_trim(apply):
-    names = [("Ann", "Lee"), (None, "Lee"), (" ", None), (" Ann ", "Lee\t"), ("\t", None)]
+    names = [("Ann", "Lee"), (None, "Lee"), (" ", None), ("\u00a0Ann ", "Lee\t"), ("\t", None)]
     kind = "struct<first:string,last:string>"
     plain = apply(lambda name: full_name(name["first"], name["last"]), names, kind)
     stripped = apply(lambda name: full_name(name["first"], name["last"], strip_white_space), names, kind)
-    assert plain == ["Ann Lee", "Lee", "Unknown", " Ann  Lee\t", "\t"]
+    assert plain == ["Ann Lee", "Lee", "Unknown", "\u00a0Ann  Lee\t", "\t"]
     assert stripped == ["Ann Lee", "Lee", "Unknown", "Ann  Lee", "Unknown"]
 
 

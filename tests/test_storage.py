@@ -41,6 +41,16 @@ def test_many_changes_are_folded_and_their_folders_become_superseded(spark, tabl
     assert superseded and not any(folder in path for folder in superseded for path in in_use)
 
 
+def test_changes_may_add_columns_but_not_drop_or_retype_any(spark, table):
+    store = Store(spark)
+    for rows in (table(("a", 1)), table(("b", 2)).selectExpr("*", "true AS added")):
+        with store.revise() as revision:
+            revision.upsert("t", rows, ["id"])
+    with pytest.raises(StorageError, match="value"), store.revise() as revision:
+        revision.upsert("t", table(("c", 3)).selectExpr("id", "'text' AS value", "true AS added"), ["id"])
+    assert bag(store.read("t")) == bag([("a", 1, None), ("b", 2, True)])
+
+
 def test_a_failed_run_changes_nothing_and_leaves_nothing(spark, table, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.revise() as revision:
@@ -87,7 +97,7 @@ def test_replacing_leaves_other_files_and_open_readers_alone(spark, table, tmp_p
 
 def test_csv_exports_keep_every_character(spark, tmp_path):
     dice = random.Random(3)
-    characters = ["a", " ", ",", '"', "\\", "\t", "\n", "\r", "\r\n", "#", "'", "𝛌", " ", "﻿", "\0"]
+    characters = ["a", " ", ",", '"', "\\", "\t", "\n", "\r", "\r\n", "#", "'", "𝛌", "\u00a0", "\ufeff", "\0"]
     texts = [None, *characters, *("".join(dice.choices(characters, k=dice.randint(1, 6))) for _ in range(3000))]
     rows = [(one, dice.choice(texts)) for one in texts]
     folder = str(tmp_path / "export")
