@@ -1,9 +1,10 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from patentloom.session import build_session
+from patentloom.session import build_session, run_together
 from patentloom.storage.scratch import scratch_scope
 from tests.inputs import awkward_tables, write_tables
 
@@ -55,6 +56,13 @@ def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def on_every_folder(spark, sample_dir, awkward_dir, empty_dir):
+    """For slow checks: a decorator that runs one on all three source folders side by side."""
+    folders = (sample_dir, awkward_dir, empty_dir)
+    return lambda check: run_together(spark, *(partial(check, folder) for folder in folders))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -14,6 +14,11 @@ from tests import brute_force
 from tests.checks import bag, defined, sql_rows
 
 MEMBERSHIPS = "group string, member string"
+COMPANY_TIES = """-- needs: clean_companies, source_assignees
+    SELECT 'name ' || name, company_id FROM clean_companies WHERE trim(name, ' ') != '' AND name != 'Unknown Assignee'
+    UNION SELECT 'self ' || company_id, company_id FROM clean_companies
+    UNION SELECT '2023 ' || disamb_assignee_id_20230630, disamb_assignee_id_20251231 FROM source_assignees
+    UNION SELECT '2024 ' || disamb_assignee_id_20240930, disamb_assignee_id_20251231 FROM source_assignees"""
 
 
 def coinventors(folder: str) -> dict:
@@ -25,40 +30,44 @@ def assert_page_rank(scores: dict, weights: dict) -> None:
     assert not scores or sum(scores.values()) == pytest.approx(1, abs=1e-9)
 
 
-def test_components(spark, any_dir):
-    assert bag(collaboration.coinventor_components(spark, any_dir)) == bag(brute_force.components(coinventors(any_dir)))
+def test_components(spark, on_every_folder):
+    @on_every_folder
+    def check(folder):
+        assert bag(collaboration.coinventor_components(spark, folder)) == bag(
+            brute_force.components(coinventors(folder))
+        )
 
 
-def test_influence(spark, any_dir):
-    weights, rows = coinventors(any_dir), collaboration.inventor_influence(spark, any_dir).collect()
-    assert bag(row[:2] for row in rows) == bag((inventor, len(ties)) for inventor, ties in weights.items())
-    assert_page_rank({row["inventor_id"]: row["score"] for row in rows}, weights)
+def test_influence(spark, on_every_folder):
+    @on_every_folder
+    def check(folder):
+        weights, rows = coinventors(folder), collaboration.inventor_influence(spark, folder).collect()
+        assert bag(row[:2] for row in rows) == bag((inventor, len(ties)) for inventor, ties in weights.items())
+        assert_page_rank({row["inventor_id"]: row["score"] for row in rows}, weights)
 
 
-def test_distance_from_the_most_prolific_inventor(spark, any_dir):
-    weights = coinventors(any_dir)
-    patents = Counter(row[1] for row in defined(any_dir, "inventorships"))
-    reached = brute_force.distances(weights, max(sorted(patents), key=patents.get)) if patents else {}
-    assert bag(collaboration.collaboration_distance(spark, any_dir)) == bag((one, reached.get(one)) for one in weights)
+def test_distance_from_the_most_prolific_inventor(spark, on_every_folder):
+    @on_every_folder
+    def check(folder):
+        weights = coinventors(folder)
+        patents = Counter(row[1] for row in defined(folder, "inventorships"))
+        reached = brute_force.distances(weights, max(sorted(patents), key=patents.get)) if patents else {}
+        assert bag(collaboration.collaboration_distance(spark, folder)) == bag(
+            (one, reached.get(one)) for one in weights
+        )
 
 
-def test_company_families(spark, any_dir):
-    ties = sql_rows(
-        any_dir,
-        standalone(
-            """-- needs: clean_companies, source_assignees
-            SELECT 'name ' || name, company_id FROM clean_companies
-            WHERE trim(name, ' ') != '' AND name != 'Unknown Assignee'
-            UNION SELECT 'self ' || company_id, company_id FROM clean_companies
-            UNION SELECT '2023 ' || disamb_assignee_id_20230630, disamb_assignee_id_20251231 FROM source_assignees
-            UNION SELECT '2024 ' || disamb_assignee_id_20240930, disamb_assignee_id_20251231 FROM source_assignees"""
-        ),
-    )
-    families = brute_force.components(brute_force.tie_weights(tie for tie in ties if None not in tie))
-    family_of, patents = {row[0]: row[1] for row in families}, defaultdict(set)
-    for patent, company in defined(any_dir, "assignee_links"):
-        patents[family_of.get(company)].add(patent)
-    assert bag(companies.company_id_families(spark, any_dir)) == bag((*row, len(patents[row[1]])) for row in families)
+def test_company_families(spark, on_every_folder):
+    @on_every_folder
+    def check(folder):
+        ties = sql_rows(folder, standalone(COMPANY_TIES))
+        families = brute_force.components(brute_force.tie_weights(tie for tie in ties if None not in tie))
+        family_of, patents = {row[0]: row[1] for row in families}, defaultdict(set)
+        for patent, company in defined(folder, "assignee_links"):
+            patents[family_of.get(company)].add(patent)
+        assert bag(companies.company_id_families(spark, folder)) == bag(
+            (*row, len(patents[row[1]])) for row in families
+        )
 
 
 def test_a_long_chain_and_a_giant_group_spread_over_many_partitions(spark, settings):
@@ -99,13 +108,15 @@ def test_planted_teams_are_found_in_spite_of_a_member_who_is_everywhere(spark):
     assert bag(found) == bag([*teams, ("everywhere", "everywhere", 1, True)])
 
 
-def test_communities_divide_all_inventors(spark, any_dir):
-    rows = collaboration.inventor_communities(spark, any_dir).collect()
-    members = defaultdict(list)
-    for row in rows:
-        members[row["community_id"]].append(row["inventor_id"])
-    assert sorted(row["inventor_id"] for row in rows) == sorted(coinventors(any_dir))
-    assert all((min(members[row[1]]), len(members[row[1]])) == row[1:3] for row in rows)
+def test_communities_divide_all_inventors(spark, on_every_folder):
+    @on_every_folder
+    def check(folder):
+        rows = collaboration.inventor_communities(spark, folder).collect()
+        members = defaultdict(list)
+        for row in rows:
+            members[row["community_id"]].append(row["inventor_id"])
+        assert sorted(row["inventor_id"] for row in rows) == sorted(coinventors(folder))
+        assert all((min(members[row[1]]), len(members[row[1]])) == row[1:3] for row in rows)
 
 
 def test_communities_are_small_and_hold_most_real_collaboration(spark, sample_dir):

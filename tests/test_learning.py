@@ -45,20 +45,24 @@ def accuracy(answers: list[tuple]) -> float:
     ],
     ids=["assignees", "inventors"],
 )
-def test_held_out_mentions_are_resolved(spark, any_dir, sample_dir, job, items, goal):
-    answers, training = held_out_answers(job(spark, any_dir), any_dir, items, "05")
-    if any_dir == sample_dir:
-        assert accuracy([answer for answer in answers if answer[1] in training]) >= goal
-
-
-def test_held_out_countries_beat_the_commonest_guess(spark, any_dir, sample_dir):
-    answers, training = held_out_answers(
-        gaps.impute_inventor_country(spark, any_dir), any_dir, INVENTOR_COUNTRIES, "012"
-    )
-    assert all(predicted for predicted, _ in answers)
-    if any_dir == sample_dir:
-        commonest = training.most_common(1)[0][0]
-        assert accuracy(answers) >= accuracy([(commonest, truth) for _, truth in answers]) + 0.15
+def test_held_out_mentions_are_resolved(spark, on_every_folder, sample_dir, job, items, goal):
+    @on_every_folder
+    def check(folder):
+        answers, training = held_out_answers(job(spark, folder), folder, items, "05")
+        if folder == sample_dir:
+            assert accuracy([answer for answer in answers if answer[1] in training]) >= goal
+
+
+def test_held_out_countries_beat_the_commonest_guess(spark, on_every_folder, sample_dir):
+    @on_every_folder
+    def check(folder):
+        answers, training = held_out_answers(
+            gaps.impute_inventor_country(spark, folder), folder, INVENTOR_COUNTRIES, "012"
+        )
+        assert all(predicted for predicted, _ in answers)
+        if folder == sample_dir:
+            commonest = training.most_common(1)[0][0]
+            assert accuracy(answers) >= accuracy([(commonest, truth) for _, truth in answers]) + 0.15
 
 
 def test_held_out_answers_and_row_order_influence_no_prediction(spark, awkward_dir, tmp_path):
@@ -136,18 +140,20 @@ def length_of_sum(vectors) -> float:
     return math.hypot(*total.values())
 
 
-def test_technology_clusters_are_much_tighter_than_the_whole(spark, any_dir, sample_dir):
-    vectors, rows = unit_vectors(any_dir), fields.technology_clusters(spark, any_dir).collect()
-    assert bag((patent, cluster is None) for patent, cluster in rows) == bag(
-        (patent, not vector) for patent, vector in vectors.items()
-    )
-    clusters, cluster_of_vector = defaultdict(list), {}
-    for patent, cluster in rows:
-        clusters[cluster].append(vectors[patent])
-        assert cluster_of_vector.setdefault(frozenset(vectors[patent].items()), cluster) == cluster
-    assert clusters.keys() <= {None, *range(20)}
-    if any_dir == sample_dir:
-        assert sum(map(length_of_sum, clusters.values())) >= 2 * length_of_sum(vectors.values())
+def test_technology_clusters_are_much_tighter_than_the_whole(spark, on_every_folder, sample_dir):
+    @on_every_folder
+    def check(folder):
+        vectors, rows = unit_vectors(folder), fields.technology_clusters(spark, folder).collect()
+        assert bag((patent, cluster is None) for patent, cluster in rows) == bag(
+            (patent, not vector) for patent, vector in vectors.items()
+        )
+        clusters, cluster_of_vector = defaultdict(list), {}
+        for patent, cluster in rows:
+            clusters[cluster].append(vectors[patent])
+            assert cluster_of_vector.setdefault(frozenset(vectors[patent].items()), cluster) == cluster
+        assert clusters.keys() <= {None, *range(20)}
+        if folder == sample_dir:
+            assert sum(map(length_of_sum, clusters.values())) >= 2 * length_of_sum(vectors.values())
 
 
 def test_technology_trend_counts_and_describes_the_clusters(spark, data_root):
