@@ -22,7 +22,7 @@ from patentloom.operators.joins import skew_join
 from patentloom.storage.scratch import Snapshot, materialize
 
 
-def _lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
     """For the nodes 0 to ``size`` - 1, the lowest node that the given edges connect each to."""
     root = np.arange(size)
     while (root[one] != root[other]).any():
@@ -42,7 +42,7 @@ def _local_roots(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     order = np.argsort(pd.util.hash_array(texts, hash_key=f"{seed:016d}", categorize=False))
     names = coded.dictionary.take(order)
     nodes, neighbours = np.split(np.argsort(order)[coded.indices.to_numpy()], 2)
-    roots = _lowest_connected(nodes, neighbours, len(names))
+    roots = lowest_connected(nodes, neighbours, len(names))
     at_home = np.bincount(nodes, minlength=len(names)) > 0
     yield pa.record_batch({"node": names, "root": names.take(roots), "at_home": at_home})
 
