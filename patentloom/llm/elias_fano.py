@@ -35,13 +35,13 @@ class EliasFano:
         """The index of the first value that reaches each target, or the length of the sequence if none does."""
         high, low = targets >> self._width, targets & (1 << self._width) - 1
         found, ends = self._below.take(high, mode="clip"), self._below.take(high + 1, mode="clip")
-        rows = np.flatnonzero(found < ends)
-        starts, ends, low = found[rows], ends[rows], low[rows]
-        while len(rows):
-            middle = starts + ends >> 1
-            too_small = self._low(middle) < low
-            starts, ends = np.where(too_small, middle + 1, starts), np.where(too_small, ends, middle)
-            found[rows] = starts
-            left = np.flatnonzero(starts < ends)
-            rows, starts, ends, low = rows[left], starts[left], ends[left], low[left]
+        # The values with the target's high bits are bisected. Sorted by the steps they need, the open searches are a slice.
+        steps = np.frexp(ends - found)[1].astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
+        first_open = np.bincount(steps).cumsum()[:-1]
+        at, last, low = found[order], ends[order] - 1, low[order]
+        for step, start in reversed(list(enumerate(first_open))):
+            probe = np.minimum(at[start:] + ((1 << step) - 1), last[start:])
+            at[start:] += (self._low(probe) < low[start:]) * (probe + 1 - at[start:])
+        found[order] = at
         return found

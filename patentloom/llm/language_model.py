@@ -20,10 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import from_binary, hash_rows, owners, run_offsets, to_binary, to_lists
+from patentloom.llm.arrays import from_binary, hash_rows, owners, run_offsets, to_binary, to_lists, to_offsets
 from patentloom.llm.frames import Batches, Numbered, Stored, at_least, map_batches
 from patentloom.llm.ngram_trie import Trie, node_rows, write_trie
-from patentloom.llm.ngrams import INDEX_BITS, Chunk, Statistics, distinct_rows
+from patentloom.llm.ngrams import INDEX_BITS, Chunk, Statistics, sorted_runs
 from patentloom.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from patentloom.llm.words import Words
 from patentloom.operators.joins import broadcast_if_few, skew_join
@@ -101,17 +101,21 @@ def _statistics(vocabulary: DataFrame, chunks: DataFrame, order: int, smoothing:
 
 
 def _deal_grams(shared: Broadcast, counting: bool, row: pa.RecordBatch) -> list:
-    grams, shards, places = Chunk.of(row, only_training=counting).tally(Statistics(*shared.value))
+    tally = Chunk.of(row, only_training=counting).tally(Statistics(*shared.value))
+    shards = tally.shards[tally.dealt]
     offsets = run_offsets(shards)
-    extra = pack(np.bincount(places), offsets) if counting else np.repeat(row["chunk"].to_numpy(), len(offsets) - 1)
-    return [shards[offsets[:-1]], *pack_sorted(grams, offsets), extra]
+    grams = pack_sorted([column[tally.dealt] for column in tally.grams], offsets)
+    if counting:
+        return [shards[offsets[:-1]], *grams, pack(tally.counts[tally.dealt], offsets)]
+    return [shards[offsets[:-1]], *grams, np.repeat(row["chunk"].to_numpy(), len(offsets) - 1)]
 
 
 def _merged(parts: Sequence[list[np.ndarray]]) -> list[np.ndarray]:
     """Columns of n-grams and a last one of counts, with equal n-grams added up."""
     *grams, counts = map(np.concatenate, zip(*parts, strict=True))
-    first, places = distinct_rows(grams)
-    return [*(column[first] for column in grams), np.bincount(places, counts).astype(np.int64)]
+    order, runs = sorted_runs(grams)
+    first = order[runs[:-1]]
+    return [*(column[first] for column in grams), np.diff(to_offsets(counts[order])[runs])]
 
 
 def _build_shard(statistics: Statistics, path: str, parcels: Batches) -> dict:
@@ -124,7 +128,8 @@ def _build_shard(statistics: Statistics, path: str, parcels: Batches) -> dict:
     *grams, counts = parts = _merged(parts)
 
     levels = list(node_rows(grams))
-    totals = [np.add.reduceat(counts, nodes) for nodes in levels]
+    running = to_offsets(counts)
+    totals = [np.diff(running[nodes], append=running[-1]) for nodes in levels]
     for length, rows, whole in statistics.crowded_prefixes(grams):
         totals[length - 1][np.searchsorted(levels[length - 1], rows, "right") - 1] = whole
     values = [np.zeros((len(levels[0]), 0), np.uint8)]
@@ -153,17 +158,18 @@ def _look_up(shared: Broadcast, parcels: Batches) -> Batches:
 
 def _add_up(shared: Broadcast, row: pa.RecordBatch) -> list:
     statistics, chunk = Statistics(*shared.value), Chunk.of(row)
-    places = chunk.tally(statistics)[2]
+    places = chunk.tally(statistics).places()
     values = from_binary(row["answers"].flatten())[0].reshape(-1, 2 * statistics.order - 3).take(places, axis=0).T
     probabilities, backoffs = statistics.codebooks()
     counts = statistics.counts_of(chunk.ids)
     unigram = statistics.unigram(counts)
-    chances = probabilities[values[0]] + statistics.backoff(counts)[np.roll(chunk.tokens, 1)] * unigram[chunk.tokens]
+    tokens = chunk.tokens.astype(np.intp)
+    chances = probabilities.take(values[0]) + np.roll(statistics.backoff(counts)[tokens], 1) * unigram[tokens]
     position = np.arange(len(chances)) - chunk.offsets[owners(chunk.offsets)]
     for back in range(1, statistics.order - 1):
         backoff, probability = np.roll(values[2 * back - 1 : 2 * back + 1], back, axis=1)
-        chances = np.where(position < back, chances, probabilities[probability] + backoffs[backoff] * chances)
-    per_token = ((counts > 0).astype(np.int64)[chunk.tokens], np.log10(unigram)[chunk.tokens], np.log10(chances))
+        chances = np.where(position < back, chances, probabilities.take(probability) + backoffs.take(backoff) * chances)
+    per_token = ((counts > 0).astype(np.int64)[tokens], np.log10(unigram)[tokens], np.log10(chances))
     sums = [np.add.reduceat(terms, chunk.offsets[:-1]) for terms in per_token]
     return [row["doc_ids"].flatten(), np.diff(chunk.offsets), *sums]
 

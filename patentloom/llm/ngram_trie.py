@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from patentloom.llm.arrays import from_binary, to_offsets
+from patentloom.llm.arrays import from_binary, run_offsets, to_offsets
 from patentloom.llm.elias_fano import EliasFano, encode
 
 _PARTS = ("pointers_low", "pointers_high", "words_low", "words_high", "values")
@@ -23,6 +23,14 @@ class _Level(NamedTuple):
     words: EliasFano
     values: np.ndarray
 
+    def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The node of each word below its parent, or -1."""
+        runs = run_offsets(parents)
+        starts, ends = self.pointers[parents[runs[:-1]]], self.pointers[parents[runs[:-1]] + 1]
+        targets = np.repeat(self.words[starts], np.diff(runs)) + words
+        at = np.minimum(self.words.successor(targets), np.repeat(ends, np.diff(runs)))
+        return np.where((words > 0) & (self.words[at] == targets), at - 1, -1)
+
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -65,14 +73,16 @@ class Trie:
                 self._levels.append(_Level(pointers, words, values.reshape(nodes, len(values) // nodes)))
 
     def lookup(self, grams: Sequence[np.ndarray]) -> np.ndarray:
-        """For each n-gram the values along its path, level after level, with zeros from where the path ends."""
-        rows, nodes, found = np.arange(len(grams[0])), np.zeros(1, np.int64), []
-        for level, column in zip(self._levels, grams, strict=True):
-            starts, ends = level.pointers[nodes], level.pointers[nodes + 1]
-            targets = level.words[starts] + column[rows]
-            at = np.minimum(level.words.successor(targets), ends)
-            present = (at > starts) & (level.words[at] == targets)
-            rows, nodes = rows[present], at[present] - 1
-            found.append(np.zeros((len(column), level.values.shape[1]), np.uint8))
-            found[-1][rows] = level.values.take(nodes, axis=0)
+        """For each n-gram the values along its path, level after level, with zeros from where the path ends.
+
+        Neighbours that start alike share the searches for that start.
+        """
+        reached, found = np.zeros(len(grams[0]), np.int64), []
+        for level, column, firsts in zip(self._levels, grams, node_rows(grams), strict=True):
+            parents = reached[firsts]
+            asking = np.flatnonzero(parents >= 0)
+            children = np.full(len(firsts), -1)
+            children[asking] = level.children(parents[asking], column[firsts[asking]])
+            reached = np.repeat(children, np.diff(firsts, append=len(column)))
+            found.append(level.values.take(reached, axis=0) * (reached >= 0)[:, None])
         return np.hstack(found)

@@ -12,7 +12,6 @@ from patentloom.llm.packing import unpack
 # A chunk's words and their ids travel as one number: the id above this bit, the word's index in the chunk below.
 INDEX_BITS = 26
 _PSEUDO_COUNT = 0.1
-_SMOOTHING_POWER = 0.75
 _CODES = 254
 
 
@@ -46,7 +45,7 @@ class Statistics(NamedTuple):
 
     def backoff(self, counts: np.ndarray) -> np.ndarray:
         """The probability that contexts with these counts leave to the next shorter one; all of it if unseen."""
-        return self.smoothing / (self.smoothing + counts.astype(np.float32) ** (1 - _SMOOTHING_POWER))
+        return self.smoothing / (self.smoothing + np.sqrt(np.sqrt(counts)))
 
     def _step(self) -> float:
         return np.log10(2 + self.n_tokens * (1 + self.smoothing)) / _CODES
@@ -104,31 +103,48 @@ class Chunk(NamedTuple):
             training = from_lists(row["training"])[0]
             codes, lengths = codes[np.repeat(training, lengths)], lengths[training]
         ids, ranks = np.unique(ids, return_inverse=True)
-        return cls(ids, ranks.astype(np.int32)[codes], to_offsets(lengths))
+        return cls(ids, ranks.astype(np.int32).take(codes), to_offsets(lengths))
 
     def grams(self, order: int) -> list[np.ndarray]:
         """For each token, the n-gram that starts just before it. The end mark also stands before and beyond a text."""
-        last, here = np.repeat(self.offsets[1:] - 1, np.diff(self.offsets)), np.arange(len(self.tokens))
-        ahead = (self.tokens[np.minimum(here + step, last)] for step in range(1, order - 1))
-        return [np.roll(self.tokens, 1), self.tokens, *ahead]
-
-    def tally(self, statistics: Statistics) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """The distinct n-grams in order of shard and ids, their shards, and the place of each token's among them."""
+        columns, ends = [np.roll(self.tokens, 1), self.tokens], self.offsets[1:] - 1
+        while len(columns) < order:
+            columns.append(np.roll(columns[-1], -1))
+            columns[-1][ends] = self.tokens[ends]
+        return columns
+
+    def tally(self, statistics: Statistics) -> "Tally":
+        """The distinct n-grams, dealt to their shards."""
         columns = self.grams(statistics.order)
-        first, places = distinct_rows(columns)
-        grams = [self.ids[column[first]] for column in columns]
+        order, runs = sorted_runs(columns)
+        first = order[runs[:-1]]
+        grams = [self.ids.take(column.take(first)) for column in columns]
         shards = statistics.shards_of(grams)
-        dealt = np.argsort(shards, kind="stable")
-        moved = np.empty(len(dealt), np.int32)
-        moved[dealt] = np.arange(len(dealt), dtype=np.int32)
-        return [column[dealt] for column in grams], shards[dealt], moved[places]
+        return Tally(grams, shards, np.argsort(shards, kind="stable"), order, np.diff(runs))
+
+
+class Tally(NamedTuple):
+    """A chunk's distinct ``grams`` in ascending order, with their ``shards`` and ``counts``.
+
+    ``dealt`` orders them by shard, and ``tokens`` lists the positions at which one after the other occurs.
+    """
+
+    grams: list[np.ndarray]
+    shards: np.ndarray
+    dealt: np.ndarray
+    tokens: np.ndarray
+    counts: np.ndarray
+
+    def places(self) -> np.ndarray:
+        """For each token, the place of its n-gram in the order by shard."""
+        moved, places = np.empty(len(self.dealt), np.int32), np.empty(len(self.tokens), np.int32)
+        moved[self.dealt] = np.arange(len(moved), dtype=np.int32)
+        places[self.tokens] = np.repeat(moved, self.counts)
+        return places
 
 
-def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The index of one copy of each distinct row, in ascending order of the rows, and each row's place among those."""
+def sorted_runs(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts some rows, and the offsets of the runs of equal rows in it."""
     keys = row_keys(columns)
     order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    places = np.empty(len(order), np.int32)
-    places[order] = np.repeat(np.arange(len(runs) - 1, dtype=np.int32), np.diff(runs))
-    return order[runs[:-1]], places
+    return order, run_offsets(keys.take(order))

@@ -34,7 +34,7 @@ class Words(NamedTuple):
         filled = pc.binary_length(self.vocabulary).to_numpy() > 0
         if filled.all():
             return self
-        kept = filled[self.codes]
+        kept = filled.take(self.codes)
         return self._replace(codes=self.codes[kept], offsets=to_offsets(kept)[self.offsets])
 
     def vocabulary_hashes(self) -> np.ndarray:
@@ -44,7 +44,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """The hashes of the words in order."""
-        return self.vocabulary_hashes()[self.codes]
+        return self.vocabulary_hashes().take(self.codes)
 
     def remaining(self) -> np.ndarray:
         """For every word, how many words its text has from there on."""
@@ -70,4 +70,4 @@ class Words(NamedTuple):
         """The hashes of :meth:`shingles`, and their offsets."""
         columns, offsets = self.shingles(size)
         hashes = np.append(self.vocabulary_hashes(), np.uint64(0))
-        return hash_rows(hashes[column] for column in columns), offsets
+        return hash_rows(hashes.take(column) for column in columns), offsets
