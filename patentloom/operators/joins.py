@@ -39,27 +39,42 @@ def scan_join(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") ->
     return skew_join(rows, other, on, how)
 
 
-def fanout_join(rows: DataFrame, other: DataFrame, on: str, how: str, like: DataFrame) -> DataFrame:
-    """An inner or left join that multiplies rows, with the keys that yield the most rows salted.
+def _salt_counts(rows: DataFrame, other: DataFrame, on: str) -> DataFrame | None:
+    """The keys with the largest products, at most ``MAX_BROADCAST_ROWS``, and the ``_salts`` that each one needs."""
+    widths = other.groupBy(on).agg(F.count("*").alias("_width")).where(F.col("_width") > 1)
+    wanted = F.ceil(F.col("count") / _ROWS_PER_SALT * F.col("_width"))
+    salts = F.least(wanted, "count", F.lit(_MAX_SALTS)).alias("_salts")
+    hot = rows.groupBy(on).count().join(widths, on).select(on, salts).where(F.col("_salts") > 1)
+    hottest = hot.orderBy(F.desc("_salts"), on).take(MAX_BROADCAST_ROWS)
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest, hot.schema)) if hottest else None
+
+
+def fanout_join(
+    rows: DataFrame, other: DataFrame, on: str, how: str, like: DataFrame, other_like: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join that multiplies rows, with the keys that yield the most rows salted. It counts them now.
 
     Adaptive execution sees only what goes into a join, and misses a key whose rows are few on each side and very many
-    as a product. ``like`` is a table that is cheap to count and holds the keys about as often as ``rows`` does.
+    as a product. ``like`` and ``other_like`` are cheap to count and hold the keys about as often as the two sides do.
     """
-    widths = other.groupBy(on).agg(F.count("*").alias("_width")).where(F.col("_width") > 1)
-    wanted = F.ceil(F.col("count") / _ROWS_PER_SALT * F.col("_width"))
-    salts = F.broadcast(
-        like.groupBy(on)
-        .count()
-        .join(widths, on)
-        .select(on, F.least(wanted, "count", F.lit(_MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), on)
-        .limit(MAX_BROADCAST_ROWS)
+    salts = _salt_counts(like, other if other_like is None else other_like, on)
+    if salts is None:
+        return skew_join(rows, other, on, how)
+
+    # Equal rows are counted and dealt out in shares, which spreads them without anything random.
+    copies, share = F.col("_copies"), F.col("_share")
+    shares = F.least(copies, "_salts")
+    salted = (
+        rows.join(salts, on)
+        .groupBy(*rows.columns, "_salts")
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_share", F.explode(F.sequence(F.lit(1), shares)))
+        .withColumn("_salt", F.pmod(F.hash(*rows.columns) + share, "_salts"))
     )
-    count = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(salts, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count))
-    copied = other.join(salts, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return skew_join(salted.drop("_salts"), copied.drop("_salts"), [on, "_salt"], how).drop("_salt")
+    copied = other.join(salts, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    dealt = spread(salted, on, "_salt").withColumn("_copy", F.explode(F.sequence(share, copies, shares)))
+    cold = skew_join(rows.join(salts, on, "left_anti"), other, on, how)
+    return cold.unionByName(dealt.join(copied.drop("_salts").hint("merge"), [on, "_salt"]).select(*cold.columns))
 
 
 def pad(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
@@ -81,9 +96,9 @@ def matching_few(table: DataFrame, few: DataFrame, on: str, at_most: int) -> Dat
     return table.join(broadcast_if_few(few.select(on), at_most), on, "left_semi")
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """The rows over all shuffle partitions, for work that costs far more than their size in bytes suggests."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), unique_key)
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows over all shuffle partitions by key, for work that costs far more than their size in bytes suggests."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import skew_join, spread
+from patentloom.operators.pairs import pairs_within
 from patentloom.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -44,8 +45,9 @@ def near_texts(texts: DataFrame, longest_short: int = LONGEST_SHORT_TEXT) -> Dat
     keys = _cut(_cut(uncut)).select(F.xxhash64("width", "rest").alias("key"), "id")
 
     # Keys outnumber texts some hundred times. Spark does not know that, and without the hint might broadcast them.
-    meetings = keys.toDF("key", "id_a").join(keys.toDF("key", "id_b").hint("merge"), "key").where("id_a < id_b")
-    pairs = meetings.select("id_a", "id_b").distinct()
+    shared = keys.groupBy("key").agg((F.min("id") != F.max("id")).alias("shared")).where("shared").select("key")
+    meetings = materialize(skew_join(keys, shared.hint("merge"), "key", "left_semi").distinct())
+    pairs = pairs_within(meetings, "key", "id").select("id_a", "id_b").distinct()
     pairs = skew_join(pairs, numbered.toDF("text_a", "id_a"), "id_a")
     pairs = skew_join(pairs, numbered.toDF("text_b", "id_b"), "id_b")
     measured = pairs.select("text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.names import reduced_name
 from patentloom.operators.components import connected_components
-from patentloom.operators.joins import skew_join, union_all
+from patentloom.operators.joins import fanout_join, skew_join, union_all
 from patentloom.operators.ranking import rank_by_count, top_per_group
 from patentloom.operators.similarity import near_texts
 from patentloom.placeholders import UNKNOWN_ASSIGNEE
@@ -63,7 +63,8 @@ def company_portfolios(spark: SparkSession, location: Location) -> DataFrame:
     )
 
     inventors = identified(warehouse.inventor_mentions, "inventor_id")
-    staff = skew_join(inventors, holdings, "patent_id").select("company_id", "inventor_id").distinct()
+    staffed = fanout_join(inventors, holdings, "patent_id", "inner", inventors, warehouse.company_mentions)
+    staff = staffed.select("company_id", "inventor_id").distinct()
     by_country = skew_join(staff, warehouse.inventor_countries, "inventor_id", "left").groupBy("company_id", "country")
     candidate = F.when(F.col("country").isNotNull(), F.struct(-F.col("count"), "country"))
     workforces = (
@@ -160,8 +161,8 @@ def similar_company_names(spark: SparkSession, location: Location) -> DataFrame:
     texts = bearers.groupBy("text").count()
     shared = texts.where(F.col("count") > 1).selectExpr("text AS text_a", "text AS text_b", "0 AS distance")
     close = near_texts(texts.select("text")).unionByName(shared)
-    pairs = skew_join(close, bearers.toDF("one", "text_a"), "text_a")
-    pairs = skew_join(pairs, bearers.toDF("other", "text_b"), "text_b")
+    pairs = materialize(skew_join(close, bearers.toDF("one", "text_a"), "text_a"))
+    pairs = fanout_join(pairs, bearers.toDF("other", "text_b"), "text_b", "inner", like=pairs)
     one, other = F.col("one"), F.col("other")
     return (
         pairs.where(one != other)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators import ranges
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import fanout_join
 from patentloom.plans import counts
 from patentloom.plans.dashboard import Dashboard, year_bounds
 from patentloom.storage.store import Store
@@ -59,7 +59,8 @@ def approx_company_counts(spark: SparkSession, location: Location) -> DataFrame:
     """Every company's estimated patents and inventors. Sketches are shuffled instead of company-inventor pairs."""
     warehouse = open_warehouse(spark, location)
     holdings = warehouse.holdings()
-    staff = skew_join(identified(warehouse.inventor_mentions, "inventor_id"), holdings, "patent_id")
+    mentions = identified(warehouse.inventor_mentions, "inventor_id")
+    staff = fanout_join(mentions, holdings, "patent_id", "inner", mentions, warehouse.company_mentions)
     estimate = F.hll_sketch_estimate(_sketch("inventor_id"))
     inventors = staff.groupBy("company_id").agg(estimate.alias("inventor_estimate"))
     patents = holdings.groupBy("company_id").agg(F.count("*").alias("patent_estimate"))

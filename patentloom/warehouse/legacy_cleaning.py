@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.dates import parse_day
 from patentloom.functions.names import full_name, strip_white_space
-from patentloom.operators.joins import pad, skew_join
+from patentloom.operators.joins import fanout_join, pad
 from patentloom.operators.pairs import combine_lists
 from patentloom.placeholders import UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_ID
 from patentloom.warehouse.cleaning import of_known_patents, offered_links
@@ -34,7 +34,8 @@ def links_from_files(inventor_links: DataFrame, company_links: DataFrame, patent
     companies = offered_links(company_links, "company_id").distinct()
     all_inventors = pad(inventors, companies.select("patent_id").distinct(), "patent_id")
     all_companies = pad(companies, inventors.select("patent_id").distinct(), "patent_id")
-    return skew_join(all_inventors, of_known_patents(all_companies, patents), "patent_id").fillna(UNKNOWN_ID)
+    known = of_known_patents(all_companies, patents)
+    return fanout_join(all_inventors, known, "patent_id", "inner", inventor_links, company_links).fillna(UNKNOWN_ID)
 
 
 def _listed_ids(cell: str) -> Column:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import pad, skew_join
+from patentloom.operators.joins import fanout_join, pad, skew_join
 from patentloom.placeholders import UNKNOWN
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
@@ -98,7 +98,8 @@ class Warehouse(ABC):
     def relationships(self) -> DataFrame:
         """``patent_id, inventor_id, company_id``: every inventor link with each company link of its patent, if any."""
         owners = pad(self.company_mentions, self.patent_headers.select("patent_id"), "patent_id")
-        return skew_join(self.inventor_mentions, self.known(owners), "patent_id")
+        inventors = self.inventor_mentions
+        return fanout_join(inventors, self.known(owners), "patent_id", "inner", inventors, self.company_mentions)
 
     def dated_patents(self, *columns: str) -> DataFrame:
         """``patent_id`` and the given columns of the patents that have a date."""
