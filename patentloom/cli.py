@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.errors import PatentloomError
 from patentloom.learning import fields, gaps
@@ -27,6 +27,7 @@ from patentloom.session import build_session
 from patentloom.sources import intake
 from patentloom.storage.delimited import write_delimited
 from patentloom.storage.scratch import scratch_scope
+from patentloom.storage.store import Store
 from patentloom.streaming import links, updates
 from patentloom.warehouse import build, extracts, merges, tables
 
@@ -80,6 +81,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_outputs(spark: SparkSession, options: dict) -> None:
+    for option, folder in options.items():
+        if folder and option.endswith("_dir") and option != "source_dir":
+            for name, path in sorted(Store(spark, folder).paths().items()):
+                print(f"{name}: {path}")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status. Its scratch space is given back at the end."""
     options = vars(_parser().parse_args(arguments))
@@ -94,6 +102,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 write_delimited(result, csv)
             else:
                 result.show(show, truncate=False)
+            _print_outputs(result.sparkSession, options)
     except PatentloomError as error:
         print(f"patentloom: {error}", file=sys.stderr)
         return 1

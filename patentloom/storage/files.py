@@ -1,5 +1,6 @@
 """Small operations on any file system that the Spark session can reach."""
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -46,7 +47,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new UTF-8 file, which appears whole or not at all."""
+    """Write a small new UTF-8 file, which appears whole or not at all. Raises FileExistsError if it is not new."""
     system, located = _locate(spark, path)
     partial = located.suffix(f".{uuid4().hex}.partial")
     stream = system.create(partial, False)
@@ -54,20 +55,32 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if system.exists(located) or not system.rename(partial, located):
-        raise StorageError(f"Could not create {path}; it may exist already.")
+    try:
+        if system.getUri().getScheme() == "file":
+            # A local rename would overwrite the file of a writer who came a moment earlier; a link cannot.
+            os.link(*(system.makeQualified(one).toUri().getPath() for one in (partial, located)))
+        elif system.exists(located) or not system.rename(partial, located):
+            raise FileExistsError(path) if system.exists(located) else StorageError(f"Could not create {path}.")
+    finally:
+        system.delete(partial, False)
 
 
 class OwnFolder:
-    """A folder with a new, unique name, created here. Nothing else is ever removed by this library."""
+    """A folder with a new, unique name, created here. The library removes no other folders."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
         self.name = f"{prefix}-{uuid4().hex[:12]}"
         self.path = join(parent, self.name)
         self._system, self._located = _locate(spark, self.path)
         if self._system.exists(self._located) or not self._system.mkdirs(self._located):
             raise StorageError(f"Could not create the folder {self.path}.")
 
+    def publish(self, name: str, path: str) -> None:
+        """Give something that was written into this folder its final, new path."""
+        if not self._system.rename(self._located.suffix(f"/{name}"), _locate(self._spark, path)[1]):
+            raise StorageError(f"Could not create {path}.")
+
     def remove(self) -> None:
         """Remove the folder with everything written into it."""
         self._system.delete(self._located, True)

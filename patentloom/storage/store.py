@@ -1,8 +1,9 @@
 """An output folder whose tables and files change together, or not at all.
 
-Each run writes into a numbered folder of its own and finishes by adding a manifest there, which lists the Parquet
-folders that make up every table. Readers follow the newest manifest. So a stopped run changes nothing that readers
-see, a rerun doubles nothing, and replacing a table never destroys the files that someone is still reading.
+Each run writes into a numbered folder of its own and finishes by creating the manifest of its version, which lists
+the Parquet folders that make up every table. Only one writer can create it, and readers follow the newest. So a
+stopped run changes nothing that readers see, a rerun doubles nothing, and replacing a table never destroys the files
+that someone is still reading.
 """
 
 import json
@@ -18,14 +19,18 @@ from patentloom.errors import ConflictError, StorageError
 from patentloom.storage import files
 from patentloom.storage.scratch import scratch_folder
 
-_MANIFEST = "_manifest.json"
+_MANIFESTS = "v" + "[0-9]" * 8 + ".json"
 _VERSION_FOLDERS = "v" + "[0-9]" * 8 + "-*"
 _VERSION = "_version"
 
-# A table with this many sets of changes is rewritten in one piece, which keeps reading it cheap.
+# This many sets of changes are folded into one, which keeps reading a table cheap. Its base is never rewritten.
 MAX_CHANGE_SETS = 32
 
 
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return changes.groupBy(*key).agg(F.max_by(F.struct(*changes.columns), _VERSION).alias("row")).select("row.*")
+
+
 class _Contents:
     """What one manifest lists."""
 
@@ -56,6 +61,11 @@ class _Contents:
         """Where the current export or document of this name lies."""
         return files.join(self.root, self._manifest["files"][name])
 
+    def paths(self) -> dict[str, str]:
+        """Where each current export, document and table lies. A table's later changes lie elsewhere."""
+        bases = {name: table["base"] for name, table in self._manifest["tables"].items()}
+        return {name: files.join(self.root, path) for name, path in (bases | self._manifest["files"]).items()}
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         if name not in self:
@@ -68,10 +78,9 @@ class _Contents:
         if not key:
             return base.unionByName(self._scan(schema, table["changes"]))
         changes = self._scan(StructType(list(schema)).add(_VERSION, "long"), table["changes"])
-        newest = changes.groupBy(*key).agg(F.max_by(F.struct(*schema.names), _VERSION).alias("row")).select("row.*")
         changed = changes.select(*key)
         untouched = base.join(changed, [base[column].eqNullSafe(changed[column]) for column in key], "left_anti")
-        return untouched.unionByName(newest if len(table["changes"]) > 1 else changes.drop(_VERSION))
+        return untouched.unionByName((_newest(changes, key) if len(table["changes"]) > 1 else changes).drop(_VERSION))
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         paths = [files.join(self.root, folder) for folder in folders]
@@ -100,7 +109,6 @@ class Revision(_Contents):
         self._manifest["tables"][name] = {
             "schema": rows.schema.jsonValue(),
             "key": list(key),
-            "partition_by": list(partition_by),
             "base": folder,
             "changes": [],
         }
@@ -124,11 +132,16 @@ class Revision(_Contents):
         if lacking := stored - set(rows.dtypes):
             raise StorageError(f"New rows for the table {name!r} lack its columns {sorted(lacking)}.")
         folder = files.join(self.folder.name, f"{name}.changes")
-        rows.withColumn(_VERSION, F.lit(self.version).cast("long")).write.parquet(files.join(self.root, folder))
+        stamped = rows.withColumn(_VERSION, F.lit(self.version).cast("long"))
+        stamped.write.parquet(files.join(self.root, folder))
         table["schema"] = rows.schema.jsonValue()
         table["changes"].append(folder)
-        if len(table["changes"]) >= MAX_CHANGE_SETS:
-            self.replace(name, self.read(name), key, table["partition_by"])
+        # Appended rows are folded once only; changes by key may replace earlier ones and are all folded together.
+        loose = [changes for changes in table["changes"] if key or changes.endswith(".changes")]
+        if len(loose) >= MAX_CHANGE_SETS:
+            folded, changes = files.join(self.folder.name, f"{name}.folded"), self._scan(stamped.schema, loose)
+            (_newest(changes, key) if key else changes).write.parquet(files.join(self.root, folded))
+            table["changes"][-len(loose) :] = [folded]
 
 
 class Store(_Contents):
@@ -142,11 +155,8 @@ class Store(_Contents):
         return files.list_names(self.spark, self.root, _VERSION_FOLDERS)
 
     def _newest_manifest(self) -> dict:
-        for folder in reversed(self._version_folders()):
-            path = files.join(self.root, folder, _MANIFEST)
-            if files.exists(self.spark, path):
-                return json.loads(files.read_text(self.spark, path))
-        return _empty_manifest()
+        names = files.list_names(self.spark, self.root, _MANIFESTS)
+        return json.loads(files.read_text(self.spark, files.join(self.root, names[-1]))) if names else _empty_manifest()
 
     @contextmanager
     def revise(self, from_scratch: bool = False) -> Iterator[Revision]:
@@ -158,12 +168,14 @@ class Store(_Contents):
         revision = Revision(self.spark, self.root, manifest)
         try:
             yield revision
-            if self._newest_manifest()["version"] != self.version:
-                raise ConflictError(f"Another job changed {self.root} meanwhile; run this one again.")
         except BaseException:
             revision.folder.remove()
             raise
-        files.write_text(self.spark, files.join(revision.folder.path, _MANIFEST), json.dumps(manifest, indent=1))
+        try:
+            files.write_text(self.spark, files.join(self.root, f"v{revision.version:08d}.json"), json.dumps(manifest))
+        except FileExistsError:
+            revision.folder.remove()
+            raise ConflictError(f"Another job changed {self.root} meanwhile; run this one again.") from None
         self._manifest = manifest
 
     def superseded_folders(self) -> list[str]:

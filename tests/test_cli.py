@@ -14,7 +14,8 @@ def test_every_job_explains_itself(capsys):
 def test_build_then_query_with_options(spark, awkward_dir, tmp_path, capsys):
     warehouse_dir, result_dir = str(tmp_path / "warehouse"), str(tmp_path / "result")
     assert main(["warehouse_build", awkward_dir, "--warehouse-dir", warehouse_dir]) == 0
-    assert "patent_relationships" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "patent_relationships" in printed and f"clean_patents: {warehouse_dir}/v00000001-" in printed
 
     assert main(["dashboard_yearly_trend", warehouse_dir, "--years", "2019", "2020", "--parquet", result_dir]) == 0
     assert bag(spark.read.parquet(result_dir)) == bag(

@@ -1,11 +1,15 @@
 import csv
 import random
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
-from patentloom.errors import StorageError
+from patentloom.errors import ConflictError, StorageError
+from patentloom.session import run_together
 from patentloom.storage import files
 from patentloom.storage import store as store_module
 from patentloom.storage.delimited import read_delimited, write_delimited
@@ -37,6 +41,7 @@ def test_many_changes_are_folded_and_their_folders_become_superseded(spark, tabl
     assert bag(store.read("latest")) == bag([("a", 3)])
     assert bag(store.read("all")) == bag(("a", value) for value in range(4))
     in_use = store.read("latest").inputFiles() + store.read("all").inputFiles()
+    assert all("v00000001-" in base for base in store.paths().values())
     superseded = store.superseded_folders()
     assert superseded and not any(folder in path for folder in superseded for path in in_use)
 
@@ -73,6 +78,19 @@ def test_readers_ignore_an_unfinished_run_and_a_second_writer_is_refused(spark,
     assert bag(Store(spark, str(tmp_path)).read("t")) == bag([("a", 2)])
 
 
+def test_only_one_of_many_simultaneous_writers_commits_a_version(spark, tmp_path):
+    together = Barrier(6)
+
+    def commit(store: Store) -> str | None:
+        with suppress(ConflictError):
+            with store.revise():
+                together.wait()
+            return store.identity
+
+    winners = run_together(spark, *(partial(commit, Store(spark, str(tmp_path))) for _ in range(6)))
+    assert list(filter(None, winners)) == [Store(spark, str(tmp_path)).identity]
+
+
 def test_the_files_of_a_killed_run_are_ignored_and_listed_as_superseded(spark, table, tmp_path):
     killed = tmp_path / "v00000001-killed"
     table(("a", 1)).write.parquet(str(killed / "t"))
