@@ -15,7 +15,7 @@ LINES_PER_CHUNK = 1024
 _CHUNK_KEY = ["file_name", "chunk"]
 
 
-def _chunks(spark: SparkSession, path: str, lines_per_chunk: int) -> DataFrame:
+def _chunks(spark: SparkSession, path: str | list[str], lines_per_chunk: int) -> DataFrame:
     """Runs of consecutive lines. ``chunk`` orders them within their file."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -75,8 +75,8 @@ def _borders(outlines: DataFrame) -> DataFrame:
     )
 
 
-def dump_texts(spark: SparkSession, path: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """The texts (see :mod:`patentloom.sources.tsv`) of a dump, which is one file or a folder of files."""
+def dump_texts(spark: SparkSession, path: str | list[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """The texts (see :mod:`patentloom.sources.tsv`) of a dump, which is one file, a folder or a list of files."""
     chunks = _chunks(spark, path, lines_per_chunk)
     placed = chunks.join(_borders(_outlines(chunks)), _CHUNK_KEY)
 

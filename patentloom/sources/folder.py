@@ -1,11 +1,15 @@
 """A folder of raw inputs, read under the library's own column names."""
 
+import json
 import logging
 from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import cache, partial
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.errors import SourceError
 from patentloom.functions.missing import MISSING_MARKS, null_if_missing, quoted
@@ -20,6 +24,7 @@ from patentloom.storage.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _PARQUET_SUFFIX = ".parquet"
+_ARRIVALS, _PARSED_FILES = "arrival-*", "_files.json"
 
 # The most input that one micro-batch takes, so that a backlog is worked off in restartable steps.
 _BYTES_PER_BATCH = 256 << 30
@@ -82,25 +87,56 @@ class SourceFolder:
         releases = sorted(name for name in self.columns(ASSIGNEES) if name.startswith(RELEASE_PREFIX))
         return self.read(ASSIGNEES.with_fields(*map(Field, releases))), releases
 
-    def stream(self, source: Source, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, source: Source, files_per_batch: int | None, state_dir: str) -> DataFrame:
         """Like :meth:`read`, as a stream of the files that lie in the source's folder or arrive there.
 
-        Each arriving TSV file is read whole, so those should be of moderate size.
+        TSV files and archives are first parsed into ``state_dir``, in parallel and each only once. So that folder
+        has to last as long as the stream's checkpoint.
         """
-        folder, name = self._path(source).rsplit("/", 1)
-        # As a pattern, the name matches a single file as well as a folder of files.
-        pattern = files.join(folder, "{" + name + "}")
+        name = self._require(source)
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
-        reader = self.spark.readStream.options(**limit)
         if name.endswith(_PARQUET_SUFFIX):
-            columns = self._resolve(source)
-            schema = ", ".join(f"{quoted(column)} {field.type}" for field, column in columns.items() if column)
-            rows = _select(reader.schema(schema).parquet(pattern), columns)
+            # As a pattern, the name matches a single file as well as a folder of files.
+            columns, pattern = self._resolve(source), files.join(self.folder, "{" + name + "}")
         else:
-            arrived = reader.text(pattern, wholetext=True).select("_metadata.file_path", "value")
-            texts = tsv.whole_files(arrived.toDF("file_name", "content"))
-            rows = tsv.read_fields(tsv.failing_on_refusal(texts, source.fields, source.strictness), source.fields)
-        return self._without_marks(rows.drop("file_name"), source)
+            parsed_dir = files.join(state_dir, "parsed", source.table)
+            self._parse_arrivals(source, parsed_dir)
+            columns, pattern = {field: field.name for field in source.fields}, files.join(parsed_dir, _ARRIVALS)
+        schema = ", ".join(f"{quoted(column)} {field.type}" for field, column in columns.items() if column)
+        rows = self.spark.readStream.options(**limit).schema(schema).parquet(pattern)
+        return self._without_marks(_select(rows, columns), source)
+
+    def _parse_arrivals(self, source: Source, parsed_dir: str) -> None:
+        """Add one folder, all at once, with the rows and the names of the files that no earlier folder lists."""
+        spark, name = self.spark, self._require(source)
+        arrived = {unquote(path).rpartition("/")[2]: unquote(path) for path in self._files([name]).inputFiles()}
+        for earlier in files.list_names(spark, parsed_dir, _ARRIVALS):
+            for done in json.loads(files.read_text(spark, files.join(parsed_dir, earlier, _PARSED_FILES))):
+                arrived.pop(done, None)
+        if not arrived:
+            return
+        paths = self._path(source) if name.endswith(ARCHIVE_SUFFIX) else list(arrived.values())
+        loaded = tsv.load(dump_texts(spark, paths), source.fields, source.strictness)
+        staging = files.OwnFolder(spark, parsed_dir, "parsing")
+        try:
+            rows_dir = files.join(staging.path, "rows")
+            loaded.rows.drop("file_name").write.parquet(rows_dir)
+            files.write_text(spark, files.join(rows_dir, _PARSED_FILES), json.dumps(list(arrived)))
+            staging.publish("rows", files.join(parsed_dir, _ARRIVALS.replace("*", uuid4().hex)))
+        finally:
+            staging.remove()
+            loaded.release()
+
+    def _files(self, names: Iterable[str]) -> DataFrame:
+        paths = [files.join(self.folder, name) for name in names]
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
+
+    def fingerprint(self, sources: Iterable[Source]) -> str:
+        """A name that changes with the path, size or modification time of any file of these sources."""
+        listed = self._files(sorted(filter(None, {self._find(source) for source in sources})))
+        marks = F.lit(json.dumps(self._missing_marks))
+        (checksum,) = listed.agg(F.bit_xor(F.xxhash64(marks, *listed.columns))).first()
+        return f"{(checksum or 0) % 2**64:016x}"
 
     def columns(self, source: Source) -> list[str]:
         """The column names that the source was delivered with."""

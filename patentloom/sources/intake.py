@@ -90,15 +90,26 @@ def tsv_lenient_load(spark: SparkSession, source_dir: str, report_dir: str | Non
     return _patent_records(tsv.read_fields(tsv.whole_files(offered), PATENTS.fields))
 
 
-def tsv_strict_load(spark: SparkSession, source_dir: str, legacy: bool = False) -> DataFrame:
-    """Load, whole, the offered files that pass the header and structure checks, and nothing of the others."""
-    offered = _offered(spark, source_dir)
-    sound = check_structure(offered).where("legacy_ok" if legacy else "strict_ok")
-    complete = check_headers(offered).where(F.size("missing_columns") == 0)
-    accepted = offered.join(sound.join(complete, "file_name"), "file_name", "left_semi")
-    return load_strictly(accepted, Strictness.EXACT if legacy else Strictness.STRICT)
+def tsv_strict_load(
+    spark: SparkSession, source_dir: str, legacy: bool = False, report_dir: str | None = None, abort: bool = False
+) -> DataFrame:
+    """Load, whole, the offered files that pass the header and structure checks, and nothing of the others.
+
+    Those are listed with their reason in the table ``refused_files`` in ``report_dir``. With ``abort``, the load then
+    fails if there are any.
+    """
+    offered, strictness = _offered(spark, source_dir), Strictness.EXACT if legacy else Strictness.STRICT
+    report = Store(spark, report_dir)
+    with report.revise() as revision:
+        revision.replace("refused_files", tsv.refusals(tsv.whole_files(offered), PATENTS.fields, strictness))
+    refused = report.read("refused_files")
+    if count := refused.count():
+        log.warning("%d files are refused; see refused_files in %s.", count, report.root)
+    return load_strictly(offered if abort else offered.join(refused, "file_name", "left_anti"), strictness)
 
 
-def legacy_tsv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def legacy_tsv_load(
+    spark: SparkSession, source_dir: str, report_dir: str | None = None, abort: bool = False
+) -> DataFrame:
     """Load the offered files by the legacy rules, which also refuse a file for one record with surplus fields."""
-    return tsv_strict_load(spark, source_dir, legacy=True)
+    return tsv_strict_load(spark, source_dir, True, report_dir, abort)

@@ -96,10 +96,15 @@ def _refusal(problem: Column) -> Column:
     return F.concat("file_name", F.lit(" is refused: "), problem)
 
 
-def failing_on_refusal(texts: DataFrame, fields: Sequence[Field], strictness: Strictness) -> DataFrame:
-    """The same texts, but reading one of a refused file fails the query. For streams, which cannot look first."""
-    refusal = _refusal(_file_problem(fields, strictness))
-    return texts.where(F.assert_true(refusal.isNull(), refusal).isNull())
+def _record_problem(strictness: Strictness) -> Column:
+    has_surplus = (F.col("extra_fields") > 0) & F.lit(strictness >= Strictness.EXACT)
+    return F.coalesce("problem", F.when(has_surplus, "a record has more fields than the header"))
+
+
+def refusals(texts: DataFrame, fields: Sequence[Field], strictness: Strictness) -> DataFrame:
+    """``file_name, reason`` for every file that :func:`load` would refuse."""
+    records = split_records(texts, problem=_file_problem(fields, strictness))
+    return records.groupBy("file_name").agg(F.min(_record_problem(strictness)).alias("reason")).dropna(subset="reason")
 
 
 def load(texts: DataFrame, fields: Sequence[Field], strictness: Strictness) -> Snapshot:
@@ -115,9 +120,7 @@ def load(texts: DataFrame, fields: Sequence[Field], strictness: Strictness) -> S
         problem=_file_problem(fields, strictness),
         absent=F.when(absent != "", absent),
     )
-    has_surplus = (F.col("extra_fields") > 0) & F.lit(strictness >= Strictness.EXACT)
-    problem = F.coalesce("problem", F.when(has_surplus, "a record has more fields than the header"))
-    remarks = F.struct(problem.alias("problem"), "absent", "is_data").alias("_remarks")
+    remarks = F.struct(_record_problem(strictness).alias("problem"), "absent", "is_data").alias("_remarks")
     loaded = Snapshot(
         records.select("file_name", *_values(fields), remarks),
         refusal=F.min(_refusal(F.col("_remarks.problem"))),

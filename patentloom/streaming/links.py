@@ -24,8 +24,8 @@ def stream_link_load(
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
     patents = store.read("patents") if "patents" in store else sources.read(layouts.PATENTS)
     mentions = both_sides(
-        offered_links(sources.stream(layouts.INVENTORS, files_per_batch), "inventor_id"),
-        offered_links(sources.stream(layouts.ASSIGNEES, files_per_batch), "company_id"),
+        offered_links(sources.stream(layouts.INVENTORS, files_per_batch, store.root), "inventor_id"),
+        offered_links(sources.stream(layouts.ASSIGNEES, files_per_batch, store.root), "company_id"),
     )
     drain(mentions, store, "links", lambda revision, batch: append_links(revision, of_known_patents(batch, patents)))
     stored = StoredWarehouse(store)
@@ -45,7 +45,7 @@ def stream_inventor_counts(
     """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
     patents = sources.read(layouts.PATENTS)
-    pairs = sources.stream(layouts.INVENTORS, files_per_batch).select("patent_id", "inventor_id").dropna()
+    pairs = sources.stream(layouts.INVENTORS, files_per_batch, store.root).select("patent_id", "inventor_id").dropna()
     table, key = "inventor_counts", ["inventor_id"]
 
     def count_new_pairs(revision: Revision, new_pairs: DataFrame) -> None:
@@ -64,8 +64,8 @@ def stream_company_names(
     A row waits in the join's state for its partner, however much later that comes.
     """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
-    ids = first_sightings(sources.stream(layouts.ASSIGNEES, files_per_batch).dropna())
-    names = first_sightings(sources.stream(layouts.ASSIGNEE_NAMES, files_per_batch).dropna())
+    ids = first_sightings(sources.stream(layouts.ASSIGNEES, files_per_batch, store.root).dropna())
+    names = first_sightings(sources.stream(layouts.ASSIGNEE_NAMES, files_per_batch, store.root).dropna())
     table, key = "company_spellings", ["company_id", "name"]
 
     def count_new_matches(revision: Revision, matches: DataFrame) -> None:

@@ -36,7 +36,7 @@ def stream_yearly_trend(
             revision.replace("patent_years", years, key=["patent_id"])
             dated = revision.read("patent_years").dropna(subset="year")
             revision.replace("yearly_trend", dated.groupBy("year").agg(F.count("*").alias("patent_count")))
-    updates = sources.stream(layouts.PATENT_UPDATES, files_per_batch)
+    updates = sources.stream(layouts.PATENT_UPDATES, files_per_batch, store.root)
     drain(updates.select("patent_id", "filing_date", *REVISION_COLUMNS), store, "yearly_trend", _move_patents)
     return store.read("yearly_trend")
 
@@ -50,7 +50,7 @@ def stream_update_activity(
     pass once, and plain counts of them are exact.
     """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
-    updates = sources.stream(layouts.PATENT_UPDATES, files_per_batch).dropna(subset="revised_at")
+    updates = sources.stream(layouts.PATENT_UPDATES, files_per_batch, store.root).dropna(subset="revised_at")
     is_late = f"received_at > revised_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
     facts = updates.select(
         F.col("revised_at").cast("date").alias("revision_day"),
