@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.names import reduced_name
-from patentloom.operators.joins import skew_join, union_all
+from patentloom.operators.joins import fanout_join, skew_join, union_all
 from patentloom.operators.voting import clue, list_clues, predict, train
 from patentloom.placeholders import UNKNOWN
 from patentloom.session import run_together
@@ -25,6 +25,7 @@ _INVENTOR_MENTION_KEY = ["patent_id", "inventor_sequence"]
 _SEQUENCED_INVENTORS = layouts.INVENTORS.with_fields(layouts.Field("inventor_sequence"))
 _HELD_OUT_PATENT_ENDINGS = "05"
 _HELD_OUT_INVENTOR_ENDINGS = "012"
+_TEAM_WEIGHT = 12
 
 
 def _hold_out(items: DataFrame, id_column: str, endings: str) -> DataFrame:
@@ -50,10 +51,10 @@ def _countries(warehouse: Warehouse) -> DataFrame:
     return warehouse.inventors.dropna(subset="inventor_id").select("inventor_id", "name", label)
 
 
-def _resolve(rows: DataFrame, key: Sequence[str], clues: Sequence[Column]) -> DataFrame:
-    """Predict the id of every mention without a label from the clues of all its rows."""
+def _resolve(rows: DataFrame, key: Sequence[str], clues: Sequence[Column], *more: Callable) -> DataFrame:
+    """Predict the id of every mention without a label from the clues of all its rows, and any that ``more`` list."""
     rows = materialize(rows)
-    shown = list_clues(rows, key, F.array(*clues))
+    shown = union_all([list_clues(rows, key, F.array(*clues)), *(lister(rows) for lister in more)])
     return (
         rows.where(F.isnull("label"))
         .select(*key, "held_out")
@@ -95,26 +96,35 @@ def resolve_unknown_assignees(spark: SparkSession, source_dir: str) -> DataFrame
     return _resolve(rows, MENTION_KEY, clues)
 
 
+def _colleague_clues(rows: DataFrame) -> DataFrame:
+    """A clue for each other last name on the patent. Only names that are both in question and ambiguous need them."""
+    names = rows.groupBy("initial", "last").agg(F.min("label") != F.max("label"), F.bool_or(F.isnull("label")))
+    doubtful = names.toDF("initial", "last", "ambiguous", "asked").where("ambiguous AND asked")
+    namesakes = skew_join(rows, doubtful, ["initial", "last"], "left_semi")
+    colleagues = rows.select("patent_id", F.col("last").alias("colleague")).distinct()
+    teams = skew_join(colleagues, colleagues.groupBy("patent_id").agg(F.count("*").alias("team")), "patent_id")
+    met = fanout_join(namesakes, teams, "patent_id", "inner", rows, rows).where("colleague != last")
+    # A team has about the same say whatever its size.
+    weight = F.ceil(F.try_divide(F.lit(_TEAM_WEIGHT), F.col("team") - 1)).cast("int")
+    shown = clue("name and colleague", weight, "initial", "last", "colleague")
+    return list_clues(met, _INVENTOR_MENTION_KEY, F.array(shown))
+
+
 def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The likely known inventor behind each mention without an id, going by name, place and co-inventors."""
     sources, key = SourceFolder(spark, source_dir), _INVENTOR_MENTION_KEY
     mentions = _hold_out(_inventor_ids(sources), "patent_id", _HELD_OUT_PATENT_ENDINGS)
     first, last = reduced_name(F.col("name_first")), reduced_name(F.col("name_last"))
     named = sources.read(_SEQUENCED_INVENTORS).select(*key, "location_id", first.alias("first"), last.alias("last"))
-    # The alphabetically outermost names stand for a team of any size, and tend to recur with it.
-    teams = named.groupBy("patent_id").agg(F.min("last").alias("team_from"), F.max("last").alias("team_to"))
-    rows = skew_join(skew_join(named, mentions, key), teams, "patent_id")
-    initial = F.substring("first", 1, 1)
+    rows = skew_join(named, mentions, key).withColumn("initial", F.substring("first", 1, 1))
     clues = [
         clue("name and place", 16, "first", "last", "location_id"),
         clue("name", 8, "first", "last"),
         clue("last name and place", 6, "last", "location_id"),
         clue("first name and place", 5, "first", "location_id"),
-        clue("last name and colleague", 2, "last", "team_from"),
-        clue("last name and colleague", 2, "last", "team_to"),
-        clue("initial and last name", 1, initial, "last"),
+        clue("initial and last name", 1, "initial", "last"),
     ]
-    return _resolve(rows, key, clues)
+    return _resolve(rows, key, clues, _colleague_clues)
 
 
 def impute_inventor_country(spark: SparkSession, location: Location) -> DataFrame:
@@ -129,7 +139,8 @@ def impute_inventor_country(spark: SparkSession, location: Location) -> DataFram
     # A patent as a clue lets its labelled inventors vote for the others, without pairing them up.
     patents = materialize(skew_join(warehouse.inventorships(), inventors.select(*key, "label"), "inventor_id"))
     owners = identified(warehouse.company_mentions, "company_id").distinct()
-    employers = skew_join(patents, owners, "patent_id").select(*key, "label", "company_id").distinct()
+    employed = fanout_join(patents, owners, "patent_id", "inner", like=patents)
+    employers = employed.select(*key, "label", "company_id").distinct()
     first, last = (reduced_name(F.substring_index("name", " ", side)) for side in (1, -1))
     ending = F.substring(last, -3, 3)
     name_clues = F.array(clue("first name", 1, first), clue("last name", 2, last), clue("ending", 4, ending))

@@ -17,7 +17,7 @@ _VOTES_PER_WEIGHT = 1_000_000
 _DOUBT = 0.5
 
 
-def clue(kind: str, weight: int, *parts: Column | str) -> Column:
+def clue(kind: str, weight: int | Column, *parts: Column | str) -> Column:
     """A clue made of ``parts`` whose vote counts ``weight`` times; null if a part is null or empty."""
     present = F.least(*(F.coalesce(F.length(part), F.lit(0)) for part in parts), F.lit(1)) == 1
     return F.when(present, F.struct(F.xxhash64(F.lit(kind), *parts).alias("clue"), F.lit(weight).alias("weight")))

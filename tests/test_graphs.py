@@ -129,3 +129,9 @@ def test_communities_are_small_and_hold_most_real_collaboration(spark, sample_di
     assert len(community) > 0.99 * len(rows)
     assert max(row["community_size"] for row in rows) < 0.03 * len(rows)
     assert inside[True] > 0.95 * inside.total()
+
+
+def test_two_seniors_with_ever_new_juniors_are_one_community(spark):
+    memberships = [(f"p{work}", member) for work in range(10) for member in ("a", "b", f"junior{work}")]
+    found = find_communities(spark.createDataFrame(memberships, MEMBERSHIPS), "group", "member")
+    assert bag(found) == bag({(member, "a", 12, False) for _, member in memberships})

@@ -166,3 +166,28 @@ def test_technology_trend_counts_and_describes_the_clusters(spark, data_root):
     leading = {cluster: sorted(sorted(uses), key=uses.get, reverse=True)[:3] for cluster, uses in terms.items()}
     expected = [(cluster, leading[cluster], year, count) for (cluster, year), count in patents.items() if year]
     assert bag(fields.technology_trend(spark, folder, clusters=4, terms=3)) == bag(expected)
+
+
+def test_technology_clusters_do_not_depend_on_partitioning(spark, data_root, settings):
+    results = []
+    for partitions in ("4", "7"):
+        settings({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+        results.append(bag(fields.technology_clusters(spark, str(data_root / "sf0.001"), clusters=4)))
+    assert results[0] == results[1]
+
+
+def test_a_single_telling_word_makes_a_cluster(spark, tmp_path):
+    patents = [(str(number), "2020-01-01", "widget laser" if number < 2 else "widget") for number in range(40)]
+    found = fields.technology_clusters(spark, write_tables(tmp_path, raw_patents=patents))
+    assert bag(found) == bag((str(number), 0 if number < 2 else None) for number in range(40))
+
+
+def test_a_colleague_in_the_middle_of_the_alphabet_decides_between_namesakes(spark, tmp_path):
+    teams = [("11", "kim1", "Meyer"), ("12", "kim2", "Novak"), ("13", None, "Meyer"), ("14", None, "Novak")]
+    mentions = [
+        (patent, inventor, "Jo", last, None, str(sequence))
+        for patent, kim, middle in teams
+        for sequence, (inventor, last) in enumerate([(kim, "Kim"), ("a", "Abel"), (middle, middle), ("z", "Zorn")])
+    ]
+    found = gaps.resolve_unknown_inventors(spark, write_tables(tmp_path, raw_inventors=mentions))
+    assert bag(found.select("patent_id", "predicted_id")) == bag([("13", "kim1"), ("14", "kim2")])
