@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.errors import UnknownQueryError
-from patentloom.functions.dates import DEFAULT_YEARS
 from patentloom.functions.shares import percent
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.ranking import rank_by_count, top
 from patentloom.placeholders import UNKNOWN_ID
 from patentloom.plans import counts
 from patentloom.plans.counts import TOP
+from patentloom.plans.dashboard import Years, year_bounds
 from patentloom.plans.previews import SAMPLE_SIZE, inner_preview
 from patentloom.session import run_together
 from patentloom.storage.store import Store
@@ -24,9 +24,10 @@ from patentloom.warehouse.model import Location, open_warehouse
 PROLIFIC_ABOVE = 100
 
 _OWNER_TREND = """
-    SELECT year, count(*) AS patent_count, count_if(owned) AS owned_count
-    FROM (SELECT patent_id, bool_or(company_id != :no_id) AS owned FROM patent_relationships GROUP BY patent_id)
-    JOIN patents USING (patent_id)
+    SELECT year, count(*) AS patent_count, count(owned) AS owned_count
+    FROM patents
+    JOIN (SELECT DISTINCT patent_id FROM patent_inventor) USING (patent_id)
+    LEFT JOIN (SELECT DISTINCT patent_id, true AS owned FROM patent_assignee WHERE company_id != :no_id) USING (patent_id)
     WHERE CAST(year AS INT) BETWEEN :first AND :last
     GROUP BY year
 """
@@ -71,9 +72,10 @@ def prolific_by_country(spark: SparkSession, location: Location, threshold: int
     """Per country, 'Unknown' included: the inventors with more than ``threshold`` patents and their summed counts."""
     warehouse = open_warehouse(spark, location)
     by_inventor = counts.patents_per(identified(warehouse.inventor_links, "inventor_id"), "inventor_id")
+    countries = warehouse.inventors.select("inventor_id", "country")
     return (
         by_inventor.where(F.col("patent_count") > threshold)
-        .join(warehouse.inventors, "inventor_id")
+        .join(countries.distinct() if warehouse.is_legacy else countries, "inventor_id")
         .groupBy("country")
         .agg(
             F.count_distinct("inventor_id").alias("num_prolific_inventors"),
@@ -116,7 +118,7 @@ def query_catalog_run(
     if only is not None and only not in CATALOG:
         raise UnknownQueryError(f"The catalog has no query named {only!r}; choose from {', '.join(CATALOG)}.")
     chosen = {name: entry for name, entry in CATALOG.items() if only in (None, name)}
-    warehouse = stored_warehouse(spark, location, legacy)
+    warehouse = stored_warehouse(spark, location, legacy, slim=False)
     results = Store(spark, output_dir)
     with results.revise() as revision:
 
@@ -142,12 +144,14 @@ def legacy_query_catalog_run(
     return query_catalog_run(spark, location, output_dir, only, legacy=True)
 
 
-def owner_trend(spark: SparkSession, location: Location, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
-    """Per year of a range: the patents that name inventors, and how many of them have an identified owner.
+def owner_trend(spark: SparkSession, location: Location, years: Years | None = None) -> DataFrame:
+    """Per year, of all or of a range: the patents that name inventors, and how many of them have an identified owner.
 
     It is written in SQL on the registered views with bound parameters, as an analyst's own queries are.
     """
-    return open_warehouse(spark, location).sql(_OWNER_TREND, {"first": years[0], "last": years[1], "no_id": UNKNOWN_ID})
+    warehouse = open_warehouse(spark, location)
+    first, last = years or year_bounds(warehouse.patent_headers).first()
+    return warehouse.sql(_OWNER_TREND, {"first": first, "last": last, "no_id": UNKNOWN_ID})
 
 
 def run_sql(spark: SparkSession, location: Location, statement: str) -> DataFrame:

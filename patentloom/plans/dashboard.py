@@ -20,7 +20,7 @@ from patentloom.operators.ranking import top
 from patentloom.placeholders import UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_INVENTOR
 from patentloom.plans.counts import TOP, patents_per
 from patentloom.storage import files
-from patentloom.storage.scratch import materialize
+from patentloom.storage.scratch import materialize, shared_root
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
 from patentloom.warehouse.model import Location, Warehouse, open_warehouse
@@ -75,8 +75,9 @@ class Dashboard:
     def frame(self) -> DataFrame:
         """The flat table itself, with placeholders for what a patent lacks."""
         warehouse = self.warehouse
-        staffed = self._with_inventors(self._padded(warehouse.inventor_mentions))
-        paired = skew_join(staffed, self._links(warehouse.company_mentions, "title", "year"), "patent_id")
+        mentions = warehouse.inventor_mentions, warehouse.company_mentions
+        owners = self._links(warehouse.company_mentions, "title", "year")
+        paired = fanout_join(self._inventor_entries(), owners, "patent_id", "inner", *mentions)
         companies = warehouse.companies.withColumnRenamed("name", "company_name")
         # Spellings multiply the rows most, so they come after the last shuffle.
         return (
@@ -108,8 +109,7 @@ class Dashboard:
         return self._metrics(self.inventor_names().agg(F.count_distinct("name")))
 
     def _inventor_entries(self) -> DataFrame:
-        # With the patents joined last, the rows can stay where they are for counting distinct patents.
-        return self._of_frame(self._with_inventors(self._padded(self.warehouse.inventor_mentions)))
+        return self._with_inventors(self._links(self.warehouse.inventor_mentions))
 
     def _leaders(self, counted: DataFrame, label: str, limit: int = TOP) -> DataFrame:
         shown = counted.where(F.col(label) != self._hidden[label]) if label in self._hidden else counted
@@ -184,7 +184,8 @@ class LegacyDashboard(Dashboard):
         warehouse = self.warehouse
         inventors = warehouse.inventors.withColumnRenamed("name", "inventor_name")
         companies = warehouse.companies.withColumnRenamed("name", "company_name")
-        links = warehouse.relationships
+        in_range = warehouse.patent_headers.where(self.in_range).select("patent_id")
+        links = materialize(skew_join(warehouse.relationships, in_range, "patent_id", "left_semi"))
         named = fanout_join(links, inventors, "inventor_id", "inner", like=links)
         named = fanout_join(named, companies, "company_id", "inner", like=links)
         # Abstracts are by far the widest column, so they come last and are never shuffled once per link.
@@ -269,9 +270,11 @@ def dashboard_refresh(
     """All four panels of the stored warehouse for a range, by default from its first year to its last.
 
     Answers are kept in ``cache_dir``, by default inside the warehouse folder, and served from there to any session
-    until the warehouse changes.
+    until the warehouse changes. The warehouse of a source folder is kept there too, or else in the shared scratch
+    folder, until a source file's path, size or time changes.
     """
-    warehouse = stored_warehouse(spark, location, legacy)
+    reuse_dir = cache_dir or files.join(shared_root(spark), "patentloom", "dashboards")
+    warehouse = stored_warehouse(spark, location, legacy, reuse_dir=reuse_dir)
     cache_dir = cache_dir or files.join(warehouse.store.root, "dashboard")
     answer_dir = files.join(cache_dir, warehouse.store.identity, f"{years[0]}-{years[1]}" if years else "default")
     if "panels" not in (cache := Store(spark, answer_dir)):

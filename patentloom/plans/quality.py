@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.functions.missing import is_mark, quoted
+from patentloom.functions.missing import is_mark, null_if_missing, quoted
 from patentloom.functions.names import full_name
 from patentloom.operators.joins import skew_join, union_all
 from patentloom.placeholders import NO_ABSTRACT, UNKNOWN, UNKNOWN_ID
@@ -95,8 +95,17 @@ def orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _raw_links(sources: SourceFolder, side: str, source: layouts.Source, id_field: str) -> DataFrame:
+    """``side, patent_id, linked_id`` and ``raw_row``, which holds all columns as they were delivered."""
+    rows, fields = sources.read_all_columns(source), {field.name: field for field in source.fields}
+    patent_id, linked_id = (null_if_missing(fields[name].pick(rows.columns)) for name in ("patent_id", id_field))
+    raw_row = F.create_map(*(part for name in rows.columns for part in (F.lit(name), F.col(quoted(name)))))
+    links = rows.select(F.lit(side), patent_id, linked_id, raw_row).toDF("side", "patent_id", "linked_id", "raw_row")
+    return links.fillna(UNKNOWN_ID, "linked_id")
+
+
 def link_load_audit(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Account for every raw link row, per side, and put the dropped ones in the table ``quarantine``.
+    """Account for every raw link row, per side, and put the dropped ones, whole, in the table ``quarantine``.
 
     Raw, dropped and kept rows are counted independently, so the figures prove that nothing went astray.
     """
@@ -104,7 +113,9 @@ def link_load_audit(spark: SparkSession, source_dir: str, output_dir: str | None
     offered = both_sides(warehouse.inventor_mentions, warehouse.company_mentions)
     patent_ids = warehouse.patent_headers.select("patent_id")
     reason = F.when(F.isnull("patent_id"), "no_patent_id").otherwise("unknown_patent")
-    rejected = skew_join(offered, patent_ids, "patent_id", "left_anti").withColumn("reason", reason)
+    sides = (("inventor", layouts.INVENTORS, "inventor_id"), ("assignee", layouts.ASSIGNEES, "company_id"))
+    delivered = union_all(_raw_links(warehouse.sources, *side) for side in sides)
+    rejected = skew_join(delivered, patent_ids, "patent_id", "left_anti").withColumn("reason", reason)
     output = Store(spark, output_dir)
     with output.revise() as revision:
         revision.replace("quarantine", rejected)

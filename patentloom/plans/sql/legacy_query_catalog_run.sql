@@ -13,4 +13,4 @@ UNION ALL SELECT 'country_share', count(*), sum(patents)::BIGINT FROM shown WHER
 UNION ALL SELECT 'yearly_trend', count(*), sum(patent_count)::BIGINT FROM yearly_trend
 UNION ALL SELECT 'inventor_ranking', count(*), sum(patents)::BIGINT FROM legacy_league_tables WHERE kind = 'inventor'
 UNION ALL SELECT 'prolific_by_country', count(DISTINCT country), sum(patents)::BIGINT
-FROM prolific JOIN legacy_clean_inventors USING (inventor_id)
+FROM prolific JOIN (SELECT DISTINCT inventor_id, country FROM legacy_clean_inventors) USING (inventor_id)

@@ -1,22 +1,23 @@
 """The ingest jobs: from a source folder to a stored warehouse with CSV exports."""
 
 from collections.abc import Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.errors import RepeatedKeyError
+from patentloom.errors import ConflictError, RepeatedKeyError
 from patentloom.operators.joins import union_all
 from patentloom.placeholders import NO_ABSTRACT, UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_ID
 from patentloom.session import run_together
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
+from patentloom.storage import files
 from patentloom.storage.delimited import write_delimited
 from patentloom.storage.store import Revision, Store
-from patentloom.warehouse.cleaning import INVENTOR_PARTS
+from patentloom.warehouse.cleaning import INVENTOR_PARTS, both_sides
 from patentloom.warehouse.model import (
     RELATIONSHIPS,
     DerivedLegacyWarehouse,
@@ -28,6 +29,11 @@ from patentloom.warehouse.model import (
 )
 
 EXPORTS = {"patents": "clean_patents", "inventors": "clean_inventors", "companies": "clean_companies"}
+_WAREHOUSE_SOURCES = (
+    layouts.PATENTS, layouts.ABSTRACTS, layouts.INVENTORS, layouts.LOCATIONS, layouts.ASSIGNEES, layouts.ASSIGNEE_NAMES,
+    layouts.LEGACY_PATENTS, layouts.LEGACY_ABSTRACTS, layouts.LEGACY_INVENTORS, layouts.LEGACY_ASSIGNEES,
+    layouts.LEGACY_INVENTOR_LINKS, layouts.LEGACY_ASSIGNEE_LINKS, layouts.LEGACY_APPLICATIONS,
+)
 
 
 @dataclass(frozen=True)
@@ -115,13 +121,25 @@ def build_legacy_warehouse(sources: SourceFolder, store: Store, slim: bool = Fal
     return StoredWarehouse(store)
 
 
-def stored_warehouse(spark: SparkSession, location: Location, legacy: bool = False) -> StoredWarehouse:
-    """The warehouse stored at ``location``. For a source folder, a slim one is first built in scratch space."""
+def stored_warehouse(
+    spark: SparkSession, location: Location, legacy: bool = False, slim: bool = True, reuse_dir: str | None = None
+) -> StoredWarehouse:
+    """The warehouse stored at ``location``. For a source folder, one is first built in scratch space.
+
+    With a ``reuse_dir`` it is built there instead, and serves again for as long as the source files stay the same.
+    """
     warehouse = open_warehouse(spark, location, legacy)
     if isinstance(warehouse, StoredWarehouse):
         return warehouse
     build = build_legacy_warehouse if warehouse.is_legacy else build_warehouse
-    return build(warehouse.sources, Store(spark), slim=True)
+    if not reuse_dir:
+        return build(warehouse.sources, Store(spark), slim)
+    kind = f"{'legacy' if warehouse.is_legacy else 'current'}-{'slim' if slim else 'whole'}"
+    folder = files.join(reuse_dir, f"{kind}-{warehouse.sources.fingerprint(_WAREHOUSE_SOURCES)}")
+    if "patents" not in (store := Store(spark, folder)):
+        with suppress(ConflictError):
+            build(warehouse.sources, store, slim)
+    return StoredWarehouse(Store(spark, folder))
 
 
 def _measure(name: str, rows: DataFrame, id_column: str, is_default: Column) -> DataFrame:
@@ -133,6 +151,19 @@ def _measure(name: str, rows: DataFrame, id_column: str, is_default: Column) ->
     )
 
 
+def _measure_view(warehouse: Warehouse) -> DataFrame:
+    """The figures of the relationships view from each patent's two link counts, without expanding their product."""
+    sides = both_sides(warehouse.inventor_links, warehouse.company_links)
+    is_inventor = F.col("side") == "inventor"
+    counts = sides.groupBy("patent_id").agg(F.count_if(is_inventor).alias("staff"), F.count_if(~is_inventor).alias("owners"))
+    return counts.where("staff > 0").selectExpr(
+        f"'{RELATIONSHIPS}' AS table_name",
+        "coalesce(sum(staff * greatest(owners, 1)), 0) AS row_count",
+        "count(patent_id) AS distinct_ids",
+        "coalesce(sum(staff) FILTER (WHERE owners = 0), 0) AS default_rows",
+    )
+
+
 def summarise(warehouse: StoredWarehouse) -> DataFrame:
     """Per stored table: its rows, its distinct ids and the rows where cleaning had to fill in a default."""
     company_id = F.col("company_id")
@@ -151,9 +182,9 @@ def summarise(warehouse: StoredWarehouse) -> DataFrame:
             ("patents", warehouse.patents, "patent_id", F.col("abstract") == NO_ABSTRACT),
             ("patent_inventor", warehouse.inventor_links, "patent_id", F.col("inventor_id") == UNKNOWN_ID),
             ("patent_assignee", warehouse.company_links, "patent_id", company_id == UNKNOWN_ID),
-            (RELATIONSHIPS, warehouse.relationships, "patent_id", company_id.isNull()),
         ]
-    return union_all(_measure(*measure) for measure in measures)
+    tables = [_measure(*measure) for measure in measures]
+    return union_all(tables if warehouse.is_legacy else [*tables, _measure_view(warehouse)])
 
 
 def warehouse_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -57,3 +57,9 @@ def test_the_ranking_gathers_only_its_histogram(spark, sample_dir):
     lines = planned(catalog.inventor_ranking(spark, sample_dir)).splitlines()
     gathered = [lines[number + 1] for number, line in enumerate(lines) if "SinglePartition" in line]
     assert len(gathered) == 1 and "HashAggregate(keys=[patent_count" in gathered[0]
+
+
+def test_dashboard_links_are_cut_to_the_years_before_they_meet_the_inventors(spark, sample_dir):
+    plan = planned(dashboard.dashboard_top_inventors(spark, sample_dir, (2020, 2020)))
+    outermost, below_it, *_ = re.findall(r"Join \[(.*?)\]", plan)
+    assert "inventor_id" in outermost and "patent_id" in below_it
