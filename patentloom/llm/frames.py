@@ -21,6 +21,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
@@ -94,6 +95,11 @@ def at_least(size: int, batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
+def row_by_row(batches: Batches) -> Batches:
+    """The rows as batches of their own, for rows that are large."""
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],

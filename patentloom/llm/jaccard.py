@@ -58,14 +58,14 @@ class Banding(NamedTuple):
 class Similarity(NamedTuple):
     """When two texts count as similar, and how candidates are found.
 
-    ``sketch`` turns shingle hashes, their offsets and a length into one row of coordinates for each non-empty set.
+    ``sketch`` takes words, a shingle size and a length, and gives each text's coordinates and number of shingles.
     Texts with fewer than ``min_words`` words are similar to nothing.
     """
 
     shingle_words: int
     threshold: float
     banding: Banding
-    sketch: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+    sketch: Callable[[Words, int, int], tuple[np.ndarray, np.ndarray]]
     min_words: int = 1
 
 
@@ -75,10 +75,10 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
     usable = lengths >= similarity.min_words
     offsets = np.append(0, np.cumsum(lengths[usable]))
     words = words._replace(codes=words.codes[np.repeat(usable, lengths)], offsets=offsets)
-    hashes, offsets = words.shingle_hashes(similarity.shingle_words)
-    buckets = similarity.banding.buckets(similarity.sketch(hashes, offsets, math.prod(similarity.banding)))
+    sketches, n_shingles = similarity.sketch(words, similarity.shingle_words, math.prod(similarity.banding))
+    buckets = similarity.banding.buckets(sketches)
     kept = batch.drop_columns("text").filter(usable)
-    return kept["place"], kept["digest"], kept["weight"], np.diff(offsets), matrix_to_lists(buckets)
+    return kept["place"], kept["digest"], kept["weight"], n_shingles, matrix_to_lists(buckets)
 
 
 def _verify(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
@@ -173,7 +173,7 @@ def similarity_classes(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], s
         )
         with (
             Stored(collapsed) as originals,
-            shared_buckets(originals.rows) as shared,
+            shared_buckets(originals.rows, originals.count * similarity.banding.bands) as shared,
             Stored(
                 originals.rows.select("id", "place", "place.doc").join(shared.rows.select("id").distinct(), "id")
             ) as wanted,

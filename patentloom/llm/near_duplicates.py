@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from patentloom.llm.arrays import mix, owners, ranges, to_offsets
 from patentloom.llm.frames import Stored, keyed, wrapped_with_notes
 from patentloom.llm.jaccard import Banding, Similarity, similarity_classes
+from patentloom.llm.words import Words
 
 _EMPTY = np.iinfo(np.uint64).max
 _MAX_COORDINATES = 256
@@ -40,13 +41,18 @@ def fast_sketches(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.nd
     return sketches
 
 
+def _sketch(words: Words, shingle_words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = words.shingle_hashes(shingle_words)
+    return fast_sketches(hashes, offsets, length), np.diff(offsets)
+
+
 def _whole(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("doc").alias("place"), "text")
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, recall: float) -> Stored:
     banding = Banding.tuned(threshold, recall, _MAX_COORDINATES)
-    return similarity_classes(keyed(docs), _whole, Similarity(shingle_words, threshold, banding, fast_sketches))
+    return similarity_classes(keyed(docs), _whole, Similarity(shingle_words, threshold, banding, _sketch))
 
 
 def near_duplicates(

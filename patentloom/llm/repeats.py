@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from patentloom.llm.arrays import from_lists, mix, owners, run_offsets, to_lists, window_hashes
 from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, map_batches, narrowed, rewritten, with_notes
 from patentloom.llm.jaccard import Banding, Similarity, similarity_classes
+from patentloom.llm.tiles import collisions
 from patentloom.llm.words import Words
 from patentloom.operators.joins import skew_join
 
@@ -18,11 +19,13 @@ _MAX_PERMUTATIONS = 64
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def min_hashes(hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
-    """For each non-empty set, its least value under each of ``length`` random permutations."""
-    values = (hashes >> 32).astype(np.uint32) | 1
+def _min_hashes(words: Words, shingle_words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, its least shingle under each of ``length`` random permutations; and its number of shingles."""
+    hashes = window_hashes(words.hashes(), range(shingle_words))[words.remaining() >= shingle_words]
+    counts = np.diff(words.offsets) - shingle_words + 1
+    values, starts = (hashes >> 32).astype(np.uint32) | 1, counts.cumsum() - counts
     factors = mix(np.arange(length)).astype(np.uint32) | 1
-    return np.stack([np.minimum.reduceat(values * factor, offsets[:-1]) for factor in factors], axis=1)
+    return np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors], axis=1), counts
 
 
 def _paragraphs(min_words: int, docs: DataFrame) -> DataFrame:
@@ -40,8 +43,10 @@ def similar_paragraphs(
     shingles reaches ``threshold``; the MinHash bands are tuned to find such a pair with probability ``recall`` at
     least, and every collision is verified exactly. ``doc`` is a struct that holds the ``doc_id``.
     """
+    if min_words < shingle_words:
+        raise ValueError("A paragraph must be at least as long as a shingle.")
     banding = Banding.tuned(threshold, recall, _MAX_PERMUTATIONS)
-    similarity = Similarity(shingle_words, threshold, banding, min_hashes, min_words)
+    similarity = Similarity(shingle_words, threshold, banding, _min_hashes, min_words)
     classes = similarity_classes(keyed(docs), partial(_paragraphs, min_words), similarity)
     later = classes.rows.where("place != first")
     return later.selectExpr("place.*", "first.doc AS first_doc", "first.line AS first_line")
@@ -81,17 +86,18 @@ def _repeated_windows(docs: DataFrame, size: int) -> Stored:
     """``doc, starts``: the first words of all windows of ``size`` words that an earlier document has as well.
 
     Equal windows have equal sketches, and there is only about one sketch to 16 words. Just the windows whose sketch
-    turns up in two documents are fingerprinted and compared.
+    turns up twice are fingerprinted and compared.
     """
-    with Stored(map_batches(docs, partial(_anchors, size), f"doc {DOCUMENT_KEY}, anchors array<long>")) as sketched:
-        anchors = sketched.rows.select(F.xxhash64("doc").alias("holder"), F.explode("anchors").alias("anchor"))
-        shared = anchors.groupBy("anchor").agg((F.min("holder") != F.max("holder")).alias("shared")).where("shared")
-        held = skew_join(anchors, shared, "anchor").groupBy("holder").agg(F.collect_set("anchor").alias("anchors"))
-        suspects = Stored(held)
+    anchors = map_batches(docs, partial(_anchors, size), f"doc {DOCUMENT_KEY}, buckets array<long>")
+    with (
+        Stored(anchors, keys=F.sum(F.size("buckets"))) as sketched,
+        collisions(sketched.rows, sketched.figures["keys"] or 0) as shared,
+    ):
+        suspects = Stored(shared.rows.groupBy("doc").agg(F.collect_set("bucket").alias("anchors")))
     with suspects:
-        holders = narrowed(docs.withColumn("holder", F.xxhash64("doc")), suspects, "holder")
+        holders = narrowed(docs, suspects, "doc")
         schema = f"doc {DOCUMENT_KEY}, start int, anchor long, content long"
-        found = map_batches(skew_join(holders, suspects.rows, "holder"), partial(_suspect_windows, size), schema)
+        found = map_batches(skew_join(holders, suspects.rows, "doc"), partial(_suspect_windows, size), schema)
         windows = Stored(found)
     with windows:
         firsts = windows.rows.groupBy("anchor", "content").agg(F.min("doc").alias("first"), F.count("*").alias("uses"))

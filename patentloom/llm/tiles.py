@@ -6,21 +6,51 @@ form a *tile*, as does a block with itself. Every colliding pair then meets in e
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.frames import Batches, Stored, map_batches
+from patentloom.llm.arrays import distinct, from_binary, from_lists, run_offsets, to_binary
+from patentloom.llm.frames import Batches, Stored, map_batches, narrowed
 from patentloom.operators.joins import skew_join, spread
 
+KEYS_PER_PART = 500_000
 
-def shared_buckets(items: DataFrame) -> Stored:
-    """From ``id, weight, buckets``, the memberships of buckets with several items, with their ``size`` and ``leader``."""
-    members = items.select("id", "weight", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
-    return Stored(skew_join(members, buckets.where("size > 1"), "bucket"))
+
+def _deal_keys(parts: int, batch: pa.RecordBatch) -> tuple:
+    keys = np.sort(from_lists(batch[0])[0].view(np.uint64))
+    # Two copies prove a repeat, so a hot key weighs no more than any other.
+    keys = np.delete(keys, np.flatnonzero(keys[2:] == keys[:-2]))
+    part = (keys >> 32) * parts >> 32
+    offsets = run_offsets(part)
+    return part[offsets[:-1]], to_binary(keys.view(np.uint8), 8 * offsets)
+
+
+def _find_repeats(parcels: pa.Table) -> pa.Table:
+    keys = np.sort(from_binary(parcels["keys"].combine_chunks())[0].view(np.int64))
+    return pa.table({"bucket": distinct(keys[1:][keys[1:] == keys[:-1]])})
+
+
+def collisions(items: DataFrame, n_keys: int) -> Stored:
+    """A row for each item and ``bucket`` of its ``buckets`` that occurs more than once among the ``n_keys`` in all.
+
+    Most buckets occur once. To weed those out only the bare keys are shuffled, packed by ranges.
+    """
+    dealer = partial(_deal_keys, n_keys // KEYS_PER_PART + 1)
+    parcels = map_batches(items.select("buckets"), dealer, "part long, keys binary")
+    with Stored(parcels.groupBy("part").applyInArrow(_find_repeats, "bucket long")) as repeated:
+        members = items.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        return Stored(skew_join(narrowed(members, repeated, "bucket"), repeated.rows, "bucket"))
+
+
+def shared_buckets(items: DataFrame, n_keys: int) -> Stored:
+    """The :func:`collisions` of ``id, weight, buckets``, each with its bucket's ``size`` and least id, the ``leader``."""
+    with collisions(items.select("id", "weight", "buckets"), n_keys) as members:
+        buckets = members.rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+        return Stored(skew_join(members.rows, buckets, "bucket"))
 
 
 def blocks(members: DataFrame, home: str, block_weight: int) -> DataFrame:

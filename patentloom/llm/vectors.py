@@ -98,10 +98,10 @@ def _compare(threshold: float, batch: pa.RecordBatch) -> tuple:
     return ids[linked], reached[linked], ids[root[linked]]
 
 
-def _neighbours(originals: DataFrame, tables: Tables, threshold: float) -> Stored:
+def _neighbours(originals: DataFrame, count: int, tables: Tables, threshold: float) -> Stored:
     hashed = map_batches(spread(originals, "id"), partial(_hash, tables), "id long, buckets array<long>")
     with (
-        shared_buckets(hashed.withColumn("weight", F.lit(1))) as shared,
+        shared_buckets(hashed.withColumn("weight", F.lit(1)), count * tables.count) as shared,
         Stored(skew_join(shared.rows, blocks(shared.rows, "leader", BLOCK_VECTORS), "id")) as placed,
     ):
         seats = meetings(placed.rows, placed.rows).select("tile", "side", "id").distinct()
@@ -131,7 +131,7 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: floa
         originals = numbered.rows.withColumnRenamed("position", "id")
         tables = Tables.tuned(threshold, recall, numbered.count)
         with (
-            _neighbours(originals.drop("first"), tables, threshold) as found,
+            _neighbours(originals.drop("first"), numbered.count, tables, threshold) as found,
             components(found.rows.where("id != root").select("id", "root")) as classes,
         ):
             names = originals.selectExpr("id AS component", "first AS smallest")
