@@ -20,61 +20,25 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import from_binary, hash_rows, owners, run_offsets, to_binary, to_lists, to_offsets
-from patentloom.llm.frames import Batches, Numbered, Stored, at_least, map_batches
+from patentloom.llm.arrays import from_binary, hash_rows, owners, run_offsets, to_binary, to_offsets
+from patentloom.llm.frames import Batches, Stored, map_batches, row_by_row
 from patentloom.llm.ngram_trie import Trie, node_rows, write_trie
-from patentloom.llm.ngrams import INDEX_BITS, Chunk, Statistics, sorted_runs
+from patentloom.llm.ngrams import Chunk, Statistics, sorted_runs
 from patentloom.llm.packing import pack, pack_sorted, unpack, unpack_sorted
-from patentloom.llm.words import Words
-from patentloom.operators.joins import broadcast_if_few, skew_join
+from patentloom.llm.vocabulary import Vocabulary, tokenise
+from patentloom.operators.joins import broadcast_if_few
 from patentloom.storage.files import uri
 from patentloom.storage.scratch import scratch_folder
 
-END_OF_TEXT = "\n"
 SHARD_TOKENS = 1_000_000
-_CHUNK_BYTES = 7 << 20
 _MAX_CROWDED = 1_000_000
-_CHUNKS = (
-    "doc_ids array<long>, training array<boolean>, lengths array<int>, words array<string>, counts array<int>,"
-    " codes binary"
-)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _row_by_row(batches: Batches) -> Batches:
-    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-
-
 def _gram_columns(order: int) -> list[str]:
     return [f"word_{position}" for position in range(order)]
 
 
-def _tokenise(batch: pa.RecordBatch) -> list:
-    words, training = Words.of(batch["text"]), batch["training"].to_numpy(zero_copy_only=False)
-    codes, lengths = np.insert(words.codes, words.offsets[1:], len(words.vocabulary)), np.diff(words.offsets) + 1
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END_OF_TEXT])])
-    counts = np.bincount(codes[np.repeat(training, lengths)], minlength=len(vocabulary))
-    lists = [to_lists(values, [0, len(values)]) for values in (batch["doc_id"], training, lengths, vocabulary, counts)]
-    return [*lists, pack(codes, np.array([0, len(codes)]))]
-
-
-def _chunks(docs: DataFrame, training: Column) -> Stored:
-    """One row per few megabytes of text, with its own dictionary of words."""
-    flagged = docs.select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(training, F.lit(False)).alias("training")
-    )
-    chunks = map_batches(flagged, _tokenise, _CHUNKS, partial(at_least, _CHUNK_BYTES))
-    return Stored(chunks.withColumn("chunk", F.monotonically_increasing_id()))
-
-
-def _with_ids(chunks: DataFrame, vocabulary: DataFrame) -> Stored:
-    """The chunks with the ids of their known words in place of their dictionaries."""
-    words = chunks.select("chunk", F.posexplode("words").alias("index", "word"))
-    known = skew_join(words, vocabulary.select("word", "id"), "word")
-    ids = known.groupBy("chunk").agg(F.collect_list(F.shiftleft("id", INDEX_BITS) + F.col("index")).alias("ids"))
-    return Stored(chunks.drop("words", "counts").join(ids.hint("merge"), "chunk", "left"))
-
-
 def _count_frequent_prefixes(shared: Broadcast, row: pa.RecordBatch) -> tuple:
     statistics, chunk = Statistics(*shared.value), Chunk.of(row, only_training=True)
     frequent, grams = statistics.is_frequent(chunk.ids), chunk.grams(statistics.order)
@@ -85,16 +49,16 @@ def _count_frequent_prefixes(shared: Broadcast, row: pa.RecordBatch) -> tuple:
     return np.unique(np.concatenate(prefixes).view(np.int64), return_counts=True)
 
 
-def _statistics(vocabulary: DataFrame, chunks: DataFrame, order: int, smoothing: float) -> Statistics:
-    steps = vocabulary.groupBy("count").agg(F.min("id").alias("id"), F.count("*").alias("words")).toArrow().sort_by("id")
-    first_ids, counts, words = (np.append(0, steps[name].to_numpy()) for name in ("id", "count", "words"))
+def _statistics(steps: pa.Table, chunks: DataFrame, order: int, smoothing: float) -> Statistics:
+    """Of each length at most ``_MAX_CROWDED`` contexts can be crowded, which bounds what is collected here."""
+    first_ids, counts, words = (np.append(0, steps[name].to_numpy()) for name in ("first_id", "count", "n_words"))
     n_tokens = int(counts @ words)
     n_shards, crowd = max(1, math.ceil(n_tokens / SHARD_TOKENS)), max(SHARD_TOKENS // 8, n_tokens // _MAX_CROWDED)
     statistics = Statistics(order, smoothing, n_tokens, int(words.sum()), n_shards, first_ids, counts, crowd)
     if counts.max() <= crowd:
         return statistics
     counter = partial(_count_frequent_prefixes, chunks.sparkSession.sparkContext.broadcast(tuple(statistics)))
-    prefixes = map_batches(chunks, counter, "prefix long, uses long", _row_by_row)
+    prefixes = map_batches(chunks, counter, "prefix long, uses long", row_by_row)
     totals = prefixes.groupBy("prefix").agg(F.sum("uses").alias("uses"))
     crowded = totals.where(F.col("uses") > crowd).toArrow().sort_by("prefix")
     return statistics._replace(crowded=crowded["prefix"].to_numpy(), crowded_counts=crowded["uses"].to_numpy())
@@ -181,19 +145,17 @@ class LanguageModel:
     empty text is just that mark. Repeated rows count as often as they occur. Without training tokens every token is
     unknown and has probability 1.
 
-    ``vocabulary`` lists ``word, count, id``, and ``shards`` the ``path, n_grams, n_bytes`` of the trie files.
+    ``shards`` lists the ``path, n_grams, n_bytes`` of the trie files.
     """
 
     def __init__(self, docs: DataFrame, learn_from: Column | None = None, order: int = 3, smoothing: float = 8.0):
         if order < 2 or smoothing <= 0:
             raise ValueError("The order must be at least 2 and the smoothing positive.")
         spark = docs.sparkSession
-        with _chunks(docs, F.lit(True) if learn_from is None else learn_from) as chunks:
-            uses = chunks.rows.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where("count > 0")
-            self._words = Numbered(uses.groupBy("word").agg(F.sum("count").alias("count")), F.desc("count"), "word")
-            self.vocabulary = self._words.rows.selectExpr("word", "count", "position + 1 AS id")
-            self._own_chunks = _with_ids(chunks.rows, self.vocabulary).rows
-        statistics = _statistics(self.vocabulary, self._own_chunks, order, smoothing)
+        with tokenise(docs, F.lit(True) if learn_from is None else learn_from) as chunks:
+            self._vocabulary = Vocabulary(chunks)
+            self._own_chunks = self._vocabulary.encode(chunks).rows
+        statistics = _statistics(self._vocabulary.steps, self._own_chunks, order, smoothing)
         self.order, self.n_tokens = order, statistics.n_tokens
         self._statistics = shared = spark.sparkContext.broadcast(tuple(statistics))
         self._folder = scratch_folder(spark, "trie")
@@ -212,7 +174,7 @@ class LanguageModel:
         """One row for the n-grams of each chunk and shard, with their training counts or the chunk to answer to."""
         words = ", ".join(f"{name} binary" for name in _gram_columns(self.order))
         schema = f"shard long, {words}, {'counts binary' if counting else 'chunk long'}"
-        return map_batches(chunks, partial(_deal_grams, self._statistics, counting), schema, _row_by_row)
+        return map_batches(chunks, partial(_deal_grams, self._statistics, counting), schema, row_by_row)
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for every row, by default of the table the model was given.
@@ -221,8 +183,8 @@ class LanguageModel:
         """
         chunks = self._own_chunks
         if docs is not None:
-            with _chunks(docs, F.lit(False)) as tokenised:
-                chunks = _with_ids(tokenised.rows, self.vocabulary).rows
+            with tokenise(docs, F.lit(False)) as tokenised:
+                chunks = self._vocabulary.encode(tokenised).rows
         paths = broadcast_if_few(self.shards.select("shard", "path"), self._shards.count)
         # Any task can open any shard, so the questions to a popular one may be split.
         asked = self._parcels(chunks, counting=False).join(paths, "shard", "left").hint("rebalance", "shard")
@@ -232,10 +194,10 @@ class LanguageModel:
         in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
         answers = Stored(found).rows.groupBy("chunk").agg(in_order.alias("answers"))
         answered = chunks.join(answers.hint("merge"), "chunk")
-        return map_batches(answered, partial(_add_up, self._statistics), _SCORES, _row_by_row)
+        return map_batches(answered, partial(_add_up, self._statistics), _SCORES, row_by_row)
 
     def release(self) -> None:
         """Give back the space of the trie and the vocabulary. Results of :meth:`score` stay readable."""
         self._folder.remove()
         self._shards.release()
-        self._words.release()
+        self._vocabulary.release()

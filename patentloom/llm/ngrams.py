@@ -9,8 +9,6 @@ import pyarrow as pa
 from patentloom.llm.arrays import from_lists, hash_rows, row_keys, run_offsets, to_offsets
 from patentloom.llm.packing import unpack
 
-# A chunk's words and their ids travel as one number: the id above this bit, the word's index in the chunk below.
-INDEX_BITS = 26
 _PSEUDO_COUNT = 0.1
 _CODES = 254
 
@@ -95,10 +93,10 @@ class Chunk(NamedTuple):
 
     @classmethod
     def of(cls, row: pa.RecordBatch, only_training: bool = False) -> Self:
-        """Unpack a row of ``lengths``, ``training``, ``codes`` and ``ids``."""
-        codes, known, lengths = unpack(row["codes"])[0], from_lists(row["ids"])[0], from_lists(row["lengths"])[0]
-        ids = np.zeros(codes.max() + 1, np.int64)
-        ids[known & (1 << INDEX_BITS) - 1] = known >> INDEX_BITS
+        """Unpack a chunk that the vocabulary has encoded."""
+        codes, entries, lengths = unpack(row["codes"])[0], unpack(row["entries"])[0], from_lists(row["lengths"])[0]
+        ids = np.empty_like(entries)
+        ids[entries] = unpack(row["ids"].flatten())[0]
         if only_training:
             training = from_lists(row["training"])[0]
             codes, lengths = codes[np.repeat(training, lengths)], lengths[training]

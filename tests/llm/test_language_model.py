@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.llm import language_model, queries
+from patentloom.llm import language_model, queries, vocabulary
 from patentloom.llm.definitions import UNIGRAM_SCORES_SQL
 from patentloom.llm.language_model import LanguageModel
 from tests.checks import bag
@@ -49,6 +49,7 @@ def brute_force(training: list[str], order: int, quantise: bool):
 @pytest.mark.parametrize(("order", "shard_tokens"), [(2, 1_000_000), (3, 200), (4, 40)])
 def test_scores_equal_brute_force_however_the_trie_is_sharded(spark, monkeypatch, order, shard_tokens):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
+    monkeypatch.setattr(vocabulary, "PART_BYTES", 10 * shard_tokens)
     training = [*TEXTS, "", None, TEXTS[0]]
     model = LanguageModel(documents(spark, enumerate(training)), order=order, smoothing=SMOOTHING)
     unseen = [f"OF the same unheard{seed} of the {prose(seed, 2)}" for seed in range(300, 330)]
