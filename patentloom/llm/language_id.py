@@ -1,6 +1,5 @@
 """Language identification word by word, for texts that may switch language, with a conditional random field."""
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
