@@ -7,8 +7,9 @@ follows from the states of shorter prefixes (Berglund and van der Merwe, 2023).
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,11 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import distinct, from_binary, from_lists, run_offsets, to_binary, to_lists
+from patentloom.llm.arrays import distinct, from_binary, run_offsets, to_binary, to_lists, to_offsets
 from patentloom.llm.frames import at_least, limit_batches, map_batches, texts_of
 from patentloom.storage.files import read_text
 
 _TRIE_BYTES = 8 << 20
+_DECODED_ROWS = 256
 _REMEMBERED_PAIRS = 1 << 17
 # Unicode's white space, and the bytes that these characters end with in UTF-8.
 _SPACE_POINTS = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -156,30 +158,59 @@ def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def _encode(shared: Broadcast, batch: pa.RecordBatch) -> tuple:
-    merges = Merges(*shared.value)
+def _words(merges: Merges, fragments: pa.Array) -> pa.ListArray:
+    """The words and special tokens of each fragment."""
     find_words = re.compile(merges.word_pattern).findall
     special = re.compile("({})".format("|".join(map(re.escape, sorted(merges.specials, reverse=True))) or "(?!)"))
 
-    def cut(fragment: str) -> list[str]:
+    def cut(spelling: bytes) -> list[str]:
+        fragment = spelling.decode(errors="replace")
         if not special.search(fragment):
             return find_words(fragment)
         parts = special.split(fragment)
         return [word for part in parts for word in ([part] if part in merges.specials else find_words(part))]
 
+    return _in_pieces(map(cut, fragments.to_numpy(zero_copy_only=False)), pa.binary())
+
+
+def _in_pieces(lists: Iterator[Sequence], element: pa.DataType) -> pa.ListArray:
+    """Python lists as an Arrow column, converted a few at a time so that they never pile up as objects."""
+    pieces = iter(lambda: list(islice(lists, 4096)), [])
+    return pa.chunked_array((pa.array(piece, pa.list_(element)) for piece in pieces), pa.list_(element)).combine_chunks()
+
+
+def _expanded(tokens: pa.ListArray, indexes: pa.Array, borders: np.ndarray) -> pa.ListArray:
+    """The tokens of larger units, each of which consists of the ``indexes`` between two ``borders``."""
+    taken = tokens.take(indexes)
+    return to_lists(taken.values, taken.offsets.to_numpy()[borders])
+
+
+def _decode(spellings: pa.BinaryArray, lists: pa.ListArray) -> pa.StringArray:
+    ids = lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings))), ids, None)
+    offsets = to_offsets(lists.value_lengths().fill_null(0).to_numpy())
+    texts = pc.binary_join(to_lists(spellings.take(known).fill_null(b""), offsets), b"")
+    return pa.array([text.as_py().decode(errors="replace").encode() for text in texts], pa.string())
+
+
+def _encode(shared: Broadcast, decoded: bool, batch: pa.RecordBatch) -> list:
+    merges = Merges(*shared.value)
+    # What Arrow kept from the last batch would come on top of the Python objects of this one.
+    pa.default_memory_pool().release_unused()
     fragments, offsets = _fragments(batch["text"])
-    spelt = fragments.dictionary.to_numpy(zero_copy_only=False)
-    split = pa.array((cut(fragment.decode(errors="replace")) for fragment in spelt), pa.list_(pa.binary()), size=len(spelt))
+    split = _words(merges, fragments.dictionary)
     words = split.flatten().dictionary_encode()
-    spelt = words.dictionary.to_numpy(zero_copy_only=False)
-    encoded = dict(merges.encode_words(spelt))
-    encoded.update((name.encode(), (token,)) for name, token in merges.specials.items())
-
-    tokens = pa.array([encoded[word] for word in spelt], pa.list_(pa.int32()))
-    for indexes, borders in ((words.indices, split.offsets.to_numpy()), (fragments.indices, offsets)):
-        taken = tokens.take(indexes)
-        tokens = to_lists(taken.values, taken.offsets.to_numpy()[borders])
-    return batch["doc_id"], tokens.value_lengths(), tokens
+    specials = {name.encode(): (token,) for name, token in merges.specials.items()}
+    walked = merges.encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+    tokens = _in_pieces((specials.get(word, ids) for word, ids in walked), pa.int32())
+    tokens = tokens.take(pc.rank(words.dictionary).to_numpy() - 1)
+    tokens = _expanded(_expanded(tokens, words.indices, split.offsets.to_numpy()), fragments.indices, offsets)
+    columns = [batch["doc_id"], tokens.value_lengths(), tokens]
+    if decoded:
+        spellings = pa.array(merges.spellings, pa.binary())
+        pieces = (tokens.slice(start, _DECODED_ROWS) for start in range(0, len(tokens), _DECODED_ROWS))
+        columns.append(pa.concat_arrays([_decode(spellings, piece) for piece in pieces]))
+    return columns
 
 
 class Tokenizer:
@@ -189,15 +220,17 @@ class Tokenizer:
         limit_batches(spark)
         merges = Merges.parse(read_text(spark, path))
         self._merges = spark.sparkContext.broadcast(tuple(merges))
-        self._spellings = spark.sparkContext.broadcast(pa.array([*merges.spellings, b""], pa.binary()))
+        self._spellings = spark.sparkContext.broadcast(pa.array(merges.spellings, pa.binary()))
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, decoded: bool = False) -> DataFrame:
         """``doc_id, n_tokens, token_ids`` for every row, without a shuffle.
 
-        A null or empty text has no tokens. A special token written out in a text becomes its id.
+        A null or empty text has no tokens. A special token written out in a text becomes its id. If asked, the column
+        ``decoded`` follows; it equals :meth:`decode` of the ids, but needs no second Python worker per task.
         """
-        schema = "doc_id long, n_tokens long, token_ids array<int>"
-        return map_batches(texts_of(docs), partial(_encode, self._merges), schema, partial(at_least, _TRIE_BYTES))
+        schema = "doc_id long, n_tokens long, token_ids array<int>" + (", decoded string" if decoded else "")
+        encoder = partial(_encode, self._merges, decoded)
+        return map_batches(texts_of(docs), encoder, schema, partial(at_least, _TRIE_BYTES))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The text of a list of ids. Null and unknown ids add nothing, and bytes that are not UTF-8 become U+FFFD."""
@@ -205,10 +238,6 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            (ids, offsets), unknown = from_lists(lists), len(spellings.value) - 1
-            known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-            data, borders = from_binary(spellings.value.take(known))
-            texts = to_binary(data, borders[offsets]).to_numpy(zero_copy_only=False)
-            return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+            return _decode(spellings.value, lists)
 
         return decoded(token_ids)

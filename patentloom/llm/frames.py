@@ -113,6 +113,8 @@ def map_batches(
     def mapped(batches: Batches) -> Batches:
         for batch in regroup(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_arrays(list(function(batch)), schema=layout)
+        # Workers are reused, and would carry their greatest need into every later stage.
+        pa.default_memory_pool().release_unused()
 
     mapped.__name__ = getattr(function, "func", function).__name__
     return rows.mapInArrow(mapped, schema)
