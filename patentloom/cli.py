@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +37,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """By name, every public function of the job modules that takes a session and returns a DataFrame."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -66,10 +66,10 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="patentloom", description="Patent analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -88,14 +88,15 @@ def _print_outputs(spark: SparkSession, options: dict) -> None:
                 print(f"{name}: {path}")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> int:
     """Run one job and return the exit status. Its scratch space is given back at the end."""
-    options = vars(_parser().parse_args(arguments))
+    available = jobs(modules)
+    options = vars(_parser(available).parse_args(arguments))
     name, show, parquet, csv = (options.pop(option) for option in ("job", "show", "parquet", "csv"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         with scratch_scope():
-            result = jobs()[name](build_session(), **options)
+            result = available[name](build_session(), **options)
             if parquet:
                 result.write.parquet(parquet)
             elif csv:
