@@ -27,7 +27,9 @@ _TRIE_BYTES = 8 << 20
 _DECODED_ROWS = 256
 _REMEMBERED_PAIRS = 1 << 17
 # Unicode's white space, and the bytes that these characters end with in UTF-8.
-_SPACE_POINTS = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_SPACE_POINTS = (
+    *range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+)
 _SPACES = "".join(map(chr, _SPACE_POINTS))
 _SPACE_ENDS = sorted({space.encode()[-1] for space in _SPACES})
 # How byte-level tokenizers cut a text into words; L, N and S stand for letters, numbers and white space.
@@ -86,7 +88,9 @@ class Merges(NamedTuple):
         ids = settings["model"]["vocab"]
         specials = {token["content"]: token["id"] for token in settings["added_tokens"]}
         unprinted = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
-        spelt = {token: name.translate(unprinted).encode("latin-1") for name, token in ids.items() if name not in specials}
+        spelt = {
+            token: name.translate(unprinted).encode("latin-1") for name, token in ids.items() if name not in specials
+        }
         singles = {spelling: token for token, spelling in spelt.items() if len(spelling) == 1}
         if len(singles) != 256:
             raise ValueError("The vocabulary lacks some single bytes.")
@@ -176,7 +180,9 @@ def _words(merges: Merges, fragments: pa.Array) -> pa.ListArray:
 def _in_pieces(lists: Iterator[Sequence], element: pa.DataType) -> pa.ListArray:
     """Python lists as an Arrow column, converted a few at a time so that they never pile up as objects."""
     pieces = iter(lambda: list(islice(lists, 4096)), [])
-    return pa.chunked_array((pa.array(piece, pa.list_(element)) for piece in pieces), pa.list_(element)).combine_chunks()
+    return pa.chunked_array((pa.array(piece, pa.list_(element)) for piece in pieces), pa.list_(element)).combine_chunks(
+        
+    )
 
 
 def _expanded(tokens: pa.ListArray, indexes: pa.Array, borders: np.ndarray) -> pa.ListArray:

@@ -11,10 +11,13 @@ words AS (
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE {_WORDS},
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(words[2:]) AS next_word FROM words),
-shingles AS (SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle FROM placed WHERE next_word NOT NULL OR n = 1),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle FROM placed WHERE next_word NOT NULL OR n = 1
+),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
 ),
 links AS MATERIALIZED (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
@@ -50,7 +53,8 @@ tokens AS (SELECT doc_id, held_out, unnest(list_append(words, ' ')) AS token FRO
 counts AS (SELECT token, count(*) AS uses FROM tokens WHERE NOT held_out GROUP BY token)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known,
     (SELECT coalesce(sum(uses), 0) FROM counts)::BIGINT AS train_tokens,
-    sum(log10((coalesce(uses, 0) + 0.1) / (SELECT coalesce(sum(uses), 0) + 0.1 * (count(*) + 1) FROM counts))) AS base_score
+    sum(log10((coalesce(uses, 0) + 0.1) / (SELECT coalesce(sum(uses), 0) + 0.1 * (count(*) + 1) FROM counts)))
+        AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 """
 """All columns of ``language_model_scores`` but ``score``. It also reads ``folds``, a table of ``doc_id, held_out``."""

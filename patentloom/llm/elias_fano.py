@@ -14,7 +14,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class EliasFano:
-    """An encoded sequence. Opening it builds the select directories of the high bits; the low bits stay where they are."""
+    """An encoded sequence. Opening it indexes the high bits for selection; the low bits stay where they are."""
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
         self._width = int(low[0])
@@ -35,7 +35,7 @@ class EliasFano:
         """The index of the first value that reaches each target, or the length of the sequence if none does."""
         high, low = targets >> self._width, targets & (1 << self._width) - 1
         found, ends = self._below.take(high, mode="clip"), self._below.take(high + 1, mode="clip")
-        # The values with the target's high bits are bisected. Sorted by the steps they need, the open searches are a slice.
+        # Bisect the values with the target's high bits. Sorted by the steps they need, open searches form a slice.
         steps = np.frexp(ends - found)[1].astype(np.uint8)
         order = np.argsort(steps, kind="stable")
         first_open = np.bincount(steps).cumsum()[:-1]

@@ -107,8 +107,10 @@ class LanguageTagger(NamedTuple):
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> DataFrame:
-    """``lang, text, rank, learner``: distinct texts picked by hash and dealt so that each learner sees each language."""
-    shares = F.create_map(*(F.lit(value) for lang, count in counts.items() for value in (lang, 2 * per_language / count)))
+    """``lang, text, rank, learner``: distinct texts picked by hash, dealt so that each learner sees all languages."""
+    shares = F.create_map(
+        *(F.lit(value) for lang, count in counts.items() for value in (lang, 2 * per_language / count))
+    )
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     drawn = labelled.where(lot < shares[F.col("lang")]).where(F.col("text").rlike(r"\p{L}")).distinct()
     language = Window.partitionBy("lang")
@@ -117,7 +119,8 @@ def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> D
     )
     first = F.col("rank") % _LEARNERS
     learners = F.sequence(first, F.lit(_LEARNERS - 1), F.least("drawn", F.lit(_LEARNERS)).cast("int"))
-    return ranked.where(F.col("rank") < per_language).select("lang", "text", "rank", F.explode(learners).alias("learner"))
+    chosen = ranked.where(F.col("rank") < per_language)
+    return chosen.select("lang", "text", "rank", F.explode(learners).alias("learner"))
 
 
 def _epoch(sample: DataFrame, languages: list[str], field: Field, epoch: int) -> Field:

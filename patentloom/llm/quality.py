@@ -103,7 +103,9 @@ def _logistic_terms(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray,
     softplus = np.logaddexp(0, margins)
     chances = np.exp(margins - softplus)
     hessian = (inputs.T * (counts * chances * (1 - chances))) @ inputs
-    return np.hstack([counts @ (softplus - targets * margins), (counts * (chances - targets)) @ inputs, hessian.ravel()])
+    return np.hstack(
+        [counts @ (softplus - targets * margins), (counts * (chances - targets)) @ inputs, hessian.ravel()]
+    )
 
 
 def _minimise(mean_terms: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:

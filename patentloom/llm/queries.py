@@ -91,7 +91,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     ids, offsets = from_lists(lists)
     little_endian = ids.astype("<u4")
-    return pa.array([hashlib.sha256(little_endian[start:end]).hexdigest() for start, end in pairwise(offsets)], "string")
+    return pa.array(
+        [hashlib.sha256(little_endian[start:end]).hexdigest() for start, end in pairwise(offsets)], "string"
+    )
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:

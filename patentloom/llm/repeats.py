@@ -37,7 +37,7 @@ def _paragraphs(min_words: int, docs: DataFrame) -> DataFrame:
 def similar_paragraphs(
     docs: DataFrame, min_words: int = 50, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
-    """``doc, line, first_doc, first_line`` for each paragraph that resembles an earlier one, directly or through others.
+    """``doc, line, first_doc, first_line`` for each paragraph that is not the first of its cluster.
 
     A paragraph is a line of at least ``min_words`` words. Two are linked if the Jaccard similarity of their word
     shingles reaches ``threshold``; the MinHash bands are tuned to find such a pair with probability ``recall`` at

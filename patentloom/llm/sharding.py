@@ -65,7 +65,10 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column, ord
         raise ValueError("There must be at least one shard.")
     weight = F.greatest(size.cast("long"), F.lit(0))
     wrapped = rows.select(
-        F.struct(group.alias("value")).alias("group"), weight.alias("size"), order.alias("order"), F.struct("*").alias("row")
+        F.struct(group.alias("value")).alias("group"),
+        weight.alias("size"),
+        order.alias("order"),
+        F.struct("*").alias("row"),
     )
     with (
         Stored(wrapped) as items,

@@ -116,7 +116,9 @@ def _substitute(text: str, edits: list[dict]) -> str:
 
 def _detect(batch: pa.RecordBatch) -> list:
     suspects = batch.filter(pc.match_substring_regex(batch["text"], TRIGGER))
-    found = [(row, *mention) for row, text in enumerate(suspects["text"].to_pylist()) for mention in find_mentions(text)]
+    found = [
+        (row, *mention) for row, text in enumerate(suspects["text"].to_pylist()) for mention in find_mentions(text)
+    ]
     rows, *columns = ([mention[field] for mention in found] for field in range(5))
     return [suspects["doc"].take(pa.array(rows, pa.int32())), *columns]
 
@@ -145,7 +147,9 @@ def assign_surrogates(mentions: DataFrame, key: bytes | None = None) -> DataFram
         key = key or repr([entities.figures[name] for name in secrets]).encode()
         pending, taken, unassigned, assigned = entities.rows, entities.rows.select("value"), entities.count, []
         for attempt in count():
-            proposals = map_batches(pending, partial(_propose_all, key, attempt), "kind string, value string, surrogate string")
+            proposals = map_batches(
+                pending, partial(_propose_all, key, attempt), "kind string, value string, surrogate string"
+            )
             free = proposals.join(taken.toDF("surrogate"), "surrogate", "left_anti")
             winners = free.groupBy("surrogate").agg(F.min(F.struct("kind", "value")).alias("entity"))
             won = Stored(winners.select("entity.*", "surrogate"))
@@ -171,7 +175,9 @@ def surrogate_texts(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     different ones; see :func:`assign_surrogates`. Texts without entities, null ones among them, stay as they are.
     """
     noted, text = _with_edits(texts_of(docs), key)
-    return noted.select("row.doc_id", text.alias("text"), F.coalesce(F.array_size("edits"), F.lit(0)).alias("n_entities"))
+    return noted.select(
+        "row.doc_id", text.alias("text"), F.coalesce(F.array_size("edits"), F.lit(0)).alias("n_entities")
+    )
 
 
 def pseudonymise(docs: DataFrame, key: bytes | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def collisions(items: DataFrame, n_keys: int) -> Stored:
 
 
 def shared_buckets(items: DataFrame, n_keys: int) -> Stored:
-    """The :func:`collisions` of ``id, weight, buckets``, each with its bucket's ``size`` and least id, the ``leader``."""
+    """The :func:`collisions` of ``id, weight, buckets``, with each bucket's ``size`` and least id, its ``leader``."""
     with collisions(items.select("id", "weight", "buckets"), n_keys) as members:
         buckets = members.rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
         return Stored(skew_join(members.rows, buckets, "bucket"))

@@ -134,7 +134,9 @@ class Vocabulary:
     def encode(self, chunks: Stored) -> Stored:
         """The chunks with the packed ``ids`` of their words, 0 for unknown ones, in place of their dictionaries."""
         asked = self._parcels(chunks).drop("counts").groupBy("part")
-        found = asked.cogroup(self._parts.rows.groupBy("part")).applyInArrow(_find_ids, "chunk long, part long, ids binary")
+        found = asked.cogroup(self._parts.rows.groupBy("part")).applyInArrow(
+            _find_ids, "chunk long, part long, ids binary"
+        )
         ids = found.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("part", "ids")))["ids"].alias("ids"))
         return Stored(chunks.rows.drop(*_DICTIONARY).join(ids.hint("merge"), "chunk"))
 

@@ -38,7 +38,8 @@ def test_the_trie_walk_encodes_words_as_the_library_does(merges, library, spelt)
 
 def test_odd_texts_encode_as_the_library_does_and_come_back(spark, library):
     random = np.random.default_rng(0)
-    pieces = ["a", "the", " ", "  ", "\n", "\t", "\xa0", "à", " ", "\x1c", "\x85", "'s", "'", "1", "!", "😀", "<|endoftext|>", "<|"]
+    pieces = ["a", "the", " ", "  ", "\n", "\t", "\xa0", "à", "\u2003", "\x1c", "\x85"]
+    pieces += ["'s", "'", "1", "!", "😀", "<|endoftext|>", "<|"]
     mixtures = ["".join(random.choice(pieces, 12)) for _ in range(3000)]
     every_character = " ".join(f"a{chr(point)}'s" for point in (*range(0xD800), *range(0xE000, 0x34000)))
     texts = [None, "", "\0", "a" * 100_000, " " * 5000, prose(0, 50_000), every_character, *mixtures]
@@ -62,7 +63,9 @@ def test_the_query_gives_the_checksums_of_the_library(spark, sample_dir, sample_
         ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
         return len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    assert bag(queries.token_digests(spark, sample_dir)) == bag((key, *checksums(text)) for key, text in sample_texts.items())
+    assert bag(queries.token_digests(spark, sample_dir)) == bag(
+        (key, *checksums(text)) for key, text in sample_texts.items()
+    )
 
 
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_json):

@@ -26,8 +26,12 @@ def matched_places(text: str, item: str) -> set[int]:
 def test_overlaps_with_substitutions_equal_brute_force(spark):
     items = dict(enumerate([prose(0, 13), prose(1, 20), prose(2, 150)]))
     leaks = [edited(items[seed % 3], seed, seed % 5 * (12 if seed % 3 == 2 else 1)) for seed in range(45)]
-    texts = {seed: f"{prose(seed + 10, 2 * seed)} {leak} {prose(seed + 99, seed % 4)}" for seed, leak in enumerate(leaks)}
-    matched = {(doc_id, item_id): matched_places(texts[doc_id], items[item_id]) for doc_id in texts for item_id in items}
+    texts = {
+        seed: f"{prose(seed + 10, 2 * seed)} {leak} {prose(seed + 99, seed % 4)}" for seed, leak in enumerate(leaks)
+    }
+    matched = {
+        (doc_id, item_id): matched_places(texts[doc_id], items[item_id]) for doc_id in texts for item_id in items
+    }
     expected = [(*pair, min(places), max(places), len(places)) for pair, places in matched.items() if places]
     found = benchmark_overlaps(documents(spark, texts.items()), documents(spark, items.items(), ITEMS))
     assert 25 < len(expected) < 45

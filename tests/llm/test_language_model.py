@@ -68,7 +68,9 @@ def test_a_pair_of_words_that_fills_the_corpus_is_spread_over_the_shards(spark,
     assert len(sizes) == 16 and max(sizes) < 1.2 * min(sizes)
 
 
-def test_the_query_equals_its_sql_and_beats_word_counts_on_held_out_text(spark, sample_dir, sample_database, sample_texts):
+def test_the_query_equals_its_sql_and_beats_word_counts_on_held_out_text(
+    spark, sample_dir, sample_database, sample_texts
+):
     folds = [{"doc_id": doc_id, "held_out": zlib.crc32(str(doc_id).encode()) % 10 == 0} for doc_id in sample_texts]
     expected = sample_database.register("folds", pa.Table.from_pylist(folds)).sql(UNIGRAM_SCORES_SQL).fetchall()
     rows = sorted(queries.language_model_scores(spark, sample_dir).collect())

@@ -22,7 +22,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir, sample_database):
     labels = dict(sample_database.sql("SELECT doc_id, quality FROM labels").fetchall())
     rows = queries.quality_scores(spark, sample_dir).collect()
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        hits = [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(hits) > 0.9
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.above_quantile for row in rows]) == pytest.approx(0.85, abs=0.005)
 

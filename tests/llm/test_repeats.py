@@ -17,7 +17,9 @@ def brute_force(texts: dict[int, str], size: int = 50) -> dict[int, list[str]]:
 
     seen, left = set(), {}
     for doc_id, text in sorted(texts.items()):
-        kept = [line for at, line in enumerate(text.split("\n")) if first.get((doc_id, at), (doc_id, at)) == (doc_id, at)]
+        kept = [
+            line for at, line in enumerate(text.split("\n")) if first.get((doc_id, at), (doc_id, at)) == (doc_id, at)
+        ]
         parts = words("\n".join(kept))
         windows = [tuple(parts[start : start + size]) for start in range(len(parts) - size + 1)]
         cut = {at for start, window in enumerate(windows) if window in seen for at in range(start, start + size)}

@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from patentloom.cli import main
 from patentloom.llm import queries
 from patentloom.llm.sharding import assign_shards, deal, write_shards
 from tests.checks import bag
@@ -44,6 +45,12 @@ def test_the_query_balances_bytes_and_keeps_equal_texts_together(spark, sample_d
     assert all(sorted(row.slot for row in shard) == list(range(len(shard))) for shard in shards)
 
 
+def test_the_job_runs_from_the_command_line(spark, data_root, tmp_path):
+    folder, result_dir = str(data_root / "sf0.001"), str(tmp_path / "result")
+    assert main(["document_shards", folder, "--shards", "3", "--parquet", result_dir], [queries]) == 0
+    assert bag(spark.read.parquet(result_dir).select("shard").distinct()) == bag([(0,), (1,), (2,)])
+
+
 def test_odd_rows_are_placed_and_written(spark, tmp_path):
     rows = [(1, "x" * 500_000), (2, "bb"), (2, "bb"), (None, "aaaa"), (4, "c"), (5, None), (6, None), (7, "")]
     assigned = by_text(documents(spark, rows), 3)

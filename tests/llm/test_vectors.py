@@ -30,7 +30,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     for pair in range(1200):
         one, across = np.linalg.qr(random.normal(size=(64, 2)))[0].T
         cosine = 0.950001 if pair < 1000 else 0.949999
-        rows += [(2 * pair, one.tolist()), (2 * pair + 1, (3 * (cosine * one + math.sqrt(1 - cosine**2) * across)).tolist())]
+        rows += [
+            (2 * pair, one.tolist()), (2 * pair + 1, (3 * (cosine * one + math.sqrt(1 - cosine**2) * across)).tolist())
+        ]
     linked = [row.vec_id for row in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect() if row.n_links]
     assert len(linked) >= 0.995 * 2000 and max(linked) < 2000
 
