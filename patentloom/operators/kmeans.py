@@ -31,7 +31,9 @@ def _centres(vectors: DataFrame, members: DataFrame, clusters: int) -> Snapshot:
 
 def _nearest(vectors: DataFrame, centres: DataFrame, lengths: dict[str, float]) -> DataFrame:
     """``item, cluster_id`` of the items that share a term with some centre."""
-    directions = centres.select("term", *((F.col(name) / (length or 1)).alias(name) for name, length in lengths.items()))
+    directions = centres.select(
+        "term", *((F.col(name) / (length or 1)).alias(name) for name, length in lengths.items())
+    )
     cosines = F.array(*(F.sum(F.ceil(F.col("weight") * F.col(name))) for name in lengths))
     scored = skew_join(vectors, directions, "term").groupBy("item").agg(cosines.alias("cosines"))
     return scored.selectExpr("item", "int(array_position(cosines, array_max(cosines)) - 1) AS cluster_id")

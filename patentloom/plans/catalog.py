@@ -27,7 +27,8 @@ _OWNER_TREND = """
     SELECT year, count(*) AS patent_count, count(owned) AS owned_count
     FROM patents
     JOIN (SELECT DISTINCT patent_id FROM patent_inventor) USING (patent_id)
-    LEFT JOIN (SELECT DISTINCT patent_id, true AS owned FROM patent_assignee WHERE company_id != :no_id) USING (patent_id)
+    LEFT JOIN (SELECT DISTINCT patent_id, true AS owned FROM patent_assignee WHERE company_id != :no_id)
+        USING (patent_id)
     WHERE CAST(year AS INT) BETWEEN :first AND :last
     GROUP BY year
 """

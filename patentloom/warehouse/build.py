@@ -155,7 +155,9 @@ def _measure_view(warehouse: Warehouse) -> DataFrame:
     """The figures of the relationships view from each patent's two link counts, without expanding their product."""
     sides = both_sides(warehouse.inventor_links, warehouse.company_links)
     is_inventor = F.col("side") == "inventor"
-    counts = sides.groupBy("patent_id").agg(F.count_if(is_inventor).alias("staff"), F.count_if(~is_inventor).alias("owners"))
+    counts = sides.groupBy("patent_id").agg(
+        F.count_if(is_inventor).alias("staff"), F.count_if(~is_inventor).alias("owners")
+    )
     return counts.where("staff > 0").selectExpr(
         f"'{RELATIONSHIPS}' AS table_name",
         "coalesce(sum(staff * greatest(owners, 1)), 0) AS row_count",

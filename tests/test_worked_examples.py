@@ -11,7 +11,9 @@ from tests.checks import bag
 from tests.inputs import write_part, write_tables
 
 TABLES = {
-    "raw_patents": [("1", "2019-3-1", "Pump"), ("2", "2025-01-07", "Valve"), ("3", "2025-02-30", "NA"), ("4", "2025-05-06", "Seal")],
+    "raw_patents": [
+        ("1", "2019-3-1", "Pump"), ("2", "2025-01-07", "Valve"), ("3", "2025-02-30", "NA"), ("4", "2025-05-06", "Seal")
+    ],
     "raw_abstracts": [("1", "It pumps.")],
     "raw_locations": [("us", "US"), ("de", "DE"), ("na", "NA")],
     "raw_inventors": [
@@ -54,7 +56,9 @@ ANSWERS = {
     "dashboard_country_share": [("US", 2, "66.7%"), ("DE", 1, "33.3%")],
     "dashboard_yearly_trend": [("2019", 1), ("2025", 2)],
     "dashboard_frame": [
-        *(("1", "Pump", "2019", "Ann Lee", name, country) for name in ("Acme", "ACME") for country in ("US", "US", "DE")),
+        *(
+            ("1", "Pump", "2019", "Ann Lee", name, country) for name in ("Acme", "ACME") for country in ("US", "US", "DE")
+        ),
         ("2", "Valve", "2025", "Ann Lee", "Unknown Assignee", "US"),
         ("2", "Valve", "2025", "Bo Ray", "Unknown Assignee", "Unknown"),
         ("4", "Seal", "2025", "Unknown Inventor", "Unknown Assignee", "Unknown"),
@@ -77,7 +81,9 @@ def test_job_gives_the_worked_answer(spark, folder, name):
 def test_an_inventor_listed_twice_in_the_older_layout_counts_once(spark, tmp_path):
     patents = [(str(number),) for number in range(101)]
     tables = {"raw_patents": patents, "raw_inventors": [(*patent, "a") for patent in patents]}
-    source_dir = write_tables(tmp_path, **tables, legacy_inventors=[("a", "Ann", "Lee", "US"), ("a", "A.", "Lee", "US")] * 2)
+    source_dir = write_tables(
+        tmp_path, **tables, legacy_inventors=[("a", "Ann", "Lee", "US"), ("a", "A.", "Lee", "US")] * 2
+    )
     found = catalog.legacy_query_catalog_run(spark, source_dir, only="prolific_by_country")
     assert bag(found) == bag([("prolific_by_country", 1, 101)])
 
@@ -108,5 +114,7 @@ def test_the_dashboard_of_a_source_folder_is_built_again_only_after_a_change(spa
     first = dashboard.dashboard_refresh(spark, folder)
     assert dashboard.dashboard_refresh(spark, folder).inputFiles() == first.inputFiles()
     write_part(folder, "raw_patents", [("5", "2020-01-01", "Gear")])
-    totals = [panels.where("label = 'Total Patents'").first() for panels in (first, dashboard.dashboard_refresh(spark, folder))]
+    totals = [
+        panels.where("label = 'Total Patents'").first() for panels in (first, dashboard.dashboard_refresh(spark, folder))
+    ]
     assert [total["amount"] for total in totals] == [3, 4]
