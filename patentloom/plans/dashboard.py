@@ -20,7 +20,7 @@ from patentloom.operators.ranking import top
 from patentloom.placeholders import UNKNOWN, UNKNOWN_ASSIGNEE, UNKNOWN_INVENTOR
 from patentloom.plans.counts import TOP, patents_per
 from patentloom.storage import files
-from patentloom.storage.scratch import materialize, shared_root
+from patentloom.storage.scratch import materialize, standing_folder
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
 from patentloom.warehouse.model import Location, Warehouse, open_warehouse
@@ -270,11 +270,10 @@ def dashboard_refresh(
     """All four panels of the stored warehouse for a range, by default from its first year to its last.
 
     Answers are kept in ``cache_dir``, by default inside the warehouse folder, and served from there to any session
-    until the warehouse changes. The warehouse of a source folder is kept there too, or else in the shared scratch
-    folder, until a source file's path, size or time changes.
+    until the warehouse changes. The warehouse of a source folder is kept there too, or else in the application's
+    scratch space, until a source file's path, size or time changes.
     """
-    reuse_dir = cache_dir or files.join(shared_root(spark), "patentloom", "dashboards")
-    warehouse = stored_warehouse(spark, location, legacy, reuse_dir=reuse_dir)
+    warehouse = stored_warehouse(spark, location, legacy, reuse_dir=cache_dir or standing_folder(spark, "dashboard"))
     cache_dir = cache_dir or files.join(warehouse.store.root, "dashboard")
     answer_dir = files.join(cache_dir, warehouse.store.identity, f"{years[0]}-{years[1]}" if years else "default")
     if "panels" not in (cache := Store(spark, answer_dir)):

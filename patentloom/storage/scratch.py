@@ -11,9 +11,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from patentloom.errors import StorageError
-from patentloom.storage.files import OwnFolder, join
+from patentloom.storage.files import OwnFolder, exists, join
 
 _open_scopes: list[list[OwnFolder]] = []
+_standing_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,6 +36,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
+def standing_folder(spark: SparkSession, purpose: str) -> str:
+    """The same scratch folder for every call of this application, until a scope gives it back."""
+    key = spark.sparkContext.applicationId, purpose
+    if key not in _standing_folders or not exists(spark, _standing_folders[key]):
+        _standing_folders[key] = scratch_folder(spark, purpose).path
+    return _standing_folders[key]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the scratch folders that this process made meanwhile.

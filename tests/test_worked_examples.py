@@ -57,7 +57,9 @@ ANSWERS = {
     "dashboard_yearly_trend": [("2019", 1), ("2025", 2)],
     "dashboard_frame": [
         *(
-            ("1", "Pump", "2019", "Ann Lee", name, country) for name in ("Acme", "ACME") for country in ("US", "US", "DE")
+            ("1", "Pump", "2019", "Ann Lee", name, country)
+            for name in ("Acme", "ACME")
+            for country in ("US", "US", "DE")
         ),
         ("2", "Valve", "2025", "Ann Lee", "Unknown Assignee", "US"),
         ("2", "Valve", "2025", "Bo Ray", "Unknown Assignee", "Unknown"),
@@ -114,7 +116,6 @@ def test_the_dashboard_of_a_source_folder_is_built_again_only_after_a_change(spa
     first = dashboard.dashboard_refresh(spark, folder)
     assert dashboard.dashboard_refresh(spark, folder).inputFiles() == first.inputFiles()
     write_part(folder, "raw_patents", [("5", "2020-01-01", "Gear")])
-    totals = [
-        panels.where("label = 'Total Patents'").first() for panels in (first, dashboard.dashboard_refresh(spark, folder))
-    ]
+    second = dashboard.dashboard_refresh(spark, folder)
+    totals = [panels.where("label = 'Total Patents'").first() for panels in (first, second)]
     assert [total["amount"] for total in totals] == [3, 4]
