@@ -3,29 +3,77 @@
 Values may hold quoted line ends, and Spark's CSV reader gives such a file to a single task. Here every file is
 read in ordinary splits and packed into chunks of lines instead. Each chunk says in which state it would end, inside
 or outside quotes, for either state that it might start in. A running pass over those two flags alone tells the true
-state at every border, and only the records that straddle a border are put together again.
+state at every border. A second scan then hands the chunks on in the task that read them: only the outlines and the
+chunks that share a record are shuffled.
 """
 
+import sys
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions import tsv
+from patentloom.operators.joins import broadcast_if_few, skew_join
+from patentloom.storage.scratch import Snapshot
 
-LINES_PER_CHUNK = 1024
+LINES_PER_CHUNK = 16_384
+BYTES_PER_CHUNK = 1 << 20
 _CHUNK_KEY = ["file_name", "chunk"]
-
-
-def _chunks(spark: SparkSession, path: str | list[str], lines_per_chunk: int) -> DataFrame:
-    """Runs of consecutive lines. ``chunk`` orders them within their file."""
+_CHUNK_SCHEMA = "file_name string, offset long, split_bytes long, part long, text binary"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+def _runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of rows that are equal in all columns."""
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(columns[0])])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], most_lines: int, most_bytes: int) -> Iterator[tuple[tuple, bytes]]:
+    """Consecutive lines with the key of their chunk, which depends on their place in the split and not on batches."""
+    split, lines_before, bytes_before = None, 0, 0
+    for batch in filter(len, batches):
+        for start, end in _runs(batch["file_name"].dictionary_encode().indices.to_numpy(), batch["offset"].to_numpy()):
+            current = tuple(batch[name][start].as_py() for name in ("file_name", "offset", "split_bytes"))
+            if current != split:
+                split, lines_before, bytes_before = current, 0, 0
+            lines = batch["line"][start:end]
+            sizes = pc.binary_length(lines).to_numpy()
+            places = bytes_before + np.cumsum(sizes, dtype=np.int64) - sizes
+            parts = (lines_before + np.arange(len(lines))) // most_lines + places // most_bytes
+            lines_before, bytes_before = lines_before + len(lines), bytes_before + int(sizes.sum())
+            for first, last in _runs(parts):
+                joined = pc.binary_join(pa.ListArray.from_arrays([first, last], lines), pa.scalar(b"", lines.type))
+                yield (*split, int(parts[first])), joined[0].as_py()
+
+
+def _chunks(spark: SparkSession, path: str | list[str], most_lines: int, most_bytes: int) -> DataFrame:
+    """Runs of consecutive lines, packed by the task that reads them. ``chunk`` orders them within their file."""
+    # Left unset, this follows the executors at hand, and two scans of one file could be split differently.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
+        F.col("_metadata.file_block_length").alias("split_bytes"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
+    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, pieces in groupby(_pieces(batches, most_lines, most_bytes), itemgetter(0)):
+            row = [*key, b"".join(piece for _, piece in pieces)]
+            yield pa.record_batch([[value] for value in row], ["file_name", "offset", "split_bytes", "part", "text"])
+
+    return lines.mapInArrow(pack, _CHUNK_SCHEMA).select(
+        "file_name", F.struct("offset", "part").alias("chunk"), "split_bytes", F.col("text").cast("string")
     )
-    chunk = F.struct("offset", F.expr(f"line DIV {lines_per_chunk}").alias("part")).alias("chunk")
-    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    return lines.groupBy("file_name", chunk).agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
 
 
 def _outlines(chunks: DataFrame) -> DataFrame:
@@ -34,6 +82,7 @@ def _outlines(chunks: DataFrame) -> DataFrame:
     is_blank = text.rlike(r"\A(?:\r?\n)*+\z")
     return chunks.select(
         *_CHUNK_KEY,
+        "split_bytes",
         is_blank.alias("is_blank"),
         tsv.ends_in_quotes(text).alias("open_from_outside"),
         tsv.ends_in_quotes(text, starts_in_quotes=True).alias("open_from_inside"),
@@ -66,6 +115,7 @@ def _borders(outlines: DataFrame) -> DataFrame:
         .withColumn("ends_open", ends_open)
         .select(
             *_CHUNK_KEY,
+            "split_bytes",
             "ends_open",
             spill.alias("spill"),
             F.coalesce(F.first("first_record").over(so_far), F.array()).alias("header"),
@@ -75,16 +125,53 @@ def _borders(outlines: DataFrame) -> DataFrame:
     )
 
 
-def dump_texts(spark: SparkSession, path: str | list[str], lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def _placed(chunks: DataFrame) -> tuple[DataFrame, bool]:
+    """The chunks with the columns of :func:`_borders`, and whether any record straddles a border. Scans them now.
+
+    Nearly all chunks begin and end with a record, so only each file's first chunk and the exceptions are looked up.
+    """
+    is_cut = F.col("ends_open") | ~F.col("spill").eqNullSafe(0)
+    borders = Snapshot(
+        _borders(_outlines(chunks)).where(F.col("has_header") | is_cut),
+        names=F.coalesce(F.sum(F.when(F.col("has_header"), F.size("header") + 1)), F.lit(0)),
+        cuts=F.count_if(is_cut),
+        straddling=F.count("closes_in"),
+    )
+    heads = borders.rows.where("has_header").selectExpr("file_name", "header", "chunk AS head", "split_bytes AS seen")
+    cuts = borders.rows.where(is_cut).select(*_CHUNK_KEY, "ends_open", "spill", "closes_in")
+    same_splits = (F.col("chunk.offset") != F.col("head.offset")) | (F.col("split_bytes") == F.col("seen"))
+    changed = F.raise_error(F.concat("file_name", F.lit(" or the size of its splits changed while it was read.")))
+    placed = (
+        skew_join(chunks, broadcast_if_few(heads, borders.figures["names"]), "file_name")
+        .join(broadcast_if_few(cuts, borders.figures["cuts"]), _CHUNK_KEY, "left")
+        .where(F.col("chunk") >= F.col("head"))
+        .withColumns(
+            {
+                "has_header": F.when(same_splits, F.col("chunk") == F.col("head")).otherwise(changed),
+                "spill": F.when(F.isnull("ends_open"), 0).otherwise(F.col("spill")),
+                "ends_open": F.coalesce("ends_open", F.lit(False)),
+            }
+        )
+    )
+    return placed, borders.figures["straddling"] > 0
+
+
+def dump_texts(
+    spark: SparkSession,
+    path: str | list[str],
+    lines_per_chunk: int = LINES_PER_CHUNK,
+    bytes_per_chunk: int = BYTES_PER_CHUNK,
+) -> DataFrame:
     """The texts (see :mod:`patentloom.sources.tsv`) of a dump, which is one file, a folder or a list of files."""
-    chunks = _chunks(spark, path, lines_per_chunk)
-    placed = chunks.join(_borders(_outlines(chunks)), _CHUNK_KEY)
+    placed, straddles = _placed(_chunks(spark, path, lines_per_chunk, bytes_per_chunk))
 
     spill, closes_in = F.col("spill"), F.col("closes_in")
     own_text = F.substr(F.col("text"), F.coalesce(spill, F.lit(0)) + 1).alias("text")
     complete = placed.where(closes_in.isNull() & spill.isNotNull()).select(
         "file_name", own_text, "header", "has_header", F.col("ends_open").alias("open_quote")
     )
+    if not straddles:
+        return complete
 
     opening = F.struct(closes_in.alias("meets_in"), own_text, "has_header")
     closing = F.struct(
@@ -108,3 +195,7 @@ def dump_columns(spark: SparkSession, path: str) -> list[str]:
     """The header names of a dump's first file. Only its first lines are read."""
     first_line = spark.read.text(path).where(F.col("value") != "").select(tsv.header(F.col("value"))).first()
     return first_line[0] if first_line else []
+
+
+# The task functions travel with the job, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

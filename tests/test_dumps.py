@@ -10,7 +10,7 @@ from patentloom.sources import tsv
 from patentloom.sources.dumps import dump_columns, dump_texts
 from patentloom.sources.layouts import Field
 from tests.brute_force import read_tsv
-from tests.checks import bag
+from tests.checks import bag, final_plan
 from tests.inputs import tsv_text
 
 HEADER = ["a", "b", "c"]
@@ -66,3 +66,23 @@ def test_compressed_parts_and_their_columns(spark, tmp_path):
     (tmp_path / "part-0.tsv.gz").write_bytes(gzip.compress(tsv_text(HEADER, rows, "\r\n", csv.QUOTE_ALL).encode()))
     assert dump_columns(spark, str(tmp_path)) == HEADER
     assert bag(tsv.read_fields(dump_texts(spark, str(tmp_path)), FIELDS).drop("file_name")) == bag(rows)
+
+
+def test_text_is_not_shuffled_and_chunks_are_bounded_in_bytes(spark, settings, tmp_path):
+    rows = [(str(number), "x" * 500, 'a "b"') for number in range(400)]
+    (tmp_path / "dump.tsv").write_text(tsv_text(HEADER, rows))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "50k"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    texts = dump_texts(spark, str(tmp_path), bytes_per_chunk=4000)
+    assert texts.selectExpr("max(length(text))").first()[0] < 4600
+    parsed = tsv.read_fields(texts, FIELDS).drop("file_name")
+    assert bag(parsed) == bag(rows)
+    assert "ShuffleQueryStage" not in final_plan(parsed)
+
+
+def test_splits_that_change_between_the_scans_fail_the_read(spark, settings, tmp_path):
+    (tmp_path / "dump.tsv").write_text(tsv_text(HEADER, [("1", "two\nlines", "3")] * 50))
+    texts = dump_texts(spark, str(tmp_path))
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    with pytest.raises(Exception, match="changed while it was read"):
+        tsv.read_fields(texts, FIELDS).collect()
