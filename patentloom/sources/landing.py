@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.errors import SourceError
+from patentloom.operators.joins import spread
 from patentloom.storage import files
 from patentloom.storage.scratch import materialize
 
@@ -140,6 +141,22 @@ def land_files(offered: DataFrame, raw_dir: str) -> DataFrame:
     return materialize(_land_all(plain.unionByName(needed), raw_dir))
 
 
+def read_landed(receipts: DataFrame, raw_dir: str) -> DataFrame:
+    """``file_name, content`` for the receipts of :func:`land_files`; null if a file is broken or not UTF-8."""
+    location = files.uri(receipts.sparkSession, raw_dir)
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = _open_location(location)
+        for receipt in (receipt for batch in batches for receipt in batch.to_pylist()):
+            name, content = receipt["file_name"], None
+            if receipt["origin"] != "broken":
+                content = b"".join(_blocks(system.open_input_stream(f"{folder}/{landed_name(name)}", compression=None)))
+            yield pa.record_batch({"file_name": [name], "content": pa.array([content], pa.binary())})
+
+    landed = spread(receipts, "file_name").mapInArrow(read_batches, "file_name string, content binary")
+    return landed.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+
+
 def unpack_archive(spark: SparkSession, archive_path: str, member: str, raw_dir: str) -> str:
     """Stream one member of a stored archive into ``raw_dir`` and return its path.
 

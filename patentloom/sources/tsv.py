@@ -81,6 +81,13 @@ def read_fields(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return records.where("is_data").select("file_name", *_values(fields))
 
 
+def checked_records(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The rows of :func:`split_records` as fields, with all that may speak against their file. Nothing is refused."""
+    lacking = unresolved([field for field in fields if field.required], F.col("header"))
+    records = split_records(texts, positions=_positions(fields), lacks_column=F.size(lacking) > 0)
+    return records.select("file_name", *_values(fields), "is_data", "lacks_column", "open_quote", "extra_fields")
+
+
 def _file_problem(fields: Sequence[Field], strictness: Strictness) -> Column:
     """Why a text's file is refused, as far as that shows without looking at each record; else null."""
     header = F.col("header")
