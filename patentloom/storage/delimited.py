@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patentloom.storage import files
+
 # Quotes are doubled, outer spaces stay, null is an empty field, and line ends inside values are left alone.
 _DIALECT = {
     "header": True,
@@ -23,8 +25,16 @@ def write_delimited(rows: DataFrame, folder: str, separator: str = ",") -> None:
     rows.write.options(**_DIALECT, sep=separator, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
-def read_delimited(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read back a comma-separated export."""
+def read_delimited(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read back a comma-separated export. Without a schema, its header names the columns and all are text."""
     # Unless told otherwise, the parser takes a NUL character inside quotes for an escape and drops it.
-    reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(folder, schema, multiLine=True, mode="FAILFAST")
+
+
+def as_one_text(spark: SparkSession, folder: str) -> str:
+    """The parts of a small export, in order and under one header."""
+    first, *others = (
+        files.read_text(spark, files.join(folder, part)) for part in files.list_names(spark, folder, "part-*")
+    )
+    return first + "".join(text.partition("\n")[2] for text in others)

@@ -65,6 +65,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         system.delete(partial, False)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet. Nothing is ever overwritten."""
+    system, located = _locate(spark, target)
+    system.mkdirs(located.getParent())
+    if system.exists(located) or not system.rename(_locate(spark, path)[1], located):
+        raise StorageError(f"Could not create {target}.")
+
+
 class OwnFolder:
     """A folder with a new, unique name, created here. The library removes no other folders."""
 
@@ -78,8 +86,7 @@ class OwnFolder:
 
     def publish(self, name: str, path: str) -> None:
         """Give something that was written into this folder its final, new path."""
-        if not self._system.rename(self._located.suffix(f"/{name}"), _locate(self._spark, path)[1]):
-            raise StorageError(f"Could not create {path}.")
+        move(self._spark, join(self.path, name), path)
 
     def remove(self) -> None:
         """Remove the folder with everything written into it."""

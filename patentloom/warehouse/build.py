@@ -81,13 +81,15 @@ def require_unique_patents(patents: DataFrame) -> None:
         raise RepeatedKeyError(f"The patent id {repeated['patent_id']!r} occurs {repeated['count']} times.")
 
 
-def _store(store: Store, derived: Warehouse, dimensions: list[Table], links: list[Table], slim: bool) -> None:
+def _store(
+    store: Store, derived: Warehouse, dimensions: list[Table], links: list[Table], slim: bool, export: bool = True
+) -> None:
     """Write a whole warehouse as one version. The links wait until the patent ids have proved unique."""
     patents = Table("patents", derived.patent_headers) if slim else patents_table(derived.patents)
     with store.revise(from_scratch=True) as revision:
 
         def writes(tables: list[Table]) -> list[partial]:
-            return [partial(table.write, revision, export=not slim) for table in tables]
+            return [partial(table.write, revision, export=export and not slim) for table in tables]
 
         def write_checked_links() -> None:
             require_unique_patents(derived.patent_headers)
@@ -96,17 +98,18 @@ def _store(store: Store, derived: Warehouse, dimensions: list[Table], links: lis
         run_together(store.spark, write_checked_links, *writes([patents, *dimensions]))
 
 
-def build_warehouse(sources: SourceFolder, store: Store, slim: bool = False) -> StoredWarehouse:
+def build_warehouse(sources: SourceFolder, store: Store, slim: bool = False, export: bool = True) -> StoredWarehouse:
     """Clean the sources and make the result the store's whole content.
 
     A ``slim`` warehouse serves a single report or dashboard run: it has no abstracts, year folders or CSV exports.
+    Without ``export``, only the CSV exports are left out.
     """
     derived = DerivedWarehouse(sources)
     with closing(sources):
         required = [layouts.PATENTS, layouts.INVENTORS, layouts.ASSIGNEES, *([] if slim else [layouts.ABSTRACTS])]
         sources.preload(required, optional=[layouts.LOCATIONS, layouts.ASSIGNEE_NAMES])
         dimensions = [inventors_table(derived.inventors_with_parts), Table("companies", derived.companies)]
-        _store(store, derived, dimensions, link_tables(derived), slim)
+        _store(store, derived, dimensions, link_tables(derived), slim, export)
     return StoredWarehouse(store)
 
 
