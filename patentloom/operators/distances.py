@@ -1,18 +1,79 @@
-"""Breadth-first search."""
+"""Shortest distances from one member of a network.
 
+Most members lie within a few steps and are reached level by level. What is left then are long, thin tails, where a
+pass per level would find next to nobody. Those are partitioned by tail, and each task walks as far as its part leads.
+"""
+
+import heapq
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import union_all
+from patentloom.operators.components import representatives
+from patentloom.operators.joins import skew_join, union_all
 from patentloom.operators.network import Network
-from patentloom.storage.scratch import Snapshot
+from patentloom.storage.scratch import Snapshot, materialize
+
+SINGLE_LEVELS = 12
+_UNREACHED = np.iinfo(np.int64).max
+
+
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes to which one partition's edges give a shorter way than the known one, with its ``hops``."""
+    if not (edges := [batch for batch in batches if batch.num_rows]):
+        return
+    table = pa.Table.from_batches(edges)
+    coded = pa.concat_arrays(table["one"].chunks + table["other"].chunks).dictionary_encode()
+    ends = coded.indices.to_numpy()
+    known = np.empty(len(coded.dictionary), np.int64)
+    known[ends] = pa.concat_arrays(table["to_one"].chunks + table["to_other"].chunks).fill_null(_UNREACHED).to_numpy()
+    neighbours = np.roll(ends, len(table))[np.argsort(ends)]
+    starts = np.r_[0, np.cumsum(np.bincount(ends))]
+
+    hops, reached = known.copy(), np.flatnonzero(known < _UNREACHED)
+    waiting = sorted(zip(known[reached].tolist(), reached.tolist(), strict=True))
+    while waiting:
+        so_far, node = heapq.heappop(waiting)
+        around = neighbours[starts[node] : starts[node + 1]]
+        for nearer in around[hops[around] > so_far + 1].tolist():
+            hops[nearer] = so_far + 1
+            heapq.heappush(waiting, (so_far + 1, nearer))
+    improved = np.flatnonzero(hops < known)
+    yield pa.record_batch({"node": coded.dictionary.take(improved), "hops": hops[improved]})
 
 
-def distances(network: Network, source: str | None = None) -> DataFrame:
+def _steps_beyond(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """``member, steps`` from the nearest member of the frontier. A step is two hops: to a group and on to a member."""
+    as_node = {name: F.concat(F.lit(name[0]), name) for name in ("member", "group")}
+    edges = materialize(memberships.select(as_node["member"].alias("one"), as_node["group"].alias("other")))
+    best = materialize(frontier.select(as_node["member"].alias("node"), F.lit(0).cast("long").alias("hops")))
+    tails = materialize(representatives(edges))
+    entered = tails.join(best, "node", "left_semi").select("root").distinct()
+    edges = materialize(skew_join(edges, skew_join(tails, entered, "root", "left_semi").toDF("one", "root"), "one"))
+
+    while True:
+        seeded = skew_join(edges, best.toDF("one", "to_one"), "one", "left")
+        seeded = skew_join(seeded, best.toDF("other", "to_other"), "other", "left")
+        # The rebalance cuts a tail that is too large for one task, which then takes further passes.
+        walked = seeded.hint("rebalance", "root").mapInArrow(_walk, "node string, hops long")
+        shorter = Snapshot(walked, count=F.count("*"))
+        if not shorter.figures["count"]:
+            members = best.where("hops > 0 AND hops % 2 = 0")
+            return members.selectExpr("substr(node, 2) AS member", "int(hops DIV 2) AS steps")
+        best = materialize(best.unionByName(shorter.rows).groupBy("node").agg(F.min("hops").alias("hops")))
+
+
+def distances(network: Network, source: str | None = None, single_levels: int = SINGLE_LEVELS) -> DataFrame:
     """``member, distance``: the fewest steps from ``source``, by default the member with most groups, or null.
 
     A step from one level can only reach the level before, the same or the next. So a pass reads two levels and
-    writes one, however many members have been reached.
+    writes one, however many members have been reached. After ``single_levels`` of them the tails are walked; the
+    result does not depend on that number.
     """
     if source is None:
         start = network.nodes.orderBy(F.desc("groups"), "member").limit(1)
@@ -20,12 +81,21 @@ def distances(network: Network, source: str | None = None) -> DataFrame:
         start = network.nodes.where(F.col("member") == source)
 
     levels = [Snapshot(start.select("node", F.lit(0).alias("distance")), size=F.count("*"))]
-    while levels[-1].figures["size"]:
-        distance = len(levels)
+    while levels[-1].figures["size"] and (distance := len(levels)) <= single_levels:
         reached = network.send(levels[-1].rows.select("node", F.lit(1).alias("amount")))
         candidates = [reached.select("node", F.lit(distance).alias("distance")), *(level.rows for level in levels[-2:])]
         nearest = union_all(candidates).groupBy("node").agg(F.min("distance").alias("distance"))
         levels.append(Snapshot(nearest.where(F.col("distance") == distance), size=F.count("*")))
 
     found = start.sparkSession.read.schema(levels[0].rows.schema).parquet(*(level.path for level in levels))
-    return network.nodes.join(found, "node", "left").select("member", "distance")
+    near = network.nodes.join(found, "node", "left").select("member", "distance")
+    if not levels[-1].figures["size"]:
+        return near
+    outer = skew_join(network.memberships, near.where(F.col("distance") < single_levels), "member", "left_anti")
+    far = _steps_beyond(outer, near.where(F.col("distance") == single_levels))
+    whole_way = F.coalesce("distance", F.col("steps") + single_levels)
+    return near.join(far, "member", "left").select("member", whole_way.alias("distance"))
+
+
+# The task functions travel with the job, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

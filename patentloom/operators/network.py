@@ -18,16 +18,17 @@ class Network:
 
     ``nodes`` has each ``member`` with its ``node`` number and its numbers of ``groups`` and ``ties``. ``totals`` has
     the numbers of ``members``, of those that are ``tied``, of all ``ties`` and of the ``most_ties`` of any member.
+    ``memberships`` has each ``group`` and ``member`` with the group's ``size``.
     """
 
     def __init__(self, memberships: DataFrame, group: str, member: str, largest_team: int = LARGEST_TEAM):
         """``memberships`` holds distinct pairs of ``group`` and ``member``."""
         pairs = memberships.select(F.col(group).alias("group"), F.col(member).alias("member"))
         sizes = pairs.groupBy("group").agg(F.count("*").alias("size"))
-        self._memberships = materialize(skew_join(pairs, sizes, "group"))
+        self.memberships = materialize(skew_join(pairs, sizes, "group"))
 
         is_crowd = F.col("size") > largest_team
-        members = self._memberships.groupBy("member").agg(
+        members = self.memberships.groupBy("member").agg(
             F.count("*").alias("groups"),
             F.sum(F.col("size") - 1).alias("ties"),
             F.bool_or(is_crowd).alias("in_crowd"),
@@ -42,7 +43,7 @@ class Network:
         )
         self.nodes, self.totals = nodes.rows, nodes.figures
 
-        numbered = skew_join(self._memberships, self.nodes.select("member", "node"), "member")
+        numbered = skew_join(self.memberships, self.nodes.select("member", "node"), "member")
         self._edges = materialize(_edges(numbered.where(~is_crowd & (F.col("size") > 1))))
         self._crowds = None
         if self.totals["in_crowds"]:
@@ -63,10 +64,10 @@ class Network:
         """``member, neighbours``: with how many others each member shares a group."""
         counted = self.nodes.join(self._edges.groupBy("node").agg(F.count("*").alias("neighbours")), "node", "left")
         if self._crowds is not None:
-            crowded = skew_join(self._memberships, self.nodes.where("in_crowd"), "member", "left_semi")
+            crowded = skew_join(self.memberships, self.nodes.where("in_crowd"), "member", "left_semi")
             circles = union_sizes(
                 crowded.selectExpr("member AS key", "group AS set"),
-                self._memberships.selectExpr("group AS set", "member"),
+                self.memberships.selectExpr("group AS set", "member"),
             )
             counted = counted.join(circles.toDF("member", "circle"), "member", "left")
             counted = counted.withColumn("neighbours", F.coalesce(F.col("circle") - 1, "neighbours"))

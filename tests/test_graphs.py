@@ -7,6 +7,7 @@ from patentloom.definitions import standalone
 from patentloom.operators.communities import find_communities
 from patentloom.operators.components import connected_components
 from patentloom.operators.distances import distances
+from patentloom.operators.identities import split_members
 from patentloom.operators.network import Network
 from patentloom.operators.pagerank import page_rank
 from patentloom.plans import collaboration, companies
@@ -135,3 +136,51 @@ def test_two_seniors_with_ever_new_juniors_are_one_community(spark):
     memberships = [(f"p{work}", member) for work in range(10) for member in ("a", "b", f"junior{work}")]
     found = find_communities(spark.createDataFrame(memberships, MEMBERSHIPS), "group", "member")
     assert bag(found) == bag({(member, "a", 12, False) for _, member in memberships})
+
+
+def test_distances_along_a_chain_of_thousands(spark):
+    memberships = [(f"link{number}", f"m{number + step}") for number in range(3000) for step in (0, 1)]
+    memberships += [("apart", "y"), ("apart", "z")]
+    network = Network(spark.createDataFrame(memberships, MEMBERSHIPS), "group", "member")
+    found = distances(network, "m0", single_levels=2)
+    assert found.dtypes == [("member", "string"), ("distance", "int")]
+    assert dict(found.collect()) == {f"m{number}": number for number in range(3001)} | {"y": None, "z": None}
+
+
+def test_distances_in_a_tail_that_is_cut_into_several_tasks(spark, settings):
+    dice = random.Random(3)
+    memberships = [(f"g{group}", f"m{member}") for group in range(700) for member in dice.sample(range(300), 3)]
+    weights, source = brute_force.tie_weights(memberships), memberships[0][1]
+    network = Network(spark.createDataFrame(memberships, MEMBERSHIPS), "group", "member")
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+    found = dict(distances(network, source, single_levels=1).collect())
+    assert found == dict.fromkeys(weights) | brute_force.distances(weights, source)
+
+
+def test_a_shared_id_is_split_along_chains_of_its_own_unshared_companions(spark):
+    teams = {"1": "x a", "2": "x a b", "3": "x y b", "4": "x y c", "5": "x", "6": "b c", "7": "y c"}
+    pairs = [(group, member) for group, team in teams.items() for member in team.split()]
+    shared = spark.createDataFrame([("x",), ("y",)], "member string")
+    people = [("x", "123"), ("x", "4"), ("x", "5"), ("y", "3"), ("y", "47"), ("a", "12"), ("b", "236"), ("c", "467")]
+    assert bag(split_members(spark.createDataFrame(pairs, MEMBERSHIPS), shared)) == bag(
+        (member, group, member in "xy", groups[0], len(groups)) for member, groups in people for group in groups
+    )
+
+
+def test_exactly_the_ids_that_communities_flag_are_split(spark, on_every_folder):
+    @on_every_folder
+    def check(folder):
+        flagged = {row[0] for row in collaboration.inventor_communities(spark, folder).where("over_merged").collect()}
+        patents, teams, expected = defaultdict(set), defaultdict(set), []
+        for patent, inventor, *_ in defined(folder, "inventorships"):
+            patents[inventor].add(patent)
+            teams[patent].add(inventor)
+        for inventor, own in patents.items():
+            if inventor in flagged:
+                ties = [(tie, patent) for patent in own for tie in [*teams[patent] - flagged, ("alone", patent)]]
+                people = brute_force.components(brute_force.tie_weights(ties))
+            else:
+                people = [(patent, min(own), len(own)) for patent in own]
+            expected += [(inventor, patent, inventor in flagged, key, size) for patent, key, size in people]
+        assert bag(collaboration.inventor_id_split(spark, folder)) == bag(expected)
