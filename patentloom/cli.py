@@ -20,6 +20,7 @@ from patentloom.plans import (
     dashboard,
     estimates,
     inventors,
+    publishing,
     quality,
     report,
 )
@@ -29,10 +30,10 @@ from patentloom.storage.delimited import write_delimited
 from patentloom.storage.scratch import scratch_scope
 from patentloom.storage.store import Store
 from patentloom.streaming import links, updates
-from patentloom.warehouse import build, extracts, merges, tables
+from patentloom.warehouse import build, deliveries, extracts, history, merges, tables
 
 _JOB_MODULES = (
-    intake, build, tables, extracts, merges, catalog, report, dashboard, quality,
+    intake, deliveries, build, tables, extracts, merges, history, catalog, report, publishing, dashboard, quality,
     countries, companies, inventors, collaboration, estimates, gaps, fields, links, updates,
 )
 
