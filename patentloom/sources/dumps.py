@@ -16,11 +16,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions import tsv
 from patentloom.operators.joins import broadcast_if_few, skew_join
+from patentloom.sources.layouts import Source
+from patentloom.sources.tsv import load
 from patentloom.storage.scratch import Snapshot
 
 LINES_PER_CHUNK = 16_384
@@ -125,23 +127,27 @@ def _borders(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _placed(chunks: DataFrame) -> tuple[DataFrame, bool]:
-    """The chunks with the columns of :func:`_borders`, and whether any record straddles a border. Scans them now.
+def _is_cut() -> Column:
+    return F.col("ends_open") | ~F.col("spill").eqNullSafe(0)
 
-    Nearly all chunks begin and end with a record, so only each file's first chunk and the exceptions are looked up.
-    """
-    is_cut = F.col("ends_open") | ~F.col("spill").eqNullSafe(0)
-    borders = Snapshot(
-        _borders(_outlines(chunks)).where(F.col("has_header") | is_cut),
+
+def _notable_borders(chunks: DataFrame) -> Snapshot:
+    """Scan the chunks now. Most begin and end with a record; only the others and each file's first are kept."""
+    return Snapshot(
+        _borders(_outlines(chunks)).where(F.col("has_header") | _is_cut()),
         names=F.coalesce(F.sum(F.when(F.col("has_header"), F.size("header") + 1)), F.lit(0)),
-        cuts=F.count_if(is_cut),
+        cuts=F.count_if(_is_cut()),
         straddling=F.count("closes_in"),
     )
+
+
+def _placed(chunks: DataFrame, borders: Snapshot) -> DataFrame:
+    """The chunks with the columns of :func:`_borders`."""
     heads = borders.rows.where("has_header").selectExpr("file_name", "header", "chunk AS head", "split_bytes AS seen")
-    cuts = borders.rows.where(is_cut).select(*_CHUNK_KEY, "ends_open", "spill", "closes_in")
+    cuts = borders.rows.where(_is_cut()).select(*_CHUNK_KEY, "ends_open", "spill", "closes_in")
     same_splits = (F.col("chunk.offset") != F.col("head.offset")) | (F.col("split_bytes") == F.col("seen"))
     changed = F.raise_error(F.concat("file_name", F.lit(" or the size of its splits changed while it was read.")))
-    placed = (
+    return (
         skew_join(chunks, broadcast_if_few(heads, borders.figures["names"]), "file_name")
         .join(broadcast_if_few(cuts, borders.figures["cuts"]), _CHUNK_KEY, "left")
         .where(F.col("chunk") >= F.col("head"))
@@ -153,24 +159,16 @@ def _placed(chunks: DataFrame) -> tuple[DataFrame, bool]:
             }
         )
     )
-    return placed, borders.figures["straddling"] > 0
-
 
-def dump_texts(
-    spark: SparkSession,
-    path: str | list[str],
-    lines_per_chunk: int = LINES_PER_CHUNK,
-    bytes_per_chunk: int = BYTES_PER_CHUNK,
-) -> DataFrame:
-    """The texts (see :mod:`patentloom.sources.tsv`) of a dump, which is one file, a folder or a list of files."""
-    placed, straddles = _placed(_chunks(spark, path, lines_per_chunk, bytes_per_chunk))
 
+def _texts(chunks: DataFrame, borders: Snapshot) -> DataFrame:
+    placed = _placed(chunks, borders)
     spill, closes_in = F.col("spill"), F.col("closes_in")
     own_text = F.substr(F.col("text"), F.coalesce(spill, F.lit(0)) + 1).alias("text")
     complete = placed.where(closes_in.isNull() & spill.isNotNull()).select(
         "file_name", own_text, "header", "has_header", F.col("ends_open").alias("open_quote")
     )
-    if not straddles:
+    if not borders.figures["straddling"]:
         return complete
 
     opening = F.struct(closes_in.alias("meets_in"), own_text, "has_header")
@@ -191,6 +189,27 @@ def dump_texts(
     return complete.unionByName(rejoined.drop("meets_in"))
 
 
+def dump_texts(
+    spark: SparkSession,
+    path: str | list[str],
+    lines_per_chunk: int = LINES_PER_CHUNK,
+    bytes_per_chunk: int = BYTES_PER_CHUNK,
+) -> DataFrame:
+    """The texts (see :mod:`patentloom.sources.tsv`) of a dump, which is one file, a folder or a list of files."""
+    chunks = _chunks(spark, path, lines_per_chunk, bytes_per_chunk)
+    return _texts(chunks, _notable_borders(chunks))
+
+
+def load_dump(spark: SparkSession, path: str | list[str], source: Source) -> Snapshot:
+    """Check and parse a dump as :func:`patentloom.sources.tsv.load` does, leaving nothing else in scratch space."""
+    chunks = _chunks(spark, path, LINES_PER_CHUNK, BYTES_PER_CHUNK)
+    borders = _notable_borders(chunks)
+    try:
+        return load(_texts(chunks, borders), source.fields, source.strictness)
+    finally:
+        borders.release()
+
+
 def dump_columns(spark: SparkSession, path: str) -> list[str]:
     """The header names of a dump's first file. Only its first lines are read."""
     first_line = spark.read.text(path).where(F.col("value") != "").select(tsv.header(F.col("value"))).first()

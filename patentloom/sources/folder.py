@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from patentloom.errors import SourceError
 from patentloom.functions.missing import MISSING_MARKS, null_if_missing, quoted
 from patentloom.session import run_together
-from patentloom.sources import tsv
-from patentloom.sources.dumps import dump_columns, dump_texts
+from patentloom.sources.dumps import dump_columns, load_dump
 from patentloom.sources.landing import ARCHIVE_SUFFIX, unpack_archive
 from patentloom.sources.layouts import ASSIGNEES, RELEASE_PREFIX, Field, Source
 from patentloom.storage import files
@@ -116,7 +115,7 @@ class SourceFolder:
         if not arrived:
             return
         paths = self._path(source) if name.endswith(ARCHIVE_SUFFIX) else list(arrived.values())
-        loaded = tsv.load(dump_texts(spark, paths), source.fields, source.strictness)
+        loaded = load_dump(spark, paths, source)
         staging = files.OwnFolder(spark, parsed_dir, "parsing")
         try:
             rows_dir = files.join(staging.path, "rows")
@@ -190,7 +189,7 @@ class SourceFolder:
         return rows.withColumns({name: null_if_missing(name, self._missing_marks) for name in texts})
 
     def _load_dump(self, path: str, source: Source) -> DataFrame:
-        loaded = tsv.load(dump_texts(self.spark, path), source.fields, source.strictness)
+        loaded = load_dump(self.spark, path, source)
         self._cleanups.append(loaded.release)
         if not loaded.figures["lines"] and any(field.required for field in source.fields):
             raise SourceError(f"{path} is refused: it has no header.")
