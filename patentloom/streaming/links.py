@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.operators.joins import fanout_join, skew_join, union_all
 from patentloom.plans.catalog import PROLIFIC_ABOVE
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
+from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Revision, Store
 from patentloom.streaming.runner import add_counts, drain, first_sightings
 from patentloom.warehouse.cleaning import MENTION_KEY, both_sides, of_known_patents, offered_links
@@ -56,21 +58,35 @@ def stream_inventor_counts(
     return store.read(table).withColumn("prolific", F.col("patent_count") > threshold)
 
 
+def _matches(with_ids: DataFrame, with_names: DataFrame) -> DataFrame:
+    """Every id of one set of arrivals with every name that another prints for the same mention."""
+    ids, names = with_ids.drop("name").dropna(), with_names.drop("company_id").dropna()
+    return fanout_join(ids, names, "mention", "inner", like=ids)
+
+
 def stream_company_names(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the spellings of each company, with their uses, current while ids and printed names arrive separately.
 
-    A row waits in the join's state for its partner, however much later that comes.
+    A row waits in the table ``spelling_parts`` for its partners, however much later they come. Unlike the state of a
+    join between streams, that lets a mention with very many ids and names be matched by many tasks.
     """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
-    ids = first_sightings(sources.stream(layouts.ASSIGNEES, files_per_batch, store.root).dropna())
-    names = first_sightings(sources.stream(layouts.ASSIGNEE_NAMES, files_per_batch, store.root).dropna())
-    table, key = "company_spellings", ["company_id", "name"]
+    ids = sources.stream(layouts.ASSIGNEES, files_per_batch, store.root).dropna()
+    names = sources.stream(layouts.ASSIGNEE_NAMES, files_per_batch, store.root).dropna()
+    table, waiting, key = "company_spellings", "spelling_parts", ["company_id", "name"]
+    mention = F.to_json(F.array(*MENTION_KEY)).alias("mention")
+    arrivals = ids.unionByName(names, allowMissingColumns=True).select(mention, *key)
 
-    def count_new_matches(revision: Revision, matches: DataFrame) -> None:
+    def count_new_matches(revision: Revision, new: DataFrame) -> None:
+        stored = revision.read(waiting) if waiting in revision else new.limit(0)
+        earlier = Snapshot(skew_join(stored, new.select("mention").distinct(), "mention", "left_semi"))
+        matches = union_all([_matches(new, earlier.rows.unionByName(new)), _matches(earlier.rows, new)])
         increments = matches.groupBy(*key).agg(F.count("*").alias("mentions"))
         revision.upsert(table, add_counts(revision, table, increments, key), key)
+        revision.append(waiting, new)
+        earlier.release()
 
-    drain(ids.join(names, MENTION_KEY).select(*key), store, table, count_new_matches)
+    drain(first_sightings(arrivals), store, table, count_new_matches)
     return store.read(table)
