@@ -180,9 +180,8 @@ def _words(merges: Merges, fragments: pa.Array) -> pa.ListArray:
 def _in_pieces(lists: Iterator[Sequence], element: pa.DataType) -> pa.ListArray:
     """Python lists as an Arrow column, converted a few at a time so that they never pile up as objects."""
     pieces = iter(lambda: list(islice(lists, 4096)), [])
-    return pa.chunked_array((pa.array(piece, pa.list_(element)) for piece in pieces), pa.list_(element)).combine_chunks(
-        
-    )
+    kind = pa.list_(element)
+    return pa.chunked_array((pa.array(piece, kind) for piece in pieces), kind).combine_chunks()
 
 
 def _expanded(tokens: pa.ListArray, indexes: pa.Array, borders: np.ndarray) -> pa.ListArray:
