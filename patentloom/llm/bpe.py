@@ -26,6 +26,7 @@ from patentloom.storage.files import read_text
 _TRIE_BYTES = 8 << 20
 _DECODED_ROWS = 256
 _REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_WORDS = 600_000
 # Unicode's white space, and the bytes that these characters end with in UTF-8.
 _SPACE_POINTS = (
     *range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
@@ -184,6 +185,38 @@ def _in_pieces(lists: Iterator[Sequence], element: pa.DataType) -> pa.ListArray:
     return pa.chunked_array((pa.array(piece, kind) for piece in pieces), kind).combine_chunks()
 
 
+def _walked(merges: Merges, words: pa.BinaryArray) -> pa.ListArray:
+    """The tokens of distinct words, in the order of the words."""
+    specials = {name.encode(): (token,) for name, token in merges.specials.items()}
+    walked = merges.encode_words(words.to_numpy(zero_copy_only=False))
+    tokens = _in_pieces((specials.get(word, ids) for word, ids in walked), pa.int32())
+    return tokens.take(pc.rank(words).to_numpy() - 1)
+
+
+class RecentWords:
+    """The tokens of the words that a task saw last, so that only new words enter the trie of its next batch.
+
+    It holds the ``words`` of the latest batch, and earlier ones up to ``capacity`` in all.
+    """
+
+    def __init__(self, capacity: int = _REMEMBERED_WORDS):
+        self._capacity = capacity
+        self.words, self._tokens = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, merges: Merges, words: pa.BinaryArray) -> pa.ListArray:
+        """The tokens of a batch's distinct words."""
+        wanted_at = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        again, places = np.flatnonzero(wanted_at >= 0), np.full(len(words), -1)
+        places[wanted_at[again]] = again
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self.words) + np.arange(len(new))
+        tokens = pa.concat_arrays([self._tokens, _walked(merges, words.take(new))])
+        earlier = np.flatnonzero(wanted_at < 0)[: max(0, self._capacity - len(words))]
+        self.words = pa.concat_arrays([words, self.words.take(earlier)])
+        self._tokens = tokens.take(np.concatenate([places, earlier]))
+        return self._tokens[: len(words)]
+
+
 def _expanded(tokens: pa.ListArray, indexes: pa.Array, borders: np.ndarray) -> pa.ListArray:
     """The tokens of larger units, each of which consists of the ``indexes`` between two ``borders``."""
     taken = tokens.take(indexes)
@@ -198,17 +231,14 @@ def _decode(spellings: pa.BinaryArray, lists: pa.ListArray) -> pa.StringArray:
     return pa.array([text.as_py().decode(errors="replace").encode() for text in texts], pa.string())
 
 
-def _encode(shared: Broadcast, decoded: bool, batch: pa.RecordBatch) -> list:
+def _encode(shared: Broadcast, recent: RecentWords, decoded: bool, batch: pa.RecordBatch) -> list:
     merges = Merges(*shared.value)
     # What Arrow kept from the last batch would come on top of the Python objects of this one.
     pa.default_memory_pool().release_unused()
     fragments, offsets = _fragments(batch["text"])
     split = _words(merges, fragments.dictionary)
     words = split.flatten().dictionary_encode()
-    specials = {name.encode(): (token,) for name, token in merges.specials.items()}
-    walked = merges.encode_words(words.dictionary.to_numpy(zero_copy_only=False))
-    tokens = _in_pieces((specials.get(word, ids) for word, ids in walked), pa.int32())
-    tokens = tokens.take(pc.rank(words.dictionary).to_numpy() - 1)
+    tokens = recent.encode(merges, words.dictionary)
     tokens = _expanded(_expanded(tokens, words.indices, split.offsets.to_numpy()), fragments.indices, offsets)
     columns = [batch["doc_id"], tokens.value_lengths(), tokens]
     if decoded:
@@ -234,7 +264,7 @@ class Tokenizer:
         ``decoded`` follows; it equals :meth:`decode` of the ids, but needs no second Python worker per task.
         """
         schema = "doc_id long, n_tokens long, token_ids array<int>" + (", decoded string" if decoded else "")
-        encoder = partial(_encode, self._merges, decoded)
+        encoder = partial(_encode, self._merges, RecentWords(), decoded)
         return map_batches(texts_of(docs), encoder, schema, partial(at_least, _TRIE_BYTES))
 
     def decode(self, token_ids: Column | str) -> Column:

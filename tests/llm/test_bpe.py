@@ -4,13 +4,14 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 
 from patentloom.llm import queries
-from patentloom.llm.bpe import Merges
+from patentloom.llm.bpe import Merges, RecentWords
 from tests.checks import bag
 from tests.llm.corpus import documents, prose
 
@@ -36,6 +37,15 @@ def test_the_trie_walk_encodes_words_as_the_library_does(merges, library, spelt)
     assert dict(merges.encode_words(expected)) == expected
 
 
+@given(st.lists(st.lists(st.text("aet", min_size=1, max_size=3), unique=True)), st.integers(0, 12))
+def test_words_kept_from_earlier_batches_change_no_tokens_and_stay_bounded(merges, library, batches, capacity):
+    recent = RecentWords(capacity)
+    for words in batches:
+        found = recent.encode(merges, pa.array(words, pa.binary()))
+        assert found.to_pylist() == [library.encode(word).ids for word in words]
+        assert len(recent.words) <= max(capacity, len(words))
+
+
 def test_odd_texts_encode_as_the_library_does_and_come_back(spark, library):
     random = np.random.default_rng(0)
     pieces = ["a", "the", " ", "  ", "\n", "\t", "\xa0", "à", "\u2003", "\x1c", "\x85"]
