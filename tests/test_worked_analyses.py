@@ -83,6 +83,32 @@ INVENTORS = [
 PUMP = ("1", "Pump", date(2019, 3, 1), "It pumps.", 2019)
 VALVE = ("2", "Valve", date(2020, 3, 1), NO_ABSTRACT, 2020)
 UNTITLED = ("4", "Unknown", date(2022, 1, 4), NO_ABSTRACT, 2022)
+JOINED = [
+    *[("1", "Pump", "Ann Lee", "Acme"), ("1", "Pump", "Ann Lee", "ACME")] * 3,
+    *(("2", "Valve", name, owner) for name in ("Ann Lee", "Ann Lee", "Bo Ray") for owner in ("Bolt", "BOLT")),
+    *(("3", " Seal ", "Ann Lee", owner) for owner in ("Acme", "ACME")),
+    *(("4", None, "Ann Lee", owner) for owner in ("Acme", "ACME", "Bolt", "BOLT")),
+    ("5", "Gear", "Unknown", NO_COMPANY),
+]
+SUMMARY = """\
+Total Patents: 6
+Top Inventors:
+  Ann Lee - 4
+  Ann Lee - 2
+  nan - 1
+  Bo Ray - 1
+  Unknown - 1
+Top Companies:
+  ACME - 3
+  Acme - 3
+  BOLT - 2
+  Bolt - 2
+  nan - 1
+Top Countries (by inventor nationality):
+  US - 66.67% share
+  DE - 33.33% share
+  JP - 16.67% share
+"""
 
 ANSWERS = {
     "clean_inventors": INVENTORS,
@@ -111,18 +137,78 @@ ANSWERS = {
         (*VALVE, "Bea Fox", NO_COMPANY, "Unknown"),
         *[(*UNTITLED, "Ann Lee", "Acme", "US"), (*UNTITLED, "Ann Lee", " acme", "US")] * 2,
     ],
-    "join_sample": [
-        *[("1", "Pump", "Ann Lee", "Acme"), ("1", "Pump", "Ann Lee", "ACME")] * 3,
-        *(("2", "Valve", name, owner) for name in ("Ann Lee", "Ann Lee", "Bo Ray") for owner in ("Bolt", "BOLT")),
-        *(("3", " Seal ", "Ann Lee", owner) for owner in ("Acme", "ACME")),
-        *(("4", None, "Ann Lee", owner) for owner in ("Acme", "ACME", "Bolt", "BOLT")),
-        ("5", "Gear", "Unknown", NO_COMPANY),
+    "join_sample": JOINED,
+    "report_join_sample": [
+        *JOINED,
+        *(("4", None, None, owner) for owner in ("Acme", "ACME", "Bolt", "BOLT")),
+        ("5", "Gear", "Unknown", None),
+        ("6", "Belt", None, None),
     ],
     "report_top_inventors": [("Ann Lee", 4, 1), ("Ann Lee", 2, 2), (None, 1, 3), ("Bo Ray", 1, 4), ("Unknown", 1, 5)],
     "report_top_companies": [
         ("ACME", 3, 1), ("Acme", 3, 2), ("BOLT", 2, 3), ("Bolt", 2, 4), (None, 1, 5), (NO_COMPANY, 1, 6)
     ],
     "report_country_share": [("US", 4, 66.67, "57.1%"), ("DE", 2, 33.33, "28.6%"), ("JP", 1, 16.67, "14.3%")],
+    "report_console_summary": list(enumerate(SUMMARY.splitlines(), 1)),
+    "report_bundle": [
+        (
+            6,
+            [("Ann Lee", 4), ("Ann Lee", 2), (None, 1), ("Bo Ray", 1), ("Unknown", 1)],
+            [("ACME", 3), ("Acme", 3), ("BOLT", 2), ("Bolt", 2), (None, 1), (NO_COMPANY, 1)],
+            [("US", 66.67), ("DE", 33.33), ("JP", 16.67)],
+        )
+    ],
+    "legacy_report_bundle": [
+        (6, [("Ann Lee", 4), ("Bea Fox", 2)], [(" acme", 2), ("Acme", 2), (NO_COMPANY, 1)], [("US", 66.67)])
+    ],
+    "dashboard_all_ranges": [
+        (2019, 2019, 1, 1, 2), (2019, 2020, 3, 2, 4), (2019, 2021, 3, 2, 4), (2019, 2022, 5, 3, 5),
+        (2020, 2020, 2, 2, 4), (2020, 2021, 2, 2, 4), (2020, 2022, 4, 3, 5),
+        (2021, 2021, 0, 0, 0), (2021, 2022, 2, 2, 5),
+        (2022, 2022, 2, 2, 5),
+    ],
+    "dashboard_refresh": [
+        ("metric", "Total Patents", 5, None),
+        ("metric", "Unique Inventors", 3, None),
+        ("metric", "Unique Companies", 5, None),
+        ("inventor", "Ann Lee", 4, None), ("inventor", "Bo Ray", 1, None),
+        ("country", "US", 4, "57.1%"), ("country", "DE", 2, "28.6%"), ("country", "JP", 1, "14.3%"),
+        ("year", "2019", 1, None), ("year", "2020", 2, None), ("year", "2022", 2, None),
+    ],
+    "legacy_dashboard_refresh": [
+        ("metric", "Total Patents", 3, None),
+        ("metric", "Unique Inventors", 2, None),
+        ("metric", "Unique Companies", 3, None),
+        ("inventor", "Ann Lee", 3, None), ("inventor", "Bea Fox", 2, None),
+        ("country", "US", 3, "60.0%"), ("country", "Unknown", 2, "40.0%"),
+        ("year", "2019", 1, None), ("year", "2020", 1, None), ("year", "2022", 1, None),
+    ],
+    "warehouse_build": [
+        ("patents", 6, 6, 5), ("inventors", 6, 5, 2), ("companies", 7, 4, 3),
+        ("patent_inventor", 10, 5, 1), ("patent_assignee", 7, 5, 1), ("patent_relationships", 13, 5, 0),
+    ],
+    "legacy_warehouse_build": [
+        ("patents", 6, 6, 1), ("inventors", 4, 2, 1), ("companies", 3, 2, 1), ("patent_relationships", 10, 6, 4)
+    ],
+    "clean_csv_export": [
+        ("clean_patents", "patent_id", 6, 0, 6),
+        ("clean_patents", "title", 6, 1, 23),
+        ("clean_patents", "filing_date", 6, 1, 50),
+        ("clean_patents", "year", 6, 1, 20),
+        ("clean_patents", "abstract", 6, 0, 114),
+        ("clean_inventors", "inventor_id", 6, 1, 5),
+        ("clean_inventors", "name", 6, 0, 35),
+        ("clean_inventors", "country", 6, 0, 22),
+        ("clean_companies", "company_id", 7, 1, 6),
+        ("clean_companies", "name", 7, 0, 64),
+    ],
+    "year_range_extract": [
+        ("1", "Pump", "2019-03-01", "2019", "It pumps."),
+        ("2", "Valve", "2020-03-01", "2020", NO_ABSTRACT),
+        ("3", " Seal ", "2020-03-01", "2020", NO_ABSTRACT),
+        ("4", None, "2022-01-04", "2022", NO_ABSTRACT),
+        ("6", "Belt", "2022-06-07", "2022", NO_ABSTRACT),
+    ],
     "key_violations": [
         ("clean_companies", "x", 2, 2),
         ("clean_companies", "y", 2, 2),
@@ -209,6 +295,7 @@ ANSWERS = {
     "stream_yearly_trend": [("2020", 1), ("2021", 1), ("2022", 3)],
     "stream_update_activity": [(date(2026, 1, 1), 1, 1, 1), (date(2026, 1, 2), 4, 2, 0)],
     "stream_inventor_counts": [("a", 4, False), ("b", 2, False), ("c", 1, False), ("d", 1, False)],
+    "stream_company_names": [("x", "Acme", 2), ("x", "ACME", 1), ("y", "Bolt", 1), ("y", "BOLT", 1)],
 }
 
 
@@ -220,3 +307,35 @@ def folder(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", ANSWERS)
 def test_analysis_gives_the_worked_answer(spark, folder, name):
     assert bag(jobs()[name](spark, folder)) == bag(ANSWERS[name])
+
+
+@pytest.mark.parametrize("name", ["prolific_by_country", "report_prolific_by_country"])
+def test_prolific_inventors_have_over_100_patents_and_shared_ones_count_for_each(spark, tmp_path, name):
+    patents = [(str(number),) for number in range(101)]
+    homes = {"a": "us", "b": "us", "homeless": None, None: "us"}
+    mentions = [(*patent, inventor, "Ann", "Lee", home) for patent in patents for inventor, home in homes.items()]
+    just_short = [(*patent, "c", "Bo", "Ray", "us") for patent in patents[:100]] * 2
+    tables = {"raw_patents": patents, "raw_inventors": mentions + just_short, "raw_locations": [("us", "US")]}
+    assert bag(jobs()[name](spark, write_tables(tmp_path, **tables))) == bag([("US", 2, 202), ("Unknown", 1, 101)])
+
+
+def test_company_names_are_similar_up_to_two_edits_whatever_their_case_and_punctuation(spark, tmp_path):
+    names = {"v": "Acme Corpora", "w": "Acme C", "x": "Acme Corp", "y": "ACME-corp.", "z": "Acme Co"}
+    source_dir = write_tables(
+        tmp_path,
+        raw_assignees=[(str(patent), "0", company) for patent, company in enumerate(names)],
+        raw_assignee_names=[(str(patent), "0", name) for patent, name in enumerate(names.values())],
+    )
+    assert bag(jobs()["similar_company_names"](spark, source_dir)) == bag([("x", "y", 0), ("x", "z", 2), ("y", "z", 2)])
+
+
+def test_a_late_patent_brings_its_links_once_however_often_it_is_updated(spark, tmp_path):
+    source_dir = write_tables(
+        tmp_path,
+        raw_patents=[("1",)],
+        raw_inventors=[("1", "a"), ("8", "b"), ("9", "a"), ("9", "a"), ("9", "NA")],
+        raw_assignees=[("9", "0", "x"), (" 9", "0", "y")],
+        patent_updates=[(update, patent, None, None, None, january(2)) for update, patent in enumerate("199")],
+    )
+    expected = [*[("inventor", "9", "a")] * 2, ("inventor", "9", "UNKNOWN"), ("assignee", "9", "x")]
+    assert bag(jobs()["late_link_backfill"](spark, source_dir)) == bag(expected)
