@@ -1,7 +1,9 @@
 """Removing text that the corpus repeats: similar paragraphs, and passages pasted into the middle of others."""
 
 import re
+from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -105,14 +107,37 @@ def _repeated_windows(docs: DataFrame, size: int) -> Stored:
         return Stored(later.groupBy("doc").agg(F.sort_array(F.collect_set("start")).alias("starts")))
 
 
-def _cut_windows(size: int, text: str, starts: list[int]) -> str:
-    spans = [word.span() for word in _WORD.finditer(text)]
-    kept, resume = [], 0
+def _window_spans(text: str, starts: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """The characters of each window, with one space after it."""
+    words = [word.span() for word in _WORD.finditer(text)] if starts else []
     for start in starts:
-        kept.append(text[resume : spans[start][0]])
-        resume = spans[start + size - 1][1]
-        resume += text.startswith(" ", resume)
-    return "".join(kept) + text[resume:]
+        end = words[start + size - 1][1]
+        yield words[start][0], end + text.startswith(" ", end)
+
+
+def _line_spans(lines: list[str], removed: set[int]) -> Iterator[tuple[int, int]]:
+    """The characters of each removed line, with the line end after it, or the one before it if no later line stays."""
+    borders = list(accumulate((len(line) + 1 for line in lines), initial=0))
+    last_kept = max(set(range(len(lines))) - removed, default=len(lines))
+    for line in removed:
+        yield borders[line] - (line > last_kept), borders[line + 1] - (line > last_kept)
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text outside the spans, which may overlap. What began a line still does."""
+    kept, resume = [], 0
+    for start, end in [*sorted(spans), (len(text), len(text))]:
+        if start > resume:
+            if kept and text[resume - 1] == "\n" and not kept[-1].endswith("\n"):
+                kept.append("\n")
+            kept.append(text[resume:start])
+        resume = max(resume, end)
+    return "".join(kept)
+
+
+def _cut(min_words: int, text: str, repeats: dict) -> str:
+    paragraphs = _line_spans(text.split("\n"), set(repeats["lines"] or []))
+    return _without(text, [*paragraphs, *_window_spans(text, repeats["starts"] or [], min_words)])
 
 
 def remove_repeats(
@@ -121,29 +146,25 @@ def remove_repeats(
     """``doc_id, text, n_removed_paragraphs, n_removed_chars, changed`` for every row.
 
     Of each cluster of :func:`similar_paragraphs` the first stays, by id and line. A passage pasted into different
-    paragraphs does not make them similar, so a second step takes every window of ``min_words`` words in what is left
-    as a paragraph, and cuts those that an earlier document has word for word. Shorter repeats stay.
+    paragraphs does not make them similar, so every window of ``min_words`` words that an earlier document has word
+    for word goes too. Both are searched for in the whole texts. Shorter repeats stay.
 
     Texts without repeats, null and empty ones among them, come back unchanged. Rows equal in id and text are one
     document and get equal results. Rows without an id count as the latest.
     """
     repeated = similar_paragraphs(docs, min_words, shingle_words, threshold, recall)
-    with Stored(repeated.groupBy("doc").agg(F.collect_set("line").alias("lines"))) as removals:
-        left = F.filter(F.split("text", "\n"), lambda _, line: ~F.array_contains("lines", line))
-        shortened = with_notes(keyed(docs), removals, "doc").select(
-            "doc",
-            F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-            F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_removed_paragraphs"),
-            F.length("text").alias("n_chars"),
-        )
-        shortened = Stored(shortened).rows
-
-    windows = _repeated_windows(shortened.select("doc", "text"), min_words)
-    text = rewritten(F.col("text"), F.col("starts"), partial(_cut_windows, min_words))
-    removed = F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0))
-    return (
-        with_notes(shortened, windows, "doc")
-        .withColumn("text", text)
-        .select("doc.doc_id", "text", "n_removed_paragraphs", removed.alias("n_removed_chars"))
-        .withColumn("changed", F.col("n_removed_chars") > 0)
+    with (
+        Stored(repeated.groupBy("doc").agg(F.collect_set("line").alias("lines"))) as paragraphs,
+        _repeated_windows(keyed(docs), min_words) as windows,
+    ):
+        both = paragraphs.rows.join(windows.rows, "doc", "full")
+        notes = Stored(both.select("doc", F.struct("lines", "starts").alias("repeats")))
+
+    shortened = with_notes(keyed(docs), notes, "doc").select(
+        "doc.doc_id",
+        rewritten(F.col("text"), F.col("repeats"), partial(_cut, min_words)).alias("text"),
+        F.coalesce(F.array_size("repeats.lines"), F.lit(0)).alias("n_removed_paragraphs"),
+        F.length("text").alias("n_chars"),
     )
+    removed = F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0))
+    return shortened.withColumns({"n_removed_chars": removed, "changed": removed > 0}).drop("n_chars")

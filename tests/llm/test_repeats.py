@@ -17,12 +17,11 @@ def brute_force(texts: dict[int, str], size: int = 50) -> dict[int, list[str]]:
 
     seen, left = set(), {}
     for doc_id, text in sorted(texts.items()):
-        kept = [
-            line for at, line in enumerate(text.split("\n")) if first.get((doc_id, at), (doc_id, at)) == (doc_id, at)
-        ]
-        parts = words("\n".join(kept))
+        places = [(doc_id, at) for at, line in enumerate(text.split("\n")) for _ in words(line)]
+        parts = words(text)
         windows = [tuple(parts[start : start + size]) for start in range(len(parts) - size + 1)]
         cut = {at for start, window in enumerate(windows) if window in seen for at in range(start, start + size)}
+        cut |= {at for at, place in enumerate(places) if first.get(place, place) != place}
         seen.update(windows)
         left[doc_id] = [word for at, word in enumerate(parts) if at not in cut]
     return left
@@ -39,7 +38,7 @@ def test_planted_repeats_go_and_all_else_stays(spark):
     broken = passage.replace(" ", "\n", 7).upper()
     before_and_after = [
         (1, f"intro\n{paragraph}\nend", f"intro\n{paragraph}\nend"),
-        (2, f"intro\n{edited(paragraph, 0, 1)}\nend\n", "intro\nend\n"),
+        (2, f"intro\n{edited(paragraph, 0, 1)}\nend\n", "end\n"),
         (3, f"{paragraph}\n{paragraph}", ""),
         (4, f"{prose(5, 40)} q {passage} r", f"{prose(5, 40)} q {passage} r"),
         (5, f"{prose(6, 40)} é {passage} t", f"{prose(6, 40)} é t"),
@@ -52,11 +51,20 @@ def test_planted_repeats_go_and_all_else_stays(spark):
         (None, long, ""),
         (10, None, None),
         (11, "", ""),
+        (12, f"preface\n{edited(paragraph, 0, 1)}\nclose\n", "preface\nclose\n"),
+        (13, f"own intro\n{paragraph}\nfinish", "own \nfinish"),
+        (14, f"opening\n{paragraph}", "opening"),
     ]
     found = remove_repeats(documents(spark, [row[:2] for row in before_and_after]))
     expected = [(doc_id, after, len(before or "") - len(after or "")) for doc_id, before, after in before_and_after]
     assert bag(found.select("doc_id", "text", "n_removed_chars")) == bag(expected)
 
 
+def test_an_exact_copy_of_long_and_short_lines_keeps_no_word(spark):
+    text = "\n".join([prose(1, 30), prose(2, 60), prose(3, 30)])
+    found = remove_repeats(documents(spark, [(1, text), (2, text)]))
+    assert bag(found.select("doc_id", "text", "changed")) == bag([(1, text, False), (2, "", True)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
