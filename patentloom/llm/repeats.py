@@ -3,15 +3,15 @@
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import from_lists, mix, owners, run_offsets, to_lists, window_hashes
-from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, map_batches, narrowed, rewritten, with_notes
+from patentloom.llm.arrays import from_lists, mix, owners, ranges, run_offsets, to_lists, to_offsets, window_hashes
+from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, map_batches, narrowed, with_notes
 from patentloom.llm.jaccard import Banding, Similarity, similarity_classes
 from patentloom.llm.tiles import collisions
 from patentloom.llm.words import Words
@@ -22,36 +22,66 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _min_hashes(words: Words, shingle_words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, its least shingle under each of ``length`` random permutations; and its number of shingles."""
-    hashes = window_hashes(words.hashes(), range(shingle_words))[words.remaining() >= shingle_words]
-    counts = np.diff(words.offsets) - shingle_words + 1
+    """For each text, its least shingle under each of ``length`` random permutations; and its number of shingles.
+
+    A text shorter than a shingle is filled up to one.
+    """
+    lengths = np.diff(words.offsets)
+    filled = np.maximum(lengths, shingle_words)
+    counts = filled - shingle_words + 1
+    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], filled - lengths), 0)
+    hashes = window_hashes(padded, range(shingle_words))[ranges(to_offsets(filled)[:-1], counts)]
     values, starts = (hashes >> 32).astype(np.uint32) | 1, counts.cumsum() - counts
     factors = mix(np.arange(length)).astype(np.uint32) | 1
     return np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors], axis=1), counts
 
 
 def _paragraphs(min_words: int, docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    long_enough = lines.where(F.octet_length("text") >= 2 * min_words - 1)
-    return long_enough.select(F.struct("doc", "line").alias("place"), "text")
+    """Every line with a word, and every stretch of shorter lines between those of ``min_words`` that has as many."""
+    lines, borders, long_enough = F.col("lines"), F.col("borders"), rf"\A\s*+(?:\S++\s*+){{{min_words}}}+"
+    long_lines = F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike(long_enough), at)))
+
+    def unit(line: Column, n_lines: Column, text: Column) -> Column:
+        return F.struct(line.alias("line"), n_lines.alias("n_lines"), text.alias("text"))
+
+    def between(before: Column, after: Column) -> Column:
+        n_lines = after - before - 1
+        return F.when(n_lines > 1, unit(after - 1, n_lines, F.array_join(F.slice(lines, before + 2, n_lines), "\n")))
+
+    stretches = F.zip_with(F.array_prepend(borders, -1), F.array_append(borders, F.size(lines)), between)
+    units = F.concat(
+        F.transform(lines, lambda line, at: unit(at, F.lit(1), line)),
+        F.filter(stretches, lambda stretch: stretch["text"].rlike(long_enough)),
+    )
+    return (
+        docs.select("doc", F.split("text", "\n").alias("lines"))
+        .withColumn("borders", long_lines)
+        .select("doc", F.inline(units))
+        .where(F.col("text").rlike(r"\S"))
+        .select(F.struct("doc", "line", "n_lines").alias("place"), "text")
+    )
 
 
 def similar_paragraphs(
     docs: DataFrame, min_words: int = 50, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
-    """``doc, line, first_doc, first_line`` for each paragraph that is not the first of its cluster.
+    """``doc, line, n_lines, n_shingles, first_doc, first_line`` for each paragraph but the first of its cluster.
+
+    A paragraph is a line of any length. One edit can hide the likeness of a short line, so a whole stretch of lines
+    under ``min_words`` words is a paragraph as well if it has that many in all; ``line`` is the last of its lines.
 
-    A paragraph is a line of at least ``min_words`` words. Two are linked if the Jaccard similarity of their word
-    shingles reaches ``threshold``; the MinHash bands are tuned to find such a pair with probability ``recall`` at
-    least, and every collision is verified exactly. ``doc`` is a struct that holds the ``doc_id``.
+    Two paragraphs are linked if the Jaccard similarity of their word shingles reaches ``threshold``; the MinHash
+    bands are tuned to find such a pair with probability ``recall`` at least, and every collision is verified exactly.
+    ``doc`` is a struct that holds the ``doc_id``.
     """
     if min_words < shingle_words:
-        raise ValueError("A paragraph must be at least as long as a shingle.")
+        raise ValueError("A repeat must be at least as long as a shingle.")
     banding = Banding.tuned(threshold, recall, _MAX_PERMUTATIONS)
-    similarity = Similarity(shingle_words, threshold, banding, _min_hashes, min_words)
+    similarity = Similarity(shingle_words, threshold, banding, _min_hashes)
     classes = similarity_classes(keyed(docs), partial(_paragraphs, min_words), similarity)
-    later = classes.rows.where("place != first")
-    return later.selectExpr("place.*", "first.doc AS first_doc", "first.line AS first_line")
+    # A stretch may resemble one of its own lines, which does not make it a repeat.
+    later = classes.rows.where("first.doc != place.doc OR first.line <= place.line - place.n_lines")
+    return later.selectExpr("place.*", "n_shingles", "first.doc AS first_doc", "first.line AS first_line")
 
 
 def _window_sketches(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +165,19 @@ def _without(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join(kept)
 
 
-def _cut(min_words: int, text: str, repeats: dict) -> str:
-    paragraphs = _line_spans(text.split("\n"), set(repeats["lines"] or []))
-    return _without(text, [*paragraphs, *_window_spans(text, repeats["starts"] or [], min_words)])
+def _long_runs(lines: list[str], repeated: set[int], min_words: int) -> set[int]:
+    """The lines in runs of repeated ones that have ``min_words`` words together. Blank lines do not end a run."""
+    lengths = {at: length for at, line in enumerate(lines) if (length := len(line.encode().split()))}
+    runs = (list(run) for is_repeated, run in groupby(lengths, lambda at: at in repeated) if is_repeated)
+    return {at for run in runs if sum(map(lengths.get, run)) >= min_words for at in run}
+
+
+def _cut(min_words: int, text: str, repeats: dict) -> tuple[str, int]:
+    """The text without its repeats, and the number of lines that went as similar paragraphs."""
+    lines = text.split("\n")
+    removed = _long_runs(lines, set(repeats["lines"] or []), min_words)
+    spans = [*_line_spans(lines, removed), *_window_spans(text, repeats["starts"] or [], min_words)]
+    return _without(text, spans), len(removed)
 
 
 def remove_repeats(
@@ -145,26 +185,38 @@ def remove_repeats(
 ) -> DataFrame:
     """``doc_id, text, n_removed_paragraphs, n_removed_chars, changed`` for every row.
 
-    Of each cluster of :func:`similar_paragraphs` the first stays, by id and line. A passage pasted into different
-    paragraphs does not make them similar, so every window of ``min_words`` words that an earlier document has word
-    for word goes too. Both are searched for in the whole texts. Shorter repeats stay.
+    Of each cluster of :func:`similar_paragraphs` the first stays, by id and line. The others go where they have
+    ``min_words`` words, alone or with their repeated neighbours, so a lone line of boilerplate stays. A passage pasted
+    into different paragraphs does not make them similar, so every window of ``min_words`` words that an earlier
+    document has word for word goes too. Both are searched for in the whole texts. Shorter repeats stay.
 
     Texts without repeats, null and empty ones among them, come back unchanged. Rows equal in id and text are one
     document and get equal results. Rows without an id count as the latest.
     """
     repeated = similar_paragraphs(docs, min_words, shingle_words, threshold, recall)
+    per_document = repeated.groupBy("doc").agg(
+        F.flatten(F.collect_set(F.sequence(F.col("line") - F.col("n_lines") + 1, "line"))).alias("lines"),
+        F.sum(F.col("n_shingles") + shingle_words - 1).alias("words_at_most"),
+    )
     with (
-        Stored(repeated.groupBy("doc").agg(F.collect_set("line").alias("lines"))) as paragraphs,
+        Stored(per_document.where(F.col("words_at_most") >= min_words)) as paragraphs,
         _repeated_windows(keyed(docs), min_words) as windows,
     ):
         both = paragraphs.rows.join(windows.rows, "doc", "full")
         notes = Stored(both.select("doc", F.struct("lines", "starts").alias("repeats")))
 
-    shortened = with_notes(keyed(docs), notes, "doc").select(
+    @F.arrow_udf("text string, n_lines int")
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), repeats.to_pylist(), strict=True)
+        results = [(None, 0) if text is None else _cut(min_words, text, own) for text, own in pairs]
+        return pa.array(results, pa.struct({"text": pa.string(), "n_lines": pa.int32()}))
+
+    noted = with_notes(keyed(docs), notes, "doc")
+    removed = F.coalesce(F.length("text") - F.length("left.text"), F.lit(0))
+    return noted.withColumn("left", cut(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats")).select(
         "doc.doc_id",
-        rewritten(F.col("text"), F.col("repeats"), partial(_cut, min_words)).alias("text"),
-        F.coalesce(F.array_size("repeats.lines"), F.lit(0)).alias("n_removed_paragraphs"),
-        F.length("text").alias("n_chars"),
+        F.coalesce("left.text", "text").alias("text"),
+        F.col("left.n_lines").alias("n_removed_paragraphs"),
+        removed.alias("n_removed_chars"),
+        (removed > 0).alias("changed"),
     )
-    removed = F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0))
-    return shortened.withColumns({"n_removed_chars": removed, "changed": removed > 0}).drop("n_chars")

@@ -1,3 +1,5 @@
+from itertools import groupby
+
 from patentloom.llm import queries
 from patentloom.llm.repeats import remove_repeats
 from tests.checks import bag
@@ -5,8 +7,14 @@ from tests.llm.corpus import documents, edited, prose, shingles, smallest_reacha
 
 
 def brute_force(texts: dict[int, str], size: int = 50) -> dict[int, list[str]]:
-    lines = {(doc_id, at): line for doc_id, text in texts.items() for at, line in enumerate(text.split("\n"))}
-    sets = {place: shingles(line, 5) for place, line in lines.items() if len(words(line)) >= size}
+    sets = {}
+    for doc_id, text in texts.items():
+        lines = list(enumerate(text.split("\n")))
+        sets |= {(doc_id, at, 1): shingles(line, 5) for at, line in lines if words(line)}
+        for is_short, run in groupby(lines, lambda line: len(words(line[1])) < size):
+            numbers, stretch = zip(*run, strict=True)
+            if is_short and len(words(" ".join(stretch))) >= size:
+                sets[doc_id, numbers[-1], len(numbers)] = shingles(" ".join(stretch), 5)
     holders = {}
     for place, own in sets.items():
         for shingle in own:
@@ -14,6 +22,8 @@ def brute_force(texts: dict[int, str], size: int = 50) -> dict[int, list[str]]:
     touching = {(one, other) for places in holders.values() for one in places for other in places if one < other}
     links = [(a, b) for a, b in touching if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     first = smallest_reachable({place for link in links for place in link}, links)
+    covered = {(doc_id, last, count): {(doc_id, last - back) for back in range(count)} for doc_id, last, count in sets}
+    repeated = {line for place in first if not covered[place] & covered[first[place]] for line in covered[place]}
 
     seen, left = set(), {}
     for doc_id, text in sorted(texts.items()):
@@ -21,7 +31,9 @@ def brute_force(texts: dict[int, str], size: int = 50) -> dict[int, list[str]]:
         parts = words(text)
         windows = [tuple(parts[start : start + size]) for start in range(len(parts) - size + 1)]
         cut = {at for start, window in enumerate(windows) if window in seen for at in range(start, start + size)}
-        cut |= {at for at, place in enumerate(places) if first.get(place, place) != place}
+        for is_repeated, run in groupby(enumerate(places), lambda word: word[1] in repeated):
+            if is_repeated and len(span := dict(run)) >= size:
+                cut.update(span)
         seen.update(windows)
         left[doc_id] = [word for at, word in enumerate(parts) if at not in cut]
     return left
@@ -38,7 +50,7 @@ def test_planted_repeats_go_and_all_else_stays(spark):
     broken = passage.replace(" ", "\n", 7).upper()
     before_and_after = [
         (1, f"intro\n{paragraph}\nend", f"intro\n{paragraph}\nend"),
-        (2, f"intro\n{edited(paragraph, 0, 1)}\nend\n", "end\n"),
+        (2, f"intro\n{edited(paragraph, 0, 1)}\nend\n", ""),
         (3, f"{paragraph}\n{paragraph}", ""),
         (4, f"{prose(5, 40)} q {passage} r", f"{prose(5, 40)} q {passage} r"),
         (5, f"{prose(6, 40)} é {passage} t", f"{prose(6, 40)} é t"),
@@ -66,5 +78,27 @@ def test_an_exact_copy_of_long_and_short_lines_keeps_no_word(spark):
     assert bag(found.select("doc_id", "text", "changed")) == bag([(1, text, False), (2, "", True)])
 
 
+def test_the_least_length_holds_for_a_repeated_span_and_not_for_each_line(spark):
+    lines, footer = [prose(1, 25), prose(2, 48), prose(3, 2), prose(4, 21)], prose(5, 20)
+    one, other = prose(6, 30), prose(7, 30)
+    twice_edited = " ".join("new" if at in (0, 21) else word for at, word in enumerate(lines[1].split()))
+    unchanged = [
+        "\n".join(lines),
+        f"{one}\n{prose(8, 60)}\n{other}\nthe end\n{footer}",
+        f"{footer}\n{prose(9, 60)}\n{one}",
+        f"{lines[1]}\n{prose(10, 60)}\n{footer}",
+        f"its own title\n{prose(11, 49)}",
+    ]
+    before_and_after = [
+        *zip(unchanged, unchanged, strict=True),
+        ("\n".join([lines[0], twice_edited, *lines[2:]]), ""),
+        (f"{prose(12, 40)}\n{other} x\n\nThe  End\n{one} y\nlast", f"{prose(12, 40)}\n\nlast"),
+    ]
+    found = remove_repeats(documents(spark, enumerate(before for before, _ in before_and_after)))
+    rows = sorted(found.collect())
+    assert [row.text for row in rows] == [after for _, after in before_and_after]
+    assert [row.n_removed_paragraphs for row in rows] == [0, 0, 0, 0, 0, 4, 3]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
