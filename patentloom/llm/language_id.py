@@ -112,7 +112,7 @@ def _sample(labelled: DataFrame, counts: dict[str, int], per_language: int) -> D
         *(F.lit(value) for lang, count in counts.items() for value in (lang, 2 * per_language / count))
     )
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    drawn = labelled.where(lot < shares[F.col("lang")]).where(F.col("text").rlike(r"\p{L}")).distinct()
+    drawn = labelled.where(lot < shares[F.col("lang")]).distinct()
     language = Window.partitionBy("lang")
     ranked = drawn.withColumns(
         {"rank": F.row_number().over(language.orderBy(lot, "text")) - 1, "drawn": F.count("*").over(language)}
@@ -149,7 +149,9 @@ def fit_language_tagger(labelled: DataFrame, per_language: int = 1000) -> Langua
     spark = labelled.sparkSession
     limit_batches(spark)
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL")
-    counts = dict(labelled.groupBy("lang").count().collect()) or {UNDETERMINED: 1}
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
+    # The draw is over distinct texts, so copies must not lower its rate.
+    counts = dict(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()) or {UNDETERMINED: 1}
     with Stored(_sample(labelled, counts, per_language), languages=F.collect_set("lang")) as sample:
         languages = sorted(sample.figures["languages"]) or [UNDETERMINED]
         field = Field.blank(len(languages))

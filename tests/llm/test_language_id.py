@@ -65,6 +65,14 @@ def test_held_out_languages_are_predicted(spark, sample_dir, sample_database):
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) > 0.98
 
 
+def test_copies_and_letterless_texts_do_not_push_a_language_out_of_the_model(spark):
+    rows = [(prose(seed, 30, lang), lang) for lang in ("xa", "xb") for seed in range(10)]
+    copies = spark.range(100_000).selectExpr("'kato mira'", "'xa'")
+    numbers = spark.range(100_000).selectExpr("string(id)", "'xb'")
+    labelled = spark.createDataFrame(rows, "text string, lang string").union(copies).union(numbers)
+    assert fit_language_tagger(labelled, per_language=20).languages == ["xa", "xb"]
+
+
 def test_nothing_is_learned_from_an_empty_table(spark):
     blank = fit_language_tagger(documents(spark, [], SCHEMA))
     assert blank.identify(documents(spark, [])).count() == 0
