@@ -189,6 +189,11 @@ def _texts(chunks: DataFrame, borders: Snapshot) -> DataFrame:
     return complete.unionByName(rejoined.drop("meets_in"))
 
 
+def chunk_texts(chunks: DataFrame) -> DataFrame:
+    """The texts of files given as ``file_name, chunk, split_bytes, text``, cut at any line ends, even quoted ones."""
+    return _texts(chunks, _notable_borders(chunks))
+
+
 def dump_texts(
     spark: SparkSession,
     path: str | list[str],

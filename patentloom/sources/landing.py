@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from patentloom.errors import SourceError
 from patentloom.operators.joins import spread
+from patentloom.sources.dumps import BYTES_PER_CHUNK
 from patentloom.storage import files
 from patentloom.storage.scratch import materialize
 
@@ -141,20 +142,43 @@ def land_files(offered: DataFrame, raw_dir: str) -> DataFrame:
     return materialize(_land_all(plain.unionByName(needed), raw_dir))
 
 
-def read_landed(receipts: DataFrame, raw_dir: str) -> DataFrame:
-    """``file_name, content`` for the receipts of :func:`land_files`; null if a file is broken or not UTF-8."""
+def _lines_between(stream: BinaryIO, start: int, end: int) -> bytes:
+    """The whole lines that begin at byte ``start`` or later, and before ``end``."""
+    with io.BufferedReader(stream) as lines:
+        if start:
+            lines.seek(start - 1)
+            if not lines.readline(end - start).endswith(b"\n"):
+                return b""
+        text = lines.read(end - lines.tell())
+        return text if text.endswith(b"\n") else text + lines.readline()
+
+
+def read_landed(receipts: DataFrame, raw_dir: str, bytes_per_chunk: int = BYTES_PER_CHUNK) -> DataFrame:
+    """The files of :func:`land_files` as chunks for :func:`patentloom.sources.dumps.chunk_texts`, read in parallel.
+
+    Every file has at least one chunk. Its ``text`` is null if it is not UTF-8 or the file is broken. Spark's own reader
+    would not do, since it skips or decompresses files by their names, which the sender chooses.
+    """
     location = files.uri(receipts.sparkSession, raw_dir)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = _open_location(location)
-        for receipt in (receipt for batch in batches for receipt in batch.to_pylist()):
-            name, content = receipt["file_name"], None
-            if receipt["origin"] != "broken":
-                content = b"".join(_blocks(system.open_input_stream(f"{folder}/{landed_name(name)}", compression=None)))
-            yield pa.record_batch({"file_name": [name], "content": pa.array([content], pa.binary())})
-
-    landed = spread(receipts, "file_name").mapInArrow(read_batches, "file_name string, content binary")
-    return landed.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            name, start, text = split["file_name"], split["part"] * bytes_per_chunk, None
+            if split["origin"] != "broken":
+                stream = system.open_input_file(f"{folder}/{landed_name(name)}")
+                text = _lines_between(stream, start, start + bytes_per_chunk)
+            yield pa.record_batch({"file_name": [name], "part": [split["part"]], "text": pa.array([text], pa.binary())})
+
+    last_part = F.floor(F.greatest(F.col("byte_count") - 1, F.lit(0)) / bytes_per_chunk)
+    splits = receipts.select("file_name", "origin", F.explode(F.sequence(F.lit(0), last_part)).alias("part"))
+    landed = spread(splits, "file_name", "part").mapInArrow(read_batches, "file_name string, part long, text binary")
+    return landed.select(
+        "file_name",
+        F.struct(F.lit(0).alias("offset"), "part").alias("chunk"),
+        F.lit(bytes_per_chunk).alias("split_bytes"),
+        F.try_validate_utf8(F.col("text").cast("string")).alias("text"),
+    )
 
 
 def unpack_archive(spark: SparkSession, archive_path: str, member: str, raw_dir: str) -> str:

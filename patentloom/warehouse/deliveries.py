@@ -11,6 +11,7 @@ from patentloom.errors import SourceError
 from patentloom.functions.missing import null_if_missing
 from patentloom.operators.joins import skew_join
 from patentloom.sources import tsv
+from patentloom.sources.dumps import chunk_texts
 from patentloom.sources.intake import land_raw_files
 from patentloom.sources.landing import read_landed
 from patentloom.sources.layouts import PATENTS
@@ -31,18 +32,18 @@ class Delivery:
     verdicts: DataFrame
 
     @classmethod
-    def parse(cls, files: DataFrame, legacy: bool = False) -> Self:
-        """Read and judge files given as ``file_name`` and ``content``, which is null if a file cannot be read."""
-        unreadable = files.where(F.isnull("content")).select("file_name", F.lit(True).alias("unreadable"))
-        parsed = tsv.checked_records(tsv.whole_files(files), PATENTS.fields)
+    def parse(cls, chunks: DataFrame, legacy: bool = False) -> Self:
+        """Read and judge files given as the chunks of :func:`read_landed`. One null text makes its file unreadable."""
+        readability = chunks.select("file_name", F.isnull("text").alias("unreadable"))
+        parsed = tsv.checked_records(chunk_texts(chunks.dropna(subset="text")), PATENTS.fields)
         values = {field.name: null_if_missing(field.name) for field in PATENTS.fields}
-        rows = materialize(parsed.withColumns(values).unionByName(unreadable, allowMissingColumns=True))
+        rows = materialize(parsed.withColumns(values).unionByName(readability, allowMissingColumns=True))
         records = rows.where("is_data").select("file_name", *values)
 
         uses = records.dropna(subset="patent_id").groupBy("file_name", "patent_id").count().where(F.col("count") > 1)
         fault = (
             F.when(F.bool_or("unreadable"), "unreadable")
-            .when(F.bool_or("lacks_column"), "missing_column")
+            .when(F.coalesce(F.bool_or("lacks_column"), F.lit(True)), "missing_column")
             .when(F.bool_or("open_quote"), "open_quote")
             .when(F.max("count") > 1, "repeated_id")
             .when((F.max("extra_fields") > 0) & F.lit(legacy), "surplus_fields")

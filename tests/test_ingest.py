@@ -3,8 +3,11 @@
 import pytest
 
 from patentloom.errors import SourceError
+from patentloom.sources.dumps import BYTES_PER_CHUNK
+from patentloom.sources.intake import land_raw_files
+from patentloom.sources.landing import read_landed
 from patentloom.storage.store import Store
-from patentloom.warehouse.deliveries import DELIVERED, QUARANTINE, delivery_ingest
+from patentloom.warehouse.deliveries import DELIVERED, QUARANTINE, Delivery, delivery_ingest
 from tests.checks import bag
 from tests.inputs import FILES, write_tables, zipped
 
@@ -44,5 +47,24 @@ def test_an_aborted_load_names_the_fault_and_leaves_the_table_alone(spark, tmp_p
     assert bag(Store(spark, output).read(QUARANTINE)) == bag([("wide.tsv", "surplus_fields")])
 
 
+def test_large_files_are_read_in_chunks_and_judged_whole(spark, tmp_path):
+    title, raw_dir = "Ü line\n" * 150 + "end", str(tmp_path / "raw")
+    text = HEADER + "".join(f'{number}\t"{title}"\n' for number in range(2000))
+    offered = [
+        ("_large.tsv", text),
+        ("twice.tsv", text + "0\tA"),
+        ("open.tsv", text + 'x\t"A'),
+        ("latin.tsv.zip", None, zipped("latin.tsv", text.encode() + "x\tÜ".encode("latin-1"))),
+    ]
+    chunks = read_landed(land_raw_files(spark, write_tables(tmp_path, patent_files=offered), raw_dir), raw_dir)
+    assert max(len(row[-1] or "") for row in chunks.collect()) <= BYTES_PER_CHUNK
+
+    delivery = Delivery.parse(chunks)
+    faults = {"_large.tsv": None, "twice.tsv": "repeated_id", "open.tsv": "open_quote", "latin.tsv": "unreadable"}
+    assert dict(delivery.verdicts.collect()) == faults
+    records = delivery.without_faulty_files().records.select("patent_id", "title")
+    assert bag(records) == bag((str(number), title) for number in range(2000))
+
+
 def test_an_empty_delivery_loads_nothing(spark, empty_dir):
     assert delivery_ingest(spark, empty_dir).collect() == []
