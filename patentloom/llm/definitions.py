@@ -58,3 +58,68 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known,
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 """
 """All columns of ``language_model_scores`` but ``score``. It also reads ``folds``, a table of ``doc_id, held_out``."""
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
+),
+referring AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END
+        AS refers_to
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM referring
+"""
+
+SHARED_PREFIXES_SQL = """
+WITH filled AS (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations),
+whole AS (
+    SELECT conv_id, list([role, text] ORDER BY turn NULLS FIRST, role, text) AS turns
+    FROM filled WHERE conv_id NOT NULL GROUP BY conv_id
+),
+nodes AS MATERIALIZED (
+    SELECT turns[:depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        count(*) FILTER (depth = len(turns)) AS n_ends,
+        coalesce(string_agg(conv_id, ',' ORDER BY conv_id) FILTER (depth = len(turns)), '') AS ends
+    FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM whole) GROUP BY prefix, depth
+),
+children AS (SELECT prefix[:depth - 1] AS prefix, count(*) AS n FROM nodes WHERE depth > 0 GROUP BY 1),
+subtrees AS (
+    SELECT prefix[:top] AS prefix, count(*) AS n_nodes, count(*) FILTER (n IS NULL) AS n_leaves,
+        sum((n_convs - 1) * coalesce(strlen(prefix[-1][2]), 0))::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS top FROM nodes LEFT JOIN children USING (prefix)) GROUP BY 1
+)
+SELECT own.conv_id, own.depth, parent.conv_id AS parent_conv_id, own.n_convs, coalesce(n, 0) AS n_children, n_leaves,
+    saved_tokens, sha256(own.ends) AS ends_sha256, own.n_ends, n_nodes
+FROM nodes own JOIN subtrees USING (prefix) LEFT JOIN children USING (prefix)
+LEFT JOIN nodes parent ON parent.depth = own.depth - 1 AND parent.prefix = own.prefix[:own.depth - 1]
+"""
+
+_K_MEANS_ROUND = """
+assigned_{now} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN centroids_{now} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, place, coalesce((sum(x) - (sum(x) % count(x) + count(x)) % count(x)) // count(x), c)::BIGINT AS c
+    FROM centroids_{now} LEFT JOIN (FROM assigned_{now} JOIN components USING (vec_id)) USING (cluster, place)
+    GROUP BY cluster, place, c
+),"""
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH kept AS (
+    FROM embeddings WHERE len(embedding) = 64 AND list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+),
+components AS MATERIALIZED (
+    SELECT vec_id, unnest(range(64)) AS place, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x FROM kept
+),
+drawn AS (SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster FROM kept),
+centroids_0 AS (SELECT cluster, place, x AS c FROM drawn JOIN components USING (vec_id) WHERE cluster < 40),
+{"".join(_K_MEANS_ROUND.format(now=now, next=now + 1) for now in range(6))}
+checksums AS (SELECT cluster, sha256(string_agg(c, ',' ORDER BY place)) AS centroid_sha256 FROM centroids_5 GROUP BY 1)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned_5 JOIN checksums USING (cluster)
+"""

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from sys import getsizeof
 from typing import Self
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,6 +58,11 @@ class Stored(Snapshot):
         self.release()
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a location that Spark names."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working name."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -120,6 +127,30 @@ def map_batches(
     return rows.mapInArrow(mapped, schema)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream a task's rows through a function that keeps state between them. They travel in batches of about 2 MB."""
+    limit_batches(rows.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batch(held: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*zip(*held, strict=True)], schema=layout)
+
+    def mapped(batches: Batches) -> Batches:
+        columns = ((column.to_pylist() for column in batch.columns) for batch in batches)
+        held, size = [], 0
+        for row in function(row for batch in columns for row in zip(*batch, strict=True)):
+            held.append(row)
+            size += sum(map(getsizeof, row))
+            if size >= _BATCH_BYTES:
+                yield as_batch(held)
+                held, size = [], 0
+        if held:
+            yield as_batch(held)
+
+    mapped.__name__ = getattr(function, "func", function).__name__
+    return rows.mapInArrow(mapped, schema)
+
+
 def _listed(rows: DataFrame, key: Column, listing: DataFrame, how: str) -> DataFrame:
     hashes = F.broadcast(listing.select(F.xxhash64(*listing.columns).alias("listed")))
     return rows.join(hashes, F.xxhash64(key) == hashes["listed"], how)

@@ -1,8 +1,9 @@
 """Each operator applied to a whole table of a corpus folder.
 
 The folder holds the Parquet tables ``documents`` (``doc_id, text, lang``), ``labels`` (``doc_id, quality``),
-``benchmark`` (``item_id, text``) and ``embeddings`` (``vec_id, embedding``). The jobs that learn hold some documents
-out by a checksum of their id, and report them as ``held_out`` so that accuracy can be measured.
+``benchmark`` (``item_id, text``), ``embeddings`` (``vec_id, embedding``), ``pages`` (``page_id, url, html``) and
+``conversations`` (``conv_id, turn, role, text``). The jobs that learn hold some documents out by a checksum of their
+id, and report them as ``held_out`` so that accuracy can be measured.
 """
 
 import hashlib
@@ -14,19 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.errors import SourceError
+from patentloom.llm.archive_reader import WebArchive, follow_revisits
+from patentloom.llm.archive_writer import write_packages
 from patentloom.llm.arrays import from_lists
 from patentloom.llm.bpe import Tokenizer
+from patentloom.llm.clustering import Clustering, inertias
 from patentloom.llm.decontamination import flag_contaminated
-from patentloom.llm.frames import digest, texts_of
+from patentloom.llm.frames import Stored, digest, texts_of
 from patentloom.llm.language_id import fit_language_tagger
 from patentloom.llm.language_model import LanguageModel
 from patentloom.llm.near_duplicates import near_duplicates
+from patentloom.llm.prefix_trie import PrefixTrie, with_ending_digests
 from patentloom.llm.quality import rank_quality
 from patentloom.llm.repeats import remove_repeats
 from patentloom.llm.sharding import assign_shards
 from patentloom.llm.surrogates import surrogate_texts
 from patentloom.llm.vectors import similar_vectors
+from patentloom.operators.joins import broadcast_if_few, skew_join
 from patentloom.storage.files import join
+from patentloom.storage.scratch import scratch_folder
 
 SURROGATE_KEY_SETTING = "spark.patentloom.surrogate.secret"
 
@@ -140,3 +147,37 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with surrogates in place of its personal data and credentials."""
     return surrogate_texts(read_table(spark, folder, "documents"), surrogate_key(spark))
+
+
+def archived_pages(
+    spark: SparkSession, folder: str, archive_folder: str | None = None, min_revisit_bytes: int = 1000
+) -> DataFrame:
+    """Write the pages as web archive packages, and describe each page's record and full payload as they read back.
+
+    Without an ``archive_folder`` the packages go to scratch space. One that holds packages already is read whole.
+    """
+    archive_folder = archive_folder or scratch_folder(spark, "archives").path
+    write_packages(read_table(spark, folder, "pages"), archive_folder, min_revisit_bytes)
+    records = WebArchive(spark, archive_folder).records()
+    followed = follow_revisits(records, payload_bytes=F.length("payload"), payload_digest=F.sha1("payload"))
+    page_id, size, refers_to = (F.col(name).try_cast("long") for name in ("page_id", "payload_bytes", "refers_to"))
+    return followed.select(page_id, size, "payload_digest", "record_type", refers_to)
+
+
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct beginning of the conversations, with the bytes that computing it and its sequels once saves."""
+    return with_ending_digests(PrefixTrie(read_table(spark, folder, "conversations")))
+
+
+def embedding_clusters(
+    spark: SparkSession, folder: str, clusters: int = 40, dimensions: int = 64, rounds: int = 5, seed: int = 2
+) -> DataFrame:
+    """Each usable embedding's cluster and squared distance, with the sums of those and a checksum of its centroid."""
+    clustering = Clustering(read_table(spark, folder, "embeddings"), clusters, dimensions, rounds, seed=seed)
+    assigned = Stored(clustering.assign()).rows
+    clustering.release()
+    checksum = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    per_cluster = inertias(assigned).join(clustering.centroid_table().select("cluster", checksum), "cluster")
+    return skew_join(assigned, broadcast_if_few(per_cluster, clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

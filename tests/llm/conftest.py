@@ -10,7 +10,7 @@ settings.load_profile("repeatable")
 def sample_database(sample_dir):
     """The sample corpus as DuckDB views."""
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings", "labels", "benchmark"):
+        for table in ("documents", "embeddings", "labels", "benchmark", "pages", "conversations"):
             connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         yield connection
 
