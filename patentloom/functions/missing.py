@@ -17,17 +17,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _is_one_of(name: str, values: Iterable[str]) -> str:
+def literal(text: str) -> str:
+    """A text as a SQL literal. Dollar signs are escaped too, since Spark would substitute ``${...}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def is_one_of(name: str, values: Iterable[str]) -> str:
     """The test as SQL text, which reaches the JVM in one call instead of one per value."""
-    literals = ("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
-    return f"{quoted(name)} IN ({', '.join(literals)})"
+    return f"{quoted(name)} IN ({', '.join(map(literal, values))})"
 
 
 def is_mark(name: str) -> Column:
     """Whether the named column holds a missing mark, compared exactly and untrimmed."""
-    return F.expr(_is_one_of(name, MISSING_MARKS))
+    return F.expr(is_one_of(name, MISSING_MARKS))
 
 
 def null_if_missing(name: str, marks: Iterable[str] = MISSING_MARKS) -> Column:
     """The named text column with empty strings and missing marks turned into null."""
-    return F.expr(f"IF({_is_one_of(name, ['', *marks])}, NULL, {quoted(name)}) AS {quoted(name)}")
+    return F.expr(f"IF({is_one_of(name, ['', *marks])}, NULL, {quoted(name)}) AS {quoted(name)}")

@@ -16,6 +16,19 @@ _RECORD = rf'(?:[^"\r\n]++|\r(?!\n)|{_QUOTE})*+'
 _RECORD_END = r"(?:\r?\n|\z)"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_RECORD}){_RECORD_END}"
 _ALL_CLOSED = rf'(?:[^"]++|{_QUOTE})*+\z'
+# Skipping a pruned field of nothing but quotes, Spark's CSV parser runs on to the next quote if a tab follows that.
+_OVERRUN = r'(?:"")++\t[^"]*+"(?:\t|\z)'
+_PLAIN_FIELD = rf'(?:(?!{_OVERRUN})"{_INSIDE_QUOTES}"|(?!")[^\t]*+)'
+
+
+def is_plain_record(line: Column) -> Column:
+    """Whether a line is one whole record that Spark's CSV reader takes as this dialect does.
+
+    It is not with a quote left open, text after a closing quote, a CR or NUL, or nothing but spaces and tabs.
+    """
+    well_quoted = ~line.contains('"') | line.rlike(rf"\A{_PLAIN_FIELD}(?:\t{_PLAIN_FIELD})*+\z")
+    has_content = (line >= "!") | line.rlike(r"[^\x00-\x20]")
+    return well_quoted & has_content & ~line.contains("\r") & ~line.contains("\0")
 
 
 def records(text: Column) -> Column:

@@ -1,7 +1,10 @@
 """Spark sessions, and running independent actions side by side in one."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     # A hash join instead of a sort wherever Spark has measured every partition of one side to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Bounds what a Python worker holds at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # The year folders of a table are listed at once, not by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs here run many related plans; these three keep compiling and describing them cheap.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
@@ -30,6 +37,29 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+_borrowers: Counter[tuple[int, str]] = Counter()
+_borrowing = Lock()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session has not chosen itself, until the last thread is done with them."""
+    with _borrowing:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        held = [(id(spark), name) for name in settings if name in unset or (id(spark), name) in _borrowers]
+        _borrowers.update(held)
+        for name in unset:
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            _borrowers.subtract(held)
+            for key in (key for key in held if not _borrowers[key]):
+                del _borrowers[key]
+                spark.conf.unset(key[1])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others.
 

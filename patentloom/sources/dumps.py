@@ -1,10 +1,9 @@
-"""Reading TSV dump files of any size in parallel.
+"""Reading TSV files with quoted line ends in parallel, however large they are.
 
-Values may hold quoted line ends, and Spark's CSV reader gives such a file to a single task. Here every file is
-read in ordinary splits and packed into chunks of lines instead. Each chunk says in which state it would end, inside
-or outside quotes, for either state that it might start in. A running pass over those two flags alone tells the true
-state at every border. A second scan then hands the chunks on in the task that read them: only the outlines and the
-chunks that share a record are shuffled.
+Spark's CSV reader gives such a file to a single task. Here it is read in ordinary splits and packed into chunks of
+lines instead. Each chunk says in which state it would end, inside or outside quotes, for either state that it might
+start in. A running pass over those two flags alone tells the true state at every border. A second scan then hands the
+chunks on in the task that read them: only the outlines and the chunks that share a record are shuffled.
 """
 
 import sys
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions import tsv
 from patentloom.operators.joins import broadcast_if_few, skew_join
+from patentloom.session import default_settings
 from patentloom.sources.layouts import Source
 from patentloom.sources.tsv import load
 from patentloom.storage.scratch import Snapshot
@@ -56,12 +56,14 @@ def _pieces(batches: Iterator[pa.RecordBatch], most_lines: int, most_bytes: int)
                 yield (*split, int(parts[first])), joined[0].as_py()
 
 
-def _chunks(spark: SparkSession, path: str | list[str], most_lines: int, most_bytes: int) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of the files at and below the paths, as ``value``. Only LF ends a line."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def _chunks(read: DataFrame, most_lines: int, most_bytes: int) -> DataFrame:
     """Runs of consecutive lines, packed by the task that reads them. ``chunk`` orders them within their file."""
-    # Left unset, this follows the executors at hand, and two scans of one file could be split differently.
-    if spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = read.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("_metadata.file_block_length").alias("split_bytes"),
@@ -138,6 +140,7 @@ def _notable_borders(chunks: DataFrame) -> Snapshot:
         names=F.coalesce(F.sum(F.when(F.col("has_header"), F.size("header") + 1)), F.lit(0)),
         cuts=F.count_if(_is_cut()),
         straddling=F.count("closes_in"),
+        headless=F.count_if(F.col("has_header") & (F.size("header") == 0)),
     )
 
 
@@ -161,7 +164,7 @@ def _placed(chunks: DataFrame, borders: Snapshot) -> DataFrame:
     )
 
 
-def _texts(chunks: DataFrame, borders: Snapshot) -> DataFrame:
+def _whole_records(chunks: DataFrame, borders: Snapshot) -> DataFrame:
     placed = _placed(chunks, borders)
     spill, closes_in = F.col("spill"), F.col("closes_in")
     own_text = F.substr(F.col("text"), F.coalesce(spill, F.lit(0)) + 1).alias("text")
@@ -189,6 +192,16 @@ def _texts(chunks: DataFrame, borders: Snapshot) -> DataFrame:
     return complete.unionByName(rejoined.drop("meets_in"))
 
 
+def _texts(chunks: DataFrame, borders: Snapshot) -> DataFrame:
+    texts = _whole_records(chunks, borders)
+    if not (headless := borders.figures["headless"]):
+        return texts
+    # A header that no outline has seen whole is read from the first finished text.
+    firsts = texts.where(F.col("has_header") & (F.size("header") == 0))
+    late = broadcast_if_few(firsts.select("file_name", tsv.header(F.col("text")).alias("late")), headless)
+    return skew_join(texts, late, "file_name", "left").withColumn("header", F.coalesce("late", "header")).drop("late")
+
+
 def chunk_texts(chunks: DataFrame) -> DataFrame:
     """The texts of files given as ``file_name, chunk, split_bytes, text``, cut at any line ends, even quoted ones."""
     return _texts(chunks, _notable_borders(chunks))
@@ -201,23 +214,26 @@ def dump_texts(
     bytes_per_chunk: int = BYTES_PER_CHUNK,
 ) -> DataFrame:
     """The texts (see :mod:`patentloom.sources.tsv`) of a dump, which is one file, a folder or a list of files."""
-    chunks = _chunks(spark, path, lines_per_chunk, bytes_per_chunk)
+    chunks = _chunks(read_lines(spark, path), lines_per_chunk, bytes_per_chunk)
     return _texts(chunks, _notable_borders(chunks))
 
 
-def load_dump(spark: SparkSession, path: str | list[str], source: Source) -> Snapshot:
-    """Check and parse a dump as :func:`patentloom.sources.tsv.load` does, leaving nothing else in scratch space."""
-    chunks = _chunks(spark, path, LINES_PER_CHUNK, BYTES_PER_CHUNK)
-    borders = _notable_borders(chunks)
-    try:
-        return load(_texts(chunks, borders), source.fields, source.strictness)
-    finally:
-        borders.release()
+def load_by_borders(spark: SparkSession, source: Source, path: str | list[str], chosen: Column | bool) -> Snapshot:
+    """Check and parse the ``chosen`` files as :func:`patentloom.sources.tsv.load` does."""
+    chunks = _chunks(read_lines(spark, path).where(F.lit(chosen)), LINES_PER_CHUNK, BYTES_PER_CHUNK)
+    # Left unset, this follows the executors at hand, and two scans of one file could be split differently.
+    with default_settings(spark, {_MIN_SPLITS: str(spark.sparkContext.defaultParallelism)}):
+        borders = _notable_borders(chunks)
+        try:
+            return load(_texts(chunks, borders), source.fields, source.strictness)
+        finally:
+            borders.release()
 
 
 def dump_columns(spark: SparkSession, path: str) -> list[str]:
     """The header names of a dump's first file. Only its first lines are read."""
-    first_line = spark.read.text(path).where(F.col("value") != "").select(tsv.header(F.col("value"))).first()
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    first_line = lines.where(F.col("value") != "").select(tsv.header(F.col("value"))).first()
     return first_line[0] if first_line else []
 
 

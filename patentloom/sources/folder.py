@@ -5,8 +5,6 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import cache, partial
-from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +12,17 @@ from pyspark.sql import functions as F
 from patentloom.errors import SourceError
 from patentloom.functions.missing import MISSING_MARKS, null_if_missing, quoted
 from patentloom.session import run_together
-from patentloom.sources.dumps import dump_columns, load_dump
+from patentloom.sources.arrivals import Arrivals
+from patentloom.sources.dumps import dump_columns
 from patentloom.sources.landing import ARCHIVE_SUFFIX, unpack_archive
 from patentloom.sources.layouts import ASSIGNEES, RELEASE_PREFIX, Field, Source
+from patentloom.sources.scan import load_dump
 from patentloom.storage import files
 from patentloom.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 _PARQUET_SUFFIX = ".parquet"
-_ARRIVALS, _PARSED_FILES = "arrival-*", "_files.json"
 
 # The most input that one micro-batch takes, so that a backlog is worked off in restartable steps.
 _BYTES_PER_BATCH = 256 << 30
@@ -79,7 +78,8 @@ class SourceFolder:
 
     def read_all_columns(self, source: Source) -> DataFrame:
         """Every column of the source as text, exactly as delivered and under its own name."""
-        return self.read_verbatim(replace(source, fields=tuple(Field(name) for name in self.columns(source))))
+        fields = tuple(map(Field, self.columns(source)))
+        return self.read_verbatim(replace(source, fields=fields, tells_absent_from_empty=True))
 
     def read_releases(self) -> tuple[DataFrame, list[str]]:
         """The assignee rows with the company id of every release, and those columns' names, oldest first."""
@@ -98,41 +98,18 @@ class SourceFolder:
             # As a pattern, the name matches a single file as well as a folder of files.
             columns, pattern = self._resolve(source), files.join(self.folder, "{" + name + "}")
         else:
-            parsed_dir = files.join(state_dir, "parsed", source.table)
-            self._parse_arrivals(source, parsed_dir)
-            columns, pattern = {field: field.name for field in source.fields}, files.join(parsed_dir, _ARRIVALS)
+            arrivals = Arrivals(self.spark, self.folder, name, files.join(state_dir, "parsed", source.table))
+            is_zipped = name.endswith(ARCHIVE_SUFFIX)
+            arrivals.parse_new(lambda paths: load_dump(self.spark, self._path(source) if is_zipped else paths, source))
+            columns, pattern = {field: field.name for field in source.fields}, arrivals.rows_pattern
         schema = ", ".join(f"{quoted(column)} {field.type}" for field, column in columns.items() if column)
         rows = self.spark.readStream.options(**limit).schema(schema).parquet(pattern)
         return self._without_marks(_select(rows, columns), source)
 
-    def _parse_arrivals(self, source: Source, parsed_dir: str) -> None:
-        """Add one folder, all at once, with the rows and the names of the files that no earlier folder lists."""
-        spark, name = self.spark, self._require(source)
-        arrived = {unquote(path).rpartition("/")[2]: unquote(path) for path in self._files([name]).inputFiles()}
-        for earlier in files.list_names(spark, parsed_dir, _ARRIVALS):
-            for done in json.loads(files.read_text(spark, files.join(parsed_dir, earlier, _PARSED_FILES))):
-                arrived.pop(done, None)
-        if not arrived:
-            return
-        paths = self._path(source) if name.endswith(ARCHIVE_SUFFIX) else list(arrived.values())
-        loaded = load_dump(spark, paths, source)
-        staging = files.OwnFolder(spark, parsed_dir, "parsing")
-        try:
-            rows_dir = files.join(staging.path, "rows")
-            loaded.rows.drop("file_name").write.parquet(rows_dir)
-            files.write_text(spark, files.join(rows_dir, _PARSED_FILES), json.dumps(list(arrived)))
-            staging.publish("rows", files.join(parsed_dir, _ARRIVALS.replace("*", uuid4().hex)))
-        finally:
-            staging.remove()
-            loaded.release()
-
-    def _files(self, names: Iterable[str]) -> DataFrame:
-        paths = [files.join(self.folder, name) for name in names]
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
-
     def fingerprint(self, sources: Iterable[Source]) -> str:
         """A name that changes with the path, size or modification time of any file of these sources."""
-        listed = self._files(sorted(filter(None, {self._find(source) for source in sources})))
+        names = sorted(filter(None, {self._find(source) for source in sources}))
+        listed = files.listing(self.spark, [files.join(self.folder, name) for name in names])
         marks = F.lit(json.dumps(self._missing_marks))
         (checksum,) = listed.agg(F.bit_xor(F.xxhash64(marks, *listed.columns))).first()
         return f"{(checksum or 0) % 2**64:016x}"
@@ -191,9 +168,9 @@ class SourceFolder:
     def _load_dump(self, path: str, source: Source) -> DataFrame:
         loaded = load_dump(self.spark, path, source)
         self._cleanups.append(loaded.release)
-        if not loaded.figures["lines"] and any(field.required for field in source.fields):
+        if loaded.is_empty and any(field.required for field in source.fields):
             raise SourceError(f"{path} is refused: it has no header.")
-        return loaded.rows.drop("file_name")
+        return loaded.rows
 
 
 def _candidates(source: Source) -> list[str]:

@@ -63,12 +63,16 @@ class LatestRelease(Field):
 
 @dataclass(frozen=True)
 class Source:
-    """One input: the Parquet table ``<table>.parquet`` or else the first of the TSV ``dumps`` that exists."""
+    """One input: the Parquet table ``<table>.parquet`` or else the first of the TSV ``dumps`` that exists.
+
+    Cleaning treats an empty field like one that a short record lacks, so a load keeps them apart only if asked to.
+    """
 
     table: str
     dumps: tuple[str, ...]
     fields: tuple[Field, ...]
     strictness: Strictness = Strictness.STRICT
+    tells_absent_from_empty: bool = False
 
     def with_fields(self, *fields: Field) -> "Source":
         """The same input, read with further columns."""

@@ -1,9 +1,10 @@
 """Small operations on any file system that the Spark session can reach."""
 
 import os
+import re
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.errors import StorageError
 
@@ -30,12 +31,28 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, and unlike a URI without escapes."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is absent."""
     system, located = _locate(spark, join(folder, pattern))
     return sorted(status.getPath().getName() for status in system.globStatus(located) or ())
 
 
+def listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``path, modificationTime, length`` of the visible files at and below the paths that are not empty."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

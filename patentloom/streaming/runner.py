@@ -1,13 +1,13 @@
 """Feeding a stream into a store exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.errors import StorageError
+from patentloom.session import default_settings
 from patentloom.storage import files
 from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Revision, Store
@@ -23,18 +23,6 @@ _STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def drain(
     stream: DataFrame, store: Store, name: str, apply: Callable[[Revision, DataFrame], None], mode: str = "append"
 ) -> None:
@@ -61,7 +49,7 @@ def drain(
             snapshot.release()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit).trigger(availableNow=True)
-    with _state_on_disk(spark):
+    with default_settings(spark, _STATE_SETTINGS):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -1,7 +1,7 @@
 """Comparing Spark results with SQL definitions and with plain Python values."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -59,3 +59,25 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was executed."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _leaves(plan) -> Iterator:
+    found = plan.collectLeaves()
+    for leaf in map(found.apply, range(found.size())):
+        if leaf.nodeName() == "AdaptiveSparkPlan":
+            yield from _leaves(leaf.executedPlan())
+        elif leaf.nodeName().endswith("QueryStage"):
+            yield from _leaves(leaf.plan())
+        else:
+            yield leaf
+
+
+def rows_scanned(result: DataFrame) -> Counter:
+    """Run a query, and count the rows that its file scans could not skip, by the name of the folder they read."""
+    result.collect()
+    counts = Counter()
+    for scan in _leaves(result._jdf.queryExecution().executedPlan()):
+        if scan.nodeName().startswith("Scan parquet"):
+            folder = scan.relation().location().rootPaths().head().getName()
+            counts[folder] += scan.metrics().apply("numOutputRows").value()
+    return counts

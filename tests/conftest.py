@@ -3,9 +3,10 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from patentloom.session import build_session, run_together
-from patentloom.storage.scratch import scratch_scope
+from patentloom.storage.scratch import Snapshot, scratch_scope
 from tests.inputs import awkward_tables, write_tables
 
 
@@ -81,3 +82,21 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def computed(monkeypatch) -> list[DataFrame]:
+    """The intermediate results that jobs compute during the test, so that their plans can be looked at."""
+    seen, store, fetch = [], Snapshot.__init__, DataFrame.toArrow
+
+    def storing(snapshot, rows, *arguments, **figures):
+        seen.append(rows)
+        store(snapshot, rows, *arguments, **figures)
+
+    def fetching(rows):
+        seen.append(rows.select("*"))
+        return fetch(rows)
+
+    monkeypatch.setattr(Snapshot, "__init__", storing)
+    monkeypatch.setattr(DataFrame, "toArrow", fetching)
+    return seen
