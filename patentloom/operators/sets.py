@@ -1,27 +1,35 @@
-"""Counting over overlapping sets without spelling out every combination."""
+"""Exact sets of ids as bitmaps, which can be merged and counted without listing their members again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import skew_join
 
+# An id's bit follows from its last six digits, so no table of numbers is needed. Any other id has a word to itself.
+_NUMBER = r"if(member RLIKE '[0-9]{6}\\z', int(right(member, 6)), NULL)"
 
-def union_sizes(choices: DataFrame, members: DataFrame) -> DataFrame:
-    """For each ``key``, the ``size`` of the union of its sets.
 
-    ``choices`` holds distinct pairs of ``key`` and ``set``; ``members`` distinct pairs of ``set`` and ``member``.
-    Joining the two would repeat a set for every key that names it. Here a key's largest set only contributes its
-    size, and just the members of its other sets are listed and looked up in the largest. Keys whose sets are all
-    empty get no row.
+def bitmaps(members: DataFrame) -> DataFrame:
+    """``set, stem, word, bits`` from pairs of ``set`` and non-null ``member``, which may repeat.
+
+    Ids that differ only in their last digits share a word of 64 bits. Words without members are not stored, so a
+    sparse set costs no more than its list would. Spark's own bitmaps take 4 KB even for one member.
     """
-    sizes = members.groupBy("set").agg(F.count("*").alias("size"))
-    largest = (
-        skew_join(choices, sizes, "set")
-        .groupBy("key")
-        .agg(F.max(F.struct("size", "set")).alias("largest"), F.count("*").alias("sets"))
-        .select("key", "sets", "largest.size", F.col("largest.set").alias("largest"))
+    numbered = members.withColumn("member", F.col("member").cast("string")).selectExpr("*", f"{_NUMBER} AS number")
+    placed = numbered.selectExpr(
+        "set",
+        "nvl2(number, left(member, length(member) - 6), member) AS stem",
+        "nvl(shiftright(number, 6), -1) AS word",
+        "shiftleft(1L, nvl(number, 0) & 63) AS bits",
     )
-    others = skew_join(choices, largest.where(F.col("sets") > 1), "key").where(F.col("set") != F.col("largest"))
-    listed = skew_join(others, members, "set").select("key", F.col("largest").alias("set"), "member").distinct()
-    beyond = skew_join(listed, members, ["set", "member"], "left_anti").select("key", F.lit(1).alias("size"))
-    return largest.select("key", "size").unionByName(beyond).groupBy("key").agg(F.sum("size").alias("size"))
+    return placed.groupBy("set", "stem", "word").agg(F.bit_or("bits").alias("bits"))
+
+
+def union_sizes(choices: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``key``, the ``size`` of the union of its sets. Keys whose sets are all empty get no row.
+
+    ``choices`` holds pairs of ``key`` and ``set``. Each input is read once, and a large set stays spread by its words.
+    """
+    chosen = skew_join(bitmaps(members), choices, "set")
+    merged = chosen.groupBy("key", "stem", "word").agg(F.bit_or("bits").alias("bits"))
+    return merged.groupBy("key").agg(F.sum(F.bit_count("bits")).alias("size"))

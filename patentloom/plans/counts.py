@@ -1,14 +1,10 @@
 """Patent counts that several queries share."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import skew_join
 from patentloom.operators.sets import union_sizes
-from patentloom.session import run_together
-from patentloom.storage.scratch import materialize
 from patentloom.warehouse.cleaning import identified
 from patentloom.warehouse.model import Warehouse
 
@@ -42,10 +38,8 @@ def patents_per_country(links: DataFrame, warehouse: Warehouse) -> DataFrame:
 def patents_per_company_name(links: DataFrame, warehouse: Warehouse) -> DataFrame:
     """``company_name, patent_count`` over company links: a spelling gets the patents of all ids that bear it.
 
-    A large company has many spellings, and its patents are not repeated for each. Both inputs of the count are read
-    several times, so they are worked out once, now.
+    Each id's patents are packed into bitmaps once, and those are merged per spelling.
     """
-    spellings = warehouse.companies.select(F.col("name").alias("key"), F.col("company_id").alias("set")).dropna()
-    patents = identified(links, "company_id").selectExpr("company_id AS set", "patent_id AS member").distinct()
-    inputs = run_together(warehouse.spark, partial(materialize, spellings), partial(materialize, patents))
-    return union_sizes(*inputs).toDF("company_name", "patent_count")
+    spellings = warehouse.companies.selectExpr("name AS key", "company_id AS set").dropna()
+    patents = identified(links, "company_id").selectExpr("company_id AS set", "patent_id AS member")
+    return union_sizes(spellings, patents).toDF("company_name", "patent_count")

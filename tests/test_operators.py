@@ -10,7 +10,7 @@ from patentloom.operators.joins import fanout_join, pad, scan_join, skew_join
 from patentloom.operators.pairs import combine_lists, pairs_within
 from patentloom.operators.ranking import number_rows, rank_by_count, top_per_group
 from patentloom.operators.sequences import with_previous, with_stretch
-from patentloom.operators.sets import union_sizes
+from patentloom.operators.sets import bitmaps, union_sizes
 from patentloom.operators.similarity import near_texts
 from tests.brute_force import edit_distance
 from tests.checks import bag, final_plan
@@ -145,6 +145,14 @@ def test_union_sizes_equal_listed_unions(spark):
     assert bag(sizes) == bag((key, len(union)) for key, union in unions.items() if union)
 
 
+def test_ids_that_look_alike_get_bits_of_their_own(spark):
+    odd = ["", "0", "00000", "000000", "0000000", "D000000", "000000\n", " 000000", "+00000", "٠٠٠٠٠٠", "D", "9" * 40]
+    ids = [*odd, *map(str, range(999_900, 1_000_100))]
+    members = spark.createDataFrame([(1, one) for one in ids * 2], "set int, member string")
+    assert bag(union_sizes(spark.createDataFrame([(0, 1)], "key int, set int"), members)) == bag([(0, len(ids))])
+    assert bitmaps(members).count() == len(odd) + 4
+
+
 @pytest.mark.parametrize("longest_short", [48, 6])
 def test_no_pair_within_two_edits_is_missed(spark, longest_short):
     dice, letters = random.Random(4), "abcé𝛌"

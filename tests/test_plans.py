@@ -6,6 +6,7 @@ import pytest
 
 from patentloom.cli import jobs
 from patentloom.plans import catalog, dashboard
+from patentloom.warehouse.build import stored_warehouse
 
 LAZY_JOBS = [
     "clean_companies", "relationships_view", "legacy_links_from_files", "legacy_links_from_lists", "tsv_strict_check",
@@ -63,3 +64,9 @@ def test_dashboard_links_are_cut_to_the_years_before_they_meet_the_inventors(spa
     plan = planned(dashboard.dashboard_top_inventors(spark, sample_dir, (2020, 2020)))
     outermost, below_it, *_ = re.findall(r"Join \[(.*?)\]", plan)
     assert "inventor_id" in outermost and "patent_id" in below_it
+
+
+def test_company_names_are_counted_from_bitmaps_without_intermediate_tables(spark, awkward_dir, computed):
+    plan = planned(catalog.top_companies_by_name(spark, stored_warehouse(spark, awkward_dir)))
+    assert "bit_or" in plan and not computed
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 8)
