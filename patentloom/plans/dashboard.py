@@ -2,7 +2,8 @@
 
 Its panels describe the *frame*: every patent of a year range with each of its inventors and each spelling of each
 of its companies. That product is far larger than the tables, so the panels are worked out from the two kinds of
-links separately, and only a caller who asks for the frame pays for it.
+links separately, and only a caller who asks for the frame pays for it. Of a stored warehouse, only the folders of the
+chosen years are read, for links as for patents.
 """
 
 from contextlib import suppress
@@ -48,8 +49,9 @@ class Dashboard:
     _hidden = {"inventor_name": UNKNOWN_INVENTOR, "country": UNKNOWN}
 
     def __init__(self, warehouse: Warehouse, years: Years | None = None):
-        self.warehouse = warehouse
         self.in_range = year_between(F.col("year"), *years) if years else F.col("year").isNotNull()
+        self.warehouse = warehouse.of_years(self.in_range) or warehouse
+        self._has_other_years = self.warehouse is warehouse
 
     @cached_property
     def patents(self) -> DataFrame:
@@ -62,6 +64,8 @@ class Dashboard:
 
     def _of_frame(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows of the frame's patents, with the given columns of those."""
+        if not columns and not self._has_other_years:
+            return rows.dropna(subset="patent_id")
         return scan_join(rows, self.patents.select("patent_id", *columns), "patent_id")
 
     def _links(self, mentions: DataFrame, *columns: str) -> DataFrame:

@@ -1,18 +1,25 @@
-"""The first rows of the join of patents, inventors and companies, found without computing that join."""
+"""The first rows of the join of patents, inventors and companies, found without computing that join.
+
+The first patents are extended table by table. Each table is asked only for the ids at hand, so of a stored warehouse a
+preview reads a few pages, however large that is.
+"""
+
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import matching_few, skew_join
-from patentloom.storage.scratch import Snapshot, materialize
+from patentloom.operators.joins import MAX_BROADCAST_ROWS, skew_join
+from patentloom.operators.probes import Probe
+from patentloom.storage.scratch import Snapshot
 from patentloom.warehouse.model import Warehouse
 
 SAMPLE_SIZE = 100
 _COLUMNS = ["patent_id", "title", "inventor_name", "company_name"]
 _ORDER = ["patent_id", "inventor_id", "company_id", "company_name"]
 
-# Inner joins lose rows on the way, so they set out with this many times the rows that are wanted.
-_RESERVE = 10
+# Inner joins lose rows on the way, so they set out with a multiple of the rows that are wanted, and then a larger one.
+_RESERVES = (2, 20)
 
 
 def _names(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -23,20 +30,45 @@ def _names(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _first(rows: DataFrame, size: int) -> DataFrame:
+    return rows.orderBy(*(name for name in _ORDER if name in rows.columns)).limit(size)
+
+
+def _computed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """At most ``size`` rows, computed now, and their number. Only few stay on the driver."""
+    if size > MAX_BROADCAST_ROWS:
+        stored = Snapshot(rows, count=F.count("*"))
+        return stored.rows, stored.figures["count"]
+    table = rows.toArrow()
+    return rows.sparkSession.createDataFrame(table), len(table)
+
+
+def _first_patents(warehouse: Warehouse, size: int) -> DataFrame:
+    patents, patent_id = warehouse.patent_headers.select("patent_id", "title"), F.col("patent_id")
+    if warehouse.leading_id is not None:
+        leading = patents.where(patent_id.isNull() | (patent_id <= warehouse.leading_id))
+        rows, count = _computed(_first(leading, size), size)
+        if count == size:
+            return rows
+    return _computed(_first(patents, size), size)[0]
+
+
 def _leading_rows(warehouse: Warehouse, how: str, size: int) -> DataFrame:
     """Join table after table to the first patents, cutting back to ``size`` rows after every step."""
 
-    def extend(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        joined = rows.join(matching_few(table, rows, on, size), on, how)
-        return joined.orderBy(*(name for name in _ORDER if name in joined.columns)).limit(size)
+    def extend(start: DataFrame, *tables: DataFrame) -> DataFrame:
+        rows, probe = start, cache(partial(Probe, start))
+        for table in tables:
+            key = table.columns[0]
+            rows = _first(rows.join(probe(key).narrow(table, is_sorted=warehouse.is_sorted), key, how), size)
+        return rows
 
-    rows = warehouse.patent_headers.select("patent_id", "title").orderBy("patent_id").limit(size)
+    patents = _first_patents(warehouse, size)
     if warehouse.is_legacy:
-        rows = extend(rows, warehouse.relationships, "patent_id")
+        linked = extend(patents, warehouse.relationships)
     else:
-        rows = extend(extend(rows, warehouse.inventor_mentions, "patent_id"), warehouse.company_mentions, "patent_id")
-    inventors, companies = _names(warehouse)
-    return extend(extend(materialize(rows), inventors, "inventor_id"), companies, "company_id")
+        linked = extend(patents, warehouse.inventor_mentions, warehouse.company_mentions)
+    return extend(_computed(linked, size)[0], *_names(warehouse))
 
 
 def outer_preview(warehouse: Warehouse, limit: int) -> DataFrame:
@@ -46,10 +78,12 @@ def outer_preview(warehouse: Warehouse, limit: int) -> DataFrame:
 
 def inner_preview(warehouse: Warehouse, limit: int) -> DataFrame:
     """The first rows of the join that needs both. The whole join runs only if the first patents give too few."""
-    attempt = Snapshot(_leading_rows(warehouse, "inner", limit * _RESERVE), size=F.count("*"))
-    rows = attempt.rows
-    if attempt.figures["size"] < limit:
+    for reserve in _RESERVES:
+        rows, count = _computed(_leading_rows(warehouse, "inner", limit * reserve), limit * reserve)
+        if count >= limit:
+            break
+    else:
         inventors, companies = _names(warehouse)
         rows = skew_join(warehouse.relationships, warehouse.patent_headers, "patent_id")
         rows = skew_join(skew_join(rows, inventors, "inventor_id"), companies, "company_id")
-    return rows.orderBy(*_ORDER).limit(limit).select(*_COLUMNS)
+    return _first(rows, limit).select(*_COLUMNS)

@@ -13,7 +13,17 @@ from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.store import Store
 from patentloom.warehouse.cleaning import both_sides, identified, of_known_patents
-from patentloom.warehouse.model import DerivedLegacyWarehouse, DerivedWarehouse, Location, open_warehouse
+from patentloom.warehouse.model import (
+    DerivedLegacyWarehouse,
+    DerivedWarehouse,
+    Location,
+    StoredWarehouse,
+    open_warehouse,
+)
+from patentloom.warehouse.schema import RELATIONSHIPS, declared, is_built
+
+# The checks call a stored table as they call it over a source folder: by the job that yields its rows.
+_LINK_JOBS = {"patent_inventor": "inventor_links", "patent_assignee": "assignee_links", RELATIONSHIPS: "legacy_links"}
 
 
 def missing_values(table_name: str, rows: DataFrame) -> DataFrame:
@@ -59,9 +69,21 @@ def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(missing_values(source.table, sources.read_all_columns(source)) for source in present)
 
 
-def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every id that occurs more than once in a clean table of either layout, although it is declared as the key."""
-    sources = SourceFolder(spark, source_dir)
+def _stored_repeats(store: Store) -> DataFrame:
+    warehouse = StoredWarehouse(store)
+    prefix = "legacy_clean_" if warehouse.is_legacy else "clean_"
+    keys = {name: table.primary_key for name, table in declared(store).items() if table.primary_key}
+    return union_all(repeated_keys(prefix + name, getattr(warehouse, name), key) for name, key in keys.items())
+
+
+def key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Every id that occurs more than once in a clean table, although it is declared as the key.
+
+    A stored warehouse is checked as it is now, by the keys stored with it; a source folder in both layouts.
+    """
+    if is_built(store := Store(spark, location)):
+        return _stored_repeats(store)
+    sources = SourceFolder(spark, location)
     current, legacy = DerivedWarehouse(sources), DerivedLegacyWarehouse(sources)
     return union_all(
         [
@@ -74,9 +96,24 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def orphan_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every id in a link table of either layout that points at nothing, with the number of links that hold it."""
-    sources = SourceFolder(spark, source_dir)
+def _stored_orphans(store: Store) -> DataFrame:
+    relations = declared(store)
+    ids = {name: store.read(name).select(table.primary_key) for name, table in relations.items() if table.primary_key}
+    return union_all(
+        dangling_ids(_LINK_JOBS[name], store.read(name), {key: ids[to] for key, to in table.foreign_keys.items()})
+        for name, table in relations.items()
+        if table.foreign_keys
+    )
+
+
+def orphan_links(spark: SparkSession, location: str) -> DataFrame:
+    """Every id in a link table that points at nothing, with the number of links that hold it.
+
+    A stored warehouse is checked with all that streams and merges have added; a source folder in both layouts.
+    """
+    if is_built(store := Store(spark, location)):
+        return _stored_orphans(store)
+    sources = SourceFolder(spark, location)
     current, legacy = DerivedWarehouse(sources), DerivedLegacyWarehouse(sources)
     patent_ids = current.patent_headers.select("patent_id")
     inventor_targets = {"patent_id": patent_ids, "rel_id": current.inventor_names.select("inventor_id")}

@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patentloom.errors import ConflictError, StorageError
+from patentloom.functions.missing import quoted
 from patentloom.storage import files
 from patentloom.storage.scratch import scratch_folder
 
 _MANIFESTS = "v" + "[0-9]" * 8 + ".json"
 _VERSION_FOLDERS = "v" + "[0-9]" * 8 + "-*"
 _VERSION = "_version"
+_EMPTY = {"version": 0, "identity": "empty", "tables": {}, "files": {}, "notes": {}}
 
 # This many sets of changes are folded into one, which keeps reading a table cheap. Its base is never rewritten.
 MAX_CHANGE_SETS = 32
-
-
-def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return changes.groupBy(*key).agg(F.max_by(F.struct(*changes.columns), _VERSION).alias("row")).select("row.*")
+# Small row groups and pages let a reader skip most of a sorted file.
+_PARQUET_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.row.count.limit": 2000}
 
 
 class _Contents:
@@ -66,25 +66,29 @@ class _Contents:
         bases = {name: table["base"] for name, table in self._manifest["tables"].items()}
         return {name: files.join(self.root, path) for name, path in (bases | self._manifest["files"]).items()}
 
+    def layers(self, name: str) -> tuple[str, dict[str, tuple[StructType, list[str]]]]:
+        """A table as SQL over ``{base}``, ``{changes}`` and ``{removals}``, and the schema and folders of each."""
+        if "removals" not in (table := self._manifest["tables"].get(name, {})):
+            raise StorageError(f"{self.root} holds no table named {name!r}, or one in an older format; build it anew.")
+        schema = StructType.fromJson(table["schema"])
+        layers = {"base": (schema, [files.join(self.root, table["base"])])}
+        for layer, names in (("changes", schema.names), ("removals", table["key"])):
+            if folders := [files.join(self.root, folder) for folder in table[layer]]:
+                layers[layer] = StructType([schema[column] for column in names]).add(_VERSION, "long"), folders
+        select = f"SELECT {', '.join(map(quoted, schema.names))}"
+        added = f"UNION ALL {select}, {_VERSION} FROM {{changes}}" if table["changes"] else ""
+        same = "".join(f" AND gone.{column} <=> kept.{column}" for column in map(quoted, table["key"]))
+        removed = f"ANTI JOIN {{removals}} gone ON gone.{_VERSION} > kept.{_VERSION}{same}" if table["removals"] else ""
+        return f"{select} FROM ({select}, 0L AS {_VERSION} FROM {{base}} {added}) kept {removed}", layers
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        if name not in self:
-            raise StorageError(f"{self.root} holds no table named {name!r}.")
-        table = self._manifest["tables"][name]
-        schema, key = StructType.fromJson(table["schema"]), table["key"]
-        base = self._scan(schema, [table["base"]])
-        if not table["changes"]:
-            return base
-        if not key:
-            return base.unionByName(self._scan(schema, table["changes"]))
-        changes = self._scan(StructType(list(schema)).add(_VERSION, "long"), table["changes"])
-        changed = changes.select(*key)
-        untouched = base.join(changed, [base[column].eqNullSafe(changed[column]) for column in key], "left_anti")
-        return untouched.unionByName((_newest(changes, key) if len(table["changes"]) > 1 else changes).drop(_VERSION))
+        statement, layers = self.layers(name)
+        scans = {layer: self._scan(*parts) for layer, parts in layers.items()}
+        return self.spark.sql(statement, **scans) if len(scans) > 1 else scans["base"]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        paths = [files.join(self.root, folder) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
 class Revision(_Contents):
@@ -101,47 +105,43 @@ class Revision(_Contents):
         return self.path(name)
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. A table that declares a ``key`` holds one row per key."""
-        folder = files.join(self.folder.name, name)
-        # Unlike a repartition, a rebalance spreads a very large partition value over several tasks.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.partitionBy(*partition_by).parquet(files.join(self.root, folder))
-        self._manifest["tables"][name] = {
-            "schema": rows.schema.jsonValue(),
-            "key": list(key),
-            "base": folder,
-            "changes": [],
-        }
+        """Make ``rows`` the whole table. Later changes can take the place of its rows by ``key``."""
+        layers = {"base": self._write(name, rows, partition_by), "changes": [], "removals": []}
+        self._manifest["tables"][name] = {"schema": rows.schema.jsonValue(), "key": list(key), **layers}
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without a key, creating it if need be."""
-        self._add_changes(name, rows, [])
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, one per key, in place of the stored rows with those keys. Only these rows are written."""
-        self._add_changes(name, rows, list(key))
+        """Add rows to a table, creating it if need be."""
+        self.upsert(name, rows, ())
 
-    def _add_changes(self, name: str, rows: DataFrame, key: list[str]) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
+        """Put rows in the place of all stored rows with their keys, or with the ``removed`` keys if those are given."""
         if name not in self:
-            self.replace(name, rows, key)
-            return
-        table = self._manifest["tables"][name]
-        if table["key"] != key:
+            return self.replace(name, rows, key)
+        table, version = self._manifest["tables"][name], F.lit(self.version).cast("long").alias(_VERSION)
+        if key and table["key"] != list(key):
             raise StorageError(f"The table {name!r} has the key {table['key']}, not {key}.")
         stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(table["schema"])}
         if lacking := stored - set(rows.dtypes):
             raise StorageError(f"New rows for the table {name!r} lack its columns {sorted(lacking)}.")
-        folder = files.join(self.folder.name, f"{name}.changes")
-        stamped = rows.withColumn(_VERSION, F.lit(self.version).cast("long"))
-        stamped.write.parquet(files.join(self.root, folder))
         table["schema"] = rows.schema.jsonValue()
-        table["changes"].append(folder)
-        # Appended rows are folded once only; changes by key may replace earlier ones and are all folded together.
-        loose = [changes for changes in table["changes"] if key or changes.endswith(".changes")]
-        if len(loose) >= MAX_CHANGE_SETS:
-            folded, changes = files.join(self.folder.name, f"{name}.folded"), self._scan(stamped.schema, loose)
-            (_newest(changes, key) if key else changes).write.parquet(files.join(self.root, folded))
-            table["changes"][-len(loose) :] = [folded]
+        table["changes"].append(added := self._write(f"{name}.changes", rows.select("*", version)))
+        if key:
+            keys = added if removed is None else self._write(f"{name}.removals", removed.select(*key, version))
+            table["removals"].append(keys)
+        # Rows that were only appended are folded once; where some may have been replaced, all are folded together.
+        loose = sum(bool(table["removals"]) or folder.endswith(".changes") for folder in table["changes"])
+        if loose >= MAX_CHANGE_SETS:
+            statement, layers = self.layers(name)
+            scans = {layer: self._scan(schema, folders[-loose:]) for layer, (schema, folders) in layers.items()}
+            alive = self.spark.sql(statement, **scans | {"base": scans["base"].limit(0)})
+            table["changes"][-loose:] = [self._write(f"{name}.folded", alive.select("*", version))]
+            if table["removals"]:
+                keys = scans["removals"].select(*table["key"], version).distinct()
+                table["removals"] = [self._write(f"{name}.folded-removals", keys)]
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(files.join(self.folder.path, name))
+        return files.join(self.folder.name, name)
 
 
 class Store(_Contents):
@@ -149,14 +149,8 @@ class Store(_Contents):
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root or scratch_folder(spark, "output").path, {})
-        self._manifest = self._newest_manifest()
-
-    def _version_folders(self) -> list[str]:
-        return files.list_names(self.spark, self.root, _VERSION_FOLDERS)
-
-    def _newest_manifest(self) -> dict:
-        names = files.list_names(self.spark, self.root, _MANIFESTS)
-        return json.loads(files.read_text(self.spark, files.join(self.root, names[-1]))) if names else _empty_manifest()
+        newest = [files.join(self.root, name) for name in files.list_names(spark, self.root, _MANIFESTS)[-1:]]
+        self._manifest = json.loads(files.read_text(spark, *newest)) if newest else deepcopy(_EMPTY)
 
     @contextmanager
     def revise(self, from_scratch: bool = False) -> Iterator[Revision]:
@@ -164,7 +158,7 @@ class Store(_Contents):
 
         It takes effect when the block ends. If the block fails, what it wrote is removed.
         """
-        manifest = (_empty_manifest() if from_scratch else deepcopy(self._manifest)) | {"version": self.version + 1}
+        manifest = deepcopy(_EMPTY if from_scratch else self._manifest) | {"version": self.version + 1}
         revision = Revision(self.spark, self.root, manifest)
         try:
             yield revision
@@ -182,11 +176,7 @@ class Store(_Contents):
         """The folders of earlier and killed runs that are out of use, for a retention policy to expire."""
         used = [self.identity, *self._manifest["files"].values()]
         for table in self._manifest["tables"].values():
-            used += [table["base"], *table["changes"]]
+            used += [table["base"], *table["changes"], *table["removals"]]
         needed = {path.split("/")[0] for path in used}
-        ended = [name for name in self._version_folders() if name < f"v{self.version + 1:08d}"]
-        return [files.join(self.root, name) for name in ended if name not in needed]
-
-
-def _empty_manifest() -> dict:
-    return {"version": 0, "identity": "empty", "tables": {}, "files": {}, "notes": {}}
+        unused = (name for name in files.list_names(self.spark, self.root, _VERSION_FOLDERS) if name not in needed)
+        return [files.join(self.root, name) for name in unused if name < f"v{self.version + 1:08d}"]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import fanout_join, skew_join, union_all
+from patentloom.operators.probes import Probe
 from patentloom.plans.catalog import PROLIFIC_ABOVE
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
@@ -11,8 +12,8 @@ from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Revision, Store
 from patentloom.streaming.runner import add_counts, drain, first_sightings
 from patentloom.warehouse.cleaning import MENTION_KEY, both_sides, of_known_patents, offered_links
-from patentloom.warehouse.merges import append_links
-from patentloom.warehouse.model import StoredWarehouse
+from patentloom.warehouse.merges import append_links, known_links
+from patentloom.warehouse.model import DerivedWarehouse, StoredWarehouse
 
 
 def stream_link_load(
@@ -21,15 +22,20 @@ def stream_link_load(
     """Append newly arrived mentions of known patents to the two link tables, and return both tables.
 
     ``output_dir`` may be a built warehouse, if ``source_dir`` holds only mentions that came after the build. Its
-    patents are then the known ones.
+    patents are then the known ones, and ids that its other tables lack are logged in ``key_findings``.
     """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
-    patents = store.read("patents") if "patents" in store else sources.read(layouts.PATENTS)
+    known = StoredWarehouse(store) if "patents" in store else DerivedWarehouse(sources)
+    patents = known.patent_headers
     mentions = both_sides(
         offered_links(sources.stream(layouts.INVENTORS, files_per_batch, store.root), "inventor_id"),
         offered_links(sources.stream(layouts.ASSIGNEES, files_per_batch, store.root), "company_id"),
     )
-    drain(mentions, store, "links", lambda revision, batch: append_links(revision, of_known_patents(batch, patents)))
+
+    def load(revision: Revision, batch: DataFrame) -> None:
+        append_links(revision, known_links(batch, patents, known.is_sorted))
+
+    drain(mentions, store, "links", load)
     stored = StoredWarehouse(store)
     return both_sides(stored.inventor_links, stored.company_links)
 
@@ -51,7 +57,8 @@ def stream_inventor_counts(
     table, key = "inventor_counts", ["inventor_id"]
 
     def count_new_pairs(revision: Revision, new_pairs: DataFrame) -> None:
-        increments = of_known_patents(new_pairs, patents).groupBy(*key).agg(F.count("*").alias("patent_count"))
+        known = of_known_patents(new_pairs, Probe(new_pairs, "patent_id").narrow(patents, is_sorted=False))
+        increments = known.groupBy(*key).agg(F.count("*").alias("patent_count"))
         revision.upsert(table, add_counts(revision, table, increments, key), key)
 
     drain(first_sightings(pairs), store, table, count_new_pairs)

@@ -1,8 +1,12 @@
-"""The ingest jobs: from a source folder to a stored warehouse with CSV exports."""
+"""The ingest jobs: from a source folder to a stored warehouse with CSV exports.
+
+Patents and their links are stored in one folder per year of the patent, and every table is sorted by its id. So a range
+of years opens only its own files, and a request for a few ids reads only the pages that hold them.
+"""
 
 from collections.abc import Sequence
 from contextlib import closing, suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +21,11 @@ from patentloom.sources.folder import SourceFolder
 from patentloom.storage import files
 from patentloom.storage.delimited import write_delimited
 from patentloom.storage.store import Revision, Store
-from patentloom.warehouse.cleaning import INVENTOR_PARTS, both_sides
+from patentloom.warehouse import schema
+from patentloom.warehouse.cleaning import INVENTOR_PARTS, both_sides, with_years
 from patentloom.warehouse.model import (
+    LEADING_NOTE,
+    LEADING_PATENTS,
     RELATIONSHIPS,
     DerivedLegacyWarehouse,
     DerivedWarehouse,
@@ -38,34 +45,73 @@ _WAREHOUSE_SOURCES = (
 
 @dataclass(frozen=True)
 class Table:
-    """Rows to store, and how."""
+    """Rows to store, and how. Later changes replace them by ``key``, which need not be unique."""
 
     name: str
     rows: DataFrame
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    is_sorted: bool = False
+
+    @property
+    def arranged(self) -> DataFrame:
+        """The rows in the order of their files, which then hold ranges of the key that do not overlap."""
+        if not self.is_sorted:
+            return self.rows
+        # Where a row comes from decides last, so that even the rows of one key are spread over many files.
+        order = [*self.partition_by, *self.key]
+        return self.rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
 
     def write(self, revision: Revision, export: bool = False) -> None:
-        """Replace the stored table and, if asked, its CSV export, which is made from what was just stored."""
-        revision.replace(self.name, self.rows, self.key, self.partition_by)
-        if export and self.name in EXPORTS:
-            stored = revision.read(self.name).drop(*INVENTOR_PARTS)
-            write_delimited(stored, revision.new_path(EXPORTS[self.name]))
+        """Replace the stored table and, if asked, its CSV export."""
+        revision.replace(self.name, self.arranged, self.key, self.partition_by)
+        if export:
+            write_export(revision, self.name)
+
+    def append(self, revision: Revision) -> None:
+        """Add the rows to the stored table, or start it with them."""
+        if self.name in revision:
+            revision.append(self.name, self.arranged)
+        else:
+            self.write(revision)
+
+    def upsert(self, revision: Revision, removed: DataFrame | None = None) -> None:
+        """Put the rows in the place of the stored ones with their keys, or with the ``removed`` keys."""
+        revision.upsert(self.name, self.arranged, self.key, removed)
+
+
+def write_export(revision: Revision, table: str) -> None:
+    """Replace a table's CSV export, if it has one, by what is stored now."""
+    if table in EXPORTS:
+        published = revision.read(table).select(*schema.declared(revision)[table].columns)
+        write_delimited(published, revision.new_path(EXPORTS[table]))
+
+
+def by_year_table(name: str, rows: DataFrame) -> Table:
+    """A table of patents, or of links with their patent's ``year``."""
+    return Table(name, rows, key=["patent_id"], partition_by=["year"], is_sorted=True)
 
 
 def patents_table(patents: DataFrame) -> Table:
-    """Patents are stored by year, so that a year range reads only its own files."""
-    return Table("patents", patents, key=["patent_id"], partition_by=["year"])
+    """The patents."""
+    return by_year_table("patents", patents)
 
 
-def inventors_table(inventors_with_parts: DataFrame) -> Table:
-    """Inventors are stored with their name parts, so that later deliveries can be merged in."""
-    return Table("inventors", inventors_with_parts, key=["inventor_id"])
+def inventors_table(inventors: DataFrame) -> Table:
+    """The inventors. In the current layout they come with their name parts, so that deliveries can be merged in."""
+    return Table("inventors", inventors, key=["inventor_id"], is_sorted=True)
 
 
-def link_tables(derived: DerivedWarehouse) -> list[Table]:
-    """The two link tables, which have no key."""
-    return [Table("patent_inventor", derived.patent_inventor), Table("patent_assignee", derived.company_links)]
+def companies_table(companies: DataFrame) -> Table:
+    """The spellings of the companies."""
+    return Table("companies", companies, key=["company_id"], is_sorted=True)
+
+
+def link_tables(derived: DerivedWarehouse, patents: DataFrame) -> list[Table]:
+    """The two link tables for ``patents`` whose ids do not repeat."""
+    inventors = derived.inventor_mentions.withColumnRenamed("inventor_id", "rel_id")
+    sides = {"patent_inventor": inventors, "patent_assignee": derived.company_mentions}
+    return [by_year_table(name, with_years(mentions, patents)) for name, mentions in sides.items()]
 
 
 def write_tables(store: Store, tables: Sequence[Table]) -> None:
@@ -81,46 +127,65 @@ def require_unique_patents(patents: DataFrame) -> None:
         raise RepeatedKeyError(f"The patent id {repeated['patent_id']!r} occurs {repeated['count']} times.")
 
 
+def note_leading_patents(revision: Revision, patents: DataFrame) -> None:
+    """Save the id at which the first ``LEADING_PATENTS`` end."""
+    leading = patents.select("patent_id").orderBy("patent_id").limit(LEADING_PATENTS)
+    revision.notes[LEADING_NOTE] = leading.agg(F.max("patent_id")).first()[0]
+
+
 def _store(
-    store: Store, derived: Warehouse, dimensions: list[Table], links: list[Table], slim: bool, export: bool = True
+    store: Store, derived: Warehouse, dimensions: list[Table], links: list[Table], slim: bool, export: bool, once: bool
 ) -> None:
     """Write a whole warehouse as one version. The links wait until the patent ids have proved unique."""
-    patents = Table("patents", derived.patent_headers) if slim else patents_table(derived.patents)
+    patents = patents_table(derived.patent_headers if slim else derived.patents)
     with store.revise(from_scratch=True) as revision:
+        schema.declare(revision, schema.LEGACY if derived.is_legacy else schema.CURRENT)
 
         def writes(tables: list[Table]) -> list[partial]:
+            tables = [replace(table, partition_by=(), is_sorted=False) if once else table for table in tables]
             return [partial(table.write, revision, export=export and not slim) for table in tables]
 
         def write_checked_links() -> None:
             require_unique_patents(derived.patent_headers)
             run_together(store.spark, *writes(links))
 
-        run_together(store.spark, write_checked_links, *writes([patents, *dimensions]))
+        notes = [] if once else [partial(note_leading_patents, revision, derived.patent_headers)]
+        run_together(store.spark, write_checked_links, *writes([patents, *dimensions]), *notes)
 
 
-def build_warehouse(sources: SourceFolder, store: Store, slim: bool = False, export: bool = True) -> StoredWarehouse:
+def open_sources(sources: SourceFolder, slim: bool = False) -> DerivedWarehouse:
+    """The warehouse that the sources give, with all of them checked and parsed."""
+    required = [layouts.PATENTS, layouts.INVENTORS, layouts.ASSIGNEES, *([] if slim else [layouts.ABSTRACTS])]
+    sources.preload(required, optional=[layouts.LOCATIONS, layouts.ASSIGNEE_NAMES])
+    return DerivedWarehouse(sources)
+
+
+def build_warehouse(
+    sources: SourceFolder, store: Store, slim: bool = False, export: bool = True, once: bool = False
+) -> StoredWarehouse:
     """Clean the sources and make the result the store's whole content.
 
-    A ``slim`` warehouse serves a single report or dashboard run: it has no abstracts, year folders or CSV exports.
-    Without ``export``, only the CSV exports are left out.
+    A ``slim`` warehouse serves reports and dashboards: it has no abstracts or CSV exports. Without ``export``, only the
+    exports are left out. One that is to be read whole, ``once``, is neither sorted nor divided into years.
     """
-    derived = DerivedWarehouse(sources)
     with closing(sources):
-        required = [layouts.PATENTS, layouts.INVENTORS, layouts.ASSIGNEES, *([] if slim else [layouts.ABSTRACTS])]
-        sources.preload(required, optional=[layouts.LOCATIONS, layouts.ASSIGNEE_NAMES])
-        dimensions = [inventors_table(derived.inventors_with_parts), Table("companies", derived.companies)]
-        _store(store, derived, dimensions, link_tables(derived), slim, export)
+        derived = open_sources(sources, slim)
+        dimensions = [inventors_table(derived.inventors_with_parts), companies_table(derived.companies)]
+        _store(store, derived, dimensions, link_tables(derived, derived.patent_headers), slim, export, once)
     return StoredWarehouse(store)
 
 
-def build_legacy_warehouse(sources: SourceFolder, store: Store, slim: bool = False) -> StoredWarehouse:
+def build_legacy_warehouse(
+    sources: SourceFolder, store: Store, slim: bool = False, export: bool = True, once: bool = False
+) -> StoredWarehouse:
     """Like :func:`build_warehouse`, for sources in the older layout."""
     derived = DerivedLegacyWarehouse(sources)
     with closing(sources):
         required = [layouts.LEGACY_PATENTS, layouts.LEGACY_INVENTORS, layouts.LEGACY_ASSIGNEES, *derived.link_sources]
         sources.preload(required if slim else [*required, layouts.LEGACY_ABSTRACTS])
-        dimensions = [Table("inventors", derived.inventors), Table("companies", derived.companies)]
-        _store(store, derived, dimensions, [Table(RELATIONSHIPS, derived.relationships)], slim)
+        dimensions = [inventors_table(derived.inventors), companies_table(derived.companies)]
+        links = by_year_table(RELATIONSHIPS, with_years(derived.relationships, derived.patent_headers))
+        _store(store, derived, dimensions, [links], slim, export, once)
     return StoredWarehouse(store)
 
 
@@ -136,7 +201,7 @@ def stored_warehouse(
         return warehouse
     build = build_legacy_warehouse if warehouse.is_legacy else build_warehouse
     if not reuse_dir:
-        return build(warehouse.sources, Store(spark), slim)
+        return build(warehouse.sources, Store(spark), slim, once=slim)
     kind = f"{'legacy' if warehouse.is_legacy else 'current'}-{'slim' if slim else 'whole'}"
     folder = files.join(reuse_dir, f"{kind}-{warehouse.sources.fingerprint(_WAREHOUSE_SOURCES)}")
     if "patents" not in (store := Store(spark, folder)):

@@ -87,3 +87,13 @@ def both_sides(inventor_links: DataFrame, company_links: DataFrame) -> DataFrame
 def of_known_patents(rows: DataFrame, patents: DataFrame) -> DataFrame:
     """The rows whose ``patent_id`` occurs in ``patents``, which is a table as read from its files."""
     return scan_join(rows, patents.select("patent_id"), "patent_id", "left_semi")
+
+
+def with_years(links: DataFrame, patents: DataFrame) -> DataFrame:
+    """The links of known patents, with the ``year`` under which they are stored. No patent id may repeat."""
+    return skew_join(links, patents.select("patent_id", "year"), "patent_id")
+
+
+def patent_years(patents: DataFrame) -> DataFrame:
+    """``patent_id, year`` with each id once, for patents whose ids have not been checked."""
+    return patents.groupBy("patent_id").agg(F.max("year").alias("year"))

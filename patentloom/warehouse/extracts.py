@@ -10,7 +10,7 @@ from patentloom.operators.joins import union_all
 from patentloom.session import run_together
 from patentloom.storage.delimited import read_delimited, write_delimited
 from patentloom.storage.store import Store
-from patentloom.warehouse.build import patents_table, write_tables
+from patentloom.warehouse.merges import replace_patents
 from patentloom.warehouse.model import Location, StoredWarehouse, open_warehouse
 
 
@@ -56,6 +56,6 @@ def year_range_extract(
     warehouse = open_warehouse(spark, location)
     if not isinstance(warehouse, StoredWarehouse):
         store = Store(spark, warehouse_dir)
-        write_tables(store, [patents_table(warehouse.patents)])
+        replace_patents(store, warehouse.patents)
         warehouse = StoredWarehouse(store)
     return warehouse.patents.where(year_between(F.col("year"), *years))

@@ -3,17 +3,22 @@
 Every merge writes only the rows that change, takes effect in one step and changes nothing when it is repeated.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import skew_join
+from patentloom.operators.probes import Probe
+from patentloom.session import run_together
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
-from patentloom.storage.scratch import materialize
+from patentloom.storage.scratch import Snapshot, materialize
 from patentloom.storage.store import Revision, Store
 from patentloom.warehouse import cleaning
-from patentloom.warehouse.build import inventors_table, link_tables, patents_table, write_tables
-from patentloom.warehouse.model import DerivedWarehouse, StoredWarehouse
+from patentloom.warehouse.build import by_year_table, inventors_table, link_tables, patents_table, write_tables
+from patentloom.warehouse.keys import record_findings
+from patentloom.warehouse.model import RELATIONSHIPS, DerivedWarehouse, StoredWarehouse
 
 _PATENT_COLUMNS = ["patent_id", "title", "filing_date", "year", "abstract"]
 _LINK_TABLES = {"inventor": ("patent_inventor", "rel_id"), "assignee": ("patent_assignee", "company_id")}
@@ -43,16 +48,42 @@ def newer_revisions(updates: DataFrame, stored: DataFrame, *carried: str) -> Dat
     return compared.where(F.isnull("stored") | (_recency() > F.col("stored.recency")))
 
 
+def refile_links(revision: Revision, moves: DataFrame) -> None:
+    """Store the links of the patents in ``moves`` (``patent_id, year``, each id once) under those years."""
+    tables = [name for name in ("patent_inventor", "patent_assignee", RELATIONSHIPS) if name in revision]
+    if not tables or moves.isEmpty():
+        return
+    probe = Probe(moves, "patent_id")
+    for name in tables:
+        links = probe.narrow(revision.read(name)).drop("year")
+        by_year_table(name, cleaning.with_years(links, moves)).upsert(revision)
+
+
 def merge_patents(store: Store, updates: DataFrame, abstracts: DataFrame) -> None:
-    """Apply new and corrected records to the stored patents. Only new patents take their text from ``abstracts``."""
-    # Written out, the feed's ids have a known size: a small feed then filters the large tables without a shuffle.
-    touched = materialize(updates.select("patent_id").distinct())
-    stored = store.read("patents").join(touched, "patent_id", "left_semi")
-    changes = newer_revisions(updates, stored, "abstract")
-    changes = cleaning.attach_abstracts(changes, abstracts.join(touched, "patent_id", "left_semi"))
-    changes = changes.withColumn("abstract", F.coalesce("stored.abstract", "abstract"))
+    """Apply new and corrected records to the stored patents. Only new patents take their text from ``abstracts``.
+
+    The links of a patent whose year changes move with it, in the same step.
+    """
+    touched = Probe(updates, "patent_id")
+    newer = newer_revisions(updates, touched.narrow(store.read("patents")), "abstract", "year")
+    newer = cleaning.attach_abstracts(newer, touched.narrow(abstracts, is_sorted=False))
+    moved = ~F.col("year").eqNullSafe(F.col("stored.year"))
+    newer = newer.withColumns({"abstract": F.coalesce("stored.abstract", "abstract"), "moved": moved})
+    changes = Snapshot(newer.select(*_PATENT_COLUMNS, *REVISION_COLUMNS, "moved"))
     with store.revise() as revision:
-        revision.upsert("patents", changes.select(*_PATENT_COLUMNS, *REVISION_COLUMNS), ["patent_id"])
+        patents_table(changes.rows.drop("moved")).upsert(revision)
+        refile_links(revision, changes.rows.where("moved"))
+    changes.release()
+
+
+def replace_patents(store: Store, patents: DataFrame) -> None:
+    """Store other patents, and file any stored links under the years that their patents have now."""
+    with store.revise() as revision:
+        patents_table(patents).write(revision)
+        years = cleaning.patent_years(revision.read("patents"))
+        if "patents" in store:
+            years = years.subtract(store.read("patents").select(*years.columns))
+        refile_links(revision, years)
 
 
 def merge_inventors(store: Store, mentions: DataFrame, locations: DataFrame | None) -> DataFrame:
@@ -75,7 +106,7 @@ def merge_inventors(store: Store, mentions: DataFrame, locations: DataFrame | No
     differing = merged.where(~F.struct(*stored.columns).eqNullSafe(F.col("before")))
     changes = materialize(differing.select(*stored.columns, status.alias("status")))
     with store.revise() as revision:
-        revision.upsert("inventors", changes.drop("status"), ["inventor_id"])
+        inventors_table(changes.drop("status")).upsert(revision)
 
     statuses = changes.select(F.col("inventor_id").alias("changed_id"), "status")
     inventors = StoredWarehouse(store).inventors
@@ -86,27 +117,40 @@ def merge_inventors(store: Store, mentions: DataFrame, locations: DataFrame | No
     )
 
 
+def known_links(offered: DataFrame, patents: DataFrame, is_sorted: bool = True) -> DataFrame:
+    """The offered links that name one of the patents, with its ``year``. Of these only the named ones are moved."""
+    named = Probe(offered, "patent_id").narrow(patents, is_sorted=is_sorted)
+    return cleaning.with_years(offered, cleaning.patent_years(named))
+
+
 def append_links(revision: Revision, links: DataFrame) -> None:
-    """Append rows of ``side, patent_id, linked_id`` to the link table of their side."""
-    for side, (table, id_column) in _LINK_TABLES.items():
-        rows = links.where(F.col("side") == side).select("patent_id", F.col("linked_id").alias(id_column))
-        revision.append(table, rows)
+    """Append rows of ``side, patent_id, linked_id, year`` to the link table of their side, and check their keys."""
+    batch = Snapshot(links)
+    added = {
+        table: batch.rows.where(F.col("side") == side).select("patent_id", F.col("linked_id").alias(id_column), "year")
+        for side, (table, id_column) in _LINK_TABLES.items()
+    }
+    run_together(revision.spark, *(partial(by_year_table(*table).append, revision) for table in added.items()))
+    record_findings(revision, added)
+    batch.release()
 
 
 def backfill_links(store: Store, offered: DataFrame, arrived: DataFrame) -> DataFrame:
     """Append and return the ``offered`` links (``side, patent_id, linked_id``) of patents that have ``arrived``.
 
-    A patent's links are always loaded together, so a side that already has any of them is left alone.
+    Those are given by ``patent_id, year``. A patent's links are always loaded together, so a side that already has any
+    of them is left alone.
     """
-    late = materialize(arrived.select("patent_id").dropna().distinct())
-    warehouse = StoredWarehouse(store)
-    stored = cleaning.both_sides(warehouse.inventor_links, warehouse.company_links)
+    late = materialize(cleaning.patent_years(arrived.dropna(subset="patent_id")))
+    probe, warehouse = Probe(late, "patent_id"), StoredWarehouse(store)
+    stored = probe.narrow(cleaning.both_sides(warehouse.inventor_links, warehouse.company_links))
     loaded = cleaning.of_known_patents(stored, late).select("side", "patent_id").distinct()
-    missing = skew_join(cleaning.of_known_patents(offered, late), loaded, ["side", "patent_id"], "left_anti")
-    recovered = materialize(missing.select("side", "patent_id", "linked_id"))
+    theirs = cleaning.with_years(probe.narrow(offered, is_sorted=False), late)
+    missing = skew_join(theirs, loaded, ["side", "patent_id"], "left_anti")
+    recovered = materialize(missing.select("side", "patent_id", "linked_id", "year"))
     with store.revise() as revision:
         append_links(revision, recovered)
-    return recovered
+    return recovered.drop("year")
 
 
 def patent_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -136,9 +180,10 @@ def late_link_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str
     """
     derived, store = DerivedWarehouse(SourceFolder(spark, source_dir)), Store(spark, warehouse_dir)
     if "patent_inventor" not in store:
-        write_tables(store, link_tables(derived))
-    updated = derived.sources.read(layouts.PATENT_UPDATES).select("patent_id").distinct()
-    late = updated.join(derived.patent_headers, "patent_id", "left_anti")
+        write_tables(store, link_tables(derived, cleaning.patent_years(derived.patent_headers)))
+    updates = derived.sources.read(layouts.PATENT_UPDATES)
+    probe = Probe(updates, "patent_id")
+    late = newer_revisions(updates, probe.narrow(derived.patent_headers, is_sorted=False)).where(F.isnull("stored"))
     if "patents" in store:
-        late = late.join(store.read("patents"), "patent_id", "left_semi")
+        late = probe.narrow(store.read("patents")).join(late, "patent_id", "left_semi")
     return backfill_links(store, cleaning.both_sides(derived.inventor_mentions, derived.company_mentions), late)

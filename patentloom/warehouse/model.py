@@ -6,24 +6,29 @@ Patent ids are unique in it, and every link names one of its patents.
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.errors import StorageError
 from patentloom.operators.joins import fanout_join, pad, skew_join
 from patentloom.placeholders import UNKNOWN
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.store import Store
-from patentloom.warehouse import cleaning, legacy_cleaning
+from patentloom.warehouse import cleaning, legacy_cleaning, schema
+from patentloom.warehouse.schema import RELATIONSHIPS
+from patentloom.warehouse.spark_catalog import attach
 
-RELATIONSHIPS = "patent_relationships"
+# A build notes the id up to which there are this many patents, so that previews need not look at the others.
+LEADING_PATENTS, LEADING_NOTE = 2000, "last of the leading patents"
 
 
 class Warehouse(ABC):
     """The clean tables, and the selections from them that many queries start from."""
 
     spark: SparkSession
-    is_legacy = False
+    is_legacy = is_sorted = False
+    leading_id: str | None = None
 
     @property
     @abstractmethod
@@ -54,6 +59,10 @@ class Warehouse(ABC):
         """Of rows that stem from the mentions, those that name a patent of the warehouse."""
         return mentions
 
+    def of_years(self, chosen: Column) -> "Warehouse | None":
+        """Just the patents and links whose ``year`` meets a condition, if the links can be told apart by it."""
+        return None
+
     @property
     def patent_headers(self) -> DataFrame:
         """The patents without their abstracts, which are then not read."""
@@ -118,21 +127,27 @@ class Warehouse(ABC):
         return (self.known(links) if patents is None else skew_join(links, patents, "patent_id")).distinct()
 
     def register_views(self) -> None:
-        """Make the tables and ``patent_relationships`` available to ``spark.sql`` in this session."""
-        views = {
-            "patents": self.patents,
-            "inventors": self.inventors,
-            "companies": self.companies,
-            "patent_inventor": self.patent_inventor,
-            "patent_assignee": self.company_links,
-            RELATIONSHIPS: self.relationships,
-        }
+        """Make the tables and ``patent_relationships`` available to ``spark.sql`` in this session, unevaluated."""
+        self._register(patents=self.patents, inventors=self.inventors, companies=self.companies)
+        self._register(patent_inventor=self.patent_inventor, patent_assignee=self.company_links)
+        if self.is_legacy:
+            self._register(patent_relationships=self.relationships)
+        else:
+            names = {relation.name: relation.name for relation in schema.CURRENT}
+            self._register(**{one.name: self.spark.sql(one.view.format(**names)) for one in schema.CURRENT if one.view})
+
+    def _register(self, **views: DataFrame) -> None:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
     def sql(self, statement: str, parameters: dict | list | None = None) -> DataFrame:
-        """Run Spark SQL over the tables, with ``:name`` or ``?`` markers bound to ``parameters``."""
+        """Run Spark SQL over the tables, with ``:name`` or ``?`` markers bound to ``parameters``.
+
+        Only for a statement that names the view are the links counted first, to spread the product of a giant patent.
+        """
         self.register_views()
+        if RELATIONSHIPS in statement.lower():
+            self._register(patent_relationships=self.relationships)
         return self.spark.sql(statement, args=parameters)
 
 
@@ -253,16 +268,26 @@ class DerivedLegacyWarehouse(Warehouse):
 
 
 class StoredWarehouse(Warehouse):
-    """The tables that a build of either layout has written."""
+    """The tables that a build of either layout has written, or their part for some ``years``."""
+
+    is_sorted = True
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, years: Column | None = None):
         self.spark = store.spark
         self.store = store
         self.is_legacy = RELATIONSHIPS in store
+        self.leading_id = store.notes.get(LEADING_NOTE)
+        self._years = F.lit(True) if years is None else years
+
+    def of_years(self, chosen: Column) -> "StoredWarehouse":
+        return StoredWarehouse(self.store, self._years & chosen)
+
+    def _links(self, table: str) -> DataFrame:
+        return self.store.read(table).where(self._years).drop("year")
 
     @cached_property
     def patents(self) -> DataFrame:
-        return self.store.read("patents").drop("revised_at", "update_id")
+        return self.store.read("patents").where(self._years).drop("revised_at", "update_id")
 
     @cached_property
     def inventors(self) -> DataFrame:
@@ -274,19 +299,27 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def relationships(self) -> DataFrame:
-        return self.store.read(RELATIONSHIPS) if self.is_legacy else super().relationships
+        return self._links(RELATIONSHIPS) if self.is_legacy else super().relationships
 
     @cached_property
     def inventor_mentions(self) -> DataFrame:
         if self.is_legacy:
             return self.relationships.select("patent_id", "inventor_id")
-        return self.store.read("patent_inventor").withColumnRenamed("rel_id", "inventor_id")
+        return self._links("patent_inventor").withColumnRenamed("rel_id", "inventor_id")
 
     @cached_property
     def company_mentions(self) -> DataFrame:
         if self.is_legacy:
             return self.relationships.select("patent_id", "company_id")
-        return self.store.read("patent_assignee")
+        return self._links("patent_assignee")
+
+    def register_views(self) -> None:
+        """Enter the whole warehouse in Spark's catalog, and let this session call its tables by their bare names."""
+        database = attach(self.store)
+        self._register(**{name: self.spark.table(f"{database}.{name}") for name in schema.declared(self.store)})
+        if self.is_legacy:
+            links = self.spark.table(RELATIONSHIPS).withColumnRenamed("inventor_id", "rel_id")
+            self._register(patent_inventor=links.drop("company_id"), patent_assignee=links.drop("rel_id"))
 
 
 # A stored warehouse's folder, a source folder, or a warehouse that is open already. A job that runs several queries
@@ -306,3 +339,10 @@ def open_warehouse(spark: SparkSession, location: Location, legacy: bool = False
         return StoredWarehouse(store)
     sources = SourceFolder(spark, location)
     return DerivedLegacyWarehouse(sources) if legacy else DerivedWarehouse(sources)
+
+
+def open_stored(spark: SparkSession, location: Location) -> StoredWarehouse:
+    """The warehouse stored at ``location``, for jobs that a source folder cannot serve."""
+    if isinstance(warehouse := open_warehouse(spark, location), StoredWarehouse):
+        return warehouse
+    raise StorageError(f"{warehouse.sources.folder} holds no stored warehouse; build one first.")

@@ -46,6 +46,23 @@ def test_many_changes_are_folded_and_their_folders_become_superseded(spark, tabl
     assert superseded and not any(folder in path for folder in superseded for path in in_use)
 
 
+@pytest.mark.parametrize("fold_at", [3, 32])
+def test_appends_replacements_and_removals_apply_in_order(spark, table, monkeypatch, fold_at):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", fold_at)
+    store, dice, keys = Store(spark), random.Random(1), ["a", "b", "c", None]
+    expected = [(key, 0) for key in keys] * 2
+    with store.revise() as revision:
+        revision.replace("t", table(*expected), ["id"])
+    for step, kind in enumerate("aaaarauraur", 1):
+        rows = [(key, step) for key in dice.choices(keys, k=2)]
+        gone = {"a": [], "u": rows, "r": [(key, 0) for key in dice.sample(keys, 2)]}[kind]
+        with store.revise() as revision:
+            revision.upsert("t", table(*rows), ["id"] if gone else [], table(*gone) if kind == "r" else None)
+        expected = [row for row in expected if row[0] not in dict(gone)] + rows
+        assert bag(store.read("t")) == bag(expected)
+    assert not any(folder in path for folder in store.superseded_folders() for path in store.read("t").inputFiles())
+
+
 def test_changes_may_add_columns_but_not_drop_or_retype_any(spark, table):
     store = Store(spark)
     for rows in (table(("a", 1)), table(("b", 2)).selectExpr("*", "true AS added")):
