@@ -1,7 +1,6 @@
 """DataFrame steps that the text operators share."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from sys import getsizeof
 from typing import Self
 
@@ -14,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from patentloom.llm.arrays import to_offsets
 from patentloom.operators.joins import skew_join
+from patentloom.session import default_settings
 from patentloom.storage.scratch import Snapshot
 
 Batches = Iterator[pa.RecordBatch]
@@ -28,18 +28,6 @@ _WHILE_STORING = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class Stored(Snapshot):
     """A counted snapshot in the shared folder. The shuffle files behind it are freed as soon as it is written.
 
@@ -47,7 +35,7 @@ class Stored(Snapshot):
     """
 
     def __init__(self, rows: DataFrame, **figures: Column):
-        with _defaults(rows.sparkSession, _WHILE_STORING):
+        with default_settings(rows.sparkSession, _WHILE_STORING):
             super().__init__(rows, count=F.count("*"), **figures)
         self.count: int = self.figures["count"]
 

@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import distinct, from_lists, hash_rows, matrix_to_lists, mix, owners, ranges, row_keys
@@ -59,7 +59,8 @@ class Similarity(NamedTuple):
     """When two texts count as similar, and how candidates are found.
 
     ``sketch`` takes words, a shingle size and a length, and gives each text's coordinates and number of shingles.
-    Texts with fewer than ``min_words`` words are similar to nothing.
+    Texts with fewer than ``min_words`` words are similar to nothing. ``difference``, if given, describes a text
+    against the first of its class.
     """
 
     shingle_words: int
@@ -67,6 +68,7 @@ class Similarity(NamedTuple):
     banding: Banding
     sketch: Callable[[Words, int, int], tuple[np.ndarray, np.ndarray]]
     min_words: int = 1
+    difference: Callable[[Column, Column], Column] | None = None
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
@@ -157,10 +159,22 @@ def _classes(shared: DataFrame, texts: DataFrame, similarity: Similarity) -> Sto
             return components(_links(visits, texts, similarity).union(first.rows))
 
 
+def _followers(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``id, first, difference`` for the linked texts that are not the first of their component."""
+    firsts = members.groupBy("component").agg(F.min(F.struct("place", "id")).alias("head"))
+    led = skew_join(members, firsts, "component").where("id != head.id")
+    if not similarity.difference:
+        return led.selectExpr("id", "head.place AS first")
+    paired = skew_join(led.join(texts, "id").withColumn("of", F.col("head.id")), texts.toDF("of", "first_text"), "of")
+    difference = similarity.difference(F.col("text"), F.col("first_text"))
+    return paired.select("id", F.col("head.place").alias("first"), difference.alias("difference"))
+
+
 def similarity_classes(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], similarity: Similarity) -> Stored:
     """``place, n_shingles, first`` for every text with enough words; ``first`` is the least place of its class.
 
     ``cut`` turns keyed documents into the texts to compare: ``text`` and ``place``, a struct that starts with ``doc``.
+    If the similarity has a ``difference``, so has the result; it is null for texts equal to the first.
     """
     weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
     units = cut(docs).withColumns({"digest": digest("text"), "weight": weight})
@@ -180,7 +194,9 @@ def similarity_classes(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], s
             Stored(skew_join(cut(narrowed(docs, wanted, "doc")), wanted.rows, "place").select("id", "text")) as texts,
             _classes(shared.rows, texts.rows.dropDuplicates(["id"]), similarity) as classes,
         ):
-            labelled = _with_component(originals.rows.select("digest", "id", "place"), classes)
-            firsts = labelled.groupBy("component").agg(F.min("place").alias("first"))
-            by_digest = skew_join(labelled.select("digest", "component"), firsts, "component")
-            return Stored(skew_join(sketches.rows, by_digest, "digest").select("place", "n_shingles", "first"))
+            members = classes.rows.join(wanted.rows.drop("doc"), "id")
+            followers = _followers(members, texts.rows.dropDuplicates(["id"]), similarity)
+            by_digest = originals.rows.select("digest", "id", "place").join(followers, "id", "left")
+            by_digest = by_digest.withColumn("first", F.coalesce("first", "place")).drop("id", "place")
+            every = sketches.rows.select("digest", "place", "n_shingles")
+            return Stored(skew_join(every, by_digest, "digest").drop("digest"))

@@ -3,19 +3,18 @@
 import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import from_lists, mix, owners, ranges, run_offsets, to_lists, to_offsets, window_hashes
-from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, map_batches, narrowed, with_notes
+from patentloom.llm.arrays import mix, ranges, to_offsets, window_hashes
+from patentloom.llm.frames import Stored, keyed, with_notes
 from patentloom.llm.jaccard import Banding, Similarity, similarity_classes
-from patentloom.llm.tiles import collisions
+from patentloom.llm.passages import repeated_passages
 from patentloom.llm.words import Words
-from patentloom.operators.joins import skew_join
 
 _MAX_PERMUTATIONS = 64
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,87 +61,66 @@ def _paragraphs(min_words: int, docs: DataFrame) -> DataFrame:
     )
 
 
+def _own_lines(min_words: int, size: int, threshold: float, text: str, first: str) -> list[int]:
+    """The lines of a paragraph, counted back from its last, that say more than the ``first`` of its cluster does.
+
+    A word is known if it lies in a shingle of the first. A line of a stretch needs a share of ``threshold`` of those to
+    be a repeat, and a line that is a paragraph by itself must not have ``min_words`` others in a row.
+    """
+
+    def shingles(paragraph: bytes) -> Iterator[tuple]:
+        words = paragraph.split()
+        return zip(*(words[shift:] for shift in range(size)), strict=False)
+
+    lowered, theirs = text.encode().lower(), set(shingles(first.encode().lower()))
+    borders = list(accumulate((len(line.split()) for line in lowered.split(b"\n")), initial=0))
+    known = bytearray(borders[-1])
+    for start, shingle in enumerate(shingles(lowered)):
+        if shingle in theirs:
+            known[start : start + size] = b"\1" * size
+    if len(borders) == 2:
+        return [0] if bytes(min_words) in known else []
+    lines = reversed([known[start:end] for start, end in pairwise(borders)])
+    return [back for back, line in enumerate(lines) if sum(line) < threshold * len(line)]
+
+
 def similar_paragraphs(
     docs: DataFrame, min_words: int = 50, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
-    """``doc, line, n_lines, n_shingles, first_doc, first_line`` for each paragraph but the first of its cluster.
+    """``doc, line, n_lines, n_shingles, first_doc, first_line, repeated`` for all but each cluster's first paragraph.
 
     A paragraph is a line of any length. One edit can hide the likeness of a short line, so a whole stretch of lines
     under ``min_words`` words is a paragraph as well if it has that many in all; ``line`` is the last of its lines.
 
     Two paragraphs are linked if the Jaccard similarity of their word shingles reaches ``threshold``; the MinHash
     bands are tuned to find such a pair with probability ``recall`` at least, and every collision is verified exactly.
-    ``doc`` is a struct that holds the ``doc_id``.
+    ``doc`` is a struct that holds the ``doc_id``. ``repeated`` lists the paragraph's lines but for those with text of
+    their own, which a similar paragraph may well have.
     """
     if min_words < shingle_words:
         raise ValueError("A repeat must be at least as long as a shingle.")
+
+    @F.arrow_udf("array<int>")
+    def own_lines(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        compare = partial(_own_lines, min_words, shingle_words, threshold)
+        return pa.array(map(compare, texts.to_pylist(), firsts.to_pylist()), pa.list_(pa.int32()))
+
     banding = Banding.tuned(threshold, recall, _MAX_PERMUTATIONS)
-    similarity = Similarity(shingle_words, threshold, banding, _min_hashes)
+    similarity = Similarity(shingle_words, threshold, banding, _min_hashes, difference=own_lines)
     classes = similarity_classes(keyed(docs), partial(_paragraphs, min_words), similarity)
     # A stretch may resemble one of its own lines, which does not make it a repeat.
     later = classes.rows.where("first.doc != place.doc OR first.line <= place.line - place.n_lines")
-    return later.selectExpr("place.*", "n_shingles", "first.doc AS first_doc", "first.line AS first_line")
-
+    covered = "array_except(sequence(place.n_lines - 1, 0), coalesce(difference, array()))"
+    repeated = f"transform({covered}, back -> place.line - back) AS repeated"
+    return later.selectExpr("place.*", "n_shingles", "first.doc AS first_doc", "first.line AS first_line", repeated)
 
-def _window_sketches(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the windows of ``size`` words start, and a one-value MinHash of each, which neighbours mostly share."""
-    shingle = max(1, size * 2 // 5)
-    least, covered = window_hashes(hashes, range(shingle)), 1
-    while step := min(covered, size - shingle + 1 - covered):
-        least[:-step] = np.minimum(least[:-step], least[step:])
-        covered += step
-    starts = np.flatnonzero(words.remaining() >= size)
-    return starts, least[starts].view(np.int64)
 
-
-def _anchors(size: int, batch: pa.RecordBatch) -> tuple:
-    words = Words.of(batch["text"])
-    starts, anchors = _window_sketches(words, words.hashes(), size)
-    changes = run_offsets(anchors + owners(words.offsets)[starts])[:-1]
-    return batch["doc"], to_lists(anchors[changes], np.searchsorted(starts[changes], words.offsets))
-
-
-def _suspect_windows(size: int, batch: pa.RecordBatch) -> tuple:
-    words = Words.of(batch["text"])
-    hashes = words.hashes()
-    starts, anchors = _window_sketches(words, hashes, size)
-    shared = np.sort(from_lists(batch["anchors"])[0])
-    suspect = shared.take(np.searchsorted(shared, anchors), mode="clip") == anchors
-    starts = starts[suspect]
-    owner = owners(words.offsets)[starts]
-    content = window_hashes(hashes, range(size))[starts].view(np.int64)
-    return batch["doc"].take(owner), starts - words.offsets[owner], anchors[suspect], content
-
-
-def _repeated_windows(docs: DataFrame, size: int) -> Stored:
-    """``doc, starts``: the first words of all windows of ``size`` words that an earlier document has as well.
-
-    Equal windows have equal sketches, and there is only about one sketch to 16 words. Just the windows whose sketch
-    turns up twice are fingerprinted and compared.
-    """
-    anchors = map_batches(docs, partial(_anchors, size), f"doc {DOCUMENT_KEY}, buckets array<long>")
-    with (
-        Stored(anchors, keys=F.sum(F.size("buckets"))) as sketched,
-        collisions(sketched.rows, sketched.figures["keys"] or 0) as shared,
-    ):
-        suspects = Stored(shared.rows.groupBy("doc").agg(F.collect_set("bucket").alias("anchors")))
-    with suspects:
-        holders = narrowed(docs, suspects, "doc")
-        schema = f"doc {DOCUMENT_KEY}, start int, anchor long, content long"
-        found = map_batches(skew_join(holders, suspects.rows, "doc"), partial(_suspect_windows, size), schema)
-        windows = Stored(found)
-    with windows:
-        firsts = windows.rows.groupBy("anchor", "content").agg(F.min("doc").alias("first"), F.count("*").alias("uses"))
-        later = skew_join(windows.rows, firsts.where("uses > 1"), ["anchor", "content"]).where("doc != first")
-        return Stored(later.groupBy("doc").agg(F.sort_array(F.collect_set("start")).alias("starts")))
-
-
-def _window_spans(text: str, starts: list[int], size: int) -> Iterator[tuple[int, int]]:
-    """The characters of each window, with one space after it."""
-    words = [word.span() for word in _WORD.finditer(text)] if starts else []
-    for start in starts:
-        end = words[start + size - 1][1]
-        yield words[start][0], end + text.startswith(" ", end)
+def _passage_spans(text: str, passages: list[dict]) -> Iterator[tuple[int, int]]:
+    """The characters of each passage, with one space after it."""
+    words = [word.span() for word in _WORD.finditer(text)] if passages else []
+    for passage in passages:
+        end = words[passage["end"] - 1][1]
+        yield words[passage["start"]][0], end + text.startswith(" ", end)
 
 
 def _line_spans(lines: list[str], removed: set[int]) -> Iterator[tuple[int, int]]:
@@ -172,44 +150,47 @@ def _long_runs(lines: list[str], repeated: set[int], min_words: int) -> set[int]
     return {at for run in runs if sum(map(lengths.get, run)) >= min_words for at in run}
 
 
-def _cut(min_words: int, text: str, repeats: dict) -> tuple[str, int]:
-    """The text without its repeats, and the number of lines that went as similar paragraphs."""
+def _cut(min_words: int, text: str, repeats: dict) -> tuple[str, int, int]:
+    """The text without its repeats, the lines that went as paragraphs, and the characters that only passages took."""
     lines = text.split("\n")
     removed = _long_runs(lines, set(repeats["lines"] or []), min_words)
-    spans = [*_line_spans(lines, removed), *_window_spans(text, repeats["starts"] or [], min_words)]
-    return _without(text, spans), len(removed)
+    spans = list(_line_spans(lines, removed))
+    left = _without(text, [*spans, *_passage_spans(text, repeats["passages"] or [])])
+    return left, len(removed), len(_without(text, spans)) - len(left)
 
 
 def remove_repeats(
     docs: DataFrame, min_words: int = 50, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
-    """``doc_id, text, n_removed_paragraphs, n_removed_chars, changed`` for every row.
+    """``doc_id, text, n_removed_paragraphs, n_removed_chars, changed, n_passage_chars`` for every row.
 
-    Of each cluster of :func:`similar_paragraphs` the first stays, by id and line. The others go where they have
-    ``min_words`` words, alone or with their repeated neighbours, so a lone line of boilerplate stays. A passage pasted
-    into different paragraphs does not make them similar, so every window of ``min_words`` words that an earlier
-    document has word for word goes too. Both are searched for in the whole texts. Shorter repeats stay.
+    Of each cluster of :func:`similar_paragraphs` the first stays, by id and line. The repeated lines of the others go
+    where they have ``min_words`` words, alone or with their repeated neighbours, so a lone line of boilerplate stays. A
+    passage pasted into different paragraphs does not make them similar, so every window of ``min_words`` words that
+    came earlier word for word, in another document or the same, goes too. ``n_passage_chars`` counts what only that
+    second step removed. Both search the whole texts. Shorter repeats stay.
 
     Texts without repeats, null and empty ones among them, come back unchanged. Rows equal in id and text are one
-    document and get equal results. Rows without an id count as the latest.
+    document and get equal results. Rows without an id count as the latest. A text of any length is handled whole, by
+    one worker, in about twenty times its size of memory.
     """
     repeated = similar_paragraphs(docs, min_words, shingle_words, threshold, recall)
     per_document = repeated.groupBy("doc").agg(
-        F.flatten(F.collect_set(F.sequence(F.col("line") - F.col("n_lines") + 1, "line"))).alias("lines"),
+        F.flatten(F.collect_set("repeated")).alias("lines"),
         F.sum(F.col("n_shingles") + shingle_words - 1).alias("words_at_most"),
     )
     with (
         Stored(per_document.where(F.col("words_at_most") >= min_words)) as paragraphs,
-        _repeated_windows(keyed(docs), min_words) as windows,
+        repeated_passages(keyed(docs), min_words) as passages,
     ):
-        both = paragraphs.rows.join(windows.rows, "doc", "full")
-        notes = Stored(both.select("doc", F.struct("lines", "starts").alias("repeats")))
+        both = paragraphs.rows.join(passages.rows, "doc", "full")
+        notes = Stored(both.select("doc", F.struct("lines", "passages").alias("repeats")))
 
-    @F.arrow_udf("text string, n_lines int")
+    @F.arrow_udf("text string, n_lines int, n_chars int")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), repeats.to_pylist(), strict=True)
-        results = [(None, 0) if text is None else _cut(min_words, text, own) for text, own in pairs]
-        return pa.array(results, pa.struct({"text": pa.string(), "n_lines": pa.int32()}))
+        results = [(None, 0, 0) if text is None else _cut(min_words, text, own) for text, own in pairs]
+        return pa.array(results, pa.struct({"text": pa.string(), "n_lines": pa.int32(), "n_chars": pa.int32()}))
 
     noted = with_notes(keyed(docs), notes, "doc")
     removed = F.coalesce(F.length("text") - F.length("left.text"), F.lit(0))
@@ -219,4 +200,5 @@ def remove_repeats(
         F.col("left.n_lines").alias("n_removed_paragraphs"),
         removed.alias("n_removed_chars"),
         (removed > 0).alias("changed"),
+        F.col("left.n_chars").alias("n_passage_chars"),
     )

@@ -1,5 +1,7 @@
 from itertools import groupby
 
+import pytest
+
 from patentloom.llm import queries
 from patentloom.llm.repeats import remove_repeats
 from tests.checks import bag
@@ -23,14 +25,24 @@ def brute_force(texts: dict[int, str], size: int = 50) -> dict[int, list[str]]:
     links = [(a, b) for a, b in touching if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     first = smallest_reachable({place for link in links for place in link}, links)
     covered = {(doc_id, last, count): {(doc_id, last - back) for back in range(count)} for doc_id, last, count in sets}
-    repeated = {line for place in first if not covered[place] & covered[first[place]] for line in covered[place]}
+    repeated = set()
+    for place in (place for place in first if not covered[place] & covered[first[place]]):
+        own = [(line, word) for line in sorted(covered[place]) for word in words(texts[line[0]].split("\n")[line[1]])]
+        starts = [at for at in range(len(own)) if tuple(word for _, word in own[at : at + 5]) in sets[first[place]]]
+        known = {at for start in starts for at in range(start, start + 5)}
+        for line in covered[place]:
+            marks = "".join("k" if at in known else "-" for at in range(len(own)) if own[at][0] == line)
+            if "-" * size not in marks and (place[2] == 1 or 5 * marks.count("k") >= 4 * len(marks)):
+                repeated.add(line)
 
     seen, left = set(), {}
     for doc_id, text in sorted(texts.items()):
         places = [(doc_id, at) for at, line in enumerate(text.split("\n")) for _ in words(line)]
         parts = words(text)
         windows = [tuple(parts[start : start + size]) for start in range(len(parts) - size + 1)]
-        cut = {at for start, window in enumerate(windows) if window in seen for at in range(start, start + size)}
+        earliest = {window: start for start, window in reversed(list(enumerate(windows)))}
+        later = [start for start, window in enumerate(windows) if window in seen or earliest[window] + size <= start]
+        cut = {at for start in later for at in range(start, start + size)}
         for is_repeated, run in groupby(enumerate(places), lambda word: word[1] in repeated):
             if is_repeated and len(span := dict(run)) >= size:
                 cut.update(span)
@@ -100,5 +112,41 @@ def test_the_least_length_holds_for_a_repeated_span_and_not_for_each_line(spark)
     assert [row.n_removed_paragraphs for row in rows] == [0, 0, 0, 0, 0, 4, 3]
 
 
+@pytest.mark.parametrize("between", ["\n", " "])
+def test_text_added_to_a_near_copy_survives_exactly_once(spark, between):
+    old, new = (between.join(prose(seed, 20) for seed in seeds) for seeds in (range(100), range(100, 115)))
+    rows = sorted(remove_repeats(documents(spark, enumerate([old, old + between + new, new]))).collect())
+    assert [row.text for row in rows] == [old, new, ""]
+    assert [row.n_passage_chars for row in rows] == ([0, 0, 0] if between == "\n" else [0, len(old) + 1, len(new)])
+
+
+def test_a_line_without_a_similar_earlier_one_survives_wherever_it_stands(spark):
+    lines = [prose(seed, 13) for seed in range(40)]
+    new = [" ".join(f"new{number}x{at}" for at in range(1 + 4 * number)) for number in range(11)]
+    texts = ["\n".join([*lines[: 4 * number], line, *lines[4 * number :]]) for number, line in enumerate(new)]
+    rows = sorted(remove_repeats(documents(spark, enumerate(["\n".join(lines), *texts]))).collect())
+    assert [row.text for row in rows] == ["\n".join(lines), *new]
+
+
+def test_repeats_inside_one_document_go_and_the_first_window_stays_whole(spark):
+    passage = prose(1, 80)
+    before_and_after = [
+        (f"one {passage} two {passage} three {passage} four", f"one {passage} two three four"),
+        ("la " * 99 + "end", "la " * 99 + "end"),
+        ("ha " * 100 + "end", "ha " * 50 + "end"),
+        ("to and fro " * 400 + "end", "to and fro " * 17 + "end"),
+    ]
+    rows = sorted(remove_repeats(documents(spark, enumerate(before for before, _ in before_and_after))).collect())
+    assert [row.text for row in rows] == [after for _, after in before_and_after]
+
+
+def test_a_passage_in_every_document_equals_brute_force(spark):
+    passage = prose(0, 120).split()
+    cuts = [" ".join(passage[seed % 40 : 70 + seed % 51]) for seed in range(150)]
+    texts = {seed: f"{prose(seed + 1, 30 + seed)} {cut} {prose(-seed - 1, 99)}" for seed, cut in enumerate(cuts)}
+    rows = remove_repeats(documents(spark, texts.items())).collect()
+    assert {row.doc_id: words(row.text) for row in rows} == brute_force(texts)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
