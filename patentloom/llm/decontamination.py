@@ -1,9 +1,14 @@
 """Finding benchmark text in training documents with spaced seeds (Ma, Tromp and Li, 2002).
 
 A seed is the hash of the words that a mask selects, so it survives substitutions in the positions that the mask
-ignores. Seeds of both sides are joined, and the words around each hit are compared position by position.
+ignores. The windows of words around the seeds collapse on both sides to their distinct ones, are joined by seed and
+compared position by position. A seed that many benchmark windows share, as in a prompt template, is replaced by masks
+that ignore only as many positions as may differ. Every hit of those is an overlap, so one partner is proof enough, and
+documents are never multiplied by items unless the pairs themselves are asked for.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import combinations
 from typing import NamedTuple
@@ -14,23 +19,27 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import mix, owners, ranges, run_offsets, to_lists, to_offsets, window_hashes
+from patentloom.llm.arrays import hash_rows, ranges, run_offsets, to_lists, to_offsets, window_hashes
 from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, map_batches, wrapped_with_notes
 from patentloom.llm.words import Words
-from patentloom.operators.joins import skew_join
+from patentloom.operators.joins import fanout_join, skew_join
 
+MAX_PARTNERS = 16
 _NOT_WORDLIKE = r"[^\pL\pM\pN]+"
-_STRETCH_WORDS = 64
-_SIEVE_BITS_PER_SEED = 256
+_SIEVE_BITS_PER_SEED = 1024
 _MAX_SIEVE_BITS = 1 << 28
 _PROBES = (0, 32)
 
+# For each mask, as the positions that it selects: the lengths of the windows that use it, and where in them.
+Placements = dict[tuple[int, ...], list[tuple[int, int]]]
+
 
 class Overlap(NamedTuple):
     """What counts as an overlap: ``window`` aligned words with at most ``substitutions`` differences.
 
-    An item shorter than the window must occur whole and unchanged, and one under ``min_words`` is no evidence at all.
-    In the ``masks`` a 1 is a word that is hashed and a 0 one that is ignored.
+    A shorter item must occur whole, with proportionally fewer differences. One under ``min_words`` must occur unchanged
+    and is only *short* evidence, since it may do so by chance. In the ``masks`` a 1 is a word that is hashed and a 0
+    one that is ignored.
     """
 
     window: int = 13
@@ -42,116 +51,186 @@ class Overlap(NamedTuple):
         """The selected positions of each mask."""
         return [[position for position, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
 
+    def tolerance(self, length: int) -> int:
+        """How many words of a window of this length may differ."""
+        return length * self.substitutions // self.window if length >= self.min_words else 0
+
+    def selections(self, length: int) -> list[list[int]]:
+        """The positions of each seed of a window. A shorter window is dealt into classes, of which a seed takes two."""
+        if length == self.window:
+            return [[shift + at for at in mask] for mask in self.positions() for shift in range(length - mask[-1])]
+        classes = self.tolerance(length) + 2
+        return [[at for at in range(length) if at % classes in taken] for taken in combinations(range(classes), 2)]
+
     def is_lossless(self) -> bool:
         """Whether every overlap, wherever its substitutions lie, leaves some seed intact."""
-        masks = self.positions()
-        placements = [{shift + at for at in mask} for mask in masks for shift in range(self.window - mask[-1])]
-        return any(mask[-1] < self.min_words for mask in masks) and all(
-            any(placed.isdisjoint(changed) for placed in placements)
-            for changed in combinations(range(self.window), self.substitutions)
+        return 0 <= self.substitutions < self.window < 64 and all(
+            any(seed and set(changed).isdisjoint(seed) for seed in self.selections(length))
+            for length in range(1, self.window + 1)
+            for changed in combinations(range(length), self.tolerance(length))
         )
 
 
-def _sieve(seeds: DataFrame, count: int) -> np.ndarray:
-    """A Bloom filter of at most 32 MB. More seeds than it is sized for only let more misses through to the join."""
+def _words(batch: pa.RecordBatch) -> Words:
+    return Words.of(batch["text"]).stripped(_NOT_WORDLIKE)
+
+
+def _placements(items: DataFrame, overlap: Overlap) -> Placements:
+    """The masks for those lengths of windows that the items have."""
+    lengths = map_batches(items, lambda batch: [np.diff(_words(batch).offsets).clip(max=overlap.window)], "length long")
+    placements = {}
+    for (length,) in lengths.where("length > 0").distinct().collect():
+        for seed in filter(None, overlap.selections(length)):
+            placements.setdefault(tuple(at - seed[0] for at in seed), []).append((length, seed[0]))
+    return placements
+
+
+def _sieve(hashes: DataFrame, count: int) -> np.ndarray:
+    """A Bloom filter of at most 32 MB. More hashes than it is sized for only let more misses through to the join."""
     bits = min(_MAX_SIEVE_BITS, 1 << (_SIEVE_BITS_PER_SEED * (count + 1)).bit_length())
-    probes = [F.shiftrightunsigned("seed", shift).bitwiseAND(bits - 1) for shift in _PROBES]
-    marks = seeds.select(F.explode(F.array(*probes)).alias("bit"))
+    probes = [F.shiftrightunsigned("hash", shift).bitwiseAND(bits - 1) for shift in _PROBES]
+    marks = hashes.select(F.explode(F.array(*probes)).alias("bit"))
     cells = marks.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
     sieve = np.zeros(bits // 64, "<i8")
     sieve[cells[0].to_numpy()] = cells[1].to_numpy()
     return sieve.view(np.uint8)
 
 
-def _passing(sieve: np.ndarray, seeds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _passing(sieve: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     for shift in _PROBES:
-        bit = (seeds[starts] >> shift & 8 * len(sieve) - 1).view(np.int64)
+        bit = (hashes[starts] >> shift & 8 * len(sieve) - 1).view(np.int64)
         starts = starts[(sieve[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).view(bool)]
     return starts
 
 
-def _cut_stretches(overlap: Overlap, sieve: Broadcast | None, batch: pa.RecordBatch) -> tuple:
-    words = Words.of(batch["text"]).stripped(_NOT_WORDLIKE)
+def _cut_windows(placements: Placements, full: int, sieve: Broadcast | None, batch: pa.RecordBatch) -> tuple:
+    """With a sieve, a document's windows around the hashes that pass it; without, all windows of an item."""
+    words = _words(batch)
     hashes, remaining = words.hashes(), words.remaining()
-    places, values = [], []
-    for mask, salt in zip(overlap.positions(), mix(np.arange(len(overlap.masks))), strict=True):
-        seeds, starts = window_hashes(hashes, mask) ^ salt, np.flatnonzero(remaining > mask[-1])
-        places.append(_passing(sieve.value, seeds, starts) if sieve else starts)
-        values.append(seeds[places[-1]].view(np.int64))
-    order = np.argsort(np.concatenate(places), kind="stable")
-    starts, seeds = np.concatenate(places)[order], np.concatenate(values)[order]
-
+    found = [np.empty((4, 0), np.int64)]
+    for mask, uses in placements.items():
+        masked, hits = window_hashes(hashes, mask), np.flatnonzero(remaining > mask[-1])
+        hits = _passing(sieve.value, masked, hits) if sieve else hits
+        before = hits - words.offsets[np.searchsorted(words.offsets, hits, "right") - 1]
+        for length, shift in uses:
+            fits = (before >= shift) & (remaining[hits] + shift >= length)
+            at = hits[fits if sieve or length == full else fits & (before + remaining[hits] == length)]
+            seeds = hash_rows([masked[at], np.uint64(length), np.uint64(shift)])
+            found.append([at - shift, np.full(len(at), length), seeds.view(np.int64), masked[at].view(np.int64)])
+    found = np.hstack(found)
+    starts, lengths, seeds, masked = found[:, np.argsort(found[0] * 64 + found[1])]
+    offsets = run_offsets(starts * 64 + lengths)
+    starts, lengths = starts[offsets[:-1]], lengths[offsets[:-1]]
     text = np.searchsorted(words.offsets, starts, "right") - 1
-    offsets = run_offsets(starts - (starts - words.offsets[text]) % _STRETCH_WORDS)
-    text = text[offsets[:-1]]
-    first = np.maximum(starts[offsets[:-1]] - overlap.window, words.offsets[text])
-    lengths = np.minimum(starts[offsets[1:] - 1] + overlap.window, words.offsets[text + 1]) - first
-    hits = pa.StructArray.from_arrays([seeds, (starts - first[owners(offsets)]).astype(np.int32)], ["seed", "at"])
-    around = to_lists(hashes[ranges(first, lengths)].view(np.int64), to_offsets(lengths))
-    n_words = np.diff(words.offsets)[text]
-    return batch["doc"].take(text), n_words, first - words.offsets[text], around, to_lists(hits, offsets)
-
-
-def _stretches(docs: DataFrame, overlap: Overlap, sieve: Broadcast | None = None) -> Stored:
-    """Pieces of bounded length, with the seeds in them that pass the sieve and the words around those."""
-    schema = f"doc {DOCUMENT_KEY}, n_words int, first int, words array<long>, seeds array<struct<seed: long, at: int>>"
-    found = map_batches(keyed(docs), partial(_cut_stretches, overlap, sieve), schema)
-    usable = found.where(F.col("n_words") >= overlap.min_words).withColumn("stretch", F.monotonically_increasing_id())
-    return Stored(usable, seeds=F.sum(F.size("seeds")))
-
-
-def _verified(aligned: DataFrame, overlap: Overlap) -> DataFrame:
-    """``doc, item_id, word`` for the equal words within windows that have few enough substitutions."""
-    skipped, shift = F.col("skipped"), F.col("shift")
-    length = F.least(F.size("words") - skipped, F.size("item_words") - skipped - shift)
-    ours, theirs = F.slice("words", skipped + 1, length), F.slice("item_words", skipped + shift + 1, length)
-    window = F.least(F.lit(overlap.window), "item_length")
-    needed = F.when(window == overlap.window, window - overlap.substitutions).otherwise(window)
-    equal = F.filter(F.sequence("start", F.col("start") + window - 1), lambda at: F.get("same", at))
-    return (
-        aligned.withColumn("skipped", F.greatest(-shift, F.lit(0)))
-        .where(length >= window)
-        .withColumn("same", F.zip_with(ours, theirs, lambda one, other: one == other))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("same") - window)))
-        .withColumn("at", F.explode(F.when(F.size(equal) >= needed, equal)))
-        .select("doc", "item_id", (F.col("first") + skipped + F.col("at")).alias("word"))
-    )
+    own = to_lists(hashes[ranges(starts, lengths)].view(np.int64), to_offsets(lengths))
+    return batch["doc"].take(text), starts - words.offsets[text], own, *(to_lists(x, offsets) for x in (seeds, masked))
+
+
+def _windows(docs: DataFrame, placements: Placements, overlap: Overlap, sieve: Broadcast | None = None) -> Stored:
+    schema = f"doc {DOCUMENT_KEY}, start int, words array<long>, seeds array<long>, hashes array<long>"
+    found = map_batches(docs, partial(_cut_windows, placements, overlap.window, sieve), schema)
+    return Stored(found.withColumn("window", F.xxhash64("words")).drop(*["hashes"] if sieve else []))
+
+
+def _keys(windows: DataFrame, crowded: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows with each ``key`` by which they meet, and whether a hit on it is ``certain`` to be an overlap."""
+    seeded = skew_join(windows.withColumn("key", F.explode("seeds")).drop("seeds"), crowded, "key", "left")
+    ignorable = (combinations(range(length), overlap.tolerance(length)) for length in range(1, overlap.window + 1))
+    masks = (", ".join(f"{sum(1 << at for at in ignored)}L" for ignored in own) for own in ignorable)
+    ignored = f"explode(element_at(array({', '.join(f'array({own})' for own in masks)}), size(words)))"
+    finer = seeded.where("certain").drop("key").distinct().withColumn("ignored", F.expr(ignored))
+    key = F.expr("xxhash64(ignored, filter(words, (word, at) -> getbit(ignored, at) = 0))")
+    coarse = seeded.where(F.isnull("certain")).fillna(False, "certain")
+    return coarse.unionByName(finer.withColumn("key", key).drop("ignored"))
+
+
+def _verified(met: DataFrame, overlap: Overlap) -> DataFrame:
+    """The pairs of windows with few enough substitutions, with the places where their words are the ``same``."""
+    needed = F.lit([length - overlap.tolerance(length) for length in range(1, overlap.window + 1)])
+    same = F.expr("filter(sequence(0, size(words) - 1), at -> words[at] = get(item_words, at))")
+    return met.withColumn("same", same).where(F.size("same") >= F.element_at(needed, F.size("words")))
+
+
+@contextmanager
+def _seeded(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Iterator[tuple[DataFrame, ...]]:
+    """The places of the documents' windows and those windows' :func:`_keys`; then the same for the items."""
+    if not overlap.is_lossless():
+        raise ValueError(f"These masks would miss some overlaps: {overlap}.")
+    texts = keyed(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
+    placements = _placements(texts, overlap)
+    with _windows(texts, placements, overlap) as items:
+        hashes = items.rows.select(F.explode("hashes").alias("hash"))
+        sieve = docs.sparkSession.sparkContext.broadcast(_sieve(hashes, items.count * len(overlap.masks)))
+        alike = items.rows.groupBy("window", "words", F.sort_array("seeds").alias("seeds"))
+        with (
+            Stored(alike.agg(F.min("doc").alias("item"))) as theirs,
+            _windows(keyed(docs), placements, overlap, sieve) as suspects,
+            Stored(suspects.rows.select("window", "words", F.sort_array("seeds").alias("seeds")).distinct()) as ours,
+        ):
+            partners = theirs.rows.select(F.explode("seeds").alias("key")).groupBy("key").count()
+            with Stored(partners.where(F.col("count") > MAX_PARTNERS).selectExpr("key", "true AS certain")) as crowded:
+                renamed = {"window": "item_window", "words": "item_words"}
+                yield (
+                    suspects.rows.select("doc", "start", "window"),
+                    _keys(ours.rows, crowded.rows, overlap).drop("certain"),
+                    items.rows.selectExpr("window AS item_window", "doc.doc_id AS item_id").distinct(),
+                    _keys(theirs.rows, crowded.rows, overlap).withColumnsRenamed(renamed),
+                )
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``doc, item_id, first_word, last_word, matched_words`` for each document and item that overlap.
+    """``doc, item_id, first_word, last_word, matched_words`` for each document and item that overlap, short ones too.
 
     ``benchmark`` has ``item_id, text`` and may be of any size. Words are compared without case and punctuation and
     counted from 0. ``doc`` is a struct that holds the ``doc_id``. Repeated rows on either side count once, and null or
-    empty texts overlap with nothing. The masks are checked to miss no overlap.
+    empty texts overlap with nothing. The masks are checked to miss no overlap. A text of any length is searched whole,
+    by one worker, in about twenty times its size of memory.
     """
-    if not overlap.is_lossless():
-        raise ValueError(f"These masks would miss some overlaps: {overlap}.")
-    with _stretches(benchmark.select(F.col("item_id").alias("doc_id"), "text"), overlap) as items:
-        wanted = items.rows.select("stretch", F.inline("seeds")).toDF("item_stretch", "seed", "item_at")
-        sieve = docs.sparkSession.sparkContext.broadcast(_sieve(wanted, items.figures["seeds"] or 0))
-        with _stretches(docs, overlap, sieve) as suspects:
-            hits = skew_join(suspects.rows.select("stretch", F.inline("seeds")), wanted, "seed")
-            shifts = hits.selectExpr("stretch", "item_stretch", "item_at - at AS shift").distinct()
-            item_words = items.rows.selectExpr(
-                "stretch AS item_stretch", "doc.doc_id AS item_id", "n_words AS item_length", "words AS item_words"
-            )
-            aligned = skew_join(skew_join(shifts, suspects.rows, "stretch"), item_words, "item_stretch")
-            spans = _verified(aligned, overlap).distinct().groupBy("doc", "item_id").agg(
+    with _seeded(docs, benchmark, overlap) as (places, ours, holders, theirs):
+        met = _verified(fanout_join(ours, theirs, "key", "inner", like=ours), overlap)
+        with Stored(met.select("window", "item_window", "same").distinct()) as pairs:
+            by_item = fanout_join(pairs.rows, holders, "item_window", "inner", like=pairs.rows)
+            matches = Stored(by_item.drop("item_window").distinct())
+        with matches:
+            placed = fanout_join(places, matches.rows, "window", "inner", like=places)
+            words = placed.select("*", F.explode("same").alias("at")).selectExpr("doc", "item_id", "start + at AS word")
+            spans = words.distinct().groupBy("doc", "item_id").agg(
                 F.min("word").alias("first_word"), F.max("word").alias("last_word"), F.count("*").alias("matched_words")
             )
             return Stored(spans).rows
 
 
+def _evidence(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Stored:
+    """``doc, first_item, matched_words, short_matches`` of the documents with any overlap."""
+    with _seeded(docs, benchmark, overlap) as (places, ours, _, theirs):
+        witnesses = theirs.groupBy("key", F.when(~F.col("certain"), F.col("item_window")))
+        partners = witnesses.agg(F.min(F.struct("item", "item_words")).alias("first")).select("key", "first.*")
+        met = _verified(skew_join(ours, partners, "key"), overlap)
+        matching = met.groupBy("window", F.size("words").alias("length")).agg(F.min("item").alias("item"))
+        is_long, start = F.col("length") >= min(overlap.min_words, overlap.window), F.col("start")
+        covered = F.collect_set(F.when(is_long, F.sequence(start, start + F.col("length") - 1)))
+        totals = skew_join(places, matching, "window").groupBy("doc").agg(
+            F.min(F.when(is_long, F.col("item")))["doc_id"].alias("first_item"),
+            F.size(F.array_distinct(F.flatten(covered))).alias("matched_words"),
+            F.size(F.collect_set(F.when(~is_long, F.col("window")))).alias("short_matches"),
+        )
+        return Stored(totals)
+
+
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``doc_id, contaminated, n_items, matched_words`` for every row, summed over its :func:`benchmark_overlaps`."""
-    found = benchmark_overlaps(docs, benchmark, overlap)
-    totals = found.groupBy("doc").agg(F.count("*").alias("n_items"), F.sum("matched_words").alias("matched_words"))
-    every = skew_join(keyed(docs).drop("text"), totals, "doc", "left").fillna(0, ["n_items", "matched_words"])
-    return every.selectExpr("doc.doc_id", "n_items > 0 AS contaminated", "n_items", "matched_words")
+    """``doc_id, contaminated, first_item, matched_words, short_matches`` for every row.
+
+    A document is contaminated if it has :func:`benchmark_overlaps` with an item of ``overlap.min_words`` or more. The
+    least such ``item_id`` is given, and the number of words in overlapping windows. ``short_matches`` counts the
+    different shorter items that it holds whole.
+    """
+    every = skew_join(keyed(docs).drop("text"), _evidence(docs, benchmark, overlap).rows, "doc", "left")
+    return every.fillna(0, ["matched_words", "short_matches"]).selectExpr(
+        "doc.doc_id", "matched_words > 0 AS contaminated", "first_item", "matched_words", "short_matches"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """The documents, with all their columns, that have no :func:`benchmark_overlaps`."""
-    flagged = Stored(benchmark_overlaps(docs, benchmark, overlap).groupBy("doc").count())
-    return wrapped_with_notes(docs, flagged).where("count IS NULL").select("row.*")
+    """The documents, with all their columns, that :func:`flag_contaminated` does not call contaminated."""
+    noted = wrapped_with_notes(docs, _evidence(docs, benchmark, overlap))
+    return noted.where(F.zeroifnull("matched_words") == 0).select("row.*")

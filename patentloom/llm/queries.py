@@ -20,7 +20,7 @@ from patentloom.llm.archive_writer import write_packages
 from patentloom.llm.arrays import from_lists
 from patentloom.llm.bpe import Tokenizer
 from patentloom.llm.clustering import Clustering, inertias
-from patentloom.llm.decontamination import flag_contaminated
+from patentloom.llm.decontamination import Overlap, flag_contaminated
 from patentloom.llm.frames import Stored, digest, texts_of
 from patentloom.llm.language_id import fit_language_tagger
 from patentloom.llm.language_model import LanguageModel
@@ -90,9 +90,10 @@ def language_model_scores(spark: SparkSession, folder: str, order: int = 3) -> D
     )
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, whether and how much it overlaps with the benchmark."""
-    return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+def benchmark_contamination(spark: SparkSession, folder: str, min_words: int = 8) -> DataFrame:
+    """For each document, whether and how much it overlaps with the benchmark. Shorter items are counted apart."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark, Overlap(min_words=min_words))
 
 
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:

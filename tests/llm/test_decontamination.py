@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from patentloom.llm import queries
+from patentloom.llm import decontamination, queries
 from patentloom.llm.decontamination import Overlap, benchmark_overlaps, drop_contaminated, flag_contaminated
 from tests.checks import bag
 from tests.llm.corpus import documents, edited, prose
@@ -42,11 +42,12 @@ def test_odd_rows_have_defined_results(spark):
     item, short, tiny = prose(0, 20), prose(1, 8), prose(2, 7)
     shouted = " | ".join(f"{word.upper()}!!" for word in item.split())
     dirty = [(1, shouted), (1, shouted), (None, item), (2, f"{prose(3, 70_000)} {item}"), (3, f"so {short} ends")]
-    clean = [(4, None), (5, ""), (6, tiny), (7, short.rpartition(" ")[0] + " other"), (1, "a clean text of this id")]
+    clean = [(4, None), (5, ""), (6, tiny), (7, edited(short, 0, 2)), (1, "a clean text of this id")]
     items = [(1, item), (1, item), (None, short), (3, tiny), (4, None), (5, "")]
     docs, benchmark = documents(spark, dirty + clean), documents(spark, items, ITEMS)
-    flagged = [(doc_id, True, 1, 8 if doc_id == 3 else 20) for doc_id, _ in dirty]
-    assert bag(flag_contaminated(docs, benchmark)) == bag(flagged + [(doc_id, False, 0, 0) for doc_id, _ in clean])
+    flagged = [(doc_id, True, None, 8, 0) if doc_id == 3 else (doc_id, True, 1, 20, 0) for doc_id, _ in dirty]
+    flagged += [(doc_id, False, None, 0, int(doc_id == 6)) for doc_id, _ in clean]
+    assert bag(flag_contaminated(docs, benchmark)) == bag(flagged)
     assert bag(drop_contaminated(docs, benchmark)) == bag(documents(spark, clean))
 
 
@@ -58,6 +59,40 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir, sam
     assert bag(queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")) == bag(expected)
 
 
+def test_short_items_are_matched_whole_with_a_tolerance_by_length(spark, tmp_path):
+    items = {length: " ".join(f"w{length}x{at}" for at in range(length)) for length in range(1, 15)}
+    cases = [(length, changes, seed) for length in items for changes in range(min(length, 3) + 1) for seed in range(5)]
+    texts = [f"{prose(seed, seed)} {edited(items[length], seed, changes)} end" for length, changes, seed in cases]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, items.items(), ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = sorted(queries.benchmark_contamination(spark, str(tmp_path)).collect())
+    for row, text, (length, changes, _) in zip(rows, texts, cases, strict=True):
+        leaked = bool(matched_places(text, items[length])) if length >= 13 else length >= 8 and changes <= 1
+        assert (row.contaminated, row.first_item) == (leaked, length if leaked else None)
+        assert row.short_matches == (length < 8 and not changes)
+    strict = queries.benchmark_contamination(spark, str(tmp_path), min_words=3)
+    assert {row.first_item for row in strict.collect()} == {None, *range(3, 15)}
+
+
+def test_a_shared_template_is_not_multiplied_by_the_items(spark, monkeypatch):
+    template, compared, verify = prose(0, 20), [], decontamination._verified
+    items, texts = ([(n, template + f" {side}{n}" * 9) for n in range(300)] for side in ("item", "text"))
+    near_miss = [(1000 + n, " ".join(template.split()[-10:]) + f" a{n} b{n} c{n}") for n in range(300)]
+    docs, benchmark = documents(spark, texts + near_miss), documents(spark, items, ITEMS)
+
+    def counted(met, overlap):
+        compared.append(met.count())
+        return verify(met, overlap)
+
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    flags = [(n, True, 0, 22, 0) for n, _ in texts] + [(n, False, None, 0, 0) for n, _ in near_miss]
+    assert bag(flag_contaminated(docs, benchmark)) == bag(flags) and compared[0] < 20 * 300
+
+    pairs = benchmark_overlaps(docs.where("doc_id % 100 = 0"), benchmark)
+    expected = [(doc_id, item_id, 0, 19, 20) for doc_id in (0, 100, 200) for item_id in range(300)]
+    assert bag(pairs.withColumn("doc", pairs["doc.doc_id"])) == bag(expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused(spark):
     with pytest.raises(ValueError, match="would miss"):
         benchmark_overlaps(documents(spark, []), documents(spark, [], ITEMS), Overlap(masks=("1111111",)))
@@ -66,4 +101,4 @@ def test_masks_that_could_miss_an_overlap_are_refused(spark):
 def test_empty_tables_have_no_overlaps(spark):
     text = [(1, prose(0, 30))]
     assert flag_contaminated(documents(spark, []), documents(spark, text, ITEMS)).count() == 0
-    assert bag(flag_contaminated(documents(spark, text), documents(spark, [], ITEMS))) == bag([(1, False, 0, 0)])
+    assert bag(flag_contaminated(documents(spark, text), documents(spark, [], ITEMS))) == bag([(1, False, None, 0, 0)])
