@@ -11,7 +11,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.errors import PatentloomError
-from patentloom.learning import fields, gaps
+from patentloom.learning import fields, gaps, prior_art
 from patentloom.plans import (
     catalog,
     collaboration,
@@ -34,8 +34,8 @@ from patentloom.warehouse import build, deliveries, extracts, history, lookups,
 
 _JOB_MODULES = (
     intake, deliveries, build, tables, extracts, merges, releases, history, lookups, sql_access, catalog, report,
-    publishing, dashboard, quality, countries, companies, inventors, collaboration, estimates, gaps, fields, links,
-    updates,
+    publishing, dashboard, quality, countries, companies, inventors, collaboration, estimates, gaps, fields, prior_art,
+    links, updates,
 )
 
 
