@@ -10,6 +10,7 @@ from patentloom.llm.words import Words
 
 FEATURE_BITS = 18
 _LONGEST_NGRAM = 4
+_PIECE_WORDS = 128
 
 
 class Features(NamedTuple):
@@ -43,6 +44,34 @@ class Features(NamedTuple):
         return Features(self.slots[:, ranges(self.offsets[codes], lengths)], to_offsets(lengths))
 
 
+def _messages(potentials: np.ndarray, lengths: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each word, the probabilities of its labels given all words before it in its chain.
+
+    Chains are laid side by side in pieces, which advance together. What leaves a piece enters the next, which is
+    walked again if that has changed. Chains soon forget their start, so two sweeps are usual at any length.
+    """
+    place = ranges(np.zeros_like(lengths), lengths)
+    starts = np.flatnonzero(place % _PIECE_WORDS == 0)
+    sizes, continued = np.diff(starts, append=len(place)), np.append(place[starts[1:]] > 0, False)
+    arriving, ones = np.full_like(potentials, 1 / len(steps)), np.ones((len(steps), 1))
+    pieces = np.arange(len(starts))
+    while len(pieces):
+        pieces = pieces[np.argsort(-sizes[pieces], kind="stable")]
+        first, longer = starts[pieces], len(pieces) - np.bincount(sizes[pieces]).cumsum()[:-1]
+        message = arriving[first]
+        for position, walking in enumerate(longer):
+            at = first[:walking] + position
+            arriving[at] = message[:walking]
+            message = (message[:walking] * potentials.take(at, axis=0)) @ steps
+            message /= message @ ones
+        handing = np.flatnonzero(continued[pieces])
+        pieces, message = pieces[handing] + 1, message[handing]
+        changed = ~np.isclose(message, arriving[starts[pieces]], rtol=1e-12, atol=0).all(axis=1)
+        arriving[starts[pieces]] = message
+        pieces = pieces[changed]
+    return arriving
+
+
 class Field(NamedTuple):
     """``emissions`` weighs each feature for each label, ``transitions`` each label after each label."""
 
@@ -61,27 +90,20 @@ class Field(NamedTuple):
         return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -100))
 
     def forward_backward(self, potentials: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's label probabilities and the expected transition counts, for chains of the given lengths.
-
-        All chains advance together, a word at a time.
-        """
-        used = np.arange(lengths.max())[:, None] < lengths
-        steps, local = np.exp(self.transitions.astype(np.float64)), np.ones((*used.shape, len(self.transitions)))
-        local.transpose(1, 0, 2)[used.T] = potentials
-        ones = np.ones((len(steps), 1))
-        forward, scales = np.empty_like(local), np.empty((*used.shape, 1))
-        for position in range(len(used)):
-            reached = local[position] * (forward[position - 1] @ steps if position else 1)
-            scales[position] = reached @ ones
-            forward[position] = reached / scales[position]
-
-        backward, expected = np.ones_like(local[0]), np.zeros_like(steps)
-        for position in range(len(used) - 1, 0, -1):
-            ahead = local[position] * backward * (used[position, :, None] / scales[position])
-            expected += forward[position - 1].T @ ahead
-            backward = ahead @ steps.T + ~used[position, :, None]
-            forward[position - 1] *= backward
-        return forward.transpose(1, 0, 2)[used.T], expected * steps
+        """Each word's label probabilities and the expected transition counts, for whole chains of these lengths."""
+        steps, ones = np.exp(self.transitions.astype(np.float64)), np.ones((len(self.transitions), 1))
+        forward = _messages(potentials, lengths, steps)
+        backward = _messages(potentials[::-1].copy(), lengths[::-1], steps.T)[::-1]
+        backward *= potentials
+        marginals = forward * backward
+        totals = marginals @ ones
+
+        forward *= potentials
+        forward /= forward @ (steps @ ones)
+        forward[lengths.cumsum() - 1] = 0
+        backward /= totals
+        marginals /= totals
+        return marginals, forward[:-1].T @ backward[1:] * steps
 
     def gradient(self, features: Features, labels: np.ndarray) -> Self:
         """The gradient of the log likelihood of ``labels``, one row per chain, for words with these features."""

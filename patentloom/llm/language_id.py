@@ -1,13 +1,16 @@
 """Language identification word by word, for texts that may switch language, with a conditional random field."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.errors import SourceError
 from patentloom.llm.arrays import distinct, from_lists, owners, ranges, run_offsets, to_lists
 from patentloom.llm.crf import Features, Field
 from patentloom.llm.frames import Stored, limit_batches, texts_of
@@ -16,13 +19,19 @@ from patentloom.llm.words import Words
 UNDETERMINED = "und"
 _NOT_LETTERS = r"^\PL+|[^\pL\pM]+"
 _VERDICT = "lang string, score double, segments array<struct<first_word: long, n_words: long, lang: string>>"
-_CHAIN_WORDS = 128
-_LEARNERS, _EPOCHS, _STEPS = 6, 2, 40
+# Scripts without spaces, in pieces of about the weight of a word.
+_UNSPACED_WORD = r"([\p{Han}\p{Hiragana}\p{Katakana}]|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]{1,4})"
+_LEARNERS, _EPOCHS, _MIN_STEPS = 6, 2, 40
 _BATCH_SHAPE = (96, 32)
 _MEAN_RUN_WORDS = 16
 _LEARNING_RATES = (0.08, 0.4)
 
 
+def words_to_label(texts: pa.Array) -> Words:
+    """The words that have a letter, in lower case and without their other characters."""
+    return Words.of(pc.replace_substring_regex(texts, _UNSPACED_WORD, r" \1 ")).stripped(_NOT_LETTERS)
+
+
 def _code_switched(words: Words, labels: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """A batch of chains spliced from short runs of words, every language as often as any other, and their labels."""
     lengths, size = np.diff(words.offsets), np.prod(_BATCH_SHAPE)
@@ -34,13 +43,14 @@ def _code_switched(words: Words, labels: np.ndarray, random: np.random.Generator
 
 
 def _learn(field: Field, languages: list[str], share: pa.Table, epoch: int) -> Field:
-    """One learner's AdaGrad steps on its share of the sample."""
+    """One learner's AdaGrad steps, which draw at least as many words as its share of the sample holds."""
     share = share.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    words = Words.of(share["text"].combine_chunks()).stripped(_NOT_LETTERS)
+    words = words_to_label(share["text"].combine_chunks())
     labels = np.array([languages.index(lang) for lang in share["lang"].to_pylist()])
     features, random = Features.of(words), np.random.default_rng([epoch, share["learner"][0].as_py()])
     squares = [np.ones_like(weights) for weights in field]
-    for _ in range(_STEPS if len(words.codes) else 0):
+    steps = math.ceil(len(words.codes) / math.prod(_BATCH_SHAPE))
+    for _ in range(max(steps, _MIN_STEPS) if steps else 0):
         codes, answers = _code_switched(words, labels, random)
         slopes = field.gradient(features.take(codes), answers)
         for weights, slope, squared, rate in zip(field, slopes, squares, _LEARNING_RATES, strict=True):
@@ -50,13 +60,12 @@ def _learn(field: Field, languages: list[str], share: pa.Table, epoch: int) -> F
 
 
 def _tag(languages: list[str], field: Field, texts: pa.Array) -> pa.StructArray:
-    words = Words.of(texts).stripped(_NOT_LETTERS)
+    words = words_to_label(texts)
     lengths, owner = np.diff(words.offsets), owners(words.offsets)
     marginals = np.empty((0, len(languages)))
     if len(owner):
-        cuts = np.flatnonzero((np.arange(len(owner)) - words.offsets[owner]) % _CHAIN_WORDS == 0)
         potentials = field.potentials(Features.of(words)).take(words.codes, axis=0)
-        marginals, _ = field.forward_backward(potentials, np.diff(cuts, append=len(owner)))
+        marginals, _ = field.forward_backward(potentials, lengths)
 
     shares = np.stack([np.bincount(owner, one, len(lengths)) for one in marginals.T]) / np.maximum(lengths, 1)
     names, tags = pa.array([*languages, UNDETERMINED]), marginals.argmax(axis=1)
@@ -95,9 +104,10 @@ class LanguageTagger(NamedTuple):
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id, lang, score, segments`` for every row, without a shuffle.
 
-        All words with a letter are labelled, in chains of 128. ``segments`` are the runs of one language among them,
-        ``lang`` has the greatest expected share of the words, the first by name in a tie, and ``score`` is that share.
-        A text that is null or has no letter is ``und`` with score 0.
+        All words with a letter are labelled, as one chain; scripts without spaces are cut into word-sized pieces first.
+        ``segments`` are the runs of one language, ``lang`` has the greatest expected share of the words, the first by
+        name in a tie, and ``score`` is that share. A text that is null or has no letter is ``und`` with score 0. A long
+        text takes about 40 bytes per word and language in one worker.
         """
         return texts_of(docs).select("doc_id", self.verdict("text").alias("verdict")).select("doc_id", "verdict.*")
 
@@ -138,21 +148,25 @@ def _epoch(sample: DataFrame, languages: list[str], field: Field, epoch: int) ->
     return Field(*(part.reshape(learned.num_rows, -1, len(languages)).mean(axis=0) for part in parts))
 
 
-def fit_language_tagger(labelled: DataFrame, per_language: int = 1000) -> LanguageTagger:
+def fit_language_tagger(labelled: DataFrame, per_language: int = 1000, max_languages: int = 64) -> LanguageTagger:
     """Learn from ``text`` and ``lang`` of at most ``per_language`` distinct texts of each language, picked by hash.
 
     Labels of whole documents are enough: runs of their words are spliced into code-switched chains. Several learners
     work on shares of the sample, and their weights are averaged after each epoch (McDonald, Hall and Mann, 2010). The
-    model takes 1 MB per language. Rows without a language or a letter are ignored; if there are no others, the only
-    language is ``und``, and every text with a letter has it with score 1.
+    model takes 1 MB per language, and six times that on the driver, so more than ``max_languages`` labels are refused.
+    Rows without a language or a letter are ignored; if there are no others, the only language is ``und``, and every
+    text with a letter has it with score 1.
     """
     spark = labelled.sparkSession
     limit_batches(spark)
     labelled = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).where("lang IS NOT NULL")
     labelled = labelled.where(F.col("text").rlike(r"\p{L}"))
     # The draw is over distinct texts, so copies must not lower its rate.
-    counts = dict(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect()) or {UNDETERMINED: 1}
-    with Stored(_sample(labelled, counts, per_language), languages=F.collect_set("lang")) as sample:
+    counts = dict(labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise SourceError(f"The column lang holds more than {max_languages} values. Clean it, or raise max_languages.")
+    drawn = _sample(labelled, counts or {UNDETERMINED: 1}, per_language)
+    with Stored(drawn, languages=F.collect_set("lang")) as sample:
         languages = sorted(sample.figures["languages"]) or [UNDETERMINED]
         field = Field.blank(len(languages))
         for epoch in range(_EPOCHS if sample.count else 0):

@@ -1,11 +1,13 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from patentloom.errors import SourceError
 from patentloom.llm import queries
-from patentloom.llm.crf import Field
-from patentloom.llm.language_id import fit_language_tagger
+from patentloom.llm.crf import Features, Field
+from patentloom.llm.language_id import LanguageTagger, fit_language_tagger, words_to_label
 from tests.checks import bag
 from tests.llm.corpus import documents, prose
 
@@ -35,6 +37,82 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert field.forward_backward(potentials, lengths) == (pytest.approx(marginals), pytest.approx(transitions))
 
 
+def word_by_word(potentials: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The marginals of one chain, by the textbook recursion over logarithms."""
+    scores = np.log(potentials)
+    forward, backward = scores.copy(), np.zeros_like(scores)
+    for at in range(1, len(scores)):
+        forward[at] += np.logaddexp.reduce(forward[at - 1][:, None] + transitions, axis=0)
+        backward[-at - 1] = np.logaddexp.reduce(transitions + scores[-at] + backward[-at], axis=1)
+    return np.exp(forward + backward - np.logaddexp.reduce(forward[-1]))
+
+
+@pytest.mark.parametrize("persistence", [1, 25])
+def test_evidence_travels_along_a_whole_long_chain(persistence):
+    random, lengths = np.random.default_rng(1), np.array([0, 1000, 128, 0, 129, 256, 0])
+    field = Field(None, persistence * np.eye(3) + random.normal(size=(3, 3)))
+    potentials = random.uniform(0.9, 1, (lengths.sum(), 3))
+    chains = [word_by_word(one, field.transitions) for one in np.split(potentials, lengths.cumsum()) if len(one)]
+    assert field.forward_backward(potentials, lengths)[0] == pytest.approx(np.vstack(chains))
+
+
+def test_features_are_the_framed_ngrams_and_the_whole_word():
+    spelled, slot_of = ["ab", "abcdé", "bcd", "é"], {}
+    features = Features.of(words_to_label(pa.array([" ".join(spelled)])))
+    for word, (start, end) in zip(spelled, pairwise(features.offsets), strict=True):
+        for extra, at in product(range(4), range(end - start)):
+            gram = f" {word} "[at : at + extra + 1]
+            feature = (word,) if extra == at == 0 else gram if len(gram) > extra else None
+            assert slot_of.setdefault(feature, features.slots[extra, start + at]) == features.slots[extra, start + at]
+    assert slot_of[None] == 0 and len(set(slot_of.values())) == len(slot_of)
+
+
+def test_the_gradient_equals_the_slope_of_the_likelihood():
+    random, answer = np.random.default_rng(2), (0, 1, 1, 0)
+    words = words_to_label(pa.array(["kato ber kato an"]))
+    features = Features.of(words).take(words.codes)
+    field, direction = (Field(*(random.normal(0, 0.2, part.shape) for part in Field.blank(2))) for _ in range(2))
+    direction.emissions[0] = 0
+
+    def likelihood(distance: float) -> float:
+        moved = Field(*(part + distance * way for part, way in zip(field, direction, strict=True)))
+        local = np.array([moved.emissions[features.slots[:, a:b]].sum((0, 1)) for a, b in pairwise(features.offsets)])
+        scores = {
+            labels: local[range(4), labels].sum() + sum(moved.transitions[pair] for pair in pairwise(labels))
+            for labels in product(range(2), repeat=4)
+        }
+        return scores[answer] - np.logaddexp.reduce(list(scores.values()))
+
+    slope = sum(map(np.vdot, field.gradient(features, np.array([answer])), direction))
+    assert slope == pytest.approx((likelihood(1e-5) - likelihood(-1e-5)) / 2e-5, rel=1e-4)
+
+
+def test_the_score_of_a_long_text_is_its_mean_marginal(spark, tagger):
+    text = " ".join(prose(seed, 25, "xb" if seed % 3 else "xa") for seed in range(40))
+    words, field = words_to_label(pa.array([text])), Field(*tagger.field.value)
+    shares = word_by_word(field.potentials(Features.of(words))[words.codes], field.transitions).mean(axis=0)
+    assert tagger.identify(documents(spark, [(1, text)])).first()[1:3] == ("xb", pytest.approx(shares[1], abs=1e-6))
+
+
+def test_a_script_without_spaces_weighs_by_its_length(spark):
+    random = np.random.default_rng(3)
+    han = ["".join(map(chr, random.integers(0x4E00, 0x4F00, 2000))) for _ in range(7)]
+    rows = [(1, text, "zh") for text in han[1:]] + [(2, prose(seed, 200), "xa") for seed in range(6)]
+    mixed = documents(spark, [(1, f"{han[0]} {prose(9, 3)}")])
+    row = fit_language_tagger(documents(spark, rows, SCHEMA)).identify(mixed).first()
+    assert row.lang == "zh" and row.segments == [(0, 2000, "zh"), (2000, 3, "xa")]
+
+
+def test_equal_shares_go_to_the_first_language_by_name(spark):
+    undecided = LanguageTagger(["xa", "xb"], spark.sparkContext.broadcast(tuple(Field.blank(2))))
+    assert undecided.identify(documents(spark, [(1, "an el")])).first()[1:3] == ("xa", 0.5)
+
+
+def test_a_column_of_too_many_labels_is_refused(spark):
+    with pytest.raises(SourceError, match="more than 64 values"):
+        fit_language_tagger(spark.range(1000).selectExpr("'word' AS text", "string(id) AS lang"))
+
+
 def test_staying_in_a_language_is_learned_to_be_likelier_than_switching(tagger):
     transitions = Field(*tagger.field.value).transitions
     assert tagger.languages == ["xa", "xb"]
