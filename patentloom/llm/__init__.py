@@ -3,6 +3,9 @@
 Documents are DataFrames with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, it ignores all
 other columns whatever their names, reads a null text as an empty one, returns one row for each input row (repeated
 rows and rows without an id included) and returns no rows for an empty table.
+
+No text is cut or skipped for its length. A long text is worked on whole by one worker, in time about proportional to
+its size, and that worker needs memory for some tens of times that size.
 """
 
 import sys

@@ -6,36 +6,11 @@ from typing import NamedTuple
 
 import regex
 
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("LATIN", "female_name"): "alice anna carmen claire elizabeth emma hannah isabel jane jennifer julia laura linda "
-    "lucía maria marie mary monika nathalie olivia sabine sarah sophie susan",
-    ("LATIN", "male_name"): "andreas antonio carlos daniel david françois hans james javier john josé juan klaus "
-    "michael nicolas paul peter philippe pierre richard robert stefan thomas william",
-    ("CYRILLIC", "female_name"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия",
-    ("CYRILLIC", "male_name"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей",
-    ("GREEK", "female_name"): "αικατερίνη βασιλική γεωργία ελένη μαρία σοφία",
-    ("GREEK", "male_name"): "γεώργιος δημήτριος ιωάννης κωνσταντίνος νικόλαος παναγιώτης",
-}
-# Forms of address by what they say about the given name that follows.
-_TITLES = {
-    "female_name": "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta",
-    "male_name": "Herr Herrn Monsieur Mr Señor Sr",
-    "given_name": "Dr Prof",
-}
-NAME_KINDS = (*_TITLES, "surname")
+from patentloom.llm.person_names import NAME_TRIGGER, Lexicon, find_names
+
 # The kinds whose separators are layout and no part of their identity.
 SPACED_KINDS = ("card", "iban", "phone", "ssn")
 
-_KIND_OF_NAME = {name: kind for (_, kind), names in GIVEN_NAMES.items() for name in names.split()}
-_KIND_OF_TITLE = {title: kind for kind, titles in _TITLES.items() for title in titles.split()}
-_ANY_GIVEN, _ANY_TITLE = "|".join(map(str.title, _KIND_OF_NAME)), "|".join(_KIND_OF_TITLE)
-_CAPITALISED = rf"(?!(?:{_ANY_TITLE})\b)\p{{Lu}}(?:'\p{{Lu}})?\p{{Ll}}+(?:-?\p{{Lu}}\p{{Ll}}+)?\b"
-_PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_ANY_TITLE})\.? (?:(?:{_ANY_TITLE})\.? )?(?:(?P<given>{_CAPITALISED}) )?"
-    rf"|(?P<given>{_ANY_GIVEN}) )(?:\p{{Lu}}\. )?(?P<surname>{_CAPITALISED})"
-)
-_NAME_LIKE = regex.compile(r"\b\p{Lu}(?:'\p{Lu})?\p{L}+(?:-\p{Lu}\p{L}+)?\b")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CREDENTIAL = r"""\w{0,40}?(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)["']?"""
 _FORMATS = (
@@ -55,7 +30,7 @@ _FORMATS = (
 _FORMATTED = regex.compile(r"(?<!\w|\d\.)(?:" + "|".join(_FORMATS) + r")(?!\w|\.\d)")
 
 # Every text with an entity contains one of these; the pattern is plain enough for any regular expression engine.
-TRIGGER = rf"""\p{{Nd}}|[@=_]|: ?["']|:[:a-fA-F]|AKIA|ASIA|AIza|sk-|xox|Bearer|(?:{_ANY_TITLE})\.? |(?:{_ANY_GIVEN}) """
+TRIGGER = rf"""\p{{Nd}}|[@=_]|: ?["']|:[:a-fA-F]|AKIA|ASIA|AIza|sk-|xox|Bearer|{NAME_TRIGGER}"""
 
 
 class Mention(NamedTuple):
@@ -95,22 +70,10 @@ def _identity(kind: str, written: str) -> str | None:
     return value if plausible else None
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Names that a title or a known given name introduces, wherever in the text they occur."""
-    kinds = {}
-    for person in _PERSON.finditer(text):
-        given, surname = (person["given"] or "").lower(), person["surname"].lower()
-        if given != surname:
-            kinds.setdefault(surname, _KIND_OF_NAME.get(surname, "surname"))
-            kinds.setdefault(given, _KIND_OF_NAME.get(given) or _KIND_OF_TITLE[person["title"]])
-    for word in _NAME_LIKE.finditer(text) if kinds else ():
-        if kind := kinds.get(word[0].lower()):
-            yield Mention(*word.span(), kind, word[0].lower())
-
-
-def find_mentions(text: str) -> Iterator[Mention]:
+def find_mentions(text: str, lexicon: Lexicon | None = None) -> Iterator[Mention]:
     """The entities of a text from left to right. Of two that overlap, the earlier and then the longer counts."""
-    found = list(_names(text))
+    names = find_names(text, lexicon or Lexicon())
+    found = [Mention(start, end, kind, text[start:end].lower()) for start, end, kind in names]
     for match in _FORMATTED.finditer(text):
         if value := _identity(kind := match.lastgroup, match[kind]):
             found.append(Mention(*match.span(kind), kind, value))

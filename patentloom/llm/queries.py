@@ -7,6 +7,7 @@ id, and report them as ``held_out`` so that accuracy can be measured.
 """
 
 import hashlib
+import logging
 import os
 from itertools import pairwise
 
@@ -25,6 +26,7 @@ from patentloom.llm.frames import Stored, digest, texts_of
 from patentloom.llm.language_id import fit_language_tagger
 from patentloom.llm.language_model import LanguageModel
 from patentloom.llm.near_duplicates import near_duplicates
+from patentloom.llm.person_names import Lexicon, fit_lexicon
 from patentloom.llm.prefix_trie import PrefixTrie, with_ending_digests
 from patentloom.llm.quality import rank_quality
 from patentloom.llm.repeats import remove_repeats
@@ -32,10 +34,13 @@ from patentloom.llm.sharding import assign_shards
 from patentloom.llm.surrogates import surrogate_texts
 from patentloom.llm.vectors import similar_vectors
 from patentloom.operators.joins import broadcast_if_few, skew_join
-from patentloom.storage.files import join
+from patentloom.storage.files import exists, join
 from patentloom.storage.scratch import scratch_folder
 
 SURROGATE_KEY_SETTING = "spark.patentloom.surrogate.secret"
+TRIAL_KEY = b"public trial key"
+
+log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,9 +60,23 @@ def open_tokenizer(spark: SparkSession, path: str | None = None) -> Tokenizer:
     return Tokenizer(spark, path or join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def surrogate_key(spark: SparkSession) -> bytes | None:
-    """The key for surrogates that the session names, if any. Spark hides a setting of this name in its logs."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key for surrogates that the session names, in a setting that Spark hides in its logs.
+
+    Without one, a job is a trial run under a public key, with which anyone can confirm a guess at a replaced value.
+    """
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, ""):
+        return key.encode()
+    log.warning("%s is not set: surrogates use the public trial key and must not be published.", SURROGATE_KEY_SETTING)
+    return TRIAL_KEY
+
+
+def name_lexicon(spark: SparkSession, folder: str, docs: DataFrame) -> Lexicon:
+    """The lexicon of the documents, with the names of the inventors if the folder has the table ``raw_inventors``."""
+    if not exists(spark, join(folder, "raw_inventors.parquet")):
+        return fit_lexicon(docs)
+    inventors = read_table(spark, folder, "raw_inventors")
+    return fit_lexicon(docs, inventors.select("disambig_inventor_name_first", "disambig_inventor_name_last"))
 
 
 def quality_scores(spark: SparkSession, folder: str, min_score: float = 0.3, drop_quantile: float = 0.15) -> DataFrame:
@@ -146,8 +165,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document with surrogates in place of its personal data and credentials."""
-    return surrogate_texts(read_table(spark, folder, "documents"), surrogate_key(spark))
+    """Each document with surrogates in place of its personal data and credentials, keyed by :func:`surrogate_key`."""
+    docs = read_table(spark, folder, "documents")
+    return surrogate_texts(docs, surrogate_key(spark), name_lexicon(spark, folder, docs))
 
 
 def archived_pages(

@@ -9,19 +9,13 @@ from random import Random
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.entities import (
-    GIVEN_NAMES,
-    NAME_KINDS,
-    SPACED_KINDS,
-    TRIGGER,
-    find_mentions,
-    iban_remainder,
-    luhn_remainder,
-)
+from patentloom.llm.entities import SPACED_KINDS, TRIGGER, find_mentions, iban_remainder, luhn_remainder
 from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, map_batches, rewritten, texts_of, wrapped_with_notes
+from patentloom.llm.person_names import GIVEN_NAMES, NAME_KINDS, Lexicon, fit_lexicon
 from patentloom.operators.joins import skew_join, union_all
 
 # By script: the consonants and vowels of made-up names, and the endings of female names, male names and their surnames.
@@ -57,14 +51,16 @@ def _scrambled(value: str, random: Random) -> str:
 
 def _name(kind: str, value: str, attempt: int, random: Random) -> str:
     script = _script(value[0])
-    if script not in _NAME_PARTS:
-        return _scrambled(value + value[0] * (attempt // _ATTEMPTS_PER_FORMAT), random)
     if attempt < _LISTED_NAME_ATTEMPTS and (script, kind) in GIVEN_NAMES:
         return random.choice(GIVEN_NAMES[script, kind].split())
+    if script not in _NAME_PARTS:
+        return _scrambled(value + value[0] * (attempt // _ATTEMPTS_PER_FORMAT), random)
     consonants, vowels, (female, male, female_surname, male_surname) = _NAME_PARTS[script]
     surname = female_surname if value.endswith(("а", "ая", "ου", "η")) else male_surname
     stem = "".join(random.choice(consonants) + random.choice(vowels) for _ in range(2 + attempt // 3))
-    return stem + {"female_name": female, "male_name": male, "given_name": "", "surname": surname}[kind]
+    # Where the gender is not known, the last letter stays: it is the best sign of gender in most languages.
+    unknown = stem[:-1] + value[-1] if value[-1] in vowels else stem + value[-1]
+    return {"female_name": stem + female, "male_name": stem + male, "surname": stem + surname}.get(kind, unknown)
 
 
 def propose(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -114,37 +110,38 @@ def _substitute(text: str, edits: list[dict]) -> str:
     return "".join(pieces) + text[resume:]
 
 
-def _detect(batch: pa.RecordBatch) -> list:
-    suspects = batch.filter(pc.match_substring_regex(batch["text"], TRIGGER))
-    found = [
-        (row, *mention) for row, text in enumerate(suspects["text"].to_pylist()) for mention in find_mentions(text)
-    ]
+def _detect(shared: Broadcast, batch: pa.RecordBatch) -> list:
+    suspects, lexicon = batch.filter(pc.match_substring_regex(batch["text"], TRIGGER)), Lexicon(*shared.value)
+    texts = suspects["text"].to_pylist()
+    found = [(row, *mention) for row, text in enumerate(texts) for mention in find_mentions(text, lexicon)]
     rows, *columns = ([mention[field] for mention in found] for field in range(5))
     return [suspects["doc"].take(pa.array(rows, pa.int32())), *columns]
 
 
-def detect_entities(docs: DataFrame) -> DataFrame:
+def detect_entities(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
     """``doc, start, end, kind, value`` for every mention. ``doc`` is a struct that holds the ``doc_id``.
 
-    The kinds are e-mail and IP addresses, phone, card, bank account and social security numbers, credentials, and
-    names that follow a title or start with a common given name.
+    The kinds are e-mail and IP addresses, phone, card, bank account and social security numbers, credentials, and the
+    words of people's names. Without a ``lexicon``, one is learned from the documents alone.
     """
-    return map_batches(keyed(docs), _detect, f"doc {DOCUMENT_KEY}, start int, end int, kind string, value string")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(lexicon or fit_lexicon(docs)))
+    schema = f"doc {DOCUMENT_KEY}, start int, end int, kind string, value string"
+    return map_batches(keyed(docs), partial(_detect, shared), schema)
 
 
 def _propose_all(key: bytes, attempt: int, batch: pa.RecordBatch) -> list:
     return [*batch.columns, [propose(key, **entity, attempt=attempt) for entity in batch.to_pylist()]]
 
 
-def assign_surrogates(mentions: DataFrame, key: bytes | None = None) -> DataFrame:
+def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
     """``kind, value, surrogate`` for each distinct entity. No two share a surrogate, and none gets a real value.
 
-    Where proposals collide the least entity wins, and the others propose again. Without a ``key``, one is derived from
-    all the values together: it is as hard to guess as they are, but changes with the corpus.
+    Where proposals collide the least entity wins, and the others propose again. Apart from that, a surrogate depends
+    on the entity and the secret ``key`` alone, so it stays the same from run to run as the corpus grows.
     """
-    secrets = {f"secret_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "kind", "value")) for seed in range(4)}
-    with Stored(mentions.select("kind", "value").distinct(), **secrets) as entities:
-        key = key or repr([entities.figures[name] for name in secrets]).encode()
+    if not key:
+        raise ValueError("Surrogates need a secret key.")
+    with Stored(mentions.select("kind", "value").distinct()) as entities:
         pending, taken, unassigned, assigned = entities.rows, entities.rows.select("value"), entities.count, []
         for attempt in count():
             proposals = map_batches(
@@ -160,27 +157,28 @@ def assign_surrogates(mentions: DataFrame, key: bytes | None = None) -> DataFram
             taken = taken.union(won.rows.select("surrogate"))
 
 
-def _with_edits(docs: DataFrame, key: bytes | None) -> tuple[DataFrame, Column]:
-    with Stored(detect_entities(docs)) as mentions:
+def _with_edits(docs: DataFrame, key: bytes, lexicon: Lexicon | None) -> tuple[DataFrame, Column]:
+    with Stored(detect_entities(docs, lexicon)) as mentions:
         replaced = skew_join(mentions.rows, assign_surrogates(mentions.rows, key), ["kind", "value"])
         in_order = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "surrogate")))
         edits = Stored(replaced.groupBy("doc").agg(in_order.alias("edits")))
     return wrapped_with_notes(docs, edits), rewritten(F.col("row.text").cast("string"), F.col("edits"), _substitute)
 
 
-def surrogate_texts(docs: DataFrame, key: bytes | None = None) -> DataFrame:
+def surrogate_texts(docs: DataFrame, key: bytes, lexicon: Lexicon | None = None) -> DataFrame:
     """``doc_id, text, n_entities`` for every row, with all :func:`detect_entities` replaced.
 
     An entity gets the same surrogate throughout the corpus, however it is spaced or cased, and different entities get
     different ones; see :func:`assign_surrogates`. Texts without entities, null ones among them, stay as they are.
+    A long text is searched and rewritten whole by one worker, in time and memory proportional to its length.
     """
-    noted, text = _with_edits(texts_of(docs), key)
+    noted, text = _with_edits(texts_of(docs), key, lexicon)
     return noted.select(
         "row.doc_id", text.alias("text"), F.coalesce(F.array_size("edits"), F.lit(0)).alias("n_entities")
     )
 
 
-def pseudonymise(docs: DataFrame, key: bytes | None = None) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: bytes, lexicon: Lexicon | None = None) -> DataFrame:
     """The documents, with all their columns, and their ``text`` as in :func:`surrogate_texts`."""
-    noted, text = _with_edits(docs, key)
+    noted, text = _with_edits(docs, key, lexicon)
     return noted.select(F.col("row").withField("text", text).alias("row")).select("row.*")

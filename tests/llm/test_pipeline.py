@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from patentloom.llm import queries
+from tests.checks import bag
 from tests.llm.corpus import documents, edited, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -43,6 +44,23 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, folder):
     assert not texts
 
 
+def test_the_later_stages_take_null_and_empty_texts(spark, folder):
+    rows = [(1, None, None, None, None), (2, None, "xa", "s", None), (3, "", "xa", "s", 0), (4, "", None, None, 0)]
+    docs = documents(spark, rows, SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert bag(stage(spark, docs, folder)) == bag(docs)
+    nothing = hashlib.sha256().hexdigest()
+    assert bag(corpus_pipeline.tokenise(spark, docs, folder)) == bag((row[0], 0, [], nothing) for row in rows)
+
+
+def test_a_run_encodes_what_all_stages_kept(spark, folder):
+    texts = [prose(1, 100), prose(2, 100), prose(1, 100), None, f"{prose(3, 50)} {ITEM}"]
+    rows = [(key, text, "xa", None, None) for key, text in enumerate(texts)]
+    documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    expected = [(key, hashlib.sha256(texts[key].encode()).hexdigest()) for key in (0, 1)]
+    assert bag(corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256")) == bag(expected)
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
