@@ -1,8 +1,10 @@
 """Near-duplicate embeddings by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004)."""
 
 import math
+from collections import Counter
+from collections.abc import Mapping
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,6 +22,8 @@ from patentloom.operators.joins import skew_join, spread
 BLOCK_VECTORS = 1024
 # Sending a vector to a tile costs about as much as this many bucket keys.
 _VISIT_COST = 30
+_MAX_PROJECTIONS = 80
+_COSINE_STEPS = 200
 
 
 def _agreement(width: float, distance: float) -> float:
@@ -36,10 +40,10 @@ class Tables(NamedTuple):
     width: float
 
     @classmethod
-    def tuned(cls, threshold: float, recall: float, vectors: int) -> Self:
+    def tuned(cls, threshold: float, recall: float, strangers: Mapping[float, float]) -> Self:
         """The cheapest tables that find a pair right at the threshold with probability ``recall``.
 
-        Their cost is the keys of a vector plus its chance collisions with unrelated, that is orthogonal, vectors.
+        Their cost is the keys of a vector plus its chance collisions with the :func:`strangers_by_distance`.
         """
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("The threshold and the recall must lie in (0, 1).")
@@ -50,10 +54,11 @@ class Tables(NamedTuple):
             return cls(math.ceil(math.log1p(-recall) / missed), projections, width)
 
         def cost(tables: Self) -> float:
-            strangers = vectors * _agreement(tables.width, math.sqrt(2)) ** tables.projections
-            return tables.count * (1 + _VISIT_COST * strangers)
+            chances = (count * _agreement(tables.width, far) ** tables.projections for far, count in strangers.items())
+            return tables.count * (1 + _VISIT_COST * sum(chances))
 
-        return min((reaching_recall(count, steps * radius) for count in range(1, 41) for steps in (3, 4, 5)), key=cost)
+        shapes = product(range(1, _MAX_PROJECTIONS + 1), (2, 3, 4, 5))
+        return min((reaching_recall(count, steps * radius) for count, steps in shapes), key=cost)
 
 
 def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +69,21 @@ def _unit_vectors(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return values / np.repeat(np.sqrt(np.add.reduceat(values**2, offsets[:-1])), lengths), offsets
 
 
+def strangers_by_distance(sample: pa.ListArray, vectors: int, threshold: float) -> Counter[float]:
+    """How many of all ``vectors`` lie at each distance from a typical one, going by the pairs of a sample.
+
+    Pairs within twice the distance of the threshold are left out: no tables could tell them from links cheaply.
+    """
+    values, offsets = _unit_vectors(sample)
+    lengths, strangers = np.diff(offsets), Counter()
+    for length in distinct(lengths):
+        matrix = values[offsets[:-1][lengths == length, None] + np.arange(length)]
+        cosines = np.rint((matrix @ matrix.T)[np.triu_indices(len(matrix), 1)] * _COSINE_STEPS) / _COSINE_STEPS
+        for cosine, pairs in zip(*np.unique(cosines[cosines < 4 * threshold - 3], return_counts=True), strict=True):
+            strangers[math.sqrt(2 - 2 * cosine)] += vectors * int(pairs) / math.comb(len(sample), 2)
+    return strangers or Counter({math.sqrt(2): vectors})
+
+
 def _hash(tables: Tables, batch: pa.RecordBatch) -> tuple:
     values, offsets = _unit_vectors(batch["vector"])
     lengths = np.diff(offsets)
@@ -109,13 +129,16 @@ def _neighbours(originals: DataFrame, count: int, tables: Tables, threshold: flo
         return Stored(map_tiles(seated, partial(_compare, threshold), "id long, reached long, root long"))
 
 
-def similar_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.999) -> DataFrame:
+def similar_vectors(
+    embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.999, tuning_sample: int = 1000
+) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``.
 
     Vectors are linked if their cosine, in double precision, reaches ``threshold``. A pair right at the threshold is
     found with probability ``recall`` whatever the size of the table, a closer one more surely, and none below it.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links lead to, and
-    ``kept`` marks the rows that bear it. Links are counted inside tiles and never listed.
+    ``kept`` marks the rows that bear it. Links are counted inside tiles and never listed. The tables are tuned on the
+    distances among ``tuning_sample`` vectors, since embeddings often share a direction; that affects only the cost.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and those of
     different lengths not with each other. A repeated row links with its twin. A row without an id takes part like any
@@ -129,7 +152,8 @@ def similar_vectors(embeddings: DataFrame, threshold: float = 0.95, recall: floa
 
     with Numbered(collapsed, F.asc_nulls_last("first"), "vector") as numbered:
         originals = numbered.rows.withColumnRenamed("position", "id")
-        tables = Tables.tuned(threshold, recall, numbered.count)
+        sample = originals.orderBy(F.xxhash64("id")).limit(tuning_sample).toArrow()["vector"].combine_chunks()
+        tables = Tables.tuned(threshold, recall, strangers_by_distance(sample, numbered.count, threshold))
         with (
             _neighbours(originals.drop("first"), numbered.count, tables, threshold) as found,
             components(found.rows.where("id != root").select("id", "root")) as classes,

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from patentloom.llm import queries, vectors
 from patentloom.llm.definitions import EMBEDDING_GROUPS_SQL
-from patentloom.llm.vectors import Tables, similar_vectors
+from patentloom.llm.vectors import Tables, similar_vectors, strangers_by_distance
 from tests.checks import bag
 from tests.llm.corpus import documents
 
@@ -38,7 +38,31 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 
 def test_larger_tables_get_more_selective_keys():
-    assert Tables.tuned(0.95, 0.999, 10**9).projections > Tables.tuned(0.95, 0.999, 10**4).projections
+    small, large = (Tables.tuned(0.95, 0.999, {math.sqrt(2): count}) for count in (10**4, 10**9))
+    assert large.projections > small.projections
+
+
+def test_vectors_with_a_common_direction_get_more_selective_keys_and_keep_their_links(spark):
+    random = np.random.default_rng(2)
+    unrelated = random.normal(size=(1000, 64))
+    aligned = unrelated + 1.5
+    loose, tight = (
+        Tables.tuned(0.95, 0.999, strangers_by_distance(pa.array(list(points)), 1000, 0.95))
+        for points in (unrelated, aligned)
+    )
+    assert tight.count > 3 * loose.count
+
+    points = np.vstack([aligned, aligned[:300] + random.normal(0, 0.55, (300, 64))])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+    rows = sorted(similar_vectors(spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)).collect())
+    links = np.array([row.n_links for row in rows])
+    assert (links <= expected).all() and links.sum() >= 0.99 * expected.sum() > 200
+
+
+def test_a_cosine_right_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0])]
+    assert bag(similar_vectors(documents(spark, rows, SCHEMA), 0.5)) == bag([(1, 1, 1, True), (2, 1, 1, False)])
 
 
 def test_odd_rows_have_defined_results(spark):
