@@ -2,39 +2,65 @@
 
 import numpy as np
 
+# For each byte, the places of its set bits in ascending order.
+_SET_BITS = np.argsort(~np.arange(256)[:, None] >> np.arange(8) & 1, kind="stable").astype(np.uint8).ravel()
+_EVERY_BYTE = np.uint64(0x0101010101010101)
+
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two byte arrays: the width and the packed low bits of the values, and their high bits in unary."""
     width = max(0, (int(values[-1]) // len(values)).bit_length() - 1)
     bits = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
     low = np.concatenate([np.uint8([width]), np.packbits(bits, bitorder="little"), np.zeros(8, np.uint8)])
-    high = np.zeros(len(values) + (values[-1] >> width) + 1, bool)
+    high = np.zeros((len(values) + (values[-1] >> width) | 63) + 1, bool)
     high[(values >> width) + np.arange(len(values))] = True
     return low, np.packbits(high, bitorder="little")
 
 
+class _Selector:
+    """Finds the n-th bit of one value in packed bits, from a sampled count: one for every 64 bits."""
+
+    def __init__(self, words: np.ndarray, value: int):
+        self._words, self._flip = words, np.uint64(0 if value else 2**64 - 1)
+        counts = np.bitwise_count(words ^ self._flip)
+        self._before = np.cumsum(np.append(0, counts), dtype=np.int32 if len(words) < 1 << 24 else np.int64)
+        self.total = int(self._before[-1])
+
+    def __call__(self, ranks: np.ndarray) -> np.ndarray:
+        ranks = ranks.astype(self._before.dtype)
+        at = np.searchsorted(self._before, ranks, "right") - 1
+        word, rank = self._words.take(at) ^ self._flip, (ranks - self._before.take(at)).astype(np.uint64)
+        # All eight running counts of a word's bytes are compared with the rank at once (Vigna, 2008).
+        running = np.bitwise_count(word.view(np.uint8)).view("<u8") * _EVERY_BYTE
+        shift = 8 * np.bitwise_count((rank + 128) * _EVERY_BYTE - running & 128 * _EVERY_BYTE)
+        rank -= running << 8 >> shift & 255
+        return 64 * at + (shift + _SET_BITS.take(((word >> shift & 255) << 3 | rank).view(np.int64)))
+
+
 class EliasFano:
-    """An encoded sequence. Opening it indexes the high bits for selection; the low bits stay where they are."""
+    """An encoded sequence, read where it lies. Opening it adds an index of the size of the high bits."""
 
     def __init__(self, low: np.ndarray, high: np.ndarray):
         self._width = int(low[0])
         self._from_byte = np.ndarray(len(low) - 8, "<i8", low, offset=1, strides=1)
-        bits = np.unpackbits(high, bitorder="little").view(bool)
-        ones, zeros = np.flatnonzero(bits), np.flatnonzero(~bits)
-        self._high = ones - np.arange(len(ones))
-        self._below = np.concatenate([[0], zeros - np.arange(len(zeros))])
+        self._one, self._zero = (_Selector(high.view("<u8"), value) for value in (1, 0))
+
+    def _below(self, high: np.ndarray) -> np.ndarray:
+        """How many values have smaller high bits."""
+        rank = np.clip(high, 1, self._zero.total) - 1
+        return np.where(high > 0, self._zero(rank) - rank, 0)
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         bit = indexes * self._width
         return self._from_byte[bit >> 3] >> (bit & 7) & (1 << self._width) - 1
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
-        return self._high[indexes] << self._width | self._low(indexes)
+        return self._one(indexes) - indexes << self._width | self._low(indexes)
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The index of the first value that reaches each target, or the length of the sequence if none does."""
         high, low = targets >> self._width, targets & (1 << self._width) - 1
-        found, ends = self._below.take(high, mode="clip"), self._below.take(high + 1, mode="clip")
+        found, ends = self._below(high), self._below(high + 1)
         # Bisect the values with the target's high bits. Sorted by the steps they need, open searches form a slice.
         steps = np.frexp(ends - found)[1].astype(np.uint8)
         order = np.argsort(steps, kind="stable")

@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 
 from patentloom.llm.arrays import from_binary, run_offsets, to_offsets
 from patentloom.llm.elias_fano import EliasFano, encode
+from patentloom.llm.frames import locate
 
 _PARTS = ("pointers_low", "pointers_high", "words_low", "words_high", "values")
 
@@ -32,10 +33,6 @@ class _Level(NamedTuple):
         return np.where((words > 0) & (self.words[at] == targets), at - 1, -1)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def node_rows(grams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
     """For each level, the first of the sorted n-grams below each of its nodes."""
     fresh = np.zeros(len(grams[0]), bool)
@@ -46,7 +43,7 @@ def node_rows(grams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
 
 def write_trie(uri: str, grams: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> int:
     """Store sorted, distinct n-grams of positive ids, with a byte matrix per level; return the size of the file."""
-    system, path = _locate(uri)
+    system, path = locate(uri)
     layout, parents = pa.schema(dict.fromkeys(_PARTS, pa.binary())), np.zeros(1, np.int64)
     with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, layout) as writer:
         for column, nodes, own_values in zip(grams, node_rows(grams), values, strict=True):
@@ -62,14 +59,14 @@ class Trie:
     """A stored trie. It is mapped where the shared folder is mounted, and read from any other store."""
 
     def __init__(self, uri: str):
-        system, path = _locate(uri)
+        system, path = locate(uri)
         source = pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path)
         self._levels, nodes = [], 1
         with source:
             for level in pa.ipc.open_file(source).read_all().to_batches():
                 *sequences, values = (from_binary(part)[0] for part in level.columns)
                 pointers, words = EliasFano(*sequences[:2]), EliasFano(*sequences[2:])
-                nodes = int(pointers[np.int64(nodes)])
+                nodes = pointers[np.array([nodes])].item()
                 self._levels.append(_Level(pointers, words, values.reshape(nodes, len(values) // nodes)))
 
     def lookup(self, grams: Sequence[np.ndarray]) -> np.ndarray:

@@ -1,3 +1,4 @@
+import tracemalloc
 from bisect import bisect_left
 
 import numpy as np
@@ -58,6 +59,17 @@ def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
     assert 8 * sum(map(len, encode(values))) / len(values) < 12.1
 
 
+def test_an_opened_elias_fano_sequence_takes_less_memory_than_its_file():
+    values = np.random.default_rng(0).integers(3000, size=500_000).cumsum()
+    parts = encode(values)
+    tracemalloc.start()
+    sequence = EliasFano(*parts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < sum(map(len, parts))
+    assert (sequence[sequence.successor(values)] == values).all()
+
+
 def test_positions_have_no_gaps_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert bag(Numbered(spark.range(500), F.desc("id")).rows) == bag((499 - place, place) for place in range(500))

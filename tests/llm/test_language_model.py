@@ -16,7 +16,7 @@ END, SMOOTHING = "\n", 2.0
 TEXTS = [f"{prose(seed, 12)} of the same {prose(seed % 7, 9)} of the {prose(seed, 3)}" for seed in range(200)]
 
 
-def brute_force(training: list[str], order: int, quantise: bool):
+def brute_force(training: list[str], order: int, quantise: bool, smoothing: float = SMOOTHING):
     """The model's score of a text, from plain counters."""
     grams, contexts = Counter(), Counter()
     for text in training:
@@ -26,7 +26,7 @@ def brute_force(training: list[str], order: int, quantise: bool):
                 grams[tuple(tokens[start : end + 1])] += 1
                 contexts[tuple(tokens[start:end])] += 1
     places = contexts[()] + 0.1 * (sum(len(gram) == 1 for gram in grams) + 1)
-    step = math.log10(2 + contexts[()] * (1 + SMOOTHING)) / 254
+    step = math.log10(2 + contexts[()] * (1 + smoothing)) / 254
 
     def stored(value: float) -> float:
         return 10 ** (round(math.log10(value) / step) * step) if quantise and value else value
@@ -34,7 +34,7 @@ def brute_force(training: list[str], order: int, quantise: bool):
     def probability(gram: tuple[str, ...]) -> float:
         if len(gram) == 1:
             return (grams[gram] + 0.1) / places
-        backoff = SMOOTHING / (SMOOTHING + contexts[gram[:-1]] ** 0.25)
+        backoff = smoothing / (smoothing + contexts[gram[:-1]] ** 0.25)
         own = stored((1 - backoff) * grams[gram] / max(contexts[gram[:-1]], 1))
         # The backoff of a single word follows from its count and is not stored.
         return own + (stored(backoff) if len(gram) > 2 else backoff) * probability(gram[1:])
@@ -76,6 +76,8 @@ def test_the_query_equals_its_sql_and_beats_word_counts_on_held_out_text(
     rows = sorted(queries.language_model_scores(spark, sample_dir).collect())
     assert [row[:6] for row in rows] == [(*row[:5], pytest.approx(row[5])) for row in sorted(expected)]
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    score = brute_force([sample_texts[row.doc_id] for row in rows if not row.held_out], 3, True, 8.0)
+    assert [row.score for row in rows] == pytest.approx([score(sample_texts[row.doc_id]) for row in rows], rel=1e-5)
 
 
 def test_without_training_rows_every_token_is_unknown(spark):
