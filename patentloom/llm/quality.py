@@ -4,6 +4,7 @@ A document's strength is linear in its features, and the better one wins with pr
 ``sigmoid(strength difference)``. The weights minimise the logistic loss on the feature differences of the pairs.
 """
 
+import warnings
 from collections.abc import Callable
 from functools import partial
 
@@ -35,6 +36,7 @@ _BYTE_KINDS = (
 _WORD_LENGTH_STEPS = (3, 4, 6, 9, 13, 20)
 _TEXT_LENGTH_STEPS = (3, 10, 20, 40, 80, 300, 1000)
 N_FEATURES = 2 * (len(_BYTE_KINDS) + 1 + len(_WORD_LENGTH_STEPS) + 1 + 4) + len(_TEXT_LENGTH_STEPS)
+_MAX_NEWTON_STEPS = 50
 _RIDGE = 1e-5
 _GROUP_SIZE = 8
 _DECIMALS = 3
@@ -109,9 +111,9 @@ def _logistic_terms(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray,
 
 
 def _minimise(mean_terms: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Newton's method with a ridge penalty. A step that raises the loss is halved."""
+    """Newton's method with a ridge penalty. A step that raises the loss is halved. It warns if it runs out of steps."""
     weights, step, least = np.zeros(size), np.zeros(size), np.inf
-    for _ in range(50):
+    for _ in range(_MAX_NEWTON_STEPS):
         trial = weights - step
         (loss,), gradient, hessian = np.split(mean_terms(trial), [1, 1 + size])
         loss, gradient = loss + _RIDGE / 2 * trial @ trial, gradient + _RIDGE * trial
@@ -120,8 +122,9 @@ def _minimise(mean_terms: Callable[[np.ndarray], np.ndarray], size: int) -> np.n
             continue
         weights, least = trial, loss
         step = np.linalg.solve(hessian.reshape(size, size) + _RIDGE * np.eye(size), gradient)
-        if gradient @ step < 1e-3 * loss:
-            break
+        if gradient @ step <= 1e-3 * loss:
+            return weights
+    warnings.warn(f"The fit has not settled after {_MAX_NEWTON_STEPS} steps.", RuntimeWarning, stacklevel=2)
     return weights
 
 

@@ -1,10 +1,14 @@
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
-from patentloom.llm import queries
-from patentloom.llm.quality import fit_ranking, rank_quality
+from patentloom.llm import quality, queries
+from patentloom.llm.quality import fit_ranking, rank_quality, text_features
 from tests.checks import bag
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words
 
 LABELS = "doc_id long, quality int"
 
@@ -18,6 +22,42 @@ def test_the_weights_behind_noisy_preferences_are_recovered(spark):
     assert weights == pytest.approx(truth, abs=0.15)
 
 
+def counted_features(text: str | None) -> list[float]:
+    data, parts = (text or "").encode(), words(text)
+    kinds = [rb"\0-\x08\v\f\x0e-\x1f\x7f", b"a-z", b"A-Z", b"0-9", b" \t", b"\r\n", b".,;:", b"!?", b"\"'()-"]
+    kinds += [b"#$%&*+=@^_`~", rb"/<>\[\\\]{|}", rb"\x80-\xff"]
+    steps = pairwise([0, 3, 4, 6, 9, 13, 20, np.inf])
+    pairs = list(pairwise(parts))
+    per_word = [sum(low <= len(word) < high for word in parts) for low, high in steps] + [
+        len(parts) - len(set(parts)),
+        max(Counter(parts).values(), default=0),
+        sum(one == other for one, other in pairs),
+        len(pairs) - len(set(pairs)),
+    ]
+    shares = [len(re.findall(b"[%s]" % kind, data)) / max(len(data), 1) for kind in kinds]
+    shares += [count / max(len(parts), 1) for count in per_word]
+    return [*shares, *np.sqrt(shares), *(1 / (1 + (len(parts) / step) ** 2) for step in (3, 10, 20, 40, 80, 300, 1000))]
+
+
+def test_features_equal_plain_counting(spark):
+    texts = [None, "", " ", "one", "No no NO! (a b) a b\n\x01 3% <ö>", prose(0, 500, "xb"), "x" * 30]
+    for doc_id, features in text_features(documents(spark, enumerate(texts))).collect():
+        assert features == pytest.approx(counted_features(texts[doc_id]))
+
+
+def test_the_fit_reaches_the_least_loss_of_a_grid_and_warns_if_cut_short(spark, monkeypatch):
+    differences = np.random.default_rng(1).normal([0.8, -0.3], 1, (200, 2))
+    pairs = [(one, [0.0, 0.0]) for one in differences.tolist()]
+    preferences = spark.createDataFrame(pairs, "better array<double>, worse array<double>")
+    grid = np.mgrid[-3:3:0.02, -3:3:0.02].reshape(2, -1)
+    best = grid[:, np.logaddexp(0, -differences @ grid).sum(axis=0).argmin()]
+    assert fit_ranking(preferences, 2) == pytest.approx(best, abs=0.08)
+
+    monkeypatch.setattr(quality, "_MAX_NEWTON_STEPS", 1)
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        fit_ranking(preferences, 2)
+
+
 def test_held_out_labels_are_predicted(spark, sample_dir, sample_database):
     labels = dict(sample_database.sql("SELECT doc_id, quality FROM labels").fetchall())
     rows = queries.quality_scores(spark, sample_dir).collect()

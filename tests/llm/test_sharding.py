@@ -60,6 +60,14 @@ def test_odd_rows_are_placed_and_written(spark, tmp_path):
     assert bag(written.select("doc_id", "shard", "slot", "position")) == bag((*row, "position") for row in expected)
 
 
+def test_the_job_takes_null_and_empty_texts_as_one_group(spark, tmp_path):
+    documents(spark, [(1, None), (2, ""), (3, "éé")]).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.document_shards(spark, str(tmp_path))
+    assert bag(placed.selectExpr("doc_id", "size", "text_crc32 = 0", "shard", "slot")) == bag(
+        [(1, 1, True, 1, 0), (2, 1, True, 1, 1), (3, 5, False, 0, 0)]
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert by_text(documents(spark, []), 8).count() == 0
 
