@@ -1,6 +1,7 @@
 """The whole run from raw tables to exports and reports, under fixed names where people and programs find them."""
 
 import json
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,18 @@ def _prepare(warehouse: Warehouse, reports: Store, folder: str) -> None:
     files.write_text(spark, files.join(folder, DOCUMENT_PATH), files.read_text(spark, reports.path(DOCUMENT)))
 
 
+def _switch(spark: SparkSession, staged: str, root: str, earlier: str) -> None:
+    """Put the staged deliverables in the place of the published ones. If that fails or is interrupted, undo it."""
+    with ExitStack() as undo:
+        for path in DELIVERABLES:
+            new, target, kept = (files.join(folder, path) for folder in (staged, root, earlier))
+            moves = [(target, kept), (new, target)] if files.exists(spark, target) else [(new, target)]
+            for source, destination in moves:
+                files.move(spark, source, destination)
+                undo.callback(files.move, spark, destination, source)
+        undo.pop_all()
+
+
 def _describe(spark: SparkSession, root: str, path: str) -> DataFrame:
     location = files.join(root, path)
     if path == DOCUMENT_PATH:
@@ -63,7 +76,8 @@ def publish_deliverables(spark: SparkSession, source_dir: str, output_dir: str |
     """Build the warehouse, run the report and publish three exports and four reports at fixed paths.
 
     All seven are finished before the first is published, and each appears whole. What an earlier run published is
-    kept in the folder ``earlier``. Returns the fields, records and patents of each, as read back from its path.
+    kept in the folder ``earlier``, and put back if this run fails halfway. Returns the fields, records and patents of
+    each, as read back from its path.
     """
     root = output_dir or scratch_folder(spark, "published").path
     store, reports_dir = Store(spark, files.join(root, "warehouse")), files.join(root, "reports")
@@ -73,12 +87,9 @@ def publish_deliverables(spark: SparkSession, source_dir: str, output_dir: str |
     staging = files.OwnFolder(spark, root, "_staging")
     try:
         _prepare(warehouse, Store(spark, reports_dir), staging.path)
-        for path in DELIVERABLES:
-            target = files.join(root, path)
-            if files.exists(spark, target):
-                files.move(spark, target, files.join(root, "earlier", f"before-{store.identity}", path))
-            staging.publish(path, target)
-            print(f"Published {target}")
+        _switch(spark, staging.path, root, files.join(root, "earlier", f"before-{store.identity}"))
     finally:
         staging.remove()
+    for path in DELIVERABLES:
+        print(f"Published {files.join(root, path)}")
     return union_all(_describe(spark, root, path) for path in DELIVERABLES)

@@ -1,4 +1,7 @@
+import pytest
+
 from patentloom.plans.publishing import DELIVERABLES, publish_deliverables
+from patentloom.storage import files
 from tests.checks import bag, defined
 
 FIELDS = [
@@ -31,3 +34,25 @@ def test_a_rerun_replaces_every_deliverable_at_its_path(spark, awkward_dir, empt
 
     assert bag(emptied) == bag(zip(DELIVERABLES, FIELDS, [0, 0, 0, 0, 0, 0, 1], [None, None, None, 0, 0, 0, 0]))
     assert [path.read_text() for path in tmp_path.glob("earlier/*/output/country_trends.csv")] == [trend]
+
+
+def test_a_stop_halfway_leaves_the_earlier_deliverables(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
+    def published() -> dict:
+        found = (path for folder in ("clean_data", "output") for path in (tmp_path / folder).rglob("*"))
+        return {path: path.read_bytes() for path in found if path.is_file()}
+
+    def stopping(session, path: str, target: str, move=files.move) -> None:
+        if "_staging" in path and path.endswith("top_companies.csv"):
+            raise SystemExit
+        move(session, path, target)
+
+    first = bag(publish_deliverables(spark, awkward_dir, str(tmp_path)))
+    before = published()
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(files, "move", stopping)
+        publish_deliverables(spark, empty_dir, str(tmp_path))
+    assert published() == before
+
+    # A killed process undoes nothing, and may leave a path empty.
+    (tmp_path / "output/top_companies.csv").unlink()
+    assert bag(publish_deliverables(spark, awkward_dir, str(tmp_path))) == first
