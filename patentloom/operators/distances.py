@@ -56,6 +56,7 @@ def _steps_beyond(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
     entered = tails.join(best, "node", "left_semi").select("root").distinct()
     edges = materialize(skew_join(edges, skew_join(tails, entered, "root", "left_semi").toDF("one", "root"), "one"))
 
+    spent = []
     while True:
         seeded = skew_join(edges, best.toDF("one", "to_one"), "one", "left")
         seeded = skew_join(seeded, best.toDF("other", "to_other"), "other", "left")
@@ -65,7 +66,10 @@ def _steps_beyond(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
         if not shorter.figures["count"]:
             members = best.where("hops > 0 AND hops % 2 = 0")
             return members.selectExpr("substr(node, 2) AS member", "int(hops DIV 2) AS steps")
-        best = materialize(best.unionByName(shorter.rows).groupBy("node").agg(F.min("hops").alias("hops")))
+        improved = Snapshot(best.unionByName(shorter.rows).groupBy("node").agg(F.min("hops").alias("hops")))
+        for snapshot in (*spent, shorter):
+            snapshot.release()
+        best, spent = improved.rows, [improved]
 
 
 def distances(network: Network, source: str | None = None, single_levels: int = SINGLE_LEVELS) -> DataFrame:

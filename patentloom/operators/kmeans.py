@@ -47,11 +47,13 @@ def spherical_k_means(coordinates: DataFrame, clusters: int) -> DataFrame:
     """
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("item")))
     vectors = materialize(coordinates.withColumn("weight", F.round(F.col("weight") / length * _UNIT).cast("long")))
-    members, cohesion = _seeds(vectors, clusters), 0.0
+    members, cohesion, previous = _seeds(vectors, clusters), 0.0, None
     while True:
         centres = _centres(vectors, members, clusters)
+        if previous:
+            previous.release()
         lengths = {name: math.sqrt(centres.figures[name] or 0) for name in centres.rows.columns[1:]}
         members = _nearest(vectors, centres.rows, lengths)
         if sum(lengths.values()) <= cohesion * (1 + _LEAST_GAIN):
             return vectors.select("item").distinct().join(members, "item", "left").fillna(0, "cluster_id")
-        cohesion = sum(lengths.values())
+        cohesion, previous = sum(lengths.values()), centres
