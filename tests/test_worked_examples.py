@@ -67,6 +67,16 @@ ANSWERS = {
     ],
     "coinventor_pairs": [("a", "b", 1, "2019-03-01", "2019-03-01"), ("a", "c", 1, "2025-01-07", "2025-01-07")],
     "link_load_audit": [("inventor", 9, 1, 1, 7, 1, 1), ("assignee", 4, 0, 0, 4, 1, 0)],
+    "stream_link_load": [
+        ("inventor", "1", "a"), ("inventor", "1", "a"), ("inventor", "1", "b"), ("inventor", "2", "a"),
+        ("inventor", "2", "c"), ("inventor", "3", "d"), ("inventor", "3", "UNKNOWN"),
+        ("assignee", "1", "x"), ("assignee", "3", "x"), ("assignee", "3", "UNKNOWN"), ("assignee", "4", "y"),
+    ],
+    # The preview has patent 1 with three inventor links and patent 3 with one, each under both spellings of its owner.
+    "query_catalog_run": [
+        ("top_inventors_by_name", 3, 4), ("top_companies_by_name", 2, 4), ("country_share", 2, 4),
+        ("yearly_trend", 2, 3), ("join_sample", 8, None), ("prolific_by_country", 0, None), ("inventor_ranking", 3, 4),
+    ],
 }
 
 
@@ -80,6 +90,30 @@ def test_job_gives_the_worked_answer(spark, folder, name):
     assert bag(jobs()[name](spark, folder)) == bag(ANSWERS[name])
 
 
+def test_nulls_empty_strings_and_marks_are_counted_apart(spark, tmp_path):
+    titles = [None, None, "", "NA", "nan", "#N/A N/A", " None", "Null", " ", "Pump"]
+    source_dir = write_tables(tmp_path, raw_patents=[(str(key), "NULL", title) for key, title in enumerate(titles)])
+    profile = {row[:2]: row[2:] for row in quality.missing_value_profile(spark, source_dir).collect()}
+    assert profile.pop(("raw_patents", "patent_id")) == (10, 0, 0, 0)
+    assert profile.pop(("raw_patents", "patent_date")) == (10, 0, 0, 10)
+    assert profile.pop(("raw_patents", "patent_title")) == (10, 2, 1, 3)
+    assert list(profile.values()) == [(0, 0, 0, 0)] * 18
+
+
+def test_the_older_build_pairs_the_id_lists(spark, tmp_path):
+    source_dir = write_tables(
+        tmp_path,
+        **TABLES,
+        legacy_inventors=[("a", "Ann", "Lee", "US"), ("a", "Ann", "Lee", "NA"), ("b", "Bo", "Ray", "DE")],
+        legacy_assignees=[("x", "Acme"), ("y", None), (None, "Nobody")],
+        legacy_applications=[("1", "a|b|a", "x|y"), ("1", "a", "x"), ("2", "b", None), ("9", "a", "x")],
+    )
+    # Patent 1 gives two by two pairs. Patent 2 gives one, with an empty company id, which is no default.
+    assert bag(jobs()["legacy_warehouse_build_from_lists"](spark, source_dir)) == bag(
+        [("patents", 4, 4, 1), ("inventors", 3, 2, 1), ("companies", 2, 2, 1), ("patent_relationships", 5, 2, 0)]
+    )
+
+
 def test_an_inventor_listed_twice_in_the_older_layout_counts_once(spark, tmp_path):
     patents = [(str(number),) for number in range(101)]
     tables = {"raw_patents": patents, "raw_inventors": [(*patent, "a") for patent in patents]}
