@@ -5,6 +5,7 @@ the leaders of its buckets, which joins a group of near copies of any size in li
 is compared in tiles: pairs of one bucket that lie in different classes and have not met.
 """
 
+import hashlib
 import math
 from collections.abc import Callable
 from fractions import Fraction
@@ -13,11 +14,12 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import distinct, from_lists, hash_rows, matrix_to_lists, mix, owners, ranges, row_keys
-from patentloom.llm.frames import Stored, digest, map_batches, narrowed
+from patentloom.llm.frames import DOCUMENT_KEY, Stored, map_batches, narrowed
 from patentloom.llm.graph import components
 from patentloom.llm.tiles import blocks, map_tiles, meetings, shared_buckets
 from patentloom.llm.words import Words
@@ -71,16 +73,36 @@ class Similarity(NamedTuple):
     difference: Callable[[Column, Column], Column] | None = None
 
 
-def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
-    words = Words.of(batch["text"])
+class Parts(NamedTuple):
+    """How documents fall into the texts to compare. ``place`` is the type that names one: a struct led by ``doc``.
+
+    ``cut`` gives the places, texts and words of all parts of a batch of keyed documents. ``pick`` gives ``id, text``
+    of some parts, from a document's ``text`` and a list ``wanted`` of ids and places.
+    """
+
+    place: str
+    cut: Callable[[pa.RecordBatch], tuple[pa.Array, pa.Array, Words]]
+    pick: Callable[[DataFrame], DataFrame]
+
+
+def _uncut(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array, Words]:
+    return pa.StructArray.from_arrays([batch["doc"]], ["doc"]), batch["text"], Words.of(batch["text"])
+
+
+WHOLE_TEXTS = Parts(f"struct<doc: {DOCUMENT_KEY}>", _uncut, lambda docs: docs.selectExpr("wanted[0].id AS id", "text"))
+
+
+def _sketch(similarity: Similarity, cut: Callable, batch: pa.RecordBatch) -> tuple:
+    places, texts, words = cut(batch)
     lengths = np.diff(words.offsets)
     usable = lengths >= similarity.min_words
     offsets = np.append(0, np.cumsum(lengths[usable]))
     words = words._replace(codes=words.codes[np.repeat(usable, lengths)], offsets=offsets)
     sketches, n_shingles = similarity.sketch(words, similarity.shingle_words, math.prod(similarity.banding))
-    buckets = similarity.banding.buckets(sketches)
-    kept = batch.drop_columns("text").filter(usable)
-    return kept["place"], kept["digest"], kept["weight"], n_shingles, matrix_to_lists(buckets)
+    texts = texts.filter(usable).cast(pa.binary())
+    digests = [hashlib.sha256(text).digest()[:16] for text in texts.to_numpy(zero_copy_only=False)]
+    weights = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_WEIGHT)
+    return places.filter(usable), digests, weights, n_shingles, matrix_to_lists(similarity.banding.buckets(sketches))
 
 
 def _verify(similarity: Similarity, batch: pa.RecordBatch) -> tuple:
@@ -160,43 +182,55 @@ def _classes(shared: DataFrame, texts: DataFrame, similarity: Similarity) -> Sto
 
 
 def _followers(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id, first, difference`` for the linked texts that are not the first of their component."""
+    """``digest, first, difference`` for the linked texts that are not the first of their component."""
     firsts = members.groupBy("component").agg(F.min(F.struct("place", "id")).alias("head"))
     led = skew_join(members, firsts, "component").where("id != head.id")
+    led = led.selectExpr("digest", "head.place AS first", "id", "head.id AS of")
     if not similarity.difference:
-        return led.selectExpr("id", "head.place AS first")
-    paired = skew_join(led.join(texts, "id").withColumn("of", F.col("head.id")), texts.toDF("of", "first_text"), "of")
+        return led.select("digest", "first")
+    paired = skew_join(led.join(texts, "id"), texts.toDF("of", "first_text"), "of")
     difference = similarity.difference(F.col("text"), F.col("first_text"))
-    return paired.select("id", F.col("head.place").alias("first"), difference.alias("difference"))
+    return paired.select("digest", "first", difference.alias("difference"))
+
+
+def _texts(docs: DataFrame, parts: Parts, wanted: Stored) -> Stored:
+    """``id, text`` of the wanted parts, once each even where rows are repeated."""
+    listed = wanted.rows.groupBy("doc").agg(F.collect_list(F.struct("id", "place")).alias("wanted"))
+    texts = Stored(parts.pick(skew_join(narrowed(docs, wanted, "doc"), listed, "doc")))
+    if texts.count == wanted.count:
+        return texts
+    with texts:
+        return Stored(texts.rows.dropDuplicates(["id"]))
 
 
-def similarity_classes(docs: DataFrame, cut: Callable[[DataFrame], DataFrame], similarity: Similarity) -> Stored:
-    """``place, n_shingles, first`` for every text with enough words; ``first`` is the least place of its class.
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity, parts: Parts = WHOLE_TEXTS, only_later: bool = False
+) -> Stored:
+    """``place, n_shingles, first`` for every part of the keyed documents that has enough words.
 
-    ``cut`` turns keyed documents into the texts to compare: ``text`` and ``place``, a struct that starts with ``doc``.
-    If the similarity has a ``difference``, so has the result; it is null for texts equal to the first.
+    ``first`` is the least place of its class; with ``only_later`` the part at that place gets no row. If the similarity
+    has a ``difference``, so has the result; it is null for texts equal to the first.
     """
-    weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_WEIGHT))
-    units = cut(docs).withColumns({"digest": digest("text"), "weight": weight})
-    place = units.schema["place"].dataType.simpleString()
-    schema = f"place {place}, digest binary, weight int, n_shingles long, buckets array<long>"
-    sketched = map_batches(units, partial(_sketch, similarity), schema)
+    schema = f"place {parts.place}, digest binary, weight int, n_shingles long, buckets array<long>"
+    sketched = map_batches(docs, partial(_sketch, similarity, parts.cut), schema)
     with Stored(sketched.withColumn("id", F.monotonically_increasing_id())) as sketches:
         collapsed = sketches.rows.groupBy("digest").agg(
-            *(F.min(name).alias(name) for name in ("id", "place", "weight")), F.any_value("buckets").alias("buckets")
+            *(F.min(name).alias(name) for name in ("id", "place", "weight")),
+            F.any_value("buckets").alias("buckets"),
+            F.count("*").alias("copies"),
         )
         with (
             Stored(collapsed) as originals,
             shared_buckets(originals.rows, originals.count * similarity.banding.bands) as shared,
             Stored(
-                originals.rows.select("id", "place", "place.doc").join(shared.rows.select("id").distinct(), "id")
+                originals.rows.select("id", "digest", "place", "place.doc").join(shared.rows[["id"]].distinct(), "id")
             ) as wanted,
-            Stored(skew_join(cut(narrowed(docs, wanted, "doc")), wanted.rows, "place").select("id", "text")) as texts,
-            _classes(shared.rows, texts.rows.dropDuplicates(["id"]), similarity) as classes,
+            _texts(docs, parts, wanted) as texts,
+            _classes(shared.rows, texts.rows, similarity) as classes,
         ):
-            members = classes.rows.join(wanted.rows.drop("doc"), "id")
-            followers = _followers(members, texts.rows.dropDuplicates(["id"]), similarity)
-            by_digest = originals.rows.select("digest", "id", "place").join(followers, "id", "left")
-            by_digest = by_digest.withColumn("first", F.coalesce("first", "place")).drop("id", "place")
-            every = sketches.rows.select("digest", "place", "n_shingles")
-            return Stored(skew_join(every, by_digest, "digest").drop("digest"))
+            followers = _followers(classes.rows.join(wanted.rows.drop("doc"), "id"), texts.rows, similarity)
+            copied = originals.rows.where("copies > 1").selectExpr("digest", "place AS original")
+            related, every = copied.join(followers, "digest", "full"), sketches.rows[["digest", "place", "n_shingles"]]
+            classed = skew_join(every, related, "digest", "inner" if only_later else "left")
+            classed = classed.withColumn("first", F.coalesce("first", "original", "place")).drop("digest", "original")
+            return Stored(classed.where("first != place") if only_later else classed)

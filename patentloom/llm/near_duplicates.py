@@ -46,13 +46,9 @@ def _sketch(words: Words, shingle_words: int, length: int) -> tuple[np.ndarray,
     return fast_sketches(hashes, offsets, length), np.diff(offsets)
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    return docs.select(F.struct("doc").alias("place"), "text")
-
-
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, recall: float) -> Stored:
     banding = Banding.tuned(threshold, recall, _MAX_COORDINATES)
-    return similarity_classes(keyed(docs), _whole, Similarity(shingle_words, threshold, banding, _sketch))
+    return similarity_classes(keyed(docs), Similarity(shingle_words, threshold, banding, _sketch))
 
 
 def near_duplicates(

@@ -1,23 +1,24 @@
 """Removing text that the corpus repeats: similar paragraphs, and passages pasted into the middle of others."""
 
-import re
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate, groupby, pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import mix, ranges, to_offsets, window_hashes
-from patentloom.llm.frames import Stored, keyed, with_notes
-from patentloom.llm.jaccard import Banding, Similarity, similarity_classes
+from patentloom.llm.arrays import mix, owners, ranges, run_offsets, to_lists, to_offsets, window_hashes
+from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, with_notes
+from patentloom.llm.jaccard import Banding, Parts, Similarity, similarity_classes
 from patentloom.llm.passages import repeated_passages
 from patentloom.llm.words import Words
 
 _MAX_PERMUTATIONS = 64
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_PLACE = f"struct<doc: {DOCUMENT_KEY}, line: int, n_lines: int>"
 
 
 def _min_hashes(words: Words, shingle_words: int, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,30 +36,29 @@ def _min_hashes(words: Words, shingle_words: int, length: int) -> tuple[np.ndarr
     return np.stack([np.minimum.reduceat(values * factor, starts) for factor in factors], axis=1), counts
 
 
-def _paragraphs(min_words: int, docs: DataFrame) -> DataFrame:
+def _paragraphs(min_words: int, batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array, Words]:
     """Every line with a word, and every stretch of shorter lines between those of ``min_words`` that has as many."""
-    lines, borders, long_enough = F.col("lines"), F.col("borders"), rf"\A\s*+(?:\S++\s*+){{{min_words}}}+"
-    long_lines = F.array_compact(F.transform(lines, lambda line, at: F.when(line.rlike(long_enough), at)))
+    split = pc.split_pattern(batch["text"].fill_null(""), "\n")
+    lines, offsets = split.flatten(), to_offsets(split.value_lengths().to_numpy())
+    words, owner = Words.of(lines), owners(offsets)
+    is_long = np.diff(words.offsets) >= min_words
+    runs = run_offsets(2 * owner + is_long)
+    is_stretch = ~is_long[runs[:-1]] & (np.diff(runs) > 1) & (np.diff(words.offsets[runs]) >= min_words)
+    single = np.flatnonzero(np.diff(words.offsets))
+    first, end = np.append(single, runs[:-1][is_stretch]), np.append(single + 1, runs[1:][is_stretch])
 
-    def unit(line: Column, n_lines: Column, text: Column) -> Column:
-        return F.struct(line.alias("line"), n_lines.alias("n_lines"), text.alias("text"))
+    numbers = np.int32([end - 1 - offsets[owner[first]], end - first])
+    places = pa.StructArray.from_arrays([batch["doc"].take(owner[first]), *numbers], ["doc", "line", "n_lines"])
+    texts = pa.concat_arrays([lines.take(single), pc.binary_join(to_lists(lines, runs).filter(is_stretch), "\n")])
+    lengths = words.offsets[end] - words.offsets[first]
+    codes = words.codes[ranges(words.offsets[first], lengths)]
+    return places, texts, Words(words.vocabulary, codes, to_offsets(lengths))
 
-    def between(before: Column, after: Column) -> Column:
-        n_lines = after - before - 1
-        return F.when(n_lines > 1, unit(after - 1, n_lines, F.array_join(F.slice(lines, before + 2, n_lines), "\n")))
 
-    stretches = F.zip_with(F.array_prepend(borders, -1), F.array_append(borders, F.size(lines)), between)
-    units = F.concat(
-        F.transform(lines, lambda line, at: unit(at, F.lit(1), line)),
-        F.filter(stretches, lambda stretch: stretch["text"].rlike(long_enough)),
-    )
-    return (
-        docs.select("doc", F.split("text", "\n").alias("lines"))
-        .withColumn("borders", long_lines)
-        .select("doc", F.inline(units))
-        .where(F.col("text").rlike(r"\S"))
-        .select(F.struct("doc", "line", "n_lines").alias("place"), "text")
-    )
+def _picked(docs: DataFrame) -> DataFrame:
+    listed = docs.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
+    own = F.expr("slice(lines, place.line - place.n_lines + 2, place.n_lines)")
+    return listed.select("id", F.array_join(own, "\n").alias("text"))
 
 
 def _own_lines(min_words: int, size: int, threshold: float, text: str, first: str) -> list[int]:
@@ -74,10 +74,9 @@ def _own_lines(min_words: int, size: int, threshold: float, text: str, first: st
 
     lowered, theirs = text.encode().lower(), set(shingles(first.encode().lower()))
     borders = list(accumulate((len(line.split()) for line in lowered.split(b"\n")), initial=0))
-    known = bytearray(borders[-1])
-    for start, shingle in enumerate(shingles(lowered)):
-        if shingle in theirs:
-            known[start : start + size] = b"\1" * size
+    # A byte per word: 1 where a shared shingle starts, and then wherever one lies.
+    shared = int.from_bytes(bytes(map(theirs.__contains__, shingles(lowered))), "little")
+    known = reduce(or_, (shared << 8 * shift for shift in range(size))).to_bytes(borders[-1], "little")
     if len(borders) == 2:
         return [0] if bytes(min_words) in known else []
     lines = reversed([known[start:end] for start, end in pairwise(borders)])
@@ -107,7 +106,8 @@ def similar_paragraphs(
 
     banding = Banding.tuned(threshold, recall, _MAX_PERMUTATIONS)
     similarity = Similarity(shingle_words, threshold, banding, _min_hashes, difference=own_lines)
-    classes = similarity_classes(keyed(docs), partial(_paragraphs, min_words), similarity)
+    paragraphs = Parts(_PLACE, partial(_paragraphs, min_words), _picked)
+    classes = similarity_classes(keyed(docs), similarity, paragraphs, only_later=True)
     # A stretch may resemble one of its own lines, which does not make it a repeat.
     later = classes.rows.where("first.doc != place.doc OR first.line <= place.line - place.n_lines")
     covered = "array_except(sequence(place.n_lines - 1, 0), coalesce(difference, array()))"
@@ -115,12 +115,15 @@ def similar_paragraphs(
     return later.selectExpr("place.*", "n_shingles", "first.doc AS first_doc", "first.line AS first_line", repeated)
 
 
-def _passage_spans(text: str, passages: list[dict]) -> Iterator[tuple[int, int]]:
-    """The characters of each passage, with one space after it."""
-    words = [word.span() for word in _WORD.finditer(text)] if passages else []
-    for passage in passages:
-        end = words[passage["end"] - 1][1]
-        yield words[passage["start"]][0], end + text.startswith(" ", end)
+def _passage_spans(text: str, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The characters of the passages, those that overlap taken together, each with one space after it."""
+    characters = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    blank = (characters == 32) | (characters - 9 < 5)
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, ends = np.sort(starts), np.sort(ends)
+    for first, after in pairwise([0, *np.flatnonzero(starts[1:] >= ends[:-1]) + 1, len(starts)]):
+        end = edges.item(2 * ends[after - 1] - 1)
+        yield edges.item(2 * starts[first]), end + text.startswith(" ", end)
 
 
 def _line_spans(lines: list[str], removed: set[int]) -> Iterator[tuple[int, int]]:
@@ -150,13 +153,14 @@ def _long_runs(lines: list[str], repeated: set[int], min_words: int) -> set[int]
     return {at for run in runs if sum(map(lengths.get, run)) >= min_words for at in run}
 
 
-def _cut(min_words: int, text: str, repeats: dict) -> tuple[str, int, int]:
+def _cut(min_words: int, text: str, repeated: np.ndarray | None, *passages: np.ndarray | None) -> tuple[str, int, int]:
     """The text without its repeats, the lines that went as paragraphs, and the characters that only passages took."""
     lines = text.split("\n")
-    removed = _long_runs(lines, set(repeats["lines"] or []), min_words)
-    spans = list(_line_spans(lines, removed))
-    left = _without(text, [*spans, *_passage_spans(text, repeats["passages"] or [])])
-    return left, len(removed), len(_without(text, spans)) - len(left)
+    removed = set() if repeated is None else _long_runs(lines, set(repeated.tolist()), min_words)
+    spans = list(_line_spans(lines, removed)) if removed else []
+    shortened = _without(text, spans)
+    left = shortened if passages[0] is None else _without(text, [*spans, *_passage_spans(text, *passages)])
+    return left, len(removed), len(shortened) - len(left)
 
 
 def remove_repeats(
@@ -187,14 +191,16 @@ def remove_repeats(
         notes = Stored(both.select("doc", F.struct("lines", "passages").alias("repeats")))
 
     @F.arrow_udf("text string, n_lines int, n_chars int")
-    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), repeats.to_pylist(), strict=True)
-        results = [(None, 0, 0) if text is None else _cut(min_words, text, own) for text, own in pairs]
+    def cut(texts: pa.Array, lines: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_numpy(zero_copy_only=False) for column in (texts, lines, starts, ends)), strict=True)
+        results = [(None, 0, 0) if row[0] is None else _cut(min_words, *row) for row in rows]
         return pa.array(results, pa.struct({"text": pa.string(), "n_lines": pa.int32(), "n_chars": pa.int32()}))
 
     noted = with_notes(keyed(docs), notes, "doc")
     removed = F.coalesce(F.length("text") - F.length("left.text"), F.lit(0))
-    return noted.withColumn("left", cut(F.when(F.col("repeats").isNotNull(), F.col("text")), "repeats")).select(
+    touched = F.when(F.isnotnull("repeats"), F.col("text"))
+    left = cut(touched, "repeats.lines", "repeats.passages.start", "repeats.passages.end")
+    return noted.withColumn("left", left).select(
         "doc.doc_id",
         F.coalesce("left.text", "text").alias("text"),
         F.col("left.n_lines").alias("n_removed_paragraphs"),
