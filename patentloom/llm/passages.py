@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import from_lists, owners, ranges, run_offsets, to_lists, to_offsets, window_hashes
@@ -79,9 +79,15 @@ def _shared_runs(docs: DataFrame, size: int) -> Stored:
 def _judged(pieces: DataFrame, size: int) -> DataFrame:
     """Runs or windows, with ``is_repeat`` if an equal one began in an earlier document or a window's length ago."""
     key = ["anchor", "content"]
-    firsts = pieces.groupBy(*key).agg(F.min(F.struct("doc", "start")).alias("first"))
-    is_repeat = (F.col("first.doc") != F.col("doc")) | (F.col("first.start") + size <= F.col("start"))
-    return skew_join(pieces, firsts, key).withColumn("is_repeat", is_repeat).drop("first")
+    firsts = pieces.groupBy(*key).agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("uses"))
+    is_repeat = F.expr(f"first IS NOT NULL AND (first.doc != doc OR first.start + {size} <= start)")
+    recurring = firsts.where("uses > 1").drop("uses")
+    return skew_join(pieces, recurring, key, "left").withColumn("is_repeat", is_repeat).drop("first")
+
+
+def _unpacked(passage: Column) -> Column:
+    start, end = F.shiftright(passage, 32), passage % 2**32
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
 
 
 def repeated_passages(docs: DataFrame, size: int) -> Stored:
@@ -98,5 +104,6 @@ def repeated_passages(docs: DataFrame, size: int) -> Stored:
             single = opened.select("doc", "start", "anchor", F.posexplode("windows").alias("at", "content"))
             windows = single.selectExpr("doc", "start + at AS start", "anchor", "content", "1 AS n")
             found = judged.rows.drop("run").unionByName(_judged(windows, size)).where("is_repeat")
-            passage = F.struct("start", (F.col("start") + F.col("n") + size - 1).alias("end"))
-            return Stored(found.groupBy("doc").agg(F.collect_set(passage).alias("passages")))
+            # A set of plain numbers is much cheaper to gather than one of structs.
+            packed = F.collect_set(F.expr(f"shiftleft(bigint(start), 32) + start + n + {size - 1}"))
+            return Stored(found.groupBy("doc").agg(F.transform(packed, _unpacked).alias("passages")))

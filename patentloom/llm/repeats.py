@@ -16,8 +16,11 @@ from patentloom.llm.frames import DOCUMENT_KEY, Stored, keyed, with_notes
 from patentloom.llm.jaccard import Banding, Parts, Similarity, similarity_classes
 from patentloom.llm.passages import repeated_passages
 from patentloom.llm.words import Words
+from patentloom.session import default_settings
 
 _MAX_PERMUTATIONS = 64
+# Spares the many joins their sorts wherever Spark has measured all partitions of one side to be this small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 _PLACE = f"struct<doc: {DOCUMENT_KEY}, line: int, n_lines: int>"
 
 
@@ -163,6 +166,21 @@ def _cut(min_words: int, text: str, repeated: np.ndarray | None, *passages: np.n
     return left, len(removed), len(shortened) - len(left)
 
 
+def _repeats(docs: DataFrame, min_words: int, shingle_words: int, threshold: float, recall: float) -> Stored:
+    """``doc, repeats``: the repeated ``lines`` and ``passages`` of the documents that may lose any."""
+    repeated = similar_paragraphs(docs, min_words, shingle_words, threshold, recall)
+    per_document = repeated.groupBy("doc").agg(
+        F.flatten(F.collect_set("repeated")).alias("lines"),
+        F.sum(F.col("n_shingles") + shingle_words - 1).alias("words_at_most"),
+    )
+    with (
+        Stored(per_document.where(F.col("words_at_most") >= min_words)) as paragraphs,
+        repeated_passages(keyed(docs), min_words) as passages,
+    ):
+        both = paragraphs.rows.join(passages.rows, "doc", "full")
+        return Stored(both.select("doc", F.struct("lines", "passages").alias("repeats")))
+
+
 def remove_repeats(
     docs: DataFrame, min_words: int = 50, shingle_words: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
@@ -178,17 +196,8 @@ def remove_repeats(
     document and get equal results. Rows without an id count as the latest. A text of any length is handled whole, by
     one worker, in about twenty times its size of memory.
     """
-    repeated = similar_paragraphs(docs, min_words, shingle_words, threshold, recall)
-    per_document = repeated.groupBy("doc").agg(
-        F.flatten(F.collect_set("repeated")).alias("lines"),
-        F.sum(F.col("n_shingles") + shingle_words - 1).alias("words_at_most"),
-    )
-    with (
-        Stored(per_document.where(F.col("words_at_most") >= min_words)) as paragraphs,
-        repeated_passages(keyed(docs), min_words) as passages,
-    ):
-        both = paragraphs.rows.join(passages.rows, "doc", "full")
-        notes = Stored(both.select("doc", F.struct("lines", "passages").alias("repeats")))
+    with default_settings(docs.sparkSession, _HASH_JOINS):
+        notes = _repeats(docs, min_words, shingle_words, threshold, recall)
 
     @F.arrow_udf("text string, n_lines int, n_chars int")
     def cut(texts: pa.Array, lines: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
