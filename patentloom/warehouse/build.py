@@ -57,7 +57,7 @@ class Table:
     def arranged(self) -> DataFrame:
         """The rows in the order of their files, which then hold ranges of the key that do not overlap."""
         if not self.is_sorted:
-            return self.rows
+            return self.rows.hint("rebalance", *self.partition_by) if self.partition_by else self.rows
         # Where a row comes from decides last, so that even the rows of one key are spread over many files.
         order = [*self.partition_by, *self.key]
         return self.rows.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
@@ -142,14 +142,15 @@ def _store(
         schema.declare(revision, schema.LEGACY if derived.is_legacy else schema.CURRENT)
 
         def writes(tables: list[Table]) -> list[partial]:
-            tables = [replace(table, partition_by=(), is_sorted=False) if once else table for table in tables]
+            tables = [replace(table, is_sorted=False) if slim or once else table for table in tables]
+            tables = [replace(table, partition_by=()) if once else table for table in tables]
             return [partial(table.write, revision, export=export and not slim) for table in tables]
 
         def write_checked_links() -> None:
             require_unique_patents(derived.patent_headers)
             run_together(store.spark, *writes(links))
 
-        notes = [] if once else [partial(note_leading_patents, revision, derived.patent_headers)]
+        notes = [] if slim or once else [partial(note_leading_patents, revision, derived.patent_headers)]
         run_together(store.spark, write_checked_links, *writes([patents, *dimensions]), *notes)
 
 
@@ -165,8 +166,9 @@ def build_warehouse(
 ) -> StoredWarehouse:
     """Clean the sources and make the result the store's whole content.
 
-    A ``slim`` warehouse serves reports and dashboards: it has no abstracts or CSV exports. Without ``export``, only the
-    exports are left out. One that is to be read whole, ``once``, is neither sorted nor divided into years.
+    A ``slim`` warehouse serves reports and dashboards: it has no abstracts or CSV exports, and is not sorted by id.
+    Without ``export``, only the exports are left out. One that is to be read whole, ``once``, is neither sorted nor
+    divided into years.
     """
     with closing(sources):
         derived = open_sources(sources, slim)
