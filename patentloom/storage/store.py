@@ -7,7 +7,7 @@ that someone is still reading.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 
@@ -81,10 +81,10 @@ class _Contents:
         removed = f"ANTI JOIN {{removals}} gone ON gone.{_VERSION} > kept.{_VERSION}{same}" if table["removals"] else ""
         return f"{select} FROM ({select}, 0L AS {_VERSION} FROM {{base}} {added}) kept {removed}", layers
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows of a table. ``narrow`` filters each of its layers by a column of the key."""
         statement, layers = self.layers(name)
-        scans = {layer: self._scan(*parts) for layer, parts in layers.items()}
+        scans = {layer: narrow(self._scan(*parts)) for layer, parts in layers.items()}
         return self.spark.sql(statement, **scans) if len(scans) > 1 else scans["base"]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
@@ -134,9 +134,10 @@ class Revision(_Contents):
             statement, layers = self.layers(name)
             scans = {layer: self._scan(schema, folders[-loose:]) for layer, (schema, folders) in layers.items()}
             alive = self.spark.sql(statement, **scans | {"base": scans["base"].limit(0)})
+            alive = alive.orderBy(*table["key"], F.spark_partition_id()) if table["key"] else alive
             table["changes"][-loose:] = [self._write(f"{name}.folded", alive.select("*", version))]
             if table["removals"]:
-                keys = scans["removals"].select(*table["key"], version).distinct()
+                keys = scans["removals"].select(*table["key"], version).distinct().orderBy(*table["key"])
                 table["removals"] = [self._write(f"{name}.folded-removals", keys)]
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import fanout_join, skew_join, union_all
+from patentloom.operators.joins import fanout_join, union_all
 from patentloom.operators.probes import Probe
 from patentloom.plans.catalog import PROLIFIC_ABOVE
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Revision, Store
-from patentloom.streaming.runner import add_counts, drain, first_sightings
+from patentloom.streaming.runner import drain, first_sightings
+from patentloom.streaming.tables import add_counts, stored_partners
+from patentloom.warehouse.build import Table
 from patentloom.warehouse.cleaning import MENTION_KEY, both_sides, of_known_patents, offered_links
 from patentloom.warehouse.merges import append_links, known_links
 from patentloom.warehouse.model import DerivedWarehouse, StoredWarehouse
@@ -25,15 +27,18 @@ def stream_link_load(
     patents are then the known ones, and ids that its other tables lack are logged in ``key_findings``.
     """
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
-    known = StoredWarehouse(store) if "patents" in store else DerivedWarehouse(sources)
-    patents = known.patent_headers
+    if "patents" in store:
+        known = StoredWarehouse(store)
+    else:
+        sources.preload([layouts.PATENTS])
+        known = DerivedWarehouse(sources)
     mentions = both_sides(
         offered_links(sources.stream(layouts.INVENTORS, files_per_batch, store.root), "inventor_id"),
         offered_links(sources.stream(layouts.ASSIGNEES, files_per_batch, store.root), "company_id"),
     )
 
     def load(revision: Revision, batch: DataFrame) -> None:
-        append_links(revision, known_links(batch, patents, known.is_sorted))
+        append_links(revision, known_links(batch, known))
 
     drain(mentions, store, "links", load)
     stored = StoredWarehouse(store)
@@ -59,7 +64,7 @@ def stream_inventor_counts(
     def count_new_pairs(revision: Revision, new_pairs: DataFrame) -> None:
         known = of_known_patents(new_pairs, Probe(new_pairs, "patent_id").narrow(patents, is_sorted=False))
         increments = known.groupBy(*key).agg(F.count("*").alias("patent_count"))
-        revision.upsert(table, add_counts(revision, table, increments, key), key)
+        add_counts(revision, table, increments, key)
 
     drain(first_sightings(pairs), store, table, count_new_pairs)
     return store.read(table).withColumn("prolific", F.col("patent_count") > threshold)
@@ -87,12 +92,12 @@ def stream_company_names(
     arrivals = ids.unionByName(names, allowMissingColumns=True).select(mention, *key)
 
     def count_new_matches(revision: Revision, new: DataFrame) -> None:
-        stored = revision.read(waiting) if waiting in revision else new.limit(0)
-        earlier = Snapshot(skew_join(stored, new.select("mention").distinct(), "mention", "left_semi"))
+        stored = stored_partners(revision, waiting, new, ["mention"]) if waiting in revision else new.limit(0)
+        earlier = Snapshot(stored)
         matches = union_all([_matches(new, earlier.rows.unionByName(new)), _matches(earlier.rows, new)])
         increments = matches.groupBy(*key).agg(F.count("*").alias("mentions"))
-        revision.upsert(table, add_counts(revision, table, increments, key), key)
-        revision.append(waiting, new)
+        add_counts(revision, table, increments, key)
+        Table(waiting, new, ["mention"], is_sorted=True).append(revision)
         earlier.release()
 
     drain(first_sightings(arrivals), store, table, count_new_matches)

@@ -8,20 +8,26 @@ from patentloom.sources.folder import SourceFolder
 from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Revision, Store
 from patentloom.streaming.runner import drain, first_sightings
+from patentloom.streaming.tables import stored_partners
+from patentloom.warehouse.build import Table
 from patentloom.warehouse.merges import REVISION_COLUMNS, newer_revisions
 from patentloom.warehouse.model import DerivedWarehouse
 
 LATE_AFTER_HOURS = 24
 
 
+def _years_table(rows: DataFrame) -> Table:
+    return Table("patent_years", rows, ["patent_id"], is_sorted=True)
+
+
 def _move_patents(revision: Revision, updates: DataFrame) -> None:
     """Record each patent's new year, and shift one count from its former year to that one."""
-    stored = revision.read("patent_years").join(updates.select("patent_id").distinct(), "patent_id", "left_semi")
+    stored = stored_partners(revision, "patent_years", updates, ["patent_id"])
     moves = Snapshot(newer_revisions(updates, stored, "year"))
     shifts = moves.rows.select(F.expr("stack(2, year, 1L, stored.year, -1L) AS (year, patent_count)"))
     trend = revision.read("yearly_trend").unionByName(shifts.dropna()).groupBy("year")
     revision.replace("yearly_trend", trend.agg(F.sum("patent_count").alias("patent_count")).where("patent_count > 0"))
-    revision.upsert("patent_years", moves.rows.select("patent_id", "year", *REVISION_COLUMNS), ["patent_id"])
+    _years_table(moves.rows.select("patent_id", "year", *REVISION_COLUMNS)).upsert(revision)
     moves.release()
 
 
@@ -32,8 +38,7 @@ def stream_yearly_trend(
     sources, store = SourceFolder(spark, source_dir), Store(spark, output_dir)
     if "patent_years" not in store:
         with store.revise() as revision:
-            years = DerivedWarehouse(sources).patent_headers.select("patent_id", "year")
-            revision.replace("patent_years", years, key=["patent_id"])
+            _years_table(DerivedWarehouse(sources).patent_headers.select("patent_id", "year")).write(revision)
             dated = revision.read("patent_years").dropna(subset="year")
             revision.replace("yearly_trend", dated.groupBy("year").agg(F.count("*").alias("patent_count")))
     updates = sources.stream(layouts.PATENT_UPDATES, files_per_batch, store.root)

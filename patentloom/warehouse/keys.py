@@ -1,6 +1,7 @@
 """Checks of a stored warehouse's declared keys, on whole tables and on each set of added links. They only report."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ def dangling(store: Store | Revision, table: str, added: DataFrame) -> dict[str,
     for column, target in relations[table].foreign_keys.items():
         if target in store:
             key = relations[target].primary_key
-            found[column] = unmatched(added, column, Probe(added, column).narrow(store.read(target), key).select(key))
+            named = store.read(target, partial(Probe(added, column).narrow, column=key))
+            found[column] = unmatched(added, column, named.select(key))
     return found
 
 

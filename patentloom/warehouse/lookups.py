@@ -18,8 +18,8 @@ from patentloom.warehouse.cleaning import identified
 from patentloom.warehouse.model import Location, Warehouse, open_stored
 
 
-def _links(links: DataFrame, id_column: str, patents: DataFrame, probe: Probe) -> DataFrame:
-    own = skew_join(identified(probe.narrow(links), id_column), patents.select("patent_id"), "patent_id", "left_semi")
+def _links(links: DataFrame, id_column: str, patents: DataFrame) -> DataFrame:
+    own = skew_join(identified(links, id_column), patents.select("patent_id"), "patent_id", "left_semi")
     return materialize(own.distinct())
 
 
@@ -27,14 +27,14 @@ def _listed(entries: DataFrame, name: str, *fields: str) -> DataFrame:
     return entries.groupBy("patent_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
 
 
-def _inventors(warehouse: Warehouse, patents: DataFrame, probe: Probe) -> DataFrame:
-    links = _links(warehouse.inventor_links, "inventor_id", patents, probe)
+def _inventors(warehouse: Warehouse, patents: DataFrame) -> DataFrame:
+    links = _links(warehouse.inventor_links, "inventor_id", patents)
     people = Probe(links, "inventor_id").narrow(warehouse.distinct_inventors)
     return _listed(skew_join(links, people, "inventor_id", "left"), "inventors", "inventor_id", "name", "country")
 
 
-def _companies(warehouse: Warehouse, patents: DataFrame, probe: Probe) -> DataFrame:
-    links = _links(warehouse.company_links, "company_id", patents, probe)
+def _companies(warehouse: Warehouse, patents: DataFrame) -> DataFrame:
+    links = _links(warehouse.company_links, "company_id", patents)
     spellings = Probe(links, "company_id").narrow(warehouse.companies)
     names = spellings.groupBy("company_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
     named = skew_join(links, names, "company_id", "left").withColumn("names", F.coalesce("names", F.array()))
@@ -53,12 +53,12 @@ def patent_records(spark: SparkSession, location: Location, ids: str | Iterable[
         listed = ids.split(",") if isinstance(ids, str) else list(ids)
         ids = spark.createDataFrame(pa.table({"patent_id": pa.array(listed, pa.string())}))
     requested = materialize(ids.select(F.col("patent_id").cast("string")).dropna().distinct())
-    probe = Probe(requested, "patent_id")
-    matching = probe.narrow(warehouse.patents).join(requested, "patent_id", "left_semi")
+    warehouse = warehouse.of_patents(Probe(requested, "patent_id"))
+    matching = warehouse.patents.join(requested, "patent_id", "left_semi")
     found = Snapshot(matching.withColumn("found", F.lit(True)), years=F.collect_set("year"))
     their_years = warehouse.of_years(F.col("year").isin(found.figures["years"]) | F.isnull("year"))
     inventors, companies = run_together(
-        spark, lambda: _inventors(their_years, found.rows, probe), lambda: _companies(their_years, found.rows, probe)
+        spark, lambda: _inventors(their_years, found.rows), lambda: _companies(their_years, found.rows)
     )
     records = requested.join(found.rows, "patent_id", "left")
     lists = (F.when(F.col("found"), F.coalesce(name, F.array())).alias(name) for name in ("inventors", "companies"))

@@ -18,7 +18,7 @@ from patentloom.storage.store import Revision, Store
 from patentloom.warehouse import cleaning
 from patentloom.warehouse.build import by_year_table, inventors_table, link_tables, patents_table, write_tables
 from patentloom.warehouse.keys import record_findings
-from patentloom.warehouse.model import RELATIONSHIPS, DerivedWarehouse, StoredWarehouse
+from patentloom.warehouse.model import RELATIONSHIPS, DerivedWarehouse, StoredWarehouse, Warehouse
 
 _PATENT_COLUMNS = ["patent_id", "title", "filing_date", "year", "abstract"]
 _LINK_TABLES = {"inventor": ("patent_inventor", "rel_id"), "assignee": ("patent_assignee", "company_id")}
@@ -55,7 +55,7 @@ def refile_links(revision: Revision, moves: DataFrame) -> None:
         return
     probe = Probe(moves, "patent_id")
     for name in tables:
-        links = probe.narrow(revision.read(name)).drop("year")
+        links = revision.read(name, probe.narrow).drop("year")
         by_year_table(name, cleaning.with_years(links, moves)).upsert(revision)
 
 
@@ -65,7 +65,7 @@ def merge_patents(store: Store, updates: DataFrame, abstracts: DataFrame) -> Non
     The links of a patent whose year changes move with it, in the same step.
     """
     touched = Probe(updates, "patent_id")
-    newer = newer_revisions(updates, touched.narrow(store.read("patents")), "abstract", "year")
+    newer = newer_revisions(updates, store.read("patents", touched.narrow), "abstract", "year")
     newer = cleaning.attach_abstracts(newer, touched.narrow(abstracts, is_sorted=False))
     moved = ~F.col("year").eqNullSafe(F.col("stored.year"))
     newer = newer.withColumns({"abstract": F.coalesce("stored.abstract", "abstract"), "moved": moved})
@@ -117,9 +117,9 @@ def merge_inventors(store: Store, mentions: DataFrame, locations: DataFrame | No
     )
 
 
-def known_links(offered: DataFrame, patents: DataFrame, is_sorted: bool = True) -> DataFrame:
-    """The offered links that name one of the patents, with its ``year``. Of these only the named ones are moved."""
-    named = Probe(offered, "patent_id").narrow(patents, is_sorted=is_sorted)
+def known_links(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The offered links that name a patent of the warehouse, with its ``year``. Only the named patents are moved."""
+    named = warehouse.patents_among(Probe(offered, "patent_id"))
     return cleaning.with_years(offered, cleaning.patent_years(named))
 
 
@@ -142,8 +142,9 @@ def backfill_links(store: Store, offered: DataFrame, arrived: DataFrame) -> Data
     of them is left alone.
     """
     late = materialize(cleaning.patent_years(arrived.dropna(subset="patent_id")))
-    probe, warehouse = Probe(late, "patent_id"), StoredWarehouse(store)
-    stored = probe.narrow(cleaning.both_sides(warehouse.inventor_links, warehouse.company_links))
+    probe = Probe(late, "patent_id")
+    warehouse = StoredWarehouse(store).of_patents(probe)
+    stored = cleaning.both_sides(warehouse.inventor_links, warehouse.company_links)
     loaded = cleaning.of_known_patents(stored, late).select("side", "patent_id").distinct()
     theirs = cleaning.with_years(probe.narrow(offered, is_sorted=False), late)
     missing = skew_join(theirs, loaded, ["side", "patent_id"], "left_anti")
@@ -185,5 +186,5 @@ def late_link_backfill(spark: SparkSession, source_dir: str, warehouse_dir: str
     probe = Probe(updates, "patent_id")
     late = newer_revisions(updates, probe.narrow(derived.patent_headers, is_sorted=False)).where(F.isnull("stored"))
     if "patents" in store:
-        late = probe.narrow(store.read("patents")).join(late, "patent_id", "left_semi")
+        late = store.read("patents", probe.narrow).join(late, "patent_id", "left_semi")
     return backfill_links(store, cleaning.both_sides(derived.inventor_mentions, derived.company_mentions), late)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patentloom.errors import StorageError
 from patentloom.operators.joins import fanout_join, pad, skew_join
+from patentloom.operators.probes import Probe
 from patentloom.placeholders import UNKNOWN
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
@@ -63,6 +64,10 @@ class Warehouse(ABC):
         """Just the patents and links whose ``year`` meets a condition, if the links can be told apart by it."""
         return None
 
+    def patents_among(self, probe: Probe) -> DataFrame:
+        """The :attr:`patent_headers` that may have one of the probe's ids."""
+        return probe.narrow(self.patent_headers, is_sorted=False)
+
     @property
     def patent_headers(self) -> DataFrame:
         """The patents without their abstracts, which are then not read."""
@@ -268,26 +273,38 @@ class DerivedLegacyWarehouse(Warehouse):
 
 
 class StoredWarehouse(Warehouse):
-    """The tables that a build of either layout has written, or their part for some ``years``."""
+    """The tables that a build of either layout has written, or their part for some ``years`` or probed patent ids."""
 
     is_sorted = True
 
-    def __init__(self, store: Store, years: Column | None = None):
+    def __init__(self, store: Store, years: Column | None = None, probe: Probe | None = None):
         self.spark = store.spark
         self.store = store
         self.is_legacy = RELATIONSHIPS in store
         self.leading_id = store.notes.get(LEADING_NOTE)
         self._years = F.lit(True) if years is None else years
+        self._probe = probe
 
     def of_years(self, chosen: Column) -> "StoredWarehouse":
-        return StoredWarehouse(self.store, self._years & chosen)
+        return StoredWarehouse(self.store, self._years & chosen, self._probe)
+
+    def of_patents(self, probe: Probe) -> "StoredWarehouse":
+        """Just the patents and links that may have one of the probe's ids. Corrections of others are skipped too."""
+        return StoredWarehouse(self.store, self._years, probe)
+
+    def patents_among(self, probe: Probe) -> DataFrame:
+        return self.of_patents(probe).patent_headers
+
+    def _by_patent(self, table: str) -> DataFrame:
+        rows = self.store.read(table, self._probe.narrow) if self._probe else self.store.read(table)
+        return rows.where(self._years)
 
     def _links(self, table: str) -> DataFrame:
-        return self.store.read(table).where(self._years).drop("year")
+        return self._by_patent(table).drop("year")
 
     @cached_property
     def patents(self) -> DataFrame:
-        return self.store.read("patents").where(self._years).drop("revised_at", "update_id")
+        return self._by_patent("patents").drop("revised_at", "update_id")
 
     @cached_property
     def inventors(self) -> DataFrame:

@@ -124,7 +124,7 @@ def test_a_lookup_reads_a_page_for_each_id(spark, large, computed):
 def test_a_small_batch_of_links_moves_only_its_own_patents(spark, settings, large, size):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     batch = spark.range(FIRST_ID - 2, FIRST_ID + size).selectExpr("string(id) AS patent_id", "'x' AS linked_id")
-    known = merges.known_links(batch, large.patents)
+    known = merges.known_links(batch, large)
     assert 0 < rows_scanned(known)["patents"] <= PAGE and known.count() == size
     above_the_scan = final_plan(known).partition("FileScan")[0].rpartition("Exchange")[2]
     assert "patent_id" in re.search(r"Filter (.*)", above_the_scan)[1]
