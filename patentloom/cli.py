@@ -30,12 +30,23 @@ from patentloom.storage.delimited import write_delimited
 from patentloom.storage.scratch import scratch_scope
 from patentloom.storage.store import Store
 from patentloom.streaming import links, updates
-from patentloom.warehouse import build, deliveries, extracts, history, lookups, merges, releases, sql_access, tables
+from patentloom.warehouse import (
+    build,
+    deliveries,
+    extracts,
+    history,
+    lookups,
+    merges,
+    releases,
+    sql_access,
+    tables,
+    upkeep,
+)
 
 _JOB_MODULES = (
-    intake, deliveries, build, tables, extracts, merges, releases, history, lookups, sql_access, catalog, report,
-    publishing, dashboard, quality, countries, companies, inventors, collaboration, estimates, gaps, fields, prior_art,
-    links, updates,
+    intake, deliveries, build, tables, extracts, merges, releases, upkeep, history, lookups, sql_access, catalog,
+    report, publishing, dashboard, quality, countries, companies, inventors, collaboration, estimates, gaps, fields,
+    prior_art, links, updates,
 )
 
 

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at and below the path."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same on every machine of the cluster."""
     system, located = _locate(spark, path)
