@@ -1,10 +1,15 @@
-"""Near-duplicate embeddings by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004)."""
+"""Near-duplicate embeddings by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004).
+
+Strangers share buckets by chance, the more often the larger the table is. So the members of a small bucket first
+compare sketches of 64 bytes, the signs of further projections (Charikar, 2002), and a vector travels only to where it
+may have a link.
+"""
 
 import math
 from collections import Counter
 from collections.abc import Mapping
 from functools import partial
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -12,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import distinct, from_lists, hash_rows, matrix_to_lists, run_offsets
+from patentloom.llm.arrays import distinct, from_binary, from_lists, hash_rows, matrix_to_lists, run_offsets, to_binary
 from patentloom.llm.frames import Numbered, Stored, map_batches
 from patentloom.llm.graph import components
 from patentloom.llm.tiles import blocks, map_tiles, meetings, shared_buckets
@@ -20,10 +25,13 @@ from patentloom.operators.components import lowest_connected
 from patentloom.operators.joins import skew_join, spread
 
 BLOCK_VECTORS = 1024
-# Sending a vector to a tile costs about as much as this many bucket keys.
+# A chance collision costs about as much as this many bucket keys.
 _VISIT_COST = 30
 _MAX_PROJECTIONS = 80
 _COSINE_STEPS = 200
+_SKETCH_BITS = 512
+# Sketches are compared in buckets of up to this size, and may cause this share of the misses that the recall allows.
+_MAX_SCREENED, _SCREEN_MISSES = 256, 0.02
 
 
 def _agreement(width: float, distance: float) -> float:
@@ -99,6 +107,52 @@ def _hash(tables: Tables, batch: pa.RecordBatch) -> tuple:
     return batch["id"], matrix_to_lists(buckets.view(np.int64))
 
 
+def sketch_tolerance(threshold: float, missed: float) -> int:
+    """The number of bits beyond which the sketches of a pair at the threshold differ only with chance ``missed``."""
+    flip, size = math.acos(threshold) / math.pi, _SKETCH_BITS
+    chances = (math.comb(size, bits) * flip**bits * (1 - flip) ** (size - bits) for bits in range(size, -1, -1))
+    return size - sum(tail <= missed for tail in accumulate(chances))
+
+
+def _sketch(batch: pa.RecordBatch) -> tuple:
+    values, offsets = _unit_vectors(batch["vector"])
+    lengths = np.diff(offsets)
+    sketches = np.empty((len(lengths), _SKETCH_BITS // 8), np.uint8)
+    for length in distinct(lengths):
+        rows = np.flatnonzero(lengths == length)
+        planes = np.random.default_rng([length, _SKETCH_BITS]).standard_normal((length, _SKETCH_BITS))
+        sketches[rows] = np.packbits(values[offsets[rows, None] + np.arange(length)] @ planes > 0, axis=1)
+    return batch["id"], to_binary(sketches.ravel(), np.arange(len(lengths) + 1) * sketches.shape[1])
+
+
+def _places_in_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the start and the size of its run of equal ones."""
+    offsets = run_offsets(values)
+    return np.repeat(offsets[:-1], np.diff(offsets)), np.repeat(np.diff(offsets), np.diff(offsets))
+
+
+def _screen(tolerance: int, batch: pa.RecordBatch) -> tuple:
+    """Of whole buckets, the members with a close sketch among the others, and those members' number and least id."""
+    sketches = from_binary(batch["sketch"])[0].view(np.uint64).reshape(batch.num_rows, -1)
+    ids, buckets = batch["id"].to_numpy(), batch["tile"].to_numpy()
+    starts, sizes = _places_in_runs(buckets)
+    close, asking, step = np.zeros(len(ids), bool), np.arange(len(ids)), 1
+    while len(asking := asking[~close[asking] & (sizes[asking] > step)]):
+        other = starts[asking] + (asking - starts[asking] + step) % sizes[asking]
+        close[asking] = np.bitwise_count(sketches[asking] ^ sketches[other]).sum(axis=1) <= tolerance
+        step += 1
+    starts, sizes = _places_in_runs(buckets[close])
+    return ids[close], buckets[close], sizes, ids[close][starts]
+
+
+def _without_strangers(members: DataFrame, vectors: DataFrame, tolerance: int) -> DataFrame:
+    is_small = F.col("size") <= _MAX_SCREENED
+    sketches = map_batches(vectors.select("id", "vector"), _sketch, "id long, sketch binary")
+    sketched = skew_join(members.where(is_small).selectExpr("bucket AS tile", "0 AS side", "id"), sketches, "id")
+    kept = map_tiles(sketched, partial(_screen, tolerance), "id long, bucket long, size long, leader long")
+    return members.where(~is_small).unionByName(kept.withColumn("weight", F.lit(1)))
+
+
 def _compare(threshold: float, batch: pa.RecordBatch) -> tuple:
     """For each row with links in its tile: how many vectors they reach, and one vector that it is connected to."""
     values, offsets = _unit_vectors(batch["vector"])
@@ -118,12 +172,11 @@ def _compare(threshold: float, batch: pa.RecordBatch) -> tuple:
     return ids[linked], reached[linked], ids[root[linked]]
 
 
-def _neighbours(originals: DataFrame, count: int, tables: Tables, threshold: float) -> Stored:
+def _neighbours(originals: DataFrame, count: int, tables: Tables, threshold: float, tolerance: int) -> Stored:
     hashed = map_batches(spread(originals, "id"), partial(_hash, tables), "id long, buckets array<long>")
-    with (
-        shared_buckets(hashed.withColumn("weight", F.lit(1)), count * tables.count) as shared,
-        Stored(skew_join(shared.rows, blocks(shared.rows, "leader", BLOCK_VECTORS), "id")) as placed,
-    ):
+    with shared_buckets(hashed.withColumn("weight", F.lit(1)), count * tables.count) as colliding:
+        shared = Stored(_without_strangers(colliding.rows, originals, tolerance))
+    with shared, Stored(skew_join(shared.rows, blocks(shared.rows, "leader", BLOCK_VECTORS), "id")) as placed:
         seats = meetings(placed.rows, placed.rows).select("tile", "side", "id").distinct()
         seated = skew_join(seats, originals, "id")
         return Stored(map_tiles(seated, partial(_compare, threshold), "id long, reached long, root long"))
@@ -144,6 +197,9 @@ def similar_vectors(
     different lengths not with each other. A repeated row links with its twin. A row without an id takes part like any
     other; a component without any has a null id and is kept.
     """
+    if not 0 < recall < 1:
+        raise ValueError("The recall must lie in (0, 1).")
+    screened_out = _SCREEN_MISSES * (1 - recall)
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = F.coalesce(finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
     rows = embeddings.select(F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("vector"))
@@ -153,9 +209,11 @@ def similar_vectors(
     with Numbered(collapsed, F.asc_nulls_last("first"), "vector") as numbered:
         originals = numbered.rows.withColumnRenamed("position", "id")
         sample = originals.orderBy(F.xxhash64("id")).limit(tuning_sample).toArrow()["vector"].combine_chunks()
-        tables = Tables.tuned(threshold, recall, strangers_by_distance(sample, numbered.count, threshold))
+        strangers = strangers_by_distance(sample, numbered.count, threshold)
+        tables = Tables.tuned(threshold, recall + screened_out, strangers)
+        tolerance = sketch_tolerance(threshold, screened_out)
         with (
-            _neighbours(originals.drop("first"), numbered.count, tables, threshold) as found,
+            _neighbours(originals.drop("first"), numbered.count, tables, threshold, tolerance) as found,
             components(found.rows.where("id != root").select("id", "root")) as classes,
         ):
             names = originals.selectExpr("id AS component", "first AS smallest")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from patentloom.llm import queries, vectors
 from patentloom.llm.definitions import EMBEDDING_GROUPS_SQL
-from patentloom.llm.vectors import Tables, similar_vectors, strangers_by_distance
+from patentloom.llm.vectors import Tables, similar_vectors, sketch_tolerance, strangers_by_distance
 from tests.checks import bag
 from tests.llm.corpus import documents
 
@@ -60,6 +60,25 @@ def test_vectors_with_a_common_direction_get_more_selective_keys_and_keep_their_
     assert (links <= expected).all() and links.sum() >= 0.99 * expected.sum() > 200
 
 
+def test_strangers_with_a_common_direction_are_not_sent_to_each_other(spark, monkeypatch):
+    moved, map_tiles = {}, vectors.map_tiles
+
+    def counted(rows, *arguments):
+        moved["vectors" if "vector" in rows.columns else "sketches"] = rows.count()
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(vectors, "map_tiles", counted)
+    points = np.random.default_rng(3).normal(size=(8000, 64)) + 1.5
+    found = similar_vectors(spark.createDataFrame(pa.table({"vec_id": np.arange(8000), "embedding": list(points)})))
+    assert found.where("kept AND n_links = 0").count() == len(points)
+    assert moved["vectors"] < len(points) < moved["sketches"] / 10
+
+
+def test_the_sketch_tolerance_is_the_quantile_of_differing_bits():
+    differing = np.random.default_rng(4).binomial(512, math.acos(0.95) / math.pi, 1_000_000)
+    assert sketch_tolerance(0.95, 0.01) == np.quantile(differing, 0.99) < sketch_tolerance(0.95, 1e-5)
+
+
 def test_a_cosine_right_at_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0])]
     assert bag(similar_vectors(documents(spark, rows, SCHEMA), 0.5)) == bag([(1, 1, 1, True), (2, 1, 1, False)])
