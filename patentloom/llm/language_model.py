@@ -5,11 +5,12 @@ n-grams, packed, to the shards: once to be counted, and for scoring to be looked
 
 Smoothing is interpolation with weights tied to the count of the context (Jelinek and Mercer, 1980): a context seen c
 times leaves ``smoothing / (smoothing + c ** 0.25)`` to the next shorter one. It needs no list of a context's followers,
-so these can lie in many shards.
+so these can lie in many shards. The smoothing is fitted by leaving one out (Ney, Essen and Kneser, 1994) over all word
+pairs of the training texts: the shards are first stored with counts, and get their probabilities once it is known.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from uuid import uuid4
@@ -20,11 +21,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.arrays import from_binary, hash_rows, owners, run_offsets, to_binary, to_offsets
+from patentloom.llm.arrays import from_binary, hash_rows, owners, to_binary, to_offsets
 from patentloom.llm.frames import Batches, Stored, map_batches, row_by_row
-from patentloom.llm.ngram_trie import Trie, node_rows, write_trie
-from patentloom.llm.ngrams import Chunk, Statistics, sorted_runs
-from patentloom.llm.packing import pack, pack_sorted, unpack, unpack_sorted
+from patentloom.llm.ngram_trie import Trie, convert_trie, node_rows, write_trie
+from patentloom.llm.ngrams import SMOOTHINGS, Chunk, Statistics, sorted_runs
+from patentloom.llm.packing import pack, unpack, unpack_sorted
+from patentloom.llm.parcels import (
+    ANSWERS,
+    address_runs,
+    answers_to,
+    by_address,
+    deliver_counts,
+    fetch_answers,
+    gram_columns,
+    strides,
+)
 from patentloom.llm.vocabulary import Vocabulary, tokenise
 from patentloom.operators.joins import broadcast_if_few
 from patentloom.storage.files import uri
@@ -32,13 +43,11 @@ from patentloom.storage.scratch import scratch_folder
 
 SHARD_TOKENS = 1_000_000
 _MAX_CROWDED = 1_000_000
+_COUNTED = "shard long, path string, n_grams long, likelihoods array<double>"
+_SHARDS = "shard long, path string, n_grams long, n_bytes long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _gram_columns(order: int) -> list[str]:
-    return [f"word_{position}" for position in range(order)]
-
-
 def _count_frequent_prefixes(shared: Broadcast, row: pa.RecordBatch) -> tuple:
     statistics, chunk = Statistics(*shared.value), Chunk.of(row, only_training=True)
     frequent, grams = statistics.is_frequent(chunk.ids), chunk.grams(statistics.order)
@@ -49,12 +58,13 @@ def _count_frequent_prefixes(shared: Broadcast, row: pa.RecordBatch) -> tuple:
     return np.unique(np.concatenate(prefixes).view(np.int64), return_counts=True)
 
 
-def _statistics(steps: pa.Table, chunks: DataFrame, order: int, smoothing: float) -> Statistics:
+def _statistics(steps: pa.Table, chunks: DataFrame, order: int) -> Statistics:
     """Of each length at most ``_MAX_CROWDED`` contexts can be crowded, which bounds what is collected here."""
     first_ids, counts, words = (np.append(0, steps[name].to_numpy()) for name in ("first_id", "count", "n_words"))
     n_tokens = int(counts @ words)
     n_shards, crowd = max(1, math.ceil(n_tokens / SHARD_TOKENS)), max(SHARD_TOKENS // 8, n_tokens // _MAX_CROWDED)
-    statistics = Statistics(order, smoothing, n_tokens, int(words.sum()), n_shards, first_ids, counts, crowd)
+    n_words = int(words.sum())
+    statistics = Statistics(order, math.nan, n_tokens, n_words, n_shards, first_ids, counts, crowd, strides(n_shards))
     if counts.max() <= crowd:
         return statistics
     counter = partial(_count_frequent_prefixes, chunks.sparkSession.sparkContext.broadcast(tuple(statistics)))
@@ -64,16 +74,6 @@ def _statistics(steps: pa.Table, chunks: DataFrame, order: int, smoothing: float
     return statistics._replace(crowded=crowded["prefix"].to_numpy(), crowded_counts=crowded["uses"].to_numpy())
 
 
-def _deal_grams(shared: Broadcast, counting: bool, row: pa.RecordBatch) -> list:
-    tally = Chunk.of(row, only_training=counting).tally(Statistics(*shared.value))
-    shards = tally.shards[tally.dealt]
-    offsets = run_offsets(shards)
-    grams = pack_sorted([column[tally.dealt] for column in tally.grams], offsets)
-    if counting:
-        return [shards[offsets[:-1]], *grams, pack(tally.counts[tally.dealt], offsets)]
-    return [shards[offsets[:-1]], *grams, np.repeat(row["chunk"].to_numpy(), len(offsets) - 1)]
-
-
 def _merged(parts: Sequence[list[np.ndarray]]) -> list[np.ndarray]:
     """Columns of n-grams and a last one of counts, with equal n-grams added up."""
     *grams, counts = map(np.concatenate, zip(*parts, strict=True))
@@ -82,48 +82,72 @@ def _merged(parts: Sequence[list[np.ndarray]]) -> list[np.ndarray]:
     return [*(column[first] for column in grams), np.diff(to_offsets(counts[order])[runs])]
 
 
-def _build_shard(statistics: Statistics, path: str, parcels: Batches) -> dict:
+def _count_shard(statistics: Statistics, path: str, parcels: Batches) -> dict:
     parts = []
     for batch in parcels:
         if sum(len(part[0]) for part in parts[1:]) > 2 * SHARD_TOKENS:
             parts = [_merged(parts)]
-        grams, _ = unpack_sorted(batch.select(_gram_columns(statistics.order)).columns)
+        grams, _ = unpack_sorted(batch.select(gram_columns(statistics.order)).columns)
         parts.append([*grams, unpack(batch["counts"])[0]])
     *grams, counts = parts = _merged(parts)
 
     levels = list(node_rows(grams))
     running = to_offsets(counts)
     totals = [np.diff(running[nodes], append=running[-1]) for nodes in levels]
+    own_pairs = totals[1].copy()
     for length, rows, whole in statistics.crowded_prefixes(grams):
         totals[length - 1][np.searchsorted(levels[length - 1], rows, "right") - 1] = whole
-    values = [np.zeros((len(levels[0]), 0), np.uint8)]
+    children = [np.diff(np.searchsorted(nodes, parents), append=len(nodes)) for parents, nodes in pairwise(levels)]
+    numbers = [*map(np.concatenate, zip(totals[:-1], children, strict=True)), totals[-1]]
+    write_trie(path, grams, [from_binary(pack(own, np.array([0, len(own)])))[0] for own in numbers])
+    likelihoods = statistics.likelihoods(grams[1][levels[1]], totals[1], np.repeat(totals[0], children[0]), own_pairs)
+    return {"path": path, "n_grams": sum(map(len, levels[1:])), "likelihoods": likelihoods.tolist()}
+
+
+def _fitted_smoothing(counted: DataFrame) -> float:
+    """The one of the ``SMOOTHINGS`` under which all shards' word pairs are likeliest; of equal ones the greatest."""
+    totals = counted.agg(*(F.zeroifnull(F.sum(F.get("likelihoods", at))) for at in range(len(SMOOTHINGS)))).first()
+    return float(SMOOTHINGS[np.argmax(list(totals))])
+
+
+def _smoothed(statistics: Statistics, packed: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Each level's quantised values, from its nodes' counts and numbers of children."""
+    levels = [unpack(to_binary(data, np.array([0, len(data)])))[0] for data in packed]
+    yield np.zeros(0, np.uint8)
     for length, (parents, nodes) in enumerate(pairwise(levels), 2):
-        children = np.diff(np.searchsorted(nodes, parents), append=len(nodes))
-        values.append(statistics.quantised(length, totals[length - 1], np.repeat(totals[length - 2], children)))
-    return {"path": path, "n_grams": sum(map(len, levels[1:])), "n_bytes": write_trie(path, grams, values)}
+        contexts = np.repeat(*np.split(parents, 2))
+        yield statistics.quantised(length, nodes[: len(contexts)], contexts)
+
+
+def _smooth_shard(shared: Broadcast, folder: str, row: pa.RecordBatch) -> list:
+    path = _new_path(folder, row["shard"][0])
+    n_bytes = convert_trie(row["path"][0].as_py(), path, partial(_smoothed, Statistics(*shared.value)))
+    return [row["shard"], [path], row["n_grams"], [n_bytes]]
+
+
+def _new_path(folder: str, shard: pa.Scalar) -> str:
+    """Every attempt writes a file of its own, and only those of successful tasks enter the list."""
+    return f"{folder}/{shard}-{uuid4().hex}.arrow"
 
 
 def _look_up(shared: Broadcast, parcels: Batches) -> Batches:
     statistics, opened, trie = Statistics(*shared.value), None, None
-    for batch in parcels:
-        for start, end in pairwise(run_offsets(batch["shard"].to_numpy())):
-            own = batch.slice(start, end - start)
-            if (path := own["path"][0].as_py()) != opened:
-                opened, trie = path, path and Trie(path)
-            grams, offsets = unpack_sorted(own.select(_gram_columns(statistics.order)).columns)
-            values = trie.lookup(grams) if trie else np.zeros((offsets[-1], 2 * statistics.order - 3), np.uint8)
-            # A crowded context is known everywhere, also in shards that hold none of its followers.
-            for (_, above, contexts), (length, rows, counts) in pairwise(statistics.crowded_prefixes(grams)):
-                codes = statistics.quantised(length, counts, contexts[np.searchsorted(above, rows)])
-                values[rows, 2 * length - 4 : 2 * length - 2] = codes
-            packed = to_binary(values.ravel(), offsets * values.shape[1])
-            yield pa.record_batch({"chunk": own["chunk"], "shard": own["shard"], "values": packed})
+    for own in address_runs(parcels):
+        if (path := own["path"][0].as_py()) != opened:
+            opened, trie = path, path and Trie(path)
+        grams, offsets = unpack_sorted(own.select(gram_columns(statistics.order)).columns)
+        values = trie.lookup(grams) if trie else np.zeros((offsets[-1], 2 * statistics.order - 3), np.uint8)
+        # A crowded context is known everywhere, also in shards that hold none of its followers.
+        for (_, above, contexts), (length, rows, counts) in pairwise(statistics.crowded_prefixes(grams)):
+            codes = statistics.quantised(length, counts, contexts[np.searchsorted(above, rows)])
+            values[rows, 2 * length - 4 : 2 * length - 2] = codes
+        packed = to_binary(values.ravel(), offsets * values.shape[1])
+        yield pa.record_batch({"chunk": own["chunk"], "shard": own["shard"], "values": packed})
 
 
 def _add_up(shared: Broadcast, row: pa.RecordBatch) -> list:
     statistics, chunk = Statistics(*shared.value), Chunk.of(row)
-    places = chunk.tally(statistics).places()
-    values = from_binary(row["answers"].flatten())[0].reshape(-1, 2 * statistics.order - 3).take(places, axis=0).T
+    values = answers_to(chunk.tally(statistics), row).T
     probabilities, backoffs = statistics.codebooks()
     counts = statistics.counts_of(chunk.ids)
     unigram = statistics.unigram(counts)
@@ -145,36 +169,40 @@ class LanguageModel:
     empty text is just that mark. Repeated rows count as often as they occur. Without training tokens every token is
     unknown and has probability 1.
 
-    ``shards`` lists the ``path, n_grams, n_bytes`` of the trie files.
+    ``smoothing`` is fitted unless it is given. ``shards`` lists the ``path, n_grams, n_bytes`` of the trie files.
+    A text of any length is scored whole, by one worker.
     """
 
-    def __init__(self, docs: DataFrame, learn_from: Column | None = None, order: int = 3, smoothing: float = 8.0):
-        if order < 2 or smoothing <= 0:
+    def __init__(
+        self, docs: DataFrame, learn_from: Column | None = None, order: int = 3, smoothing: float | None = None
+    ):
+        if order < 2 or (smoothing is not None and smoothing <= 0):
             raise ValueError("The order must be at least 2 and the smoothing positive.")
         spark = docs.sparkSession
         with tokenise(docs, F.lit(True) if learn_from is None else learn_from) as chunks:
             self._vocabulary = Vocabulary(chunks)
             self._own_chunks = self._vocabulary.encode(chunks).rows
-        statistics = _statistics(self._vocabulary.steps, self._own_chunks, order, smoothing)
+        statistics = _statistics(self._vocabulary.steps, self._own_chunks, order)
         self.order, self.n_tokens = order, statistics.n_tokens
-        self._statistics = shared = spark.sparkContext.broadcast(tuple(statistics))
-        self._folder = scratch_folder(spark, "trie")
-        folder = uri(spark, self._folder.path)
-
-        def build(key: tuple[pa.Scalar, ...], parcels: Batches) -> Batches:
-            # Every attempt writes a file of its own, and only those of successful tasks enter the list.
-            built = _build_shard(Statistics(*shared.value), f"{folder}/{key[0]}-{uuid4().hex}.arrow", parcels)
-            yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py()} | built])
-
-        parcels = self._parcels(self._own_chunks, counting=True).groupBy("shard")
-        self._shards = Stored(parcels.applyInArrow(build, "shard long, path string, n_grams long, n_bytes long"))
+        shared = spark.sparkContext.broadcast(tuple(statistics))
+        self._folder, counts = scratch_folder(spark, "trie"), scratch_folder(spark, "counts")
+        folder = uri(spark, counts.path)
+
+        def count(key: tuple[pa.Scalar, ...], parcels: Batches) -> Batches:
+            found = _count_shard(Statistics(*shared.value), _new_path(folder, key[0]), parcels)
+            yield pa.RecordBatch.from_pylist([{"shard": key[0].as_py()} | found])
+
+        with Stored(deliver_counts(self._own_chunks, shared).groupBy("shard").applyInArrow(count, _COUNTED)) as counted:
+            self.smoothing = smoothing or _fitted_smoothing(counted.rows)
+            self._statistics = spark.sparkContext.broadcast(tuple(statistics._replace(smoothing=self.smoothing)))
+            smoother = partial(_smooth_shard, self._statistics, uri(spark, self._folder.path))
+            self._shards = Stored(map_batches(counted.rows, smoother, _SHARDS, row_by_row))
+        counts.remove()
         self.shards = self._shards.rows
 
-    def _parcels(self, chunks: DataFrame, counting: bool) -> DataFrame:
-        """One row for the n-grams of each chunk and shard, with their training counts or the chunk to answer to."""
-        words = ", ".join(f"{name} binary" for name in _gram_columns(self.order))
-        schema = f"shard long, {words}, {'counts binary' if counting else 'chunk long'}"
-        return map_batches(chunks, partial(_deal_grams, self._statistics, counting), schema, row_by_row)
+    def _answer(self, parcels: DataFrame) -> DataFrame:
+        paths = broadcast_if_few(self.shards.select("shard", "path"), self._shards.count)
+        return by_address(parcels.join(paths, "shard", "left")).mapInArrow(partial(_look_up, self._statistics), ANSWERS)
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for every row, by default of the table the model was given.
@@ -185,15 +213,7 @@ class LanguageModel:
         if docs is not None:
             with tokenise(docs, F.lit(False)) as tokenised:
                 chunks = self._vocabulary.encode(tokenised).rows
-        paths = broadcast_if_few(self.shards.select("shard", "path"), self._shards.count)
-        # Any task can open any shard, so the questions to a popular one may be split.
-        asked = self._parcels(chunks, counting=False).join(paths, "shard", "left").hint("rebalance", "shard")
-        found = asked.sortWithinPartitions("shard").mapInArrow(
-            partial(_look_up, self._statistics), "chunk long, shard long, values binary"
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("shard", "values")))["values"]
-        answers = Stored(found).rows.groupBy("chunk").agg(in_order.alias("answers"))
-        answered = chunks.join(answers.hint("merge"), "chunk")
+        answered = fetch_answers(chunks, self._statistics, self._answer)
         return map_batches(answered, partial(_add_up, self._statistics), _SCORES, row_by_row)
 
     def release(self) -> None:

@@ -5,7 +5,7 @@ holds each child's word id plus the last value before its siblings, which makes
 found by a successor search for its id relative to that base. Each node also has a few bytes of values.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,33 +41,49 @@ def node_rows(grams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.flatnonzero(fresh)
 
 
-def write_trie(uri: str, grams: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> int:
-    """Store sorted, distinct n-grams of positive ids, with a byte matrix per level; return the size of the file."""
+def _write_levels(uri: str, levels: Iterable[Sequence[np.ndarray]]) -> int:
     system, path = locate(uri)
-    layout, parents = pa.schema(dict.fromkeys(_PARTS, pa.binary())), np.zeros(1, np.int64)
+    layout = pa.schema(dict.fromkeys(_PARTS, pa.binary()))
     with system.open_output_stream(path) as stream, pa.ipc.new_file(stream, layout) as writer:
-        for column, nodes, own_values in zip(grams, node_rows(grams), values, strict=True):
-            pointers, words = np.append(np.searchsorted(nodes, parents), len(nodes)), column[nodes]
-            bases = np.repeat(to_offsets(words[pointers[1:] - 1])[:-1], np.diff(pointers))
-            parts = (*encode(pointers), *encode(np.append(0, words + bases)), own_values)
+        for parts in levels:
             writer.write_batch(pa.record_batch([[part.tobytes()] for part in parts], schema=layout))
-            parents = nodes
     return system.get_file_info(path).size
 
 
+def _read_levels(uri: str) -> list[list[np.ndarray]]:
+    system, path = locate(uri)
+    with pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path) as source:
+        levels = pa.ipc.open_file(source).read_all().to_batches()
+        return [[from_binary(part)[0] for part in level.columns] for level in levels]
+
+
+def write_trie(uri: str, grams: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> int:
+    """Store sorted, distinct n-grams of positive ids, with the bytes of each level; return the size of the file."""
+    levels, parents = [], np.zeros(1, np.int64)
+    for column, nodes, own_values in zip(grams, node_rows(grams), values, strict=True):
+        pointers, words = np.append(np.searchsorted(nodes, parents), len(nodes)), column[nodes]
+        bases = np.repeat(to_offsets(words[pointers[1:] - 1])[:-1], np.diff(pointers))
+        levels.append((*encode(pointers), *encode(np.append(0, words + bases)), own_values))
+        parents = nodes
+    return _write_levels(uri, levels)
+
+
+def convert_trie(source: str, uri: str, convert: Callable[[list[np.ndarray]], Iterable[np.ndarray]]) -> int:
+    """Copy a stored trie with the bytes of its levels converted; return the size of the file."""
+    levels = _read_levels(source)
+    values = convert([parts[-1] for parts in levels])
+    return _write_levels(uri, ((*parts[:-1], own) for parts, own in zip(levels, values, strict=True)))
+
+
 class Trie:
     """A stored trie. It is mapped where the shared folder is mounted, and read from any other store."""
 
     def __init__(self, uri: str):
-        system, path = locate(uri)
-        source = pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path)
         self._levels, nodes = [], 1
-        with source:
-            for level in pa.ipc.open_file(source).read_all().to_batches():
-                *sequences, values = (from_binary(part)[0] for part in level.columns)
-                pointers, words = EliasFano(*sequences[:2]), EliasFano(*sequences[2:])
-                nodes = pointers[np.array([nodes])].item()
-                self._levels.append(_Level(pointers, words, values.reshape(nodes, len(values) // nodes)))
+        for *sequences, values in _read_levels(uri):
+            pointers, words = EliasFano(*sequences[:2]), EliasFano(*sequences[2:])
+            nodes = pointers[np.array([nodes])].item()
+            self._levels.append(_Level(pointers, words, values.reshape(nodes, len(values) // nodes)))
 
     def lookup(self, grams: Sequence[np.ndarray]) -> np.ndarray:
         """For each n-gram the values along its path, level after level, with zeros from where the path ends.

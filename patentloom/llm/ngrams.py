@@ -11,6 +11,8 @@ from patentloom.llm.packing import unpack
 
 _PSEUDO_COUNT = 0.1
 _CODES = 254
+# The smoothings to choose from, 64 down to 1/4.
+SMOOTHINGS = 2 ** np.arange(6, -2.5, -0.5)
 
 
 class Statistics(NamedTuple):
@@ -20,6 +22,7 @@ class Statistics(NamedTuple):
     count with one entry per distinct count, of which n tokens allow fewer than the square root of 2n.
 
     ``crowded`` holds the sorted hashes of the contexts that occur more than ``crowd`` times, beside their counts.
+    ``strides`` tells, for each hop of a parcel, how many shards its address stands for.
     """
 
     order: int
@@ -30,6 +33,7 @@ class Statistics(NamedTuple):
     first_ids: np.ndarray
     counts: np.ndarray
     crowd: int
+    strides: tuple[int, ...]
     crowded: np.ndarray = np.zeros(0, np.int64)
     crowded_counts: np.ndarray = np.zeros(0, np.int64)
 
@@ -45,6 +49,20 @@ class Statistics(NamedTuple):
         """The probability that contexts with these counts leave to the next shorter one; all of it if unseen."""
         return self.smoothing / (self.smoothing + np.sqrt(np.sqrt(counts)))
 
+    def likelihoods(self, words: np.ndarray, counts: np.ndarray, contexts: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """For each of the ``SMOOTHINGS``, how well some word pairs are predicted if each use is left out of the counts.
+
+        The pairs end in ``words`` and occur ``counts`` times in all, their first words ``contexts`` times. The result
+        is the log-likelihood of ``uses`` occurrences of each, less a term that no smoothing changes.
+        """
+        trials, repeated = self._replace(smoothing=SMOOTHINGS[:, None]), counts > 1
+        # A pair that occurs once is then unseen, so only its context matters.
+        lone_contexts, lone_uses = np.unique(contexts[~repeated], return_counts=True)
+        others, unigram = contexts[repeated] - 1, self.unigram(self.counts_of(words[repeated]) - 1)
+        share = (counts[repeated] - 1) / others
+        chances = share + trials.backoff(others) * (unigram - share)
+        return np.log(chances) @ uses[repeated] + np.log(trials.backoff(lone_contexts - 1)) @ lone_uses
+
     def _step(self) -> float:
         return np.log10(2 + self.n_tokens * (1 + self.smoothing)) / _CODES
 
@@ -76,12 +94,15 @@ class Statistics(NamedTuple):
             rows = rows[listed]
             yield length, rows, self.crowded_counts[at[listed]]
 
-    def shards_of(self, grams: Sequence[np.ndarray]) -> np.ndarray:
-        """The shard of each n-gram. Its shortest prefix that is not crowded decides, so frequent words are spread."""
+    def shards_of(self, grams: Sequence[np.ndarray], stride: int) -> np.ndarray:
+        """The run of ``stride`` shards that holds each n-gram.
+
+        Its shortest prefix that is not crowded decides, so frequent words are spread.
+        """
         keys = hash_rows(grams[:1])
         for length, rows, _ in self.crowded_prefixes(grams):
             keys[rows] = hash_rows(column[rows] for column in grams[: length + 1])
-        return (keys % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+        return (keys % self.n_shards // stride).astype(np.min_scalar_type(self.n_shards // stride))
 
 
 class Chunk(NamedTuple):
@@ -112,17 +133,12 @@ class Chunk(NamedTuple):
         return columns
 
     def tally(self, statistics: Statistics) -> "Tally":
-        """The distinct n-grams, dealt to their shards."""
-        columns = self.grams(statistics.order)
-        order, runs = sorted_runs(columns)
-        first = order[runs[:-1]]
-        grams = [self.ids.take(column.take(first)) for column in columns]
-        shards = statistics.shards_of(grams)
-        return Tally(grams, shards, np.argsort(shards, kind="stable"), order, np.diff(runs))
+        """The distinct n-grams, dealt for their first hop."""
+        return Tally.of(self.grams(statistics.order), statistics, statistics.strides[0], self.ids)
 
 
 class Tally(NamedTuple):
-    """A chunk's distinct ``grams`` in ascending order, with their ``shards`` and ``counts``.
+    """Distinct ``grams`` in ascending order, with their ``shards``, or runs of shards, and their ``counts``.
 
     ``dealt`` orders them by shard, and ``tokens`` lists the positions at which one after the other occurs.
     """
@@ -133,6 +149,15 @@ class Tally(NamedTuple):
     tokens: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of(cls, columns: list[np.ndarray], statistics: Statistics, stride: int, ids: np.ndarray | None = None) -> Self:
+        """Count n-grams of word ids, or of indexes into ascending ``ids``."""
+        order, runs = sorted_runs(columns)
+        first = order[runs[:-1]]
+        grams = [column.take(first) if ids is None else ids.take(column.take(first)) for column in columns]
+        shards = statistics.shards_of(grams, stride)
+        return cls(grams, shards, np.argsort(shards, kind="stable"), order, np.diff(runs))
+
     def places(self) -> np.ndarray:
         """For each token, the place of its n-gram in the order by shard."""
         moved, places = np.empty(len(self.dealt), np.int32), np.empty(len(self.tokens), np.int32)

@@ -1,14 +1,16 @@
 import math
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.llm import language_model, queries, vocabulary
+from patentloom.llm import language_model, parcels, queries, vocabulary
 from patentloom.llm.definitions import UNIGRAM_SCORES_SQL
 from patentloom.llm.language_model import LanguageModel
+from patentloom.llm.ngrams import SMOOTHINGS
 from tests.checks import bag
 from tests.llm.corpus import documents, prose, words
 
@@ -46,8 +48,33 @@ def brute_force(training: list[str], order: int, quantise: bool, smoothing: floa
     return score
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 1_000_000), (3, 200), (4, 40)])
-def test_scores_equal_brute_force_however_the_trie_is_sharded(spark, monkeypatch, order, shard_tokens):
+def likeliest_smoothing(training: list[str]) -> float:
+    """The smoothing that best predicts each word pair from all the others, from plain counters."""
+    uses = [pair for text in training for pair in pairwise([END, *words(text), END])]
+    pairs, counts = Counter(uses), Counter(word for _, word in uses)
+    places = len(uses) + 0.1 * (len(counts) + 1)
+    cases = Counter((pairs[pair] - 1, counts[pair[0]] - 1, counts[pair[1]] - 1) for pair in uses)
+
+    def chance(smoothing: float, pair: int, context: int, word: int) -> float:
+        backoff = smoothing / (smoothing + context**0.25)
+        return (1 - backoff) * pair / max(context, 1) + backoff * (word + 0.1) / places
+
+    return max(SMOOTHINGS.tolist(), key=lambda one: sum(n * math.log(chance(one, *case)) for case, n in cases.items()))
+
+
+@pytest.mark.parametrize("n_shards", [1, 4096, 4097, 25_000_000])
+def test_no_sender_has_more_addresses_than_the_limit(n_shards):
+    strides = parcels.strides(n_shards)
+    assert strides[-1] == 1 and len(strides) <= 3
+    assert all(math.ceil(wide / narrow) <= parcels.MAX_FAN_OUT for wide, narrow in pairwise([n_shards, *strides]))
+
+
+@pytest.mark.parametrize(
+    ("order", "shard_tokens", "fan_out"), [(2, 1_000_000, 4096), (3, 200, 4096), (4, 40, 4096), (3, 200, 4)]
+)
+def test_scores_equal_brute_force_however_the_trie_is_sharded(spark, monkeypatch, order, shard_tokens, fan_out):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(parcels, "BUNDLE_BYTES", 10 * shard_tokens)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     monkeypatch.setattr(vocabulary, "PART_BYTES", 10 * shard_tokens)
     training = [*TEXTS, "", None, TEXTS[0]]
@@ -64,8 +91,10 @@ def test_scores_equal_brute_force_however_the_trie_is_sharded(spark, monkeypatch
 def test_a_pair_of_words_that_fills_the_corpus_is_spread_over_the_shards(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
     texts = [" ".join(f"of the w{doc}x{place}" for place in range(100)) for doc in range(100)]
-    sizes = [row.n_grams for row in LanguageModel(documents(spark, enumerate(texts))).shards.collect()]
+    model = LanguageModel(documents(spark, enumerate(texts)))
+    sizes = [row.n_grams for row in model.shards.collect()]
     assert len(sizes) == 16 and max(sizes) < 1.2 * min(sizes)
+    assert model.smoothing == likeliest_smoothing(texts)
 
 
 def test_the_query_equals_its_sql_and_beats_word_counts_on_held_out_text(
@@ -76,7 +105,8 @@ def test_the_query_equals_its_sql_and_beats_word_counts_on_held_out_text(
     rows = sorted(queries.language_model_scores(spark, sample_dir).collect())
     assert [row[:6] for row in rows] == [(*row[:5], pytest.approx(row[5])) for row in sorted(expected)]
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
-    score = brute_force([sample_texts[row.doc_id] for row in rows if not row.held_out], 3, True, 8.0)
+    training = [sample_texts[row.doc_id] for row in rows if not row.held_out]
+    score = brute_force(training, 3, True, likeliest_smoothing(training))
     assert [row.score for row in rows] == pytest.approx([score(sample_texts[row.doc_id]) for row in rows], rel=1e-5)
 
 
