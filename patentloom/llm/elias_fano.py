@@ -36,6 +36,14 @@ class _Selector:
         rank -= running << 8 >> shift & 255
         return 64 * at + (shift + _SET_BITS.take(((word >> shift & 255) << 3 | rank).view(np.int64)))
 
+    def with_next(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of these bits and of those after them, which mostly share their word. The last follows itself."""
+        places = self(ranks)
+        rest = (self._words.take(places >> 6) ^ self._flip) >> (places & 63).view(np.uint64) >> 1
+        following, far = places + np.bitwise_count(rest ^ rest - 1), np.flatnonzero(rest == 0)
+        following[far] = self(np.minimum(ranks[far] + 1, self.total - 1))
+        return places, following
+
 
 class EliasFano:
     """An encoded sequence, read where it lies. Opening it adds an index of the size of the high bits."""
@@ -45,10 +53,12 @@ class EliasFano:
         self._from_byte = np.ndarray(len(low) - 8, "<i8", low, offset=1, strides=1)
         self._one, self._zero = (_Selector(high.view("<u8"), value) for value in (1, 0))
 
-    def _below(self, high: np.ndarray) -> np.ndarray:
-        """How many values have smaller high bits."""
+    def _sharing(self, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the values with these high bits start and end."""
         rank = np.clip(high, 1, self._zero.total) - 1
-        return np.where(high > 0, self._zero(rank) - rank, 0)
+        before, after = self._zero.with_next(rank)
+        starts = before - rank
+        return starts * (high > 0), np.maximum(starts, (after - rank - 1) * (high > 0))
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
         bit = indexes * self._width
@@ -57,17 +67,27 @@ class EliasFano:
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
         return self._one(indexes) - indexes << self._width | self._low(indexes)
 
+    def with_next(self, indexes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these indexes, none of which is the last, and those after them."""
+        own, following = self._one.with_next(indexes)
+        after = indexes + 1
+        return own - indexes << self._width | self._low(indexes), following - after << self._width | self._low(after)
+
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The index of the first value that reaches each target, or the length of the sequence if none does."""
-        high, low = targets >> self._width, targets & (1 << self._width) - 1
-        found, ends = self._below(high), self._below(high + 1)
+        return self.search(targets)[0]
+
+    def search(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`successor` of each target, and whether it equals the target."""
+        wanted = targets & (1 << self._width) - 1
+        found, ends = self._sharing(targets >> self._width)
         # Bisect the values with the target's high bits. Sorted by the steps they need, open searches form a slice.
         steps = np.frexp(ends - found)[1].astype(np.uint8)
         order = np.argsort(steps, kind="stable")
         first_open = np.bincount(steps).cumsum()[:-1]
-        at, last, low = found[order], ends[order] - 1, low[order]
+        at, last, low = found[order], ends[order] - 1, wanted[order]
         for step, start in reversed(list(enumerate(first_open))):
             probe = np.minimum(at[start:] + ((1 << step) - 1), last[start:])
             at[start:] += (self._low(probe) < low[start:]) * (probe + 1 - at[start:])
         found[order] = at
-        return found
+        return found, (found < ends) & (self._low(found) == wanted)

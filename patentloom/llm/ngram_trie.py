@@ -27,10 +27,10 @@ class _Level(NamedTuple):
     def children(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word below its parent, or -1."""
         runs = run_offsets(parents)
-        starts, ends = self.pointers[parents[runs[:-1]]], self.pointers[parents[runs[:-1]] + 1]
+        starts, ends = self.pointers.with_next(parents[runs[:-1]])
         targets = np.repeat(self.words[starts], np.diff(runs)) + words
-        at = np.minimum(self.words.successor(targets), np.repeat(ends, np.diff(runs)))
-        return np.where((words > 0) & (self.words[at] == targets), at - 1, -1)
+        at, equal = self.words.search(targets)
+        return at * (equal & (words > 0) & (at <= np.repeat(ends, np.diff(runs)))) - 1
 
 
 def node_rows(grams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:

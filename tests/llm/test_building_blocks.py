@@ -52,6 +52,8 @@ def test_elias_fano_gives_values_and_successors(values, others):
     sequence, targets = EliasFano(*encode(np.array(values))), values + others
     assert sequence[np.arange(len(values))].tolist() == values
     assert sequence.successor(np.array(targets)).tolist() == [bisect_left(values, target) for target in targets]
+    assert sequence.search(np.array(targets))[1].tolist() == [target in values for target in targets]
+    assert [part.tolist() for part in sequence.with_next(np.arange(len(values) - 1))] == [values[:-1], values[1:]]
 
 
 def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
