@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.missing import quoted
+
 MAX_BROADCAST_ROWS = 100_000
 _KEY_HASH = "_key_hash"
 _ROWS_PER_SALT = 100_000
@@ -86,6 +88,22 @@ def pad(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
     return rows.unionByName(lacking, allowMissingColumns=True)
 
 
+def anti_join_clauses(rows: str, other: str, key: Sequence[str], condition: str) -> str:
+    """SQL that drops the ``rows`` with a row in ``other`` of equal key, null equalling null, that meets ``condition``.
+
+    The condition calls that row ``other``. Spark hands a filter on the key over to the other side only across a plain
+    ``=``, so keys that hold a null get a join of their own, for which Parquet reads only the pages with nulls.
+    """
+    columns = [quoted(column) for column in key]
+    with_nulls = f"(SELECT * FROM {other} WHERE {' OR '.join(f'{column} IS NULL' for column in columns)})"
+
+    def clause(side: str, equals: str) -> str:
+        same = " AND ".join(f"other.{column} {equals} {rows}.{column}" for column in columns)
+        return f"ANTI JOIN {side} other ON {same} AND {condition}"
+
+    return f"{clause(other, '=')} {clause(with_nulls, '<=>')}"
+
+
 def broadcast_if_few(rows: DataFrame, at_most: float) -> DataFrame:
     """Mark narrow rows for broadcast if ``at_most``, a known bound on their number, is small enough."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows

@@ -43,7 +43,7 @@ class Probe:
     """The distinct non-null values of a text column, which is read now. Up to ``MAX_KEYS`` of them make a filter."""
 
     def __init__(self, rows: DataFrame, column: str):
-        self._column, key = column, F.col(column)
+        self.column, key = column, F.col(column)
         start = F.when(F.is_valid_utf8(key), F.substring(key, 1, _KEY_START))
         keys = rows.where(key.isNotNull()).select(F.xxhash64(key), start)
         # A handful of rows is not worth the shuffle that removes repeats.
@@ -58,7 +58,7 @@ class Probe:
         With too many keys that is the whole table. Either way an exact join has to follow. A table that is not sorted
         by the column has no pages to skip, and is spared the long predicate.
         """
-        column = column or self._column
+        column = column or self.column
         if not self._hashes:
             return table if self._hashes is None else table.limit(0)
         if is_sorted and None not in self._starts:

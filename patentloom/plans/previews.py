@@ -4,8 +4,6 @@ The first patents are extended table by table. Each table is asked only for the
 preview reads a few pages, however large that is.
 """
 
-from functools import cache, partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +20,15 @@ _ORDER = ["patent_id", "inventor_id", "company_id", "company_name"]
 _RESERVES = (2, 20)
 
 
-def _names(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    inventors = warehouse.inventors if warehouse.is_legacy else warehouse.inventor_names
-    return (
-        inventors.selectExpr("inventor_id", "name AS inventor_name"),
-        warehouse.companies.selectExpr("company_id", "name AS company_name"),
-    )
+def _names(warehouse: Warehouse, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The names of all inventors and companies, or of those that some ``links`` may name."""
+
+    def named(selection: str, key: str, column: str) -> DataFrame:
+        rows = getattr(warehouse, selection) if links is None else warehouse.rows_among(selection, Probe(links, key))
+        return rows.select(key, F.col("name").alias(column))
+
+    inventors = "inventors" if warehouse.is_legacy else "inventor_names"
+    return named(inventors, "inventor_id", "inventor_name"), named("companies", "company_id", "company_name")
 
 
 def _first(rows: DataFrame, size: int) -> DataFrame:
@@ -56,19 +57,16 @@ def _first_patents(warehouse: Warehouse, size: int) -> DataFrame:
 def _leading_rows(warehouse: Warehouse, how: str, size: int) -> DataFrame:
     """Join table after table to the first patents, cutting back to ``size`` rows after every step."""
 
-    def extend(start: DataFrame, *tables: DataFrame) -> DataFrame:
-        rows, probe = start, cache(partial(Probe, start))
+    def extend(rows: DataFrame, *tables: DataFrame) -> DataFrame:
         for table in tables:
-            key = table.columns[0]
-            rows = _first(rows.join(probe(key).narrow(table, is_sorted=warehouse.is_sorted), key, how), size)
+            rows = _first(rows.join(table, table.columns[0], how), size)
         return rows
 
     patents = _first_patents(warehouse, size)
-    if warehouse.is_legacy:
-        linked = extend(patents, warehouse.relationships)
-    else:
-        linked = extend(patents, warehouse.inventor_mentions, warehouse.company_mentions)
-    return extend(_computed(linked, size)[0], *_names(warehouse))
+    probe = Probe(patents, "patent_id")
+    sides = ["relationships"] if warehouse.is_legacy else ["inventor_mentions", "company_mentions"]
+    linked = _computed(extend(patents, *(warehouse.rows_among(side, probe) for side in sides)), size)[0]
+    return extend(linked, *_names(warehouse, linked))
 
 
 def outer_preview(warehouse: Warehouse, limit: int) -> DataFrame:

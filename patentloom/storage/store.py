@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from patentloom.errors import ConflictError, StorageError
 from patentloom.functions.missing import quoted
+from patentloom.operators.joins import anti_join_clauses
 from patentloom.storage import files
 from patentloom.storage.scratch import scratch_folder
 
@@ -77,8 +78,8 @@ class _Contents:
                 layers[layer] = StructType([schema[column] for column in names]).add(_VERSION, "long"), folders
         select = f"SELECT {', '.join(map(quoted, schema.names))}"
         added = f"UNION ALL {select}, {_VERSION} FROM {{changes}}" if table["changes"] else ""
-        same = "".join(f" AND gone.{column} <=> kept.{column}" for column in map(quoted, table["key"]))
-        removed = f"ANTI JOIN {{removals}} gone ON gone.{_VERSION} > kept.{_VERSION}{same}" if table["removals"] else ""
+        later = f"other.{_VERSION} > kept.{_VERSION}"
+        removed = anti_join_clauses("kept", "{removals}", table["key"], later) if table["removals"] else ""
         return f"{select} FROM ({select}, 0L AS {_VERSION} FROM {{base}} {added}) kept {removed}", layers
 
     def read(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:

@@ -29,13 +29,13 @@ def _listed(entries: DataFrame, name: str, *fields: str) -> DataFrame:
 
 def _inventors(warehouse: Warehouse, patents: DataFrame) -> DataFrame:
     links = _links(warehouse.inventor_links, "inventor_id", patents)
-    people = Probe(links, "inventor_id").narrow(warehouse.distinct_inventors)
+    people = warehouse.rows_among("distinct_inventors", Probe(links, "inventor_id"))
     return _listed(skew_join(links, people, "inventor_id", "left"), "inventors", "inventor_id", "name", "country")
 
 
 def _companies(warehouse: Warehouse, patents: DataFrame) -> DataFrame:
     links = _links(warehouse.company_links, "company_id", patents)
-    spellings = Probe(links, "company_id").narrow(warehouse.companies)
+    spellings = warehouse.rows_among("companies", Probe(links, "company_id"))
     names = spellings.groupBy("company_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
     named = skew_join(links, names, "company_id", "left").withColumn("names", F.coalesce("names", F.array()))
     return _listed(named, "companies", "company_id", "names")
@@ -53,7 +53,7 @@ def patent_records(spark: SparkSession, location: Location, ids: str | Iterable[
         listed = ids.split(",") if isinstance(ids, str) else list(ids)
         ids = spark.createDataFrame(pa.table({"patent_id": pa.array(listed, pa.string())}))
     requested = materialize(ids.select(F.col("patent_id").cast("string")).dropna().distinct())
-    warehouse = warehouse.of_patents(Probe(requested, "patent_id"))
+    warehouse = warehouse.of_ids(Probe(requested, "patent_id"))
     matching = warehouse.patents.join(requested, "patent_id", "left_semi")
     found = Snapshot(matching.withColumn("found", F.lit(True)), years=F.collect_set("year"))
     their_years = warehouse.of_years(F.col("year").isin(found.figures["years"]) | F.isnull("year"))

@@ -119,7 +119,7 @@ def merge_inventors(store: Store, mentions: DataFrame, locations: DataFrame | No
 
 def known_links(offered: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The offered links that name a patent of the warehouse, with its ``year``. Only the named patents are moved."""
-    named = warehouse.patents_among(Probe(offered, "patent_id"))
+    named = warehouse.rows_among("patent_headers", Probe(offered, "patent_id"))
     return cleaning.with_years(offered, cleaning.patent_years(named))
 
 
@@ -143,7 +143,7 @@ def backfill_links(store: Store, offered: DataFrame, arrived: DataFrame) -> Data
     """
     late = materialize(cleaning.patent_years(arrived.dropna(subset="patent_id")))
     probe = Probe(late, "patent_id")
-    warehouse = StoredWarehouse(store).of_patents(probe)
+    warehouse = StoredWarehouse(store).of_ids(probe)
     stored = cleaning.both_sides(warehouse.inventor_links, warehouse.company_links)
     loaded = cleaning.of_known_patents(stored, late).select("side", "patent_id").distinct()
     theirs = cleaning.with_years(probe.narrow(offered, is_sorted=False), late)

@@ -28,7 +28,7 @@ class Warehouse(ABC):
     """The clean tables, and the selections from them that many queries start from."""
 
     spark: SparkSession
-    is_legacy = is_sorted = False
+    is_legacy = False
     leading_id: str | None = None
 
     @property
@@ -64,9 +64,9 @@ class Warehouse(ABC):
         """Just the patents and links whose ``year`` meets a condition, if the links can be told apart by it."""
         return None
 
-    def patents_among(self, probe: Probe) -> DataFrame:
-        """The :attr:`patent_headers` that may have one of the probe's ids."""
-        return probe.narrow(self.patent_headers, is_sorted=False)
+    def rows_among(self, selection: str, probe: Probe) -> DataFrame:
+        """Of the table or selection of this name, the rows that may have one of the probe's ids as their key."""
+        return probe.narrow(getattr(self, selection), is_sorted=False)
 
     @property
     def patent_headers(self) -> DataFrame:
@@ -273,9 +273,7 @@ class DerivedLegacyWarehouse(Warehouse):
 
 
 class StoredWarehouse(Warehouse):
-    """The tables that a build of either layout has written, or their part for some ``years`` or probed patent ids."""
-
-    is_sorted = True
+    """The tables that a build of either layout has written, or their part for some ``years`` or probed ids."""
 
     def __init__(self, store: Store, years: Column | None = None, probe: Probe | None = None):
         self.spark = store.spark
@@ -288,16 +286,19 @@ class StoredWarehouse(Warehouse):
     def of_years(self, chosen: Column) -> "StoredWarehouse":
         return StoredWarehouse(self.store, self._years & chosen, self._probe)
 
-    def of_patents(self, probe: Probe) -> "StoredWarehouse":
-        """Just the patents and links that may have one of the probe's ids. Corrections of others are skipped too."""
+    def of_ids(self, probe: Probe) -> "StoredWarehouse":
+        """In the tables that have the probe's column as key, and in their corrections, just the rows that may match."""
         return StoredWarehouse(self.store, self._years, probe)
 
-    def patents_among(self, probe: Probe) -> DataFrame:
-        return self.of_patents(probe).patent_headers
+    def rows_among(self, selection: str, probe: Probe) -> DataFrame:
+        return getattr(self.of_ids(probe), selection)
+
+    def _read(self, table: str, key: str) -> DataFrame:
+        is_probed = self._probe is not None and self._probe.column == key
+        return self.store.read(table, self._probe.narrow) if is_probed else self.store.read(table)
 
     def _by_patent(self, table: str) -> DataFrame:
-        rows = self.store.read(table, self._probe.narrow) if self._probe else self.store.read(table)
-        return rows.where(self._years)
+        return self._read(table, "patent_id").where(self._years)
 
     def _links(self, table: str) -> DataFrame:
         return self._by_patent(table).drop("year")
@@ -308,11 +309,11 @@ class StoredWarehouse(Warehouse):
 
     @cached_property
     def inventors(self) -> DataFrame:
-        return self.store.read("inventors").drop(*cleaning.INVENTOR_PARTS)
+        return self._read("inventors", "inventor_id").drop(*cleaning.INVENTOR_PARTS)
 
     @cached_property
     def companies(self) -> DataFrame:
-        return self.store.read("companies")
+        return self._read("companies", "company_id")
 
     @cached_property
     def relationships(self) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from patentloom.errors import StorageError
+from patentloom.plans import catalog, report
 from patentloom.sources.folder import SourceFolder
 from patentloom.storage import files
 from patentloom.storage import store as store_module
@@ -14,6 +15,7 @@ from patentloom.storage.store import Store
 from patentloom.streaming.links import stream_link_load
 from patentloom.streaming.tables import add_counts, stored_partners
 from patentloom.warehouse import build, merges
+from patentloom.warehouse.lookups import patent_records
 from patentloom.warehouse.model import StoredWarehouse
 from patentloom.warehouse.upkeep import warehouse_compact
 from tests.checks import bag, rows_scanned
@@ -50,6 +52,66 @@ def test_a_small_batch_of_links_skips_the_corrections_of_other_patents(spark, si
     assert Counter(row["year"] for row in known.collect()) == {"2001": size}
 
 
+@pytest.fixture(scope="module")
+def corrected(spark) -> StoredWarehouse:
+    """A warehouse with one inventor and one owner per patent, in which every row of every table has been replaced."""
+
+    def tables(text: str) -> list[build.Table]:
+        rows = ids(spark, KEYS, f"'{text}' AS name", "'2000' AS year")
+        texts = ["name AS title", "'2000-01-01' AS filing_date", "year", "name AS abstract"]
+        return [
+            build.patents_table(rows.selectExpr("patent_id", *texts)),
+            build.inventors_table(rows.selectExpr("patent_id AS inventor_id", "name", "'US' AS country")),
+            build.companies_table(rows.selectExpr("patent_id AS company_id", "name")),
+            build.by_year_table("patent_inventor", rows.selectExpr("patent_id", "patent_id AS rel_id", "year")),
+            build.by_year_table("patent_assignee", rows.selectExpr("patent_id", "patent_id AS company_id", "year")),
+        ]
+
+    build.write_tables(store := Store(spark), tables("Old"))
+    with store.revise() as revision:
+        for table in tables("New"):
+            table.upsert(revision)
+        build.note_leading_patents(revision, revision.read("patents"))
+    return StoredWarehouse(store)
+
+
+@pytest.mark.parametrize("preview", [catalog.join_sample, report.report_join_sample])
+def test_a_preview_skips_the_corrections_of_later_patents(spark, corrected, computed, preview):
+    result = preview(spark, corrected)
+    scanned = sum(map(rows_scanned, [result, *computed]), Counter())
+    assert len(scanned) == 10 and max(scanned.values()) <= (SCANS - 1) * PAGE
+    assert bag(result) == bag((str(FIRST_ID + number), "New", "New", "New") for number in range(100))
+
+
+@pytest.mark.parametrize("size", [3, 1500])
+def test_a_lookup_skips_the_corrections_of_other_inventors_and_owners(spark, corrected, computed, size):
+    wanted = [str(FIRST_ID + number) for number in range(size)]
+    result = patent_records(spark, corrected, wanted)
+    scanned = sum(map(rows_scanned, [result, *computed]), Counter())
+    assert all(0 < scanned[f"{table}.changes"] <= (SCANS - 1) * PAGE for table in ("patents", "inventors", "companies"))
+    expected = [("New", [(one, "New", "US")], [(one, ["New"])]) for one in wanted]
+    assert bag(result.select("title", "inventors", "companies")) == bag(expected)
+
+
+@pytest.mark.parametrize("test", ["= '10000007'", "IN ('10000007', '0')", "BETWEEN '10000007' AND '100000075'"])
+def test_plain_sql_on_a_key_skips_the_corrections_of_other_keys(corrected, test):
+    result = corrected.sql(f"SELECT patent_id, title FROM patents WHERE patent_id {test}")
+    assert 0 < rows_scanned(result).total() <= SCANS * PAGE
+    assert bag(result) == bag([("10000007", "New")])
+
+
+@pytest.mark.parametrize("most_change_sets", [2, 32])
+def test_keys_with_nulls_are_replaced_like_others(spark, monkeypatch, most_change_sets):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", most_change_sets)
+    keys, store, latest = [("a", "b"), ("a", None), (None, "b"), (None, None)], Store(spark), {}
+    for step, touched in enumerate([keys, keys[:2], keys[1:3], keys[3:]]):
+        latest |= dict.fromkeys(touched, step)
+        rows = spark.createDataFrame([(*key, step) for key in touched], "one string, other string, step int")
+        with store.revise() as revision:
+            revision.upsert("pairs", rows, ["one", "other"])
+        assert bag(store.read("pairs")) == bag((*key, last) for key, last in latest.items())
+
+
 def test_compaction_keeps_the_rows_restores_the_layout_and_lets_merges_and_streams_go_on(spark, tmp_path, monkeypatch):
     warehouse_dir, revised = str(tmp_path / "warehouse"), datetime(2026, 2, 1)
     source_dir = write_tables(
