@@ -1,4 +1,5 @@
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -59,6 +60,35 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir, sam
     assert bag(queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")) == bag(expected)
 
 
+def test_the_query_equals_a_comparison_of_every_alignment(spark, sample_dir, sample_database, sample_texts):
+    listed = sample_database.sql("SELECT item_id, text FROM benchmark").fetchall()
+    items, places, expected = {item_id: plain_words(text) for item_id, text in listed}, defaultdict(list), []
+    for item_id, words in items.items():
+        for at, word in enumerate(words):
+            places[word].append((item_id, at))
+    for doc_id, text in sample_texts.items():
+        words, covered, leaked, short = plain_words(text), set(), set(), set()
+        alignments = Counter((item_id, at - own) for at, word in enumerate(words) for item_id, own in places[word])
+        for (item_id, shift), equal_words in alignments.items():
+            item = items[item_id]
+            length = min(len(item), 13)
+            needed = length - (2 if length == 13 else 1 if length >= 8 else 0)
+            if equal_words < needed:
+                continue
+            for start in range(max(shift, 0), min(len(words), len(item) + shift) - length + 1):
+                window = range(start, start + length)
+                if sum(words[at] == item[at - shift] for at in window) < needed:
+                    continue
+                if length < 8:
+                    short.add(tuple(item))
+                else:
+                    covered.update(window)
+                    leaked.add(item_id)
+        expected.append((doc_id, bool(leaked), min(leaked, default=None), len(covered), len(short)))
+    assert any(row[1] for row in expected)
+    assert bag(queries.benchmark_contamination(spark, sample_dir)) == bag(expected)
+
+
 def test_short_items_are_matched_whole_with_a_tolerance_by_length(spark, tmp_path):
     items = {length: " ".join(f"w{length}x{at}" for at in range(length)) for length in range(1, 15)}
     cases = [(length, changes, seed) for length in items for changes in range(min(length, 3) + 1) for seed in range(5)]
