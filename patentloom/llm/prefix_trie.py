@@ -1,8 +1,10 @@
 """The trie of conversation prefixes: what conversations share at their start, and what computing it once would save.
 
-Turns are rows of ``conv_id, turn, role, text``. No conversation is ever held whole and no group of them meets in one
-task. With ``span`` near the cube root of the number of turns, conversations are cut into bands of ``span`` turns, and
-a node with more than ``span`` members is a shard of its own. So a shard has at most ``span**2`` nodes, and at most
+Turns are rows of ``conv_id, turn, role, text``. Texts are hashed where they are read, and travel only to decide between
+turns of one conversation that have the same number. No long conversation and no group of them meets in one task.
+
+With ``span`` near the cube root of the number of turns, conversations are cut into bands of ``span`` turns, and a node
+with more than ``span`` members is a shard of its own. So a shard has at most ``span**2`` nodes, and at most
 ``2 * turns / span`` shards have others below them.
 """
 
@@ -21,58 +23,104 @@ from pyspark.sql import functions as F
 from patentloom.llm.arrays import run_offsets, to_lists
 from patentloom.llm.frames import Numbered, Stored, map_batches, map_rows
 from patentloom.llm.time_forward import QUEUE_CAPACITY, subtree_totals
-from patentloom.operators.joins import skew_join, spread
+from patentloom.operators.joins import broadcast_if_few, skew_join, spread
 
+# A conversation with more turns is sorted by many tasks.
+TURNS_PER_TASK = 1000
 _LEAST_SPAN = 64
 _HALVES = ("high", "low")
 
 
+def _filled(turns: DataFrame) -> DataFrame:
+    filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    return turns.select(F.col("conv_id").cast("long"), "turn", *filled).where(F.isnotnull("conv_id"))
+
+
+def _frequent(rows: DataFrame, column: str, above: int) -> DataFrame | None:
+    """The values of a column that occur more than ``above`` times, with their ``count``; None if there are none."""
+    found = Stored(rows.groupBy(column).count().where(F.col("count") > above))
+    if found.count:
+        return broadcast_if_few(found.rows, found.count)
+    found.release()
+    return None
+
+
+def _with_depths(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's ``depth``, its place from 1 within its conversation, and whether that ``ends`` with it."""
+    in_order = Window.partitionBy("conv_id").orderBy(*order)
+    places = {"depth": F.row_number().over(in_order).cast("long"), "ends": F.lead("conv_id").over(in_order).isNull()}
+    if (long_ones := _frequent(rows, "conv_id", TURNS_PER_TASK)) is None:
+        return rows.withColumns(places)
+    short, long = (skew_join(rows, long_ones, "conv_id", how) for how in ("left_anti", "left_semi"))
+    # The last key lets even the copies of a single row be spread over tasks.
+    numbered = Numbered(long.withColumn("origin", F.spark_partition_id()), "conv_id", *order, "origin").rows
+    spans = numbered.groupBy("conv_id").agg(F.min("position").alias("start"), F.max("position").alias("stop"))
+    placed = skew_join(numbered, spans, "conv_id").selectExpr(
+        *rows.columns, "position - start + 1 AS depth", "position = stop AS ends"
+    )
+    return short.withColumns(places).unionByName(placed)
+
+
 def ordered_turns(turns: DataFrame) -> DataFrame:
     """``conv_id, depth, role, text``, where ``depth`` numbers a conversation's turns from 1.
 
     They are ordered by ``turn``, null first, and then by role and text. A null role or text is empty, repeated rows
     are repeated turns, rows without a ``conv_id`` belong to no conversation, and other columns are ignored.
     """
-    filled = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *filled).where(F.isnotnull("conv_id"))
-    # The last key lets even the copies of a single row be spread over tasks.
-    rows = rows.withColumn("origin", F.spark_partition_id())
-    numbered = Numbered(rows, *rows.columns).rows
-    starts = numbered.groupBy("conv_id").agg(F.min("position").alias("start"))
-    return skew_join(numbered, starts, "conv_id").selectExpr("conv_id", "position - start + 1 AS depth", "role", "text")
+    return _with_depths(_filled(turns), "turn", "role", "text").select("conv_id", "depth", "role", "text")
+
+
+def _fingerprints(turns: DataFrame, size: Column) -> DataFrame:
+    """``conv_id, depth, ends, size`` of the :func:`ordered_turns`, and two halves of a hash of depth, role and text."""
+    rows, tie_break = _filled(turns).withColumn("slot", F.xxhash64("conv_id", "turn")), F.lit(0)
+    if (tied := _frequent(rows, "slot", 1)) is not None:
+        rows, tie_break = skew_join(rows, tied, "slot", "left"), F.when(F.isnotnull("count"), F.struct("role", "text"))
+    content = F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256)
+    hashed = rows.withColumns({"tie_break": tie_break, "size": size, "content": content}).selectExpr(
+        "conv_id",
+        "turn",
+        "tie_break",
+        "bigint(coalesce(size, 0)) AS size",
+        "xxhash64(left(content, 32)) AS high",
+        "xxhash64(right(content, 32)) AS low",
+    )
+    halves = (F.xxhash64("depth", half).alias(half) for half in _HALVES)
+    return _with_depths(hashed, "turn", "tie_break").select("conv_id", "depth", "ends", "size", *halves)
 
 
 def _name(high: Column, low: Column) -> Column:
     return F.struct(high.cast("long").alias("high"), low.cast("long").alias("low"))
 
 
-def _steps(ordered: DataFrame, span: int) -> Stored:
-    """``conv_id, depth, band, size, node, parent`` for every turn.
+def _steps(fingerprints: DataFrame, span: int) -> DataFrame:
+    """``conv_id, depth, band, ends, size, node, parent`` for every turn.
 
     A node's 128-bit name is the exclusive or of the hashes of its turns, each taken with its depth. That can be
     accumulated within every band apart, and then completed by the totals of the earlier bands.
     """
-    content = F.sha2(F.concat_ws(":", "depth", F.octet_length("role"), "role", "text"), 256)
-    hashed = ordered.select("conv_id", "depth", F.col("size").cast("long"), content.alias("content")).selectExpr(
-        "conv_id",
-        "depth",
-        f"(depth - 1) DIV {span} AS band",
-        "size",
-        "xxhash64(left(content, 32)) AS high",
-        "xxhash64(right(content, 32)) AS low",
-    )
-    with Stored(hashed) as turns:
-        bands = turns.rows.groupBy("conv_id", "band").agg(F.count("*").alias("turns"), *map(F.bit_xor, _HALVES))
-        earlier = Window.partitionBy("conv_id").orderBy("band")
-        carries = bands.toDF("conv_id", "band", "turns", *_HALVES).where(F.col("turns") == span)
-        carry = _name(*(F.bit_xor(half).over(earlier) for half in _HALVES)).alias("carry")
-        carries = carries.select("conv_id", (F.col("band") + 1).alias("band"), carry)
+    turns = fingerprints.withColumn("band", F.expr(f"(depth - 1) DIV {span}"))
+    bands = turns.groupBy("conv_id", "band").agg(F.count("*").alias("turns"), *map(F.bit_xor, _HALVES))
+    earlier = Window.partitionBy("conv_id").orderBy("band")
+    carries = bands.toDF("conv_id", "band", "turns", *_HALVES).where(F.col("turns") == span)
+    carry = _name(*(F.bit_xor(half).over(earlier) for half in _HALVES)).alias("carry")
+    carries = carries.select("conv_id", (F.col("band") + 1).alias("band"), carry)
 
-        in_band = Window.partitionBy("conv_id", "band").orderBy("depth")
-        node = [F.bit_xor(half).over(in_band).bitwiseXOR(F.zeroifnull(f"carry.{half}")) for half in _HALVES]
-        parent = [F.col(f"node.{half}").bitwiseXOR(F.col(half)) for half in _HALVES]
-        named = turns.rows.join(carries, ["conv_id", "band"], "left").withColumn("node", _name(*node))
-        return Stored(named.select("conv_id", "depth", "band", "size", "node", _name(*parent).alias("parent")))
+    in_band = Window.partitionBy("conv_id", "band").orderBy("depth")
+    node = [F.bit_xor(half).over(in_band).bitwiseXOR(F.zeroifnull(f"carry.{half}")) for half in _HALVES]
+    parent = [F.col(f"node.{half}").bitwiseXOR(F.col(half)) for half in _HALVES]
+    named = turns.join(carries, ["conv_id", "band"], "left").withColumn("node", _name(*node))
+    return named.select("conv_id", "depth", "band", "ends", "size", "node", _name(*parent).alias("parent"))
+
+
+def _at_root(fingerprints: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    """A step at the root for every conversation. Those without turns end there."""
+    members = fingerprints.where("depth = 1").selectExpr("conv_id", "false AS ends")
+    if conv_ids is not None:
+        listed = conv_ids.selectExpr("bigint(conv_id)", "true AS ends").dropna()
+        members = members.unionByName(listed).groupBy("conv_id").agg(F.min("ends").alias("ends"))
+    return members.selectExpr("*", "0L AS depth", "-1L AS band", "0L AS size").withColumn(
+        "node", _name(F.lit(0), F.lit(0))
+    )
 
 
 def _nodes(members: DataFrame, span: int) -> DataFrame:
@@ -115,17 +163,10 @@ class PrefixTrie:
         span: int | None = None,
         capacity: int = QUEUE_CAPACITY,
     ):
-        self.turns = ordered_turns(turns)
-        depths = self.turns.select("conv_id", "depth")
-        if conv_ids is not None:
-            depths = depths.unionByName(conv_ids.selectExpr("bigint(conv_id)", "0L AS depth").dropna())
-        with Stored(depths.groupBy("conv_id").agg(F.max("depth").alias("length")), turns=F.sum("length")) as lengths:
-            span = span or max(_LEAST_SPAN, round(math.cbrt(lengths.figures["turns"] or 0)))
-            sized = self.turns.withColumn("size", F.zeroifnull(F.octet_length("text") if size is None else size))
-            at_root = lengths.rows.selectExpr("conv_id", "0L AS depth", "-1L AS band", "0L AS size")
-            with _steps(sized, span) as steps:
-                rooted = steps.rows.unionByName(at_root.withColumn("node", _name(F.lit(0), F.lit(0))), True)
-                members = Stored(skew_join(rooted, lengths.rows, "conv_id").selectExpr("*", "depth = length AS ends"))
+        self._turns = turns
+        with Stored(_fingerprints(turns, F.octet_length("text") if size is None else size)) as hashed:
+            span = span or max(_LEAST_SPAN, round(math.cbrt(hashed.count)))
+            members = Stored(_steps(hashed.rows, span).unionByName(_at_root(hashed.rows, conv_ids), True))
         amounts = ["n_leaves", "saved_tokens", "n_nodes"]
         nodes = subtree_totals(_nodes(members.rows, span), amounts, capacity).rows
 
@@ -138,7 +179,7 @@ class PrefixTrie:
 
     def with_texts(self) -> DataFrame:
         """The nodes with the ``role`` and ``text`` of their last turn: the conversations with every prefix once."""
-        return self.nodes.join(self.turns, ["conv_id", "depth"], "left")
+        return self.nodes.join(ordered_turns(self._turns), ["conv_id", "depth"], "left")
 
 
 def _join_members(batch: pa.RecordBatch) -> tuple:

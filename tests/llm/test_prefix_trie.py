@@ -1,6 +1,7 @@
 """All chat turns in here are made up."""
 
 import heapq
+import re
 from random import Random
 
 import pytest
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from patentloom.llm import prefix_trie, queries
 from patentloom.llm.definitions import SHARED_PREFIXES_SQL
-from patentloom.llm.prefix_trie import PrefixTrie, with_ending_digests
+from patentloom.llm.prefix_trie import PrefixTrie, ordered_turns, with_ending_digests
 from patentloom.llm.spilling_queue import SpillingQueue
 from patentloom.llm.time_forward import subtree_totals
-from tests.checks import bag
+from tests.checks import bag, final_plan
 from tests.llm.conversations import SCHEMA, sequences, trie_rows
 from tests.llm.corpus import documents
 
@@ -71,12 +72,15 @@ def test_hot_openings_copies_and_a_long_chain_lie_in_small_shards(spark, setting
         return totals
 
     monkeypatch.setattr(prefix_trie, "subtree_totals", measured)
+    monkeypatch.setattr(prefix_trie, "TURNS_PER_TASK", 9)
     trie = PrefixTrie(documents(spark, dice.sample(rows, len(rows)), SCHEMA), span=span, capacity=2)
     assert bag(with_ending_digests(trie)) == bag(trie_rows(sequences(rows)))
     assert largest[0] <= span**2
 
 
-def test_odd_rows_have_defined_results(spark):
+@pytest.mark.parametrize("turns_per_task", [1, prefix_trie.TURNS_PER_TASK])
+def test_odd_rows_have_defined_results(spark, monkeypatch, turns_per_task):
+    monkeypatch.setattr(prefix_trie, "TURNS_PER_TASK", turns_per_task)
     rows = [
         *[(1, None, None, None), (1, 0, "b", "x"), (1, 0, "a", "y"), (1, 0, "a", "y"), (None, 0, "a", "lost")],
         *[(2, -5, "", ""), (2, 9, "a", "y"), (3, 0, "a:", "b"), (4, 0, "a", ":b")],
@@ -85,6 +89,25 @@ def test_odd_rows_have_defined_results(spark):
     assert bag(with_ending_digests(PrefixTrie(documents(spark, rows, SCHEMA)))) == bag(trie_rows(sequences(rows)))
 
 
+def test_tied_turns_are_ordered_by_their_texts_in_long_and_short_conversations(spark, monkeypatch):
+    monkeypatch.setattr(prefix_trie, "TURNS_PER_TASK", 5)
+    dice = Random(7)
+    rows = [(dice.randrange(60), dice.choice([None, 0, 1, 2]), *dice.choices([None, *"ab"], k=2)) for _ in range(300)]
+    turns, chats = documents(spark, rows, SCHEMA), sequences(rows)
+    numbered = [(conv_id, depth, *turn) for conv_id, chat in chats.items() for depth, turn in enumerate(chat, 1)]
+    assert bag(ordered_turns(turns)) == bag(numbered)
+    assert bag(with_ending_digests(PrefixTrie(turns))) == bag(trie_rows(chats))
+
+
+def test_texts_are_read_once_and_are_gone_before_the_first_shuffle(spark, tmp_path, computed, monkeypatch):
+    monkeypatch.setattr(prefix_trie.Stored, "release", lambda _: None)
+    rows = [(conv_id, turn, "user", f"turn {turn}") for conv_id in range(9) for turn in range(3)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(folder := str(tmp_path / "turns"))
+    PrefixTrie(spark.read.parquet(folder))
+    (plan,) = [plan for plan in map(final_plan, computed) if re.search(r"\btext#", plan)]
+    assert "Exchange" in plan and not re.search(r"\btext#", plan.rpartition("Exchange")[0])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert with_ending_digests(PrefixTrie(documents(spark, [], SCHEMA))).count() == 0
 
