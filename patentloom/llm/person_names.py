@@ -13,7 +13,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.frames import Stored, texts_of
+from patentloom.llm.frames import MAX_BROADCAST_KEYS, Stored, texts_of
+from patentloom.operators.joins import skew_join
 
 # Common given names by script and gender. They seed the lexicon and serve as surrogates.
 GIVEN_NAMES = {
@@ -190,11 +191,11 @@ def find_names(text: str, lexicon: Lexicon) -> list[NamePart]:
     return [NamePart(start, end, kinds[text[start:end].lower()]) for start, end in sorted(spans)]
 
 
-def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts with the least hashes."""
-    texts, lot = texts_of(docs).select("text").dropna(), F.xxhash64("text")
-    last = texts.select(lot.alias("lot")).distinct().orderBy("lot").limit(size).agg(F.max("lot")).first()[0]
-    return texts.where(lot <= F.lit(last)).distinct()
+def _each_once(texts: DataFrame, copied: Stored) -> DataFrame:
+    """Every distinct text. Only those whose ``text_hash`` is among the ``copied`` ones need to be compared."""
+    hashes = F.broadcast(copied.rows) if copied.count <= MAX_BROADCAST_KEYS else copied.rows
+    single, copies = (skew_join(texts, hashes, "text_hash", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.distinct())
 
 
 def _spelling(words: DataFrame, size: int) -> dict[str, float]:
@@ -209,8 +210,8 @@ def _spelling(words: DataFrame, size: int) -> dict[str, float]:
     return {row.trigram: math.log((row.names / names + floor) / (row.others / others + floor)) for row in rows}
 
 
-def fit_lexicon(docs: DataFrame, people: DataFrame | None = None, max_texts: int = 3000, size: int = 30_000) -> Lexicon:
-    """Learn ordinary words from at most ``max_texts`` distinct texts, picked by hash, and names from all ``people``.
+def fit_lexicon(docs: DataFrame, people: DataFrame | None = None, *, size: int = 30_000) -> Lexicon:
+    """Learn ordinary words from all whole texts, of which copies count once, and names from all ``people``.
 
     ``people`` has two columns, the given names and the surname. An ordinary word is one that a text writes in lower
     case and on its own, not in an address. The ``size`` most frequent of each kind are kept, and as many trigrams,
@@ -218,11 +219,13 @@ def fit_lexicon(docs: DataFrame, people: DataFrame | None = None, max_texts: int
     """
     standing_alone = F.lit(r"(?<!\S)\p{Ll}[\p{Ll}\p{M}]{1,40}+(?=[.,;:!?]?(?!\S))")
     ordinary = F.regexp_extract_all("text", standing_alone, 0)
-    uses = _sample(docs, max_texts).select(F.explode(ordinary), F.lit("ordinary"))
+    texts = texts_of(docs).select("text", F.xxhash64("text").alias("text_hash")).dropna()
+    copied = Stored(texts.groupBy("text_hash").count().where("count > 1").select("text_hash"))
+    uses = _each_once(texts, copied).select(F.explode(ordinary), F.lit("ordinary"))
     for role, column in zip(("given", "surnames"), people.columns, strict=True) if people is not None else ():
         name_words = F.regexp_extract_all(F.lower(people[column]), F.lit(r"[\p{L}\p{M}]{2,40}"), 0)
         uses = uses.union(people.select(F.explode(name_words), F.lit(role)))
-    with Stored(uses.toDF("word", "role").groupBy("word", "role").count()) as words:
+    with copied, Stored(uses.toDF("word", "role").groupBy("word", "role").count()) as words:
         learned = {"spelling": _spelling(words.rows, size)}
         for role in ("given", "surnames", "ordinary"):
             frequent = words.rows.where(F.col("role") == role).orderBy(F.desc("count"), "word").select("word")
