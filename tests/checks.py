@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -81,3 +82,29 @@ def rows_scanned(result: DataFrame) -> Counter:
             folder = scan.relation().location().rootPaths().head().getName()
             counts[folder] += scan.metrics().apply("numOutputRows").value()
     return counts
+
+
+class Shuffle(NamedTuple):
+    """One shuffle that has run; its ``size`` is in bytes before compression."""
+
+    columns: set[str]
+    rows: int
+    size: int
+
+
+def _shuffles(plan) -> Iterator[Shuffle]:
+    found = plan.collectLeaves()
+    for leaf in map(found.apply, range(found.size())):
+        if leaf.nodeName() == "AdaptiveSparkPlan":
+            yield from _shuffles(leaf.executedPlan())
+        elif leaf.nodeName().endswith("QueryStage"):
+            if (stage := leaf.plan()).nodeName() == "Exchange":
+                figures = (stage.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize"))
+                yield Shuffle(set(stage.schema().fieldNames()), *figures)
+            yield from _shuffles(stage)
+
+
+def shuffles(result: DataFrame) -> list[Shuffle]:
+    """Run a query, and list its shuffles."""
+    result.collect()
+    return list(_shuffles(result._jdf.queryExecution().executedPlan()))

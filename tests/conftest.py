@@ -7,6 +7,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from patentloom.session import build_session, run_together
 from patentloom.storage.scratch import Snapshot, scratch_scope
+from patentloom.storage.store import Revision
+from tests.checks import Shuffle, shuffles
 from tests.inputs import awkward_tables, write_tables
 
 
@@ -100,3 +102,22 @@ def computed(monkeypatch) -> list[DataFrame]:
     monkeypatch.setattr(Snapshot, "__init__", storing)
     monkeypatch.setattr(DataFrame, "toArrow", fetching)
     return seen
+
+
+@pytest.fixture
+def shuffled(monkeypatch, settings) -> list[Shuffle]:
+    """The shuffles behind all that jobs store during the test, with no table counting as small."""
+    seen, store, write = [], Snapshot.__init__, Revision._write
+
+    def storing(snapshot, rows, *arguments, **figures):
+        seen.extend(shuffles(rows.select("*")))
+        store(snapshot, rows, *arguments, **figures)
+
+    def writing(revision, name, rows, *arguments):
+        seen.extend(shuffles(rows.select("*")))
+        return write(revision, name, rows, *arguments)
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Snapshot, "__init__", storing)
+    monkeypatch.setattr(Revision, "_write", writing)
+    return seen
