@@ -8,8 +8,8 @@ from patentloom.operators.joins import fanout_join, skew_join
 from patentloom.storage.scratch import materialize
 
 
-def _node(*columns: str) -> Column:
-    return F.to_json(F.struct(*columns))
+def _node(group: str) -> Column:
+    return F.to_json(F.struct(F.col("member").alias("m"), F.col(group).alias("g")))
 
 
 def split_members(memberships: DataFrame, shared: DataFrame) -> DataFrame:
@@ -19,18 +19,20 @@ def split_members(memberships: DataFrame, shared: DataFrame) -> DataFrame:
     of common companions, none of them shared, leads from one to the other. Any other member is one person. A person
     is named after their smallest group, and ``size`` is their number of groups.
     """
-    marked = skew_join(memberships, shared.select("member", F.lit(True).alias("is_shared")), "member", "left")
-    marked = materialize(marked.fillna(False, "is_shared"))
-    doubtful, plain = marked.where("is_shared"), marked.where("NOT is_shared")
+    shared = materialize(shared.select("member"))
+    doubtful = materialize(skew_join(memberships, shared, "member", "left_semi"))
+    plain = skew_join(memberships, shared, "member", "left_anti")
 
-    # Each shared member gets its own copy of its companions, so the graphs of two never touch.
+    # The groups in which a shared member meets one companion are tied to the first of them.
     companions = plain.select("group", F.col("member").alias("companion"))
-    met = fanout_join(companions, doubtful, "group", "inner", like=companions)
-    appearance = _node("member", "group")
-    roots = representatives(met.select(appearance, _node("member", "companion")))
-
-    linked = skew_join(doubtful.withColumn("node", appearance), roots, "node", "left")
-    split = linked.select(*marked.columns, F.coalesce("root", "node").alias("label"))
-    labelled = materialize(split).unionByName(plain.withColumn("label", _node("member")))
-    named = name_by_smallest(labelled, "group", "label")
+    met = materialize(fanout_join(companions, doubtful, "group", "inner", like=companions))
+    firsts = met.groupBy("member", "companion").agg(F.min("group").alias("first"), F.count("*").alias("meetings"))
+    ties = skew_join(met, firsts.where("meetings > 1"), ["member", "companion"]).where("group != first")
+    roots = representatives(ties.select(_node("group"), _node("first")))
+
+    linked = skew_join(doubtful.withColumn("node", _node("group")), roots, "node", "left")
+    labelled = materialize(linked.select("member", "group", F.coalesce("root", "node").alias("label")))
+    split = name_by_smallest(labelled, "group", "label").withColumn("is_shared", F.lit(True))
+    careers = plain.groupBy("member").agg(F.min("group").alias("component"), F.count("*").alias("size"))
+    named = split.unionByName(skew_join(plain, careers, "member").withColumn("is_shared", F.lit(False)))
     return named.select("member", "group", "is_shared", F.col("component").alias("person"), "size")
