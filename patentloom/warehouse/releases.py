@@ -1,25 +1,30 @@
 """Bringing a stored warehouse up to a new full release of the dumps, with a log of every row that goes or comes.
 
-A release says nothing about what changed: inventors are merged anew and companies get other ids. So it is cleaned as
-for a build and compared with what is stored, and only the rows of the ids that differ are written.
+A release says nothing about what changed: inventors are merged anew and companies get other ids. So sums of checksums
+per id first tell which ids may differ from what is stored. Their rows are cleaned as for a build and compared whole,
+and only the rows of the ids that do differ are written.
 """
 
 import logging
+from collections.abc import Callable
 from contextlib import ExitStack, closing
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.errors import StorageError
 from patentloom.operators.joins import skew_join, union_all
+from patentloom.placeholders import NO_ABSTRACT
 from patentloom.session import run_together
+from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
-from patentloom.storage.scratch import Snapshot
+from patentloom.storage.scratch import Snapshot, materialize
 from patentloom.storage.store import Revision, Store
 from patentloom.warehouse import build, keys
-from patentloom.warehouse.model import open_stored
+from patentloom.warehouse.cleaning import attach_abstracts, with_years
+from patentloom.warehouse.model import DerivedWarehouse, open_stored
 from patentloom.warehouse.schema import declared
 
 log = logging.getLogger(__name__)
@@ -29,43 +34,77 @@ _LOG_SCHEMA = (
     "version long, table_name string, row_id string, row map<string, string>, removed_rows long, added_rows long, "
     "dangling boolean"
 )
-# Long texts are compared by checksum, which keeps them out of the shuffle.
-_LONG_TEXTS = ("title", "abstract")
+# A row's checksum is this many 32-bit words of its SHA-256. They add up without overflow for 2**31 rows of one id.
+_CHECKSUM_WORDS = 4
 # A table with more changed ids than this share of its rows is written anew, as readers would pay for the change set.
 REWRITE_ABOVE = 0.25
 
 
-def _differences(stored: DataFrame, due: DataFrame) -> DataFrame:
-    """The distinct rows that the two hold unequally often, with the ``gain`` in copies."""
-    signed = stored.withColumn("gain", F.lit(-1)).unionByName(due.withColumn("gain", F.lit(1)))
-    return signed.groupBy(*due.columns).agg(F.sum("gain").alias("gain")).where("gain != 0")
+def _kept(cleanups: ExitStack, rows: DataFrame) -> Snapshot:
+    """A counted snapshot that lasts as long as the update."""
+    snapshot = Snapshot(rows, count=F.count("*"))
+    cleanups.callback(snapshot.release)
+    return snapshot
+
+
+def _signed(stored: DataFrame, due: DataFrame) -> DataFrame:
+    return stored.withColumn("gain", F.lit(-1)).unionByName(due.withColumn("gain", F.lit(1)), allowMissingColumns=True)
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    """The distinct rows whose ``gain`` in copies does not add up to 0."""
+    return signed.groupBy(*signed.drop("gain").columns).agg(F.sum("gain").alias("gain")).where("gain != 0")
+
+
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the ids, null included."""
+    return rows.join(ids.toDF("wanted_id"), F.col(ids.columns[0]).eqNullSafe(F.col("wanted_id")), "left_semi")
+
+
+def _checksum(*columns: str) -> Column:
+    """Of the columns' names and values. Values count as bytes, so that texts which are not valid UTF-8 stay apart."""
+    parts = (part.cast("string").cast("binary") for name in columns for part in (F.lit(name), F.col(name)))
+    return F.sha2(F.to_json(F.array(*parts)), 256).alias("checksum")
+
+
+def _unbalanced() -> Column:
+    """Over signed rows with a ``checksum``: whether the stored and the due ones differ."""
+    words = (F.conv(F.substring("checksum", 8 * word + 1, 8), 16, 10).cast("long") for word in range(_CHECKSUM_WORDS))
+    return F.greatest(*(F.sum(F.col("gain") * word) != 0 for word in words)).alias("unbalanced")
+
+
+def _unequal_ids(stored: DataFrame, due: DataFrame, key: str) -> DataFrame:
+    return _signed(stored, due).groupBy(key).agg(_unbalanced()).where("unbalanced").select(key)
 
 
 class _Change:
     """How one stored table differs from the release."""
 
-    def __init__(self, store: Store, table: build.Table, cleanups: ExitStack):
-        (self._id,), self.name = table.key, table.name
-        self._stored, due = store.read(table.name), Snapshot(table.rows, rows_due=F.count("*"))
-        cleanups.callback(due.release)
-        compared = [F.sha2(name, 256).alias(name) if name in _LONG_TEXTS else name for name in due.rows.columns]
-        differing = _differences(self._stored.select(*compared), due.rows.select(*compared))
-        self._ids = Snapshot(differing.select(self._id).distinct(), count=F.count("*"))
-        cleanups.callback(self._ids.release)
+    def __init__(
+        self,
+        store: Store,
+        table: build.Table,
+        size: int,
+        suspects: DataFrame,
+        rows_of: Callable[[DataFrame], DataFrame],
+        cleanups: ExitStack,
+    ):
+        """Of the release's ``table`` of about ``size`` rows, only the ``rows_of`` the ``suspects`` may differ."""
+        (self._id,), self.name, self._table = table.key, table.name, table
+        self._stored, suspects = store.read(table.name), _kept(cleanups, suspects).rows
+        self._due = _kept(cleanups, rows_of(suspects)).rows
+        signed = _signed(_among(self._stored.select(*self._due.columns), suspects), self._due)
+        self._differences = _kept(cleanups, _net(signed)).rows
+        self._ids = _kept(cleanups, self._differences.select(self._id).distinct())
         self.count = self._ids.figures["count"]
-        self._is_large = self.count > REWRITE_ABOVE * due.figures["rows_due"]
-        self._table = replace(table, rows=due.rows)
-
-    def _affected(self, rows: DataFrame) -> DataFrame:
-        ids = self._ids.rows.toDF("changed_id")
-        return rows.join(ids, rows[self._id].eqNullSafe(ids["changed_id"]), "left_semi")
+        self._is_large = self.count > REWRITE_ABOVE * size
 
     def apply(self, revision: Revision) -> None:
         """Make the stored table, and its export if it has one, equal to the release."""
         if self._is_large:
             self._table.write(revision)
         else:
-            rows = self._affected(self._table.rows).unionByName(self._stored.limit(0), allowMissingColumns=True)
+            rows = _among(self._due, self._ids.rows).unionByName(self._stored.limit(0), allowMissingColumns=True)
             replace(self._table, rows=rows).upsert(revision, self._ids.rows)
         if build.EXPORTS.get(self.name) in revision.paths():
             build.write_export(revision, self.name)
@@ -73,9 +112,7 @@ class _Change:
     def entries(self, revision: Revision, cleanups: ExitStack) -> DataFrame:
         """The log of this change. Its added rows are checked against the other tables as the revision has them."""
         columns = declared(revision)[self.name].columns
-        sides = (self._affected(rows).select(*columns) for rows in (self._stored, self._table.rows))
-        changed = Snapshot(_differences(*sides))
-        cleanups.callback(changed.release)
+        changed = _kept(cleanups, _net(self._differences.select(*columns, "gain")))
         checked = changed.rows.withColumn("dangling", F.lit(False))
         for column, missing in keys.dangling(revision, self.name, changed.rows.where("gain > 0")).items():
             joined = skew_join(checked, missing.withColumnRenamed("missing_id", column), column, "left")
@@ -91,6 +128,45 @@ class _Change:
         )
 
 
+def _patents_change(store: Store, derived: DerivedWarehouse, cleanups: ExitStack) -> _Change:
+    """Headers and abstracts are summed up apart, so that the texts of unchanged patents are never shuffled."""
+    headers, abstracts = derived.patent_headers, derived.sources.read(layouts.ABSTRACTS).dropna(subset="patent_id")
+    header, abstract = _checksum(*headers.columns), _checksum("abstract")
+    both = F.explode(F.array(header, F.when(F.col("abstract") != NO_ABSTRACT, abstract))).alias("checksum")
+    due = headers.select("patent_id", header).union(abstracts.select("patent_id", abstract))
+    suspects = _unequal_ids(store.read("patents").select("patent_id", both), due, "patent_id")
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return attach_abstracts(_among(headers, ids), _among(abstracts, ids))
+
+    return _Change(store, build.patents_table(derived.patents), headers.count(), suspects, rows_of, cleanups)
+
+
+def _links_change(store: Store, name: str, mentions: DataFrame, headers: DataFrame, cleanups: ExitStack) -> _Change:
+    """A patent's links differ only if its mentions do, or if the patent has gone or moved to another year."""
+    checksum, year = _checksum(*mentions.columns), F.coalesce("year", F.lit(""))
+    stored = store.read(name).select("patent_id", checksum, year.alias("year"))
+    by_patent = _signed(stored, mentions.select("patent_id", checksum)).groupBy("patent_id")
+    sums = by_patent.agg(_unbalanced(), F.min("year").alias("earliest"), F.max("year").alias("latest"))
+    dated = sums.join(headers.select("patent_id", year.alias("year")), "patent_id", "left")
+    moved = "earliest IS NOT NULL AND NOT (earliest <=> year AND latest <=> year)"
+    suspects = dated.where(f"unbalanced AND year IS NOT NULL OR {moved}").select("patent_id")
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return with_years(_among(mentions, ids), _among(headers, ids))
+
+    table = build.by_year_table(name, with_years(mentions, headers))
+    return _Change(store, table, mentions.count(), suspects, rows_of, cleanups)
+
+
+def _dimension_change(store: Store, table: build.Table, cleanups: ExitStack) -> _Change:
+    """Inventors and companies follow from many mentions each, and are cleaned whole before they are compared."""
+    (key,), due = table.key, _kept(cleanups, table.rows)
+    sides = (rows.select(key, _checksum(*due.rows.columns)) for rows in (store.read(table.name), due.rows))
+    table, suspects = replace(table, rows=due.rows), _unequal_ids(*sides, key)
+    return _Change(store, table, due.figures["count"], suspects, partial(_among, due.rows), cleanups)
+
+
 def apply_release(store: Store, sources: SourceFolder) -> DataFrame:
     """Make the five stored tables what a build from ``sources`` would give, and return what that adds to the log.
 
@@ -102,13 +178,15 @@ def apply_release(store: Store, sources: SourceFolder) -> DataFrame:
     with closing(sources), ExitStack() as cleanups:
         derived = build.open_sources(sources)
         build.require_unique_patents(derived.patent_headers)
-        tables = [
-            build.patents_table(derived.patents),
-            build.inventors_table(derived.inventors_with_parts),
-            build.companies_table(derived.companies),
-            *build.link_tables(derived, derived.patent_headers),
-        ]
-        compared = run_together(spark, *(partial(_Change, store, table, cleanups) for table in tables))
+        headers, inventors = derived.patent_headers, derived.inventor_mentions.toDF("patent_id", "rel_id")
+        compared = run_together(
+            spark,
+            partial(_patents_change, store, derived, cleanups),
+            partial(_dimension_change, store, build.inventors_table(derived.inventors_with_parts), cleanups),
+            partial(_dimension_change, store, build.companies_table(derived.companies), cleanups),
+            partial(_links_change, store, "patent_inventor", inventors, headers, cleanups),
+            partial(_links_change, store, "patent_assignee", derived.company_mentions, headers, cleanups),
+        )
         if not (changes := [change for change in compared if change.count]):
             return spark.createDataFrame([], _LOG_SCHEMA)
         with store.revise() as revision:
@@ -134,7 +212,8 @@ def summarise_changes(store: Store, entries: DataFrame) -> DataFrame:
         for name, relation in declared(store).items()
         if not relation.view
     )
-    same = F.expr("table_name = table AND row_id <=> id")
+    # With their size known, a few changed ids spare the stored ones the shuffle.
+    per_id, same = materialize(per_id), F.expr("table_name = table AND row_id <=> id")
     stored = ids.join(per_id, same, "left_semi").groupBy("table", "id").count()
     stored_rows = F.zeroifnull("count").alias("stored_rows")
     return per_id.join(stored, same, "left").select(*per_id.columns[:-1], stored_rows, "dangling_rows")

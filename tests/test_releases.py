@@ -1,3 +1,5 @@
+from random import Random
+
 import pytest
 
 from patentloom.errors import RepeatedKeyError
@@ -84,3 +86,20 @@ def test_any_release_after_corrections_gives_a_fresh_build(spark, awkward_dir, t
     assert_as_defined(read_delimited(spark, store.path("clean_patents")), mixed, "clean_patents")
     assert bag(dashboard_frame(spark, warehouse_dir, (2020, 2020))) == bag(dashboard_frame(spark, mixed, (2020, 2020)))
     assert ("v00000001-" in store.paths()["patents"]) == bool(rewrite_above)
+
+
+def test_the_texts_of_unchanged_patents_are_not_shuffled(spark, tmp_path, request, settings):
+    random, warehouse_dir = Random(0), str(tmp_path / "warehouse")
+    # Made-up titles and abstracts that do not compress.
+    patents = [(str(number), "2020-01-01", random.randbytes(500).hex()) for number in range(200)]
+    abstracts = [(str(number), random.randbytes(2500).hex()) for number in range(200)]
+    earlier = write_tables(tmp_path / "earlier", raw_patents=patents, raw_abstracts=abstracts)
+    later = write_tables(tmp_path / "later", raw_patents=patents, raw_abstracts=[("0", "New"), *abstracts[2:]])
+    warehouse_build(spark, earlier, warehouse_dir)
+    shuffled = request.getfixturevalue("shuffled")
+    settings({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+
+    changes = release_update(spark, later, warehouse_dir)
+
+    assert bag(changes) == bag([("patents", "0", 1, 1, 1, 0), ("patents", "1", 1, 1, 1, 0)])
+    assert sum(one.size for one in shuffled) < 200 * 5000 / 4
