@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import broadcast_if_few, skew_join, union_all
+from patentloom.operators.joins import broadcast_if_few, skew_join, spread, union_all
 from patentloom.operators.sets import union_sizes
 from patentloom.storage.scratch import Snapshot, materialize
 
 LARGEST_TEAM = 128
+HUB_TIES = 1000
 
 
 class Network:
@@ -18,7 +19,8 @@ class Network:
 
     ``nodes`` has each ``member`` with its ``node`` number and its numbers of ``groups`` and ``ties``. ``totals`` has
     the numbers of ``members``, of those that are ``tied``, of all ``ties`` and of the ``most_ties`` of any member.
-    ``memberships`` has each ``group`` and ``member`` with the group's ``size``.
+    ``memberships`` has each ``group`` and ``member`` with the group's ``size``, and ``edges`` each ``node`` and
+    ``neighbour`` with the ``weight`` of the teams that they share.
     """
 
     def __init__(self, memberships: DataFrame, group: str, member: str, largest_team: int = LARGEST_TEAM):
@@ -44,14 +46,18 @@ class Network:
         self.nodes, self.totals = nodes.rows, nodes.figures
 
         numbered = skew_join(self.memberships, self.nodes.select("member", "node"), "member")
-        self._edges = materialize(_edges(numbered.where(~is_crowd & (F.col("size") > 1))))
+        self.edges = materialize(_edges(numbered.where(~is_crowd & (F.col("size") > 1))))
         self._crowds = None
         if self.totals["in_crowds"]:
             self._crowds = Snapshot(numbered.where(is_crowd), crowds=F.round(F.sum(1 / F.col("size"))))
 
     def send(self, amounts: DataFrame) -> DataFrame:
         """Send each ``node``'s ``amount`` along all its ties. The rows returned add up to what each node receives."""
-        received = skew_join(self._edges, amounts, "node").selectExpr("neighbour AS node", "amount * weight AS amount")
+        return self.deliver(skew_join(self.edges, amounts, "node"), amounts)
+
+    def deliver(self, loaded: DataFrame, amounts: DataFrame) -> DataFrame:
+        """:meth:`send`, given the edges ``loaded`` with the ``amount`` of their node."""
+        received = loaded.selectExpr("neighbour AS node", "amount * weight AS amount")
         if self._crowds is None:
             return received
         crowds = self._crowds.rows.select("group", "node")
@@ -62,7 +68,7 @@ class Network:
 
     def neighbour_counts(self) -> DataFrame:
         """``member, neighbours``: with how many others each member shares a group."""
-        counted = self.nodes.join(self._edges.groupBy("node").agg(F.count("*").alias("neighbours")), "node", "left")
+        counted = self.nodes.join(self.edges.groupBy("node").agg(F.count("*").alias("neighbours")), "node", "left")
         if self._crowds is not None:
             crowded = skew_join(self.memberships, self.nodes.where("in_crowd"), "member", "left_semi")
             circles = union_sizes(
@@ -74,6 +80,46 @@ class Network:
         return counted.select("member", "neighbours").fillna(0)
 
 
+class Routes:
+    """A network's edges, partitioned once and cached, for passes in which every node sends. Only amounts move then.
+
+    A node's edges are filed at its ``home``, the least node among itself and its neighbours. Colleagues mostly share
+    it, so what they send each other is added up before it is shuffled. A *hub*, a node with more than ``hub_ties``
+    ties, neither has nor is a home, which bounds the size of each. ``nodes`` has ``node, ties, home``.
+    """
+
+    def __init__(self, network: Network, hub_ties: int = HUB_TIES):
+        self._network, is_hub = network, F.col("ties") > hub_ties
+        self._hubs = Snapshot(network.nodes.where(is_hub).select("node"), count=F.count("*"))
+        hubs = broadcast_if_few(self._hubs.rows, self._hubs.figures["count"])
+        self._from_hubs = Snapshot(skew_join(network.edges, hubs, "node", "left_semi"))
+        ordinary = skew_join(network.edges, hubs, "node", "left_anti")
+
+        nearest = ordinary.groupBy("neighbour").agg(F.min("node")).toDF("node", "nearest")
+        home = F.when(~is_hub, F.least("node", "nearest")).alias("home")
+        self.nodes = materialize(network.nodes.join(nearest, "node", "left").select("node", "ties", home))
+        filed = spread(ordinary.join(self.nodes.drop("ties"), "node"), "home")
+        self._filed = filed.sortWithinPartitions("home", "node").persist()
+        # Spark relies on the partitioning of a cache only once that is filled.
+        self._filed.count()
+
+    def send(self, amounts: DataFrame) -> DataFrame:
+        """:meth:`Network.send` for one row of ``node, home, amount`` per node with ties."""
+        at_home = F.map_from_entries(F.collect_list(F.struct("node", "amount"))).alias("amounts")
+        homes = amounts.where("home IS NOT NULL").groupBy("home").agg(at_home)
+        loaded = self._filed.join(homes.hint("merge"), "home").withColumn("amount", F.expr("amounts[node]"))
+        if count := self._hubs.figures["count"]:
+            from_hubs = skew_join(self._from_hubs.rows, broadcast_if_few(amounts.where("home IS NULL"), count), "node")
+            loaded = loaded.drop("amounts").unionByName(from_hubs)
+        return self._network.deliver(loaded, amounts)
+
+    def close(self) -> None:
+        """Give back the cache and the edges of the hubs."""
+        self._filed.unpersist()
+        self._hubs.release()
+        self._from_hubs.release()
+
+
 def _edges(team_members: DataFrame) -> DataFrame:
     teams = team_members.groupBy("group").agg(F.collect_list("node").alias("team"))
     return (

@@ -9,11 +9,12 @@ That takes less than half the passes of plain iteration.
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.network import Network
+from patentloom.operators.network import Network, Routes
 from patentloom.storage.scratch import Snapshot
 
 DAMPING = 0.85
@@ -27,14 +28,14 @@ def _extrapolation_factors(damping: float) -> Iterator[float]:
         yield factor
 
 
-def _iterate(network: Network, state: DataFrame, damping: float) -> DataFrame:
-    """Add to ``node, ties, mass, earlier`` the mass that one plain step gives, as ``stepped``."""
-    amounts = state.where("ties > 0").selectExpr("node", "mass / ties AS amount")
+def _iterate(routes: Routes, state: DataFrame, damping: float) -> DataFrame:
+    """Add to ``node, ties, home, mass, earlier`` the mass that one plain step gives, as ``stepped``."""
+    amounts = state.where("ties > 0").selectExpr("node", "home", "mass / ties AS amount")
     stepped = 1 + damping * F.coalesce(F.sum("amount"), F.lit(0.0))
     return (
-        state.unionByName(network.send(amounts), allowMissingColumns=True)
+        state.unionByName(routes.send(amounts), allowMissingColumns=True)
         .groupBy("node")
-        .agg(*(F.max(name).alias(name) for name in ("ties", "mass", "earlier")), stepped.alias("stepped"))
+        .agg(*(F.max(name).alias(name) for name in ("ties", "home", "mass", "earlier")), stepped.alias("stepped"))
     )
 
 
@@ -58,24 +59,23 @@ def page_rank(network: Network, damping: float = DAMPING, tolerance: float = 0.0
     # Starting from the right total, spread by ties, every later state has that total too.
     passed_on = totals["tied"] * damping / (1 - damping)
     per_tie = passed_on / totals["ties"]
-    state = network.nodes.withColumns({"mass": 1 + per_tie * F.col("ties"), "earlier": F.lit(0.0)})
     least_per_tie = per_tie + 1 / totals["most_ties"]
 
-    previous = None
-    for factor in _extrapolation_factors(damping):
-        advanced = _iterate(network, state, damping).withColumns(
-            {
-                "error": _error_bound(damping, least_per_tie),
-                "mass": F.col("earlier") + factor * (F.col("stepped") - F.col("earlier")),
-                "earlier": F.col("mass"),
-            }
-        )
-        current = Snapshot(advanced, error=F.max("error"), least_per_tie=F.min(F.try_divide("mass", "ties")))
-        if previous:
-            previous.release()
-        if current.figures["error"] <= tolerance / (1 + tolerance):
-            break
-        state, previous, least_per_tie = current.rows, current, max(current.figures["least_per_tie"], 0.0)
+    with closing(Routes(network)) as routes:
+        state, previous = routes.nodes.withColumns({"mass": 1 + per_tie * F.col("ties"), "earlier": F.lit(0.0)}), None
+        for factor in _extrapolation_factors(damping):
+            advanced = F.col("earlier") + factor * (F.col("stepped") - F.col("earlier"))
+            current = Snapshot(
+                _iterate(routes, state, damping),
+                error=F.max(_error_bound(damping, least_per_tie)),
+                least_per_tie=F.min(F.try_divide(advanced, F.col("ties"))),
+            )
+            if previous:
+                previous.release()
+            if current.figures["error"] <= tolerance / (1 + tolerance):
+                break
+            state = current.rows.withColumns({"mass": advanced, "earlier": F.col("mass")})
+            previous, least_per_tie = current, max(current.figures["least_per_tie"], 0.0)
 
     score = F.col("stepped") / (totals["members"] + passed_on)
     return current.rows.select("node", score.alias("score")).join(network.nodes, "node").select("member", "score")
