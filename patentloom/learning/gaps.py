@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.names import reduced_name
 from patentloom.operators.joins import fanout_join, skew_join, union_all
+from patentloom.operators.network import LARGEST_TEAM
 from patentloom.operators.voting import clue, list_clues, predict, train
 from patentloom.placeholders import UNKNOWN
 from patentloom.session import run_together
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
-from patentloom.storage.scratch import materialize
+from patentloom.storage.scratch import Snapshot, materialize
 from patentloom.warehouse.cleaning import MENTION_KEY, identified
 from patentloom.warehouse.model import Location, Warehouse, open_warehouse
 
@@ -28,12 +29,26 @@ _HELD_OUT_INVENTOR_ENDINGS = "012"
 _TEAM_WEIGHT = 12
 
 
+def _ends_in(id_column: str, endings: str) -> Column:
+    return F.substring(id_column, -1, 1).isin(*endings)
+
+
 def _hold_out(items: DataFrame, id_column: str, endings: str) -> DataFrame:
     """Mark labelled items as ``held_out`` by the end of their id, and remove their ``label``."""
-    chosen = F.col("label").isNotNull() & F.substring(id_column, -1, 1).isin(*endings)
+    chosen = F.col("label").isNotNull() & _ends_in(id_column, endings)
     return items.withColumn("held_out", chosen).withColumn("label", F.when(~F.col("held_out"), F.col("label")))
 
 
+def _with_labels(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """The rows of all mentions with their mention's ``label``. Only mentions of several rows have to be grouped."""
+    rows = rows.dropna(subset=key)
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
+    ids = skew_join(rows.select(*key, id_column), repeated, key, "left_semi").distinct()
+    disputed = ids.groupBy(*key).agg(F.min(id_column).alias("label"), F.count("*").alias("ids")).where("ids > 1")
+    labelled = skew_join(rows, materialize(disputed.drop("ids")), key, "left")
+    return labelled.withColumn("label", F.coalesce("label", id_column)).drop(id_column)
+
+
 def _labelled_mentions(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     return rows.dropna(subset=key).groupBy(*key).agg(F.min(id_column).alias("label"))
 
@@ -51,16 +66,26 @@ def _countries(warehouse: Warehouse) -> DataFrame:
     return warehouse.inventors.dropna(subset="inventor_id").select("inventor_id", "name", label)
 
 
-def _resolve(rows: DataFrame, key: Sequence[str], clues: Sequence[Column], *more: Callable) -> DataFrame:
+def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a number as ``label``, which is cheap to send along with every clue, and each ``id, label``.
+
+    The numbers keep the order of the ids, so ties are decided as between those.
+    """
+    ids = rows.selectExpr("label AS id").dropna().distinct().orderBy("id")
+    ids = materialize(ids.withColumn("label", F.monotonically_increasing_id()))
+    known = skew_join(rows.withColumnRenamed("label", "id"), ids, "id").drop("id")
+    return materialize(known.unionByName(rows.where(F.isnull("label")).drop("label"), allowMissingColumns=True)), ids
+
+
+def _resolve(rows: DataFrame, ids: DataFrame, key: Sequence[str], clues: list[Column], *more: Callable) -> DataFrame:
     """Predict the id of every mention without a label from the clues of all its rows, and any that ``more`` list."""
-    rows = materialize(rows)
     shown = union_all([list_clues(rows, key, F.array(*clues)), *(lister(rows) for lister in more)])
+    predictions = skew_join(predict(shown, train(shown), key), ids.toDF("predicted_id", "predicted"), "predicted")
     return (
         rows.where(F.isnull("label"))
         .select(*key, "held_out")
         .distinct()
-        .join(predict(shown, train(shown), key), list(key), "left")
-        .withColumnRenamed("predicted", "predicted_id")
+        .join(predictions.select(*key, "predicted_id", "confidence"), list(key), "left")
         .fillna(0.0, "confidence")
     )
 
@@ -76,7 +101,10 @@ def resolve_unknown_assignees(spark: SparkSession, source_dir: str) -> DataFrame
     mentions = _hold_out(_assignee_ids(sources), "patent_id", _HELD_OUT_PATENT_ENDINGS)
     name = F.trim("name")
     first_word = F.substring_index(name, " ", 1)
-    rows = skew_join(sources.read(layouts.ASSIGNEE_NAMES).dropna(), mentions, MENTION_KEY).withColumns(
+    printed = Snapshot(skew_join(sources.read(layouts.ASSIGNEE_NAMES).dropna(), mentions, MENTION_KEY))
+    rows, ids = _numbered(printed.rows)
+    printed.release()
+    rows = rows.withColumns(
         {
             "whole": reduced_name(name),
             "first_word": reduced_name(first_word),
@@ -93,17 +121,34 @@ def resolve_unknown_assignees(spark: SparkSession, source_dir: str) -> DataFrame
         clue("start and other words", 2, start, "other_words"),
         clue("end and other words", 2, end, "other_words"),
     ]
-    return _resolve(rows, MENTION_KEY, clues)
+    return _resolve(rows, ids, MENTION_KEY, clues)
+
+
+def _with_colleagues(namesakes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each namesake with every last name on its patent as ``colleague``, and with their number as ``team``.
+
+    The names of an ordinary patent travel as one list. Those of a crowded one stay rows, spread over the tasks.
+    """
+    crowded = materialize(rows.groupBy("patent_id").count().where(F.col("count") > LARGEST_TEAM).select("patent_id"))
+    names = rows.select("patent_id", F.col("last").alias("colleague"))
+    listed = F.array_distinct(F.collect_list(F.struct("colleague"))["colleague"]).alias("names")
+    lists = skew_join(names, crowded, "patent_id", "left_anti").groupBy("patent_id").agg(listed)
+    in_teams = skew_join(namesakes, crowded, "patent_id", "left_anti").join(lists, "patent_id")
+    in_teams = in_teams.withColumn("team", F.size("names")).withColumn("colleague", F.explode("names")).drop("names")
+
+    colleagues = skew_join(names, crowded, "patent_id", "left_semi").distinct()
+    crowds = skew_join(colleagues, colleagues.groupBy("patent_id").agg(F.count("*").alias("team")), "patent_id")
+    in_crowds = skew_join(namesakes, crowded, "patent_id", "left_semi")
+    return in_teams.unionByName(fanout_join(in_crowds, crowds, "patent_id", "inner", in_crowds, colleagues))
 
 
 def _colleague_clues(rows: DataFrame) -> DataFrame:
     """A clue for each other last name on the patent. Only names that are both in question and ambiguous need them."""
     names = rows.groupBy("initial", "last").agg(F.min("label") != F.max("label"), F.bool_or(F.isnull("label")))
     doubtful = names.toDF("initial", "last", "ambiguous", "asked").where("ambiguous AND asked")
-    namesakes = skew_join(rows, doubtful, ["initial", "last"], "left_semi")
-    colleagues = rows.select("patent_id", F.col("last").alias("colleague")).distinct()
-    teams = skew_join(colleagues, colleagues.groupBy("patent_id").agg(F.count("*").alias("team")), "patent_id")
-    met = fanout_join(namesakes, teams, "patent_id", "inner", rows, rows).where("colleague != last")
+    needed = [*_INVENTOR_MENTION_KEY, "label", "initial", "last"]
+    namesakes = materialize(skew_join(rows, materialize(doubtful), ["initial", "last"], "left_semi").select(*needed))
+    met = _with_colleagues(namesakes, rows).where("colleague != last")
     # A team has about the same say whatever its size.
     weight = F.ceil(F.try_divide(F.lit(_TEAM_WEIGHT), F.col("team") - 1)).cast("int")
     shown = clue("name and colleague", weight, "initial", "last", "colleague")
@@ -113,10 +158,12 @@ def _colleague_clues(rows: DataFrame) -> DataFrame:
 def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The likely known inventor behind each mention without an id, going by name, place and co-inventors."""
     sources, key = SourceFolder(spark, source_dir), _INVENTOR_MENTION_KEY
-    mentions = _hold_out(_inventor_ids(sources), "patent_id", _HELD_OUT_PATENT_ENDINGS)
     first, last = reduced_name(F.col("name_first")), reduced_name(F.col("name_last"))
-    named = sources.read(_SEQUENCED_INVENTORS).select(*key, "location_id", first.alias("first"), last.alias("last"))
-    rows = skew_join(named, mentions, key).withColumn("initial", F.substring("first", 1, 1))
+    labelled = _with_labels(sources.read(_SEQUENCED_INVENTORS), key, "inventor_id")
+    # Clues are hashes, so the hash of a place serves them as well as its long id.
+    place = F.when(F.isnotnull("location_id"), F.xxhash64("location_id")).alias("location_id")
+    named = labelled.select(*key, "label", place, first.alias("first"), last.alias("last"))
+    rows, ids = _numbered(_hold_out(named, "patent_id", _HELD_OUT_PATENT_ENDINGS))
     clues = [
         clue("name and place", 16, "first", "last", "location_id"),
         clue("name", 8, "first", "last"),
@@ -124,7 +171,7 @@ def resolve_unknown_inventors(spark: SparkSession, source_dir: str) -> DataFrame
         clue("first name and place", 5, "first", "location_id"),
         clue("initial and last name", 1, "initial", "last"),
     ]
-    return _resolve(rows, key, clues, _colleague_clues)
+    return _resolve(rows.withColumn("initial", F.substring("first", 1, 1)), ids, key, clues, _colleague_clues)
 
 
 def impute_inventor_country(spark: SparkSession, location: Location) -> DataFrame:
@@ -133,13 +180,18 @@ def impute_inventor_country(spark: SparkSession, location: Location) -> DataFram
     An inventor without any known clue gets the commonest country, with confidence 0.
     """
     warehouse = open_warehouse(spark, location)
-    key = ["inventor_id"]
-    inventors = materialize(_hold_out(_countries(warehouse), "inventor_id", _HELD_OUT_INVENTOR_ENDINGS))
+    # The many rows of clues name their inventor by a number, and a company by the hash of its id.
+    key, inventors = ["number"], _hold_out(_countries(warehouse), "inventor_id", _HELD_OUT_INVENTOR_ENDINGS)
+    inventors = materialize(inventors.withColumn("number", F.monotonically_increasing_id()))
+    mentions = identified(warehouse.inventor_mentions, "inventor_id")
+    numbered = skew_join(mentions, inventors.select("inventor_id", *key, "label"), "inventor_id").drop("inventor_id")
+    links = Snapshot(numbered.distinct())
 
     # A patent as a clue lets its labelled inventors vote for the others, without pairing them up.
-    patents = materialize(skew_join(warehouse.inventorships(), inventors.select(*key, "label"), "inventor_id"))
-    owners = identified(warehouse.company_mentions, "company_id").distinct()
-    employed = fanout_join(patents, owners, "patent_id", "inner", like=patents)
+    patents = materialize(warehouse.screened(links.rows))
+    links.release()
+    owners = identified(warehouse.company_mentions, "company_id").withColumn("company_id", F.xxhash64("company_id"))
+    employed = fanout_join(patents, owners.distinct(), "patent_id", "inner", patents, owners)
     employers = employed.select(*key, "label", "company_id").distinct()
     first, last = (reduced_name(F.substring_index("name", " ", side)) for side in (1, -1))
     ending = F.substring(last, -3, 3)
@@ -156,7 +208,8 @@ def impute_inventor_country(spark: SparkSession, location: Location) -> DataFram
     return (
         inventors.where(F.isnull("label"))
         .join(predict(shown, train(shown), key), key, "left")
-        .select(*key, "held_out", F.coalesce("predicted", commonest).alias("predicted_country"), "confidence")
+        .withColumn("predicted_country", F.coalesce("predicted", commonest))
+        .select("inventor_id", "held_out", "predicted_country", "confidence")
         .fillna(0.0, "confidence")
     )
 
@@ -167,10 +220,12 @@ def prediction_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     Use it to choose the confidence from which predictions are accepted. Rows without a prediction do not count.
     """
     sources = SourceFolder(spark, source_dir)
+    hidden_patent = _ends_in("patent_id", _HELD_OUT_PATENT_ENDINGS)
+    hidden_inventor = _ends_in("inventor_id", _HELD_OUT_INVENTOR_ENDINGS)
     answers = {
-        resolve_unknown_assignees: _assignee_ids(sources),
-        resolve_unknown_inventors: _inventor_ids(sources),
-        impute_inventor_country: _countries(open_warehouse(spark, source_dir)).drop("name"),
+        resolve_unknown_assignees: _assignee_ids(sources).where(hidden_patent),
+        resolve_unknown_inventors: _inventor_ids(sources).where(hidden_patent),
+        impute_inventor_country: _countries(open_warehouse(spark, source_dir)).drop("name").where(hidden_inventor),
     }
 
     def score(job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:

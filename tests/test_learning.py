@@ -6,7 +6,7 @@ import pytest
 
 from patentloom.definitions import standalone
 from patentloom.learning import fields, gaps
-from tests.checks import bag, defined, sql_rows
+from tests.checks import bag, defined, shuffles, sql_rows
 from tests.inputs import MISSING, awkward_tables, write_tables
 
 INVENTOR_MENTIONS = """-- needs: source_inventors
@@ -191,3 +191,18 @@ def test_a_colleague_in_the_middle_of_the_alphabet_decides_between_namesakes(spa
     ]
     found = gaps.resolve_unknown_inventors(spark, write_tables(tmp_path, raw_inventors=mentions))
     assert bag(found.select("patent_id", "predicted_id")) == bag([("13", "kim1"), ("14", "kim2")])
+
+
+def test_ids_are_not_shuffled_with_every_clue(spark, tmp_path, shuffled):
+    # Made-up people, each with one patent for training and one that is held out.
+    people = [(f"{number:02d}" * 2500, f"Given{number}", f"Family{number}", "place", "0") for number in range(40)]
+    rows = [(f"{number}{ending}", *person) for number, person in enumerate(people) for ending in "01"]
+    resolved = gaps.resolve_unknown_inventors(spark, write_tables(tmp_path, raw_inventors=rows))
+    assert {row[0]: row["predicted_id"] for row in resolved.collect()} == {row[0]: row[1] for row in rows[::2]}
+    assert sum(one.size for one in shuffled + shuffles(resolved) if "clue" in one.columns) < 5000 * len(people)
+
+
+def test_crowded_patents_give_the_same_clues_as_ordinary_ones(spark, awkward_dir, monkeypatch):
+    as_lists = bag(gaps.resolve_unknown_inventors(spark, awkward_dir))
+    monkeypatch.setattr(gaps, "LARGEST_TEAM", 2)
+    assert bag(gaps.resolve_unknown_inventors(spark, awkward_dir)) == as_lists
