@@ -11,8 +11,9 @@ from patentloom.operators.joins import skew_join, union_all
 from patentloom.placeholders import NO_ABSTRACT, UNKNOWN, UNKNOWN_ID
 from patentloom.sources import layouts
 from patentloom.sources.folder import SourceFolder
+from patentloom.storage.scratch import Snapshot
 from patentloom.storage.store import Store
-from patentloom.warehouse.cleaning import both_sides, identified, of_known_patents
+from patentloom.warehouse.cleaning import both_sides, identified, unknown_patents
 from patentloom.warehouse.model import (
     DerivedLegacyWarehouse,
     DerivedWarehouse,
@@ -152,10 +153,14 @@ def link_load_audit(spark: SparkSession, source_dir: str, output_dir: str | None
     reason = F.when(F.isnull("patent_id"), "no_patent_id").otherwise("unknown_patent")
     sides = (("inventor", layouts.INVENTORS, "inventor_id"), ("assignee", layouts.ASSIGNEES, "company_id"))
     delivered = union_all(_raw_links(warehouse.sources, *side) for side in sides)
-    rejected = skew_join(delivered, patent_ids, "patent_id", "left_anti").withColumn("reason", reason)
+    # The unknown patents are found from the ids alone. While they are few, the whole rows are picked where they lie.
+    unknown = Snapshot(unknown_patents(offered, patent_ids))
+    astray = skew_join(delivered, unknown.rows, "patent_id", "left_semi")
+    rejected = delivered.where(F.isnull("patent_id")).unionByName(astray)
     output = Store(spark, output_dir)
     with output.revise() as revision:
-        revision.replace("quarantine", rejected)
+        revision.replace("quarantine", rejected.withColumn("reason", reason))
+    unknown.release()
 
     raw = union_all(
         rows.agg(F.lit(side).alias("side"), F.count("*").alias("raw_rows"))
@@ -164,15 +169,15 @@ def link_load_audit(spark: SparkSession, source_dir: str, output_dir: str | None
     reasons = (F.count_if(F.col("reason") == name).alias(name) for name in ("no_patent_id", "unknown_patent"))
     dropped = output.read("quarantine").groupBy("side").agg(*reasons)
     copies = F.col("count")
-    kept = (
-        of_known_patents(offered.groupBy(*offered.columns).count(), patent_ids)
-        .groupBy("side")
-        .agg(
-            F.sum(copies).alias("kept_rows"),
-            F.sum(F.when(F.col("linked_id") == UNKNOWN_ID, copies)).alias("unknown_id_rows"),
-            F.sum(copies - 1).alias("repeated_rows"),
-        )
-    )
+    figures = {
+        "kept_rows": copies,
+        "unknown_id_rows": F.when(F.col("linked_id") == UNKNOWN_ID, copies),
+        "repeated_rows": copies - 1,
+    }
+    # An inner join, since Spark would move a semi join before the counting, and shuffle the linked ids for it too.
+    pairs = offered.groupBy(*offered.columns).count().withColumns(figures).select("side", "patent_id", *figures)
+    known = skew_join(pairs, patent_ids.distinct(), "patent_id")
+    kept = known.groupBy("side").agg(*(F.sum(name).alias(name) for name in figures))
     return raw.join(dropped, "side", "left").join(kept, "side", "left").fillna(0)
 
 
