@@ -186,7 +186,7 @@ def build_legacy_warehouse(
         required = [layouts.LEGACY_PATENTS, layouts.LEGACY_INVENTORS, layouts.LEGACY_ASSIGNEES, *derived.link_sources]
         sources.preload(required if slim else [*required, layouts.LEGACY_ABSTRACTS])
         dimensions = [inventors_table(derived.inventors), companies_table(derived.companies)]
-        links = by_year_table(RELATIONSHIPS, with_years(derived.relationships, derived.patent_headers))
+        links = by_year_table(RELATIONSHIPS, derived.dated_relationships())
         _store(store, derived, dimensions, [links], slim, export, once)
     return StoredWarehouse(store)
 
