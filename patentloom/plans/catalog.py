@@ -16,10 +16,11 @@ from patentloom.plans.counts import TOP
 from patentloom.plans.dashboard import Years, year_bounds
 from patentloom.plans.previews import SAMPLE_SIZE, inner_preview
 from patentloom.session import run_together
+from patentloom.storage.scratch import materialize
 from patentloom.storage.store import Store
 from patentloom.warehouse.build import stored_warehouse
 from patentloom.warehouse.cleaning import identified
-from patentloom.warehouse.model import Location, open_warehouse
+from patentloom.warehouse.model import Location, Warehouse, open_warehouse
 
 PROLIFIC_ABOVE = 100
 
@@ -34,11 +35,21 @@ _OWNER_TREND = """
 """
 
 
+def _patents_per_name(warehouse: Warehouse) -> DataFrame:
+    return counts.patents_per_inventor_name(identified(warehouse.inventor_links, "inventor_id"), warehouse)
+
+
+def _top_names(by_name: DataFrame, limit: int = TOP) -> DataFrame:
+    return top(by_name, limit, "patent_count", "inventor_name")
+
+
+def _ranked_names(by_name: DataFrame) -> DataFrame:
+    return rank_by_count(by_name, "patent_count").orderBy("rank", "inventor_name")
+
+
 def top_inventors_by_name(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
     """The inventor names with most patents."""
-    warehouse = open_warehouse(spark, location)
-    by_name = counts.patents_per_inventor_name(identified(warehouse.inventor_links, "inventor_id"), warehouse)
-    return top(by_name, limit, "patent_count", "inventor_name")
+    return _top_names(_patents_per_name(open_warehouse(spark, location)), limit)
 
 
 def top_companies_by_name(spark: SparkSession, location: Location, limit: int = TOP) -> DataFrame:
@@ -72,8 +83,12 @@ def join_sample(spark: SparkSession, location: Location, limit: int = SAMPLE_SIZ
 def prolific_by_country(spark: SparkSession, location: Location, threshold: int = PROLIFIC_ABOVE) -> DataFrame:
     """Per country, 'Unknown' included: the inventors with more than ``threshold`` patents and their summed counts."""
     warehouse = open_warehouse(spark, location)
-    by_inventor = counts.patents_per(identified(warehouse.inventor_links, "inventor_id"), "inventor_id")
-    countries = warehouse.inventors.select("inventor_id", "country")
+    # Only an inventor with that many mentions can have that many patents, so the others are not told apart by patent.
+    mentions = identified(warehouse.inventor_mentions, "inventor_id").groupBy("inventor_id").count()
+    busy = materialize(mentions.where(F.col("count") > threshold).select("inventor_id"))
+    links = warehouse.known(skew_join(warehouse.inventor_mentions, busy, "inventor_id", "left_semi"))
+    by_inventor = counts.patents_per(links, "inventor_id")
+    countries = warehouse.inventors.select("inventor_id", "country").join(busy, "inventor_id", "left_semi")
     return (
         by_inventor.where(F.col("patent_count") > threshold)
         .join(countries.distinct() if warehouse.is_legacy else countries, "inventor_id")
@@ -88,9 +103,7 @@ def prolific_by_country(spark: SparkSession, location: Location, threshold: int
 
 def inventor_ranking(spark: SparkSession, location: Location) -> DataFrame:
     """Every inventor name with its rank by patents; ties share a rank and leave a gap."""
-    warehouse = open_warehouse(spark, location)
-    by_name = counts.patents_per_inventor_name(identified(warehouse.inventor_links, "inventor_id"), warehouse)
-    return rank_by_count(by_name, "patent_count").orderBy("rank", "inventor_name")
+    return _ranked_names(_patents_per_name(open_warehouse(spark, location)))
 
 
 # Each query with the column that holds its patent counts, if it has one.
@@ -103,6 +116,8 @@ CATALOG: dict[str, tuple[Callable[[SparkSession, Location], DataFrame], str | No
     "prolific_by_country": (prolific_by_country, "total_patents_by_them"),
     "inventor_ranking": (inventor_ranking, "patent_count"),
 }
+# The last steps of the queries that start from the patents per inventor name, which a whole run counts only once.
+_FROM_NAME_COUNTS = {"top_inventors_by_name": _top_names, "inventor_ranking": _ranked_names}
 
 
 def query_catalog_run(
@@ -121,11 +136,13 @@ def query_catalog_run(
     chosen = {name: entry for name, entry in CATALOG.items() if only in (None, name)}
     warehouse = stored_warehouse(spark, location, legacy, slim=False)
     results = Store(spark, output_dir)
+    by_name = materialize(_patents_per_name(warehouse)) if only is None else None
     with results.revise() as revision:
 
         def keep(name: str) -> None:
             query, _ = chosen[name]
-            revision.replace(name, query(spark, warehouse))
+            is_counted = by_name is not None and name in _FROM_NAME_COUNTS
+            revision.replace(name, _FROM_NAME_COUNTS[name](by_name) if is_counted else query(spark, warehouse))
 
         run_together(spark, *(partial(keep, name) for name in chosen))
     return union_all(
